@@ -1 +1,5 @@
-"""Column expressions: geometry, grids, text parsing and calendar keys. Nothing here starts a Spark job."""
+"""Formulas for geometry, grids, text and the calendar. Nothing here starts a Spark job.
+
+Formulas take and return Spark SQL expression text, for `selectExpr`, `where` and `F.expr`. A geometric
+test has dozens of terms; as text it reaches the JVM in one call instead of one call per term.
+"""

@@ -1,16 +1,14 @@
 """The buffer around a point: a regular 32-gon with one vertex due east, as spatial databases draw it.
 
 Buffers are never built to be tested. Their symmetry gives closed forms that stay in generated code.
+Side `k` runs counterclockwise from vertex `k` to the next.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_DEGREE
+from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_DEGREE, double
 
 SIDES = 32
 SIDE_ANGLE = 2 * math.pi / SIDES
@@ -31,41 +29,46 @@ def buffer_area_m2(radius: float) -> float:
     return SIDES * apothem(radius) * half_side(radius) * SQUARE_METERS_PER_SQUARE_DEGREE
 
 
-def buffer_vertices(x: Column, y: Column, radius: float) -> Column:
+def side_normals() -> list[tuple[float, float]]:
+    """The outward unit normal of each side. Those of opposite sides are exact negatives."""
+    half = [(math.cos((side + 0.5) * SIDE_ANGLE), math.sin((side + 0.5) * SIDE_ANGLE)) for side in range(SIDES // 2)]
+    return half + [(-x, -y) for x, y in half]
+
+
+def buffer_vertices(x: str, y: str, radius: float) -> str:
     """The vertices counterclockwise from due east, without repeating the first."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(SIDES - 1)),
-        lambda k: F.struct(
-            (x + radius * F.cos(k * SIDE_ANGLE)).alias("x"), (y + radius * F.sin(k * SIDE_ANGLE)).alias("y")
-        ),
-    )
+    angle = f"k * {double(SIDE_ANGLE)}"
+    vertex = f"named_struct('x', {x} + {double(radius)} * cos({angle}), 'y', {y} + {double(radius)} * sin({angle}))"
+    return f"transform(sequence(0, {SIDES - 1}), k -> {vertex})"
 
 
-def in_buffer(x: Column, y: Column, center_x: Column, center_y: Column, radius: float) -> Column:
-    """Whether a point is strictly inside a buffer.
+def in_buffer(dx: str, dy: str, radius: float) -> str:
+    """Whether the point at an offset from a buffer's center is strictly inside it.
 
     Mirroring the point into the first octant leaves four sides to test instead of 32.
     """
-    inside = (x > center_x - radius) & (x < center_x + radius) & (y > center_y - radius) & (y < center_y + radius)
-    dx, dy = F.abs(x - center_x), F.abs(y - center_y)
-    major, minor = F.greatest(dx, dy), F.least(dx, dy)
-    for side in range(SIDES // 8):
-        normal = (side + 0.5) * SIDE_ANGLE
-        inside &= major * math.cos(normal) + minor * math.sin(normal) < apothem(radius)
-    return inside
+    major, minor = f"greatest(abs({dx}), abs({dy}))", f"least(abs({dx}), abs({dy}))"
+    tests = [
+        f"{major} * {double(x)} + {minor} * {double(y)} < {double(apothem(radius))}"
+        for x, y in side_normals()[: SIDES // 8]
+    ]
+    return f"({major} < {double(radius)} AND {' AND '.join(tests)})"
 
 
-def horizontal_half_chord(offset: Column, radius: float) -> Column:
+def horizontal_half_chord(offset: str, radius: float) -> str:
     """Half the width of a buffer at `offset` north or south of its center; negative beyond it."""
     return _half_chord(offset, radius, [(side + 0.5) * SIDE_ANGLE for side in range(SIDES // 4)])
 
 
-def side_parallel_half_chord(offset: Column, radius: float) -> Column:
+def side_parallel_half_chord(offset: str, radius: float) -> str:
     """Half the chord that runs parallel to a side at `offset` from the center, up to the apothem."""
     return _half_chord(offset, radius, [(side + 1) * SIDE_ANGLE for side in range(SIDES // 4)])
 
 
-def _half_chord(offset: Column, radius: float, normals: list[float]) -> Column:
-    """A chord ends at the first side it meets; `normals` are the sides' angles to the offset."""
-    distance = F.abs(offset)
-    return F.least(*[(apothem(radius) - distance * math.cos(normal)) / math.sin(normal) for normal in normals])
+def _half_chord(offset: str, radius: float, angles: list[float]) -> str:
+    """A chord ends at the first side it meets; `angles` lie between the sides' normals and the offset."""
+    ends = [
+        f"({double(apothem(radius))} - abs({offset}) * {double(math.cos(angle))}) / {double(math.sin(angle))}"
+        for angle in angles
+    ]
+    return f"least({', '.join(ends)})"

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The period that the warehouse covers.
 FIRST_DATE = date(2016, 1, 1)
 LAST_DATE = date(2021, 12, 31)
@@ -15,36 +12,56 @@ DAYS = (LAST_DATE - FIRST_DATE).days + 1
 HOURS_PER_DAY = 24
 
 
-def day_number(day: Column) -> Column:
+def in_calendar(day: str) -> str:
+    """Whether the warehouse covers a date."""
+    return f"({day} >= DATE '{FIRST_DATE}' AND {day} <= DATE '{LAST_DATE}')"
+
+
+def in_year(day: str, year: int) -> str:
+    """Whether a date lies in a year, as a range that file statistics can answer."""
+    return f"({day} >= DATE '{year}-01-01' AND {day} <= DATE '{year}-12-31')"
+
+
+def day_number(day: str) -> str:
     """Days since the first date of the warehouse."""
-    return F.datediff(day, F.lit(FIRST_DATE))
+    return f"datediff({day}, DATE '{FIRST_DATE}')"
 
 
-def date_key(day: Column, hour: Column) -> Column:
+def date_of_day(number: str) -> str:
+    """The date with a day number."""
+    return f"date_add(DATE '{FIRST_DATE}', int({number}))"
+
+
+def date_key(day: str, hour: str) -> str:
     """The key of an hour, counting from 1 at midnight of the first date."""
-    return day_number(day).cast("bigint") * HOURS_PER_DAY + hour + 1
+    return f"(bigint({day_number(day)}) * {HOURS_PER_DAY} + {hour} + 1)"
 
 
-def date_of_key(key: Column) -> Column:
+def date_of_key(key: str) -> str:
     """The date that a key falls on."""
-    return F.date_add(F.lit(FIRST_DATE), F.floor((key - 1) / HOURS_PER_DAY).cast("int"))
+    return date_of_day(f"({key} - 1) DIV {HOURS_PER_DAY}")
 
 
-def hour_of_key(key: Column) -> Column:
+def hour_of_key(key: str) -> str:
     """The hour of the day that a key stands for."""
-    return F.pmod(key - 1, F.lit(HOURS_PER_DAY)).cast("int")
+    return f"int(({key} - 1) % {HOURS_PER_DAY})"
 
 
-def iso_weekday(day: Column) -> Column:
+def iso_weekday(day: str) -> str:
     """1 for Monday to 7 for Sunday."""
-    return F.weekday(day) + 1
+    return f"(weekday({day}) + 1)"
 
 
-def is_weekend(weekday: Column) -> Column:
+def is_weekend(weekday: str) -> str:
     """Whether an ISO weekday is Saturday or Sunday."""
-    return weekday >= 6
+    return f"({weekday} >= 6)"
+
+
+def dates_with_weekday(weekday: str) -> str:
+    """How many dates of the warehouse fall on an ISO weekday."""
+    return f"(({DAYS + 6} - pmod({weekday} - {FIRST_DATE.isoweekday()}, 7)) DIV 7)"
 
 
-def monday_of(day: Column) -> Column:
+def monday_of(day: str) -> str:
     """The Monday that starts a date's week, whatever the session's time zone."""
-    return F.date_sub(day, F.weekday(day))
+    return f"date_sub({day}, weekday({day}))"

@@ -6,127 +6,94 @@ array of rings with its shell first, and a shape an array of polygons. An empty
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-RING_TYPE = "array<struct<x:double,y:double>>"
-SHAPE_TYPE = f"array<array<{RING_TYPE}>>"
+SHAPE_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
 # Areas treat one degree as 100 km on both axes.
 SQUARE_METERS_PER_SQUARE_DEGREE = 1e10
 SQUARE_METERS_PER_SQUARE_KM = 1e6
 
 
-def is_finite(value: Column) -> Column:
+def double(value: float) -> str:
+    """A literal with exactly this value. Spark would read a bare `0.1` as a decimal."""
+    return f"({float(value)!r}D)"
+
+
+def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+    return f"(abs({value}) < double('inf'))"
 
 
-def point_columns(lon: str = "lon", lat: str = "lat") -> list[Column]:
+def point_columns(lon: str = "lon", lat: str = "lat") -> list[str]:
     """`x` and `y` from two coordinate columns; both are null unless both are finite."""
-    usable = is_finite(F.col(lon)) & is_finite(F.col(lat))
-    return [F.when(usable, F.col(lon)).alias("x"), F.when(usable, F.col(lat)).alias("y")]
+    usable = f"{is_finite(lon)} AND {is_finite(lat)}"
+    return [f"IF({usable}, {lon}, NULL) AS x", f"IF({usable}, {lat}, NULL) AS y"]
 
 
-def on_globe(x: str = "x", y: str = "y") -> Column:
+def on_globe(x: str = "x", y: str = "y") -> str:
     """Whether two columns hold a valid longitude and latitude."""
-    return (F.abs(x) <= 180) & (F.abs(y) <= 90)
+    return f"(abs({x}) <= 180 AND abs({y}) <= 90)"
 
 
-def squared_length(dx: Column, dy: Column) -> Column:
+def squared_length(dx: str, dy: str) -> str:
     """Squared Euclidean length of an offset."""
-    return dx * dx + dy * dy
+    return f"(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
-def length(dx: Column, dy: Column) -> Column:
+def length(dx: str, dy: str) -> str:
     """Euclidean length of an offset."""
-    return F.sqrt(squared_length(dx, dy))
+    return f"sqrt{squared_length(dx, dy)}"
 
 
-def array_sum(values: Column) -> Column:
+def array_sum(values: str) -> str:
     """Sum of an array of doubles; 0 if it is empty."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
-def following_vertices(ring: Column) -> Column:
+def following_vertices(ring: str) -> str:
     """For each vertex of a ring the next one, wrapping from the last to the first."""
-    return F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    return f"concat(slice({ring}, 2, size({ring})), slice({ring}, 1, 1))"
 
 
-def signed_ring_area(ring: Column) -> Column:
+def signed_ring_area(ring: str) -> str:
     """Area of a ring, negative if it runs clockwise.
 
     Offsets are taken from the first vertex: products of whole coordinates would cancel most digits.
     """
-    x0, y0 = ring[0].x, ring[0].y
-    doubled = F.zip_with(ring, following_vertices(ring), lambda a, b: (a.x - x0) * (b.y - y0) - (b.x - x0) * (a.y - y0))
-    return array_sum(doubled) / 2
+    x0, y0 = f"{ring}[0].x", f"{ring}[0].y"
+    doubled = f"(a, b) -> (a.x - {x0}) * (b.y - {y0}) - (b.x - {x0}) * (a.y - {y0})"
+    return f"({array_sum(f'zip_with({ring}, {following_vertices(ring)}, {doubled})')} / 2)"
 
 
-def ring_length(ring: Column) -> Column:
+def ring_length(ring: str) -> str:
     """Length of a ring in degrees."""
-    return array_sum(F.zip_with(ring, following_vertices(ring), lambda a, b: length(b.x - a.x, b.y - a.y)))
+    return array_sum(f"zip_with({ring}, {following_vertices(ring)}, (a, b) -> {length('b.x - a.x', 'b.y - a.y')})")
 
 
-def shape_vertices(shape: Column) -> Column:
+def shape_vertices(shape: str) -> str:
     """All vertices of a shape in one array."""
-    return F.flatten(F.flatten(shape))
+    return f"flatten(flatten({shape}))"
 
 
-def shape_area(shape: Column) -> Column:
+def shape_area(shape: str) -> str:
     """Area in square degrees: shells add and holes subtract, whichever way they run. Null if empty."""
+    ring_areas = f"transform(polygon, (ring, i) -> IF(i = 0, 1, -1) * abs({signed_ring_area('ring')}))"
+    return f"IF(size({shape}) > 0, {array_sum(f'flatten(transform({shape}, polygon -> {ring_areas}))')}, NULL)"
 
-    def polygon_area(polygon: Column) -> Column:
-        areas = F.transform(polygon, lambda ring, i: F.abs(signed_ring_area(ring)) * F.when(i == 0, 1).otherwise(-1))
-        return array_sum(areas)
 
-    return F.when(F.size(shape) > 0, array_sum(F.transform(shape, polygon_area)))
-
-
-def shape_perimeter(shape: Column) -> Column:
+def shape_perimeter(shape: str) -> str:
     """Total length of all rings in degrees."""
-    return array_sum(F.transform(F.flatten(shape), ring_length))
+    return array_sum(f"transform(flatten({shape}), ring -> {ring_length('ring')})")
 
 
-def shape_counts(shape: Column) -> list[Column]:
+def shape_counts(shape: str) -> list[str]:
     """The columns `polygons`, `rings` and `vertices`."""
     return [
-        F.size(shape).alias("polygons"),
-        F.size(F.flatten(shape)).alias("rings"),
-        F.size(shape_vertices(shape)).alias("vertices"),
+        f"size({shape}) AS polygons",
+        f"size(flatten({shape})) AS rings",
+        f"size({shape_vertices(shape)}) AS vertices",
     ]
 
 
-def bounds(vertices: Column) -> list[Column]:
+def bounds(vertices: str) -> list[str]:
     """The columns `min_x`, `min_y`, `max_x` and `max_y` of an array of points."""
-    return [
-        F.array_min(vertices.x).alias("min_x"),
-        F.array_min(vertices.y).alias("min_y"),
-        F.array_max(vertices.x).alias("max_x"),
-        F.array_max(vertices.y).alias("max_y"),
-    ]
-
-
-def side_of_edge(edge: Column, x: Column, y: Column) -> Column:
-    """Positive left of the line from (x1, y1) to (x2, y2), negative right of it and 0 on it."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
-
-
-def encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a ray going east from the point crosses an odd number of edges and the point is on none.
-
-    Edges must point upward (y1 <= y2). Those that the ray cannot reach may be left out.
-    """
-
-    def step(inside: Column, edge: Column) -> Column:
-        side = side_of_edge(edge, x, y)
-        # Null marks a point on the border and survives all later steps.
-        return (
-            F.when((y < edge.y1) | (y > edge.y2), inside)
-            .when(side > 0, inside != (y < edge.y2))
-            .when((side < 0) | (x < F.least(edge.x1, edge.x2)) | (x > F.greatest(edge.x1, edge.x2)), inside)
-        )
-
-    return F.coalesce(F.aggregate(edges, F.lit(False), step), F.lit(False))
+    return [f"array_{end}({vertices}.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]

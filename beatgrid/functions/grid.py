@@ -1,59 +1,75 @@
-"""Square grids over the plane. A grid's `scale` is its number of cells per degree."""
+"""Square grids over the plane.
+
+A grid's `scale` is its number of cells per degree. Scales are powers of two, so multiplying by one is
+exact and no point falls into the wrong cell by rounding.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import math
+
+from beatgrid.functions.geometry import double
 
 CELL = ["cell_x", "cell_y"]
 
-_KEY_LIMIT = float(2**31 - 1)
+_KEY_LIMIT = 2**31 - 16
+
 
+def scale_for(size: float) -> float:
+    """The scale of the coarsest grid whose cells are at most `size` wide."""
+    return 2.0 ** math.ceil(-math.log2(size))
 
-def cell_columns(scale: float) -> dict[str, Column]:
+
+def cell_columns(scale: float) -> list[str]:
     """`cell_x` and `cell_y` of the point in the columns `x` and `y`."""
-    return {"cell_x": F.floor(F.col("x") * scale), "cell_y": F.floor(F.col("y") * scale)}
+    return [f"floor({axis} * {double(scale)}) AS cell_{axis}" for axis in "xy"]
 
 
-def center_columns(scale: float) -> dict[str, Column]:
+def center_columns(scale: float) -> list[str]:
     """`x` and `y` of the center of the cell in the columns `cell_x` and `cell_y`."""
-    return {"x": cell_center(F.col("cell_x"), scale), "y": cell_center(F.col("cell_y"), scale)}
+    return [f"{cell_center(f'cell_{axis}', scale)} AS {axis}" for axis in "xy"]
 
 
-def cell_center(index: Column, scale: float) -> Column:
+def cell_center(index: str, scale: float) -> str:
     """The coordinate in the middle of a cell."""
-    return (index + 0.5) / scale
+    return f"((({index}) + 0.5D) * {double(1 / scale)})"
 
 
-def clamped_floor(value: Column, low: Column | float, high: Column | float) -> Column:
+def clamped_floor(value: str, low: int, high: int) -> str:
     """Floor as an int within [low, high]. Null gives `low` and NaN gives `high`."""
-    return F.floor(F.least(F.greatest(value, F.lit(low)), F.lit(high))).cast("int")
+    return f"int(floor(least(greatest({value}, {double(low)}), {double(high)})))"
 
 
-def cell_key(coordinate: Column, scale: Column | float) -> Column:
+def cell_key(coordinate: str, scale: float) -> str:
     """A cell index to join on.
 
     It is an int, because Spark hashes a pair of ints as a single long. Wild coordinates, such as
     those that lost their decimal point, share the outermost cells instead of overflowing.
     """
-    return clamped_floor(coordinate * scale, -_KEY_LIMIT, _KEY_LIMIT)
+    return clamped_floor(f"({coordinate}) * {double(scale)}", -_KEY_LIMIT, _KEY_LIMIT)
+
+
+def each_cell_key(low: str, high: str, scale: float) -> str:
+    """Generate the key of every cell between two coordinates on one axis."""
+    return f"explode(sequence({cell_key(low, scale)}, {cell_key(high, scale)}))"
 
 
-def each_index(first: Column, last: Column) -> Column:
-    """Generate one row for every index from `first` to `last`."""
-    return F.explode(F.sequence(first, last))
+def block_offsets(reach: int) -> list[tuple[int, int]]:
+    """The offsets of a square block of cells that extends `reach` cells from its middle."""
+    return [(dx, dy) for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
 
 
-def each_offset(reach: int) -> Column:
-    """Generate the rows (`dx`, `dy`) of a square block that extends `reach` cells from its middle."""
-    steps = range(-reach, reach + 1)
-    offsets = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx in steps for dy in steps)
-    return F.inline(F.expr(f"array({offsets})"))
+def each_offset(offsets: list[tuple[int, int]]) -> str:
+    """Generate one row (`dx`, `dy`) per offset."""
+    rows = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in offsets)
+    return f"inline(array({rows}))"
 
 
-def z_order(index_x: Column, index_y: Column, bits: int) -> Column:
+def z_order(index_x: str, index_y: str, bits: int) -> str:
     """Interleave the lowest `bits` of two cell indexes, so that sorting keeps near cells together."""
-    code = F.lit(0).cast("bigint")
-    for bit in range(bits):
-        code += F.shiftleft(index_x.bitwiseAND(1 << bit), bit) + F.shiftleft(index_y.bitwiseAND(1 << bit), bit + 1)
-    return code
+    terms = [
+        f"shiftleft({index} & {1 << bit}L, {bit + lane})"
+        for bit in range(bits)
+        for lane, index in enumerate((index_x, index_y))
+    ]
+    return f"({' | '.join(terms)})"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
 from beatgrid.functions.geometry import is_finite
@@ -13,36 +11,38 @@ DECIMAL = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether the pattern covers the whole text; unlike `$`, this does not overlook a final line break."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def parse_strictly(text: Column, data_type: DataType) -> Column:
-    """The value of `text` as `data_type`, or null unless it is exactly such a value, untrimmed."""
-    value = text.try_cast(data_type)
+def fits(text: str, data_type: DataType) -> str:
+    """Whether non-null text is exactly a value of `data_type`, untrimmed and in range."""
+    value = f"try_cast({text} AS {data_type.simpleString()})"
     if isinstance(data_type, StringType):
-        return text
+        return "true"
     if isinstance(data_type, IntegralType):
-        return F.when(matches(text, "[+-]?[0-9]+"), value)
+        return f"({matches(text, '[+-]?[0-9]+')} AND {value} IS NOT NULL)"
     if isinstance(data_type, DoubleType):
-        return F.when(matches(text, DECIMAL) & is_finite(value), value)
+        return f"({matches(text, DECIMAL)} AND {is_finite(value)})"
     if isinstance(data_type, DateType):
-        return F.when(matches(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), value)
+        return f"({matches(text, '(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}')} AND {value} IS NOT NULL)"
     raise TypeError(f"no strict parser for {data_type.simpleString()}")
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of one comma-separated record, or null if its quoting is malformed.
+def csv_fields(record: str) -> str:
+    """The fields of one comma-separated record, still quoted, or null if its quoting is malformed.
 
-    An unquoted empty field is null and a quoted one is empty text. `from_csv` is no substitute: it
-    repairs stray and unclosed quotes without telling.
+    `from_csv` is no substitute: it repairs stray and unclosed quotes without telling.
     """
+    terminated = f"concat({record}, ',')"
+    return f"""CASE
+        WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN {matches(terminated, f"(?:{_CSV_FIELD},)++")} THEN regexp_extract_all({terminated}, r'({_CSV_FIELD}),')
+    END"""
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    terminated = F.concat(record, F.lit(","))
-    written = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
-    return F.when(matches(terminated, f"(?:{_CSV_FIELD},)++"), F.transform(written, unquote))
+def unquoted(field: str) -> str:
+    """The value of a CSV field. An unquoted empty field is null and a quoted one is empty text."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""

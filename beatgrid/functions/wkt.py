@@ -1,10 +1,7 @@
-"""Reading shapes from well-known text."""
+"""Shapes from and to well-known text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from beatgrid.functions.geometry import SHAPE_TYPE, is_finite, shape_vertices
 from beatgrid.functions.text import DECIMAL, matches
 
@@ -18,26 +15,27 @@ _POLYGON = _list_of(_list_of(rf"\s*+{DECIMAL}\s++{DECIMAL}\s*+"))
 _SHAPE = rf"(?i)\s*+(?:POLYGON{_POLYGON}|MULTIPOLYGON{_list_of(_POLYGON)})"
 
 
-def shape_from_wkt(text: Column) -> Column:
+def shape_from_wkt(text: str) -> str:
     """Parse a two-dimensional POLYGON or MULTIPOLYGON; anything else gives an empty shape.
 
     Vertices are kept as written, closing and repeated ones included.
     """
-    compact = F.regexp_replace(F.regexp_replace(text, r"\s+", " "), r" ?([(),]) ?", "$1")
-    body = F.btrim(F.regexp_replace(compact, r"\A[^(]*", ""), F.lit("()"))
-
-    def vertex(pair: Column) -> Column:
-        x, y = (F.substring_index(pair, " ", end).cast("double") for end in (1, -1))
-        return F.struct(x.alias("x"), y.alias("y"))
+    x, y = (f"double(substring_index(btrim(pair, ' ()'), ' ', {end}))" for end in (1, -1))
+    vertices = f"transform(split(ring, ','), pair -> named_struct('x', {x}, 'y', {y}))"
+    rings = rf"transform(split(polygon, r'\) *,'), ring -> {vertices})"
+    body = rf"regexp_replace({text}, r'\A[^(]+|[\s&&[^ ]]', ' ')"
+    polygons = rf"transform(split({body}, r'\) *\) *,'), polygon -> {rings})"
+    finite = f"forall({shape_vertices('parsed')}, v -> {is_finite('v.x')} AND {is_finite('v.y')})"
+    # Filtering a one-element array parses the text only once.
+    kept = f"filter(array(IF({matches(text, _SHAPE)}, {polygons}, NULL)), parsed -> {finite})"
+    return f"CAST(flatten({kept}) AS {SHAPE_TYPE})"
 
-    def polygon(rings: Column) -> Column:
-        return F.transform(F.split(rings, r"\),\("), lambda ring: F.transform(F.split(ring, ","), vertex))
 
-    return finite_or_empty(F.when(matches(text, _SHAPE), F.transform(F.split(body, r"\)\),\(\("), polygon)))
+def shape_to_wkt(shape: str) -> str:
+    """A shape as MULTIPOLYGON text, with enough digits to read every coordinate back unchanged."""
 
+    def listed(items: str, name: str, text: str) -> str:
+        return f"concat('(', array_join(transform({items}, {name} -> {text}), ', '), ')')"
 
-def finite_or_empty(shape: Column) -> Column:
-    """The shape itself, or an empty one if it is null or has a coordinate that is not finite."""
-    # Filtering a one-element array evaluates the costly `shape` expression only once.
-    kept = F.filter(F.array(shape), lambda s: F.forall(shape_vertices(s), lambda v: is_finite(v.x) & is_finite(v.y)))
-    return F.flatten(kept).cast(SHAPE_TYPE)
+    polygons = listed(shape, "polygon", listed("polygon", "ring", listed("ring", "v", "concat(v.x, ' ', v.y)")))
+    return f"concat('MULTIPOLYGON ', IF(size({shape}) = 0, 'EMPTY', {polygons}))"

@@ -1,24 +1,24 @@
 """Point-in-polygon joins through a grid.
 
-Shapes are cut into cells once. A point then needs one hash lookup, and an exact test against a handful
-of edges only if a border runs through its cell. The points themselves are never grouped or sorted.
+Shapes are cut into cells once. A point then needs one hash lookup, and an exact test only if a border
+runs through its cell, against the few edges in that cell. The points are never grouped or sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from beatgrid.functions.geometry import bounds, encloses, following_vertices, shape_vertices, side_of_edge
-from beatgrid.functions.grid import CELL, cell_key, center_columns, each_index
+from beatgrid.functions.geometry import bounds, double, following_vertices, shape_vertices
+from beatgrid.functions.grid import CELL, cell_key, center_columns
+from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 
-DEFAULT_SCALE = 512
+DEFAULT_SCALE = 1024
 
 # A shape that would span more cells than this on an axis is indexed on a coarser grid.
-_MAX_CELLS_ACROSS = 256
+_MAX_CELLS_ACROSS = 512
 
 
 def shape_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,127 +26,159 @@ def shape_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The southern end comes first, or else the western one, so a shared border is the same edge on both sides.
     """
-    rings = shapes.select(*keys, F.explode(F.flatten("shape")).alias("a"))
-    ends = rings.select(*keys, F.inline(F.arrays_zip("a", following_vertices(F.col("a")).alias("b"))))
-    a, b = F.col("a"), F.col("b")
-    in_order = (a.y < b.y) | ((a.y == b.y) & (a.x <= b.x))
-    start, end = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
-    return ends.select(*keys, start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2"))
+    upward = "(a, b) -> IF(a.y < b.y OR a.y = b.y AND a.x <= b.x, array(a, b), array(b, a))"
+    return (
+        shapes.selectExpr(*keys, "explode(flatten(shape)) AS ring")
+        .selectExpr(*keys, f"explode(zip_with(ring, {following_vertices('ring')}, {upward})) AS ends")
+        .selectExpr(*keys, "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2")
+    )
 
 
 def grid_cover(shapes: DataFrame, key: str, scale: int) -> DataFrame:
     """The closed cells that share a point with each shape, and whether they are wholly in its `interior`."""
-    cells = _cut_into_cells(shapes.withColumn("scale", F.lit(float(scale))), key)
-    return cells.select(key, *CELL, F.col("edges").isNull().alias("interior"))
+    cells = _cut_into_cells(shapes.selectExpr(key, "shape", f"{double(scale)} AS scale"), key)
+    return cells.selectExpr(key, *CELL, "edges IS NULL AS interior")
 
 
 class ZoneIndex:
     """Finds the zones that contain points. Borders and holes are outside; overlaps count in each zone.
 
-    `zones` has a unique, non-null `key` and a `shape`. `scale` is a power of two, which makes the
-    assignment of points to cells exact. Points are frames with `x` and `y`, and may be streams.
+    `zones` has a unique, non-null `key` and a `shape`. Points are frames with `x` and `y`, and may be streams.
     """
 
     def __init__(self, zones: DataFrame, key: str, scale: int = DEFAULT_SCALE):
-        self.key = key
-        scaled = zones.select(key, "shape", _fitting_scale(F.col("shape"), scale).alias("scale"))
-        on_border = F.col("edges").isNotNull()
-        cells = (
-            _cut_into_cells(scaled, key)
-            .groupBy(F.col("scale").alias("_scale"), *[F.col(c).cast("int").alias(f"_{c}") for c in CELL])
-            .agg(
-                F.collect_list(F.when(~on_border, F.col(key))).alias("_around"),
-                F.collect_list(F.when(on_border, F.struct(F.col(key).alias("zone"), "edges"))).alias("_crossing"),
-            )
+        cells = _cut_into_cells(_with_fitting_scale(zones, key, scale), key).selectExpr(
+            key,
+            "scale AS _scale",
+            "int(cell_x) AS _cell_x",
+            "int(cell_y) AS _cell_y",
+            "parity AS _parity",
+            "edges AS _edges",
         )
-        self._cells = Lookup(cells, scales=F.collect_set("_scale"))
-        self._scales = sorted(self._cells.stats["scales"]) or [float(scale)]
+        self._finest = scale
+        self._cells = Lookup(cells, scales="collect_set(_scale)")
 
     def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
         """One row per point and containing zone; with `keep_outside`, a point in none gets a null zone."""
-        pairs = self._locate(points).select(*points.columns, F.explode_outer("_zones").alias(self.key))
-        return pairs if keep_outside else pairs.where(F.col(self.key).isNotNull())
+        if keep_outside and len(self._scales) == 1:
+            return self._probe(points, self._scales[0], "left")
+        pairs = union_all(self._probe(points, scale, "inner") for scale in self._scales)
+        return pairs.unionByName(self.outside(points), allowMissingColumns=True) if keep_outside else pairs
 
     def inside(self, points: DataFrame) -> DataFrame:
         """The points that at least one zone contains, each once."""
-        return self._locate(points).where(F.size("_zones") > 0).drop("_zones")
+        found = []
+        for scale in self._scales[:-1]:
+            found.append(self._probe(points, scale, "left_semi"))
+            points = self._probe(points, scale, "left_anti")
+        return union_all([*found, self._probe(points, self._scales[-1], "left_semi")])
+
+    def outside(self, points: DataFrame) -> DataFrame:
+        """The points that no zone contains, those without coordinates included."""
+        for scale in self._scales:
+            points = self._probe(points, scale, "left_anti")
+        return points
 
     def cells_inside(self, scale: int) -> DataFrame:
         """The cells of a grid, at least as fine as the index's own, whose center some zone contains."""
-        if scale < self._scales[-1]:
+        if scale < self._finest:
             raise ValueError(f"scale {scale} is coarser than the index")
-        cells = self._cells.frame
-        parts = (scale / F.col("_scale")).cast("bigint")
+        cells = self._cells.frame.selectExpr("*", f"bigint({double(scale)} / _scale) AS parts")
         for axis in CELL:
-            first = F.col(f"_{axis}") * parts
-            cells = cells.withColumn(axis, each_index(first, first + parts - 1))
-        cells = cells.withColumns(center_columns(scale)).where(F.size(_zones_at_point()) > 0).select(*CELL)
-        return cells if len(self._scales) == 1 else cells.distinct()
-
-    def _locate(self, points: DataFrame) -> DataFrame:
-        """Add the array `_zones`, with one lookup for each grid in use."""
-        located, found = points, []
-        for scale in self._scales:
-            keys = {"_scale": F.lit(scale), "_cell_x": cell_key(F.col("x"), scale), "_cell_y": cell_key(F.col("y"), scale)}
-            name = f"_zones_{len(found)}"
-            joined = self._cells.join(located.withColumns(keys), list(keys), "left")
-            located = joined.select(*located.columns, _zones_at_point().alias(name))
-            found.append(F.coalesce(name, F.array()))
-        return located.select(*points.columns, F.concat(*found).alias("_zones"))
-
-
-def _zones_at_point() -> Column:
-    """The zones of an index row that contain the point (`x`, `y`) in its cell."""
-    holding = F.filter("_crossing", lambda entry: encloses(entry.edges, F.col("x"), F.col("y")))
-    return F.when(F.size("_crossing") > 0, F.concat("_around", holding.zone)).otherwise(F.col("_around"))
-
-
-def _fitting_scale(shape: Column, finest: int) -> Column:
-    """The finest grid on which a shape stays small and its cell indexes fit an int."""
-    min_x, min_y, max_x, max_y = corners = bounds(shape_vertices(shape))
-    cell_size = F.greatest(
-        F.greatest(max_x - min_x, max_y - min_y) / _MAX_CELLS_ACROSS,
-        F.greatest(*[F.abs(corner) for corner in corners]) / 2**30,
-        F.lit(1 / finest),
+            cells = cells.selectExpr("*", f"explode(sequence(_{axis} * parts, (_{axis} + 1) * parts - 1)) AS {axis}")
+        return cells.selectExpr("*", *center_columns(scale)).where(_contains("x", "y")).select(*CELL).distinct()
+
+    @property
+    def _scales(self) -> list[float]:
+        """The grids in use; one, unless some zone is far larger than a city."""
+        return sorted(self._cells.stats["scales"]) or [self._finest]
+
+    def _probe(self, points: DataFrame, scale: float, how: str) -> DataFrame:
+        keys = {"_cell_x": cell_key("x", scale), "_cell_y": cell_key("y", scale)}
+        condition = f"_scale = {double(scale)} AND {_contains('x', 'y')}"
+        return self._cells.join(points, keys, how, condition).drop("_scale", "_parity", "_edges")
+
+
+def _side(x: str, y: str) -> str:
+    """Positive if the point is west of the line through the upward edge `e`, negative if east, else 0."""
+    return f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+
+
+def _flips(x: str, y: str, east: str) -> str:
+    """What edge `e`, which touches the point's cell, adds to the parity of a ray going east from the point.
+
+    The first term is the ray crossing the edge. The other two stand in for the edges beyond the cell: the
+    number of those that a ray meets changes its parity only at the height where one of them joins `e`.
+    """
+    crossed = f"e.y1 <= {y} AND {y} < e.y2 AND {_side(x, y)} > 0"
+    return f"(({crossed}) != ((e.x1 > {east} AND e.y1 <= {y}) != (e.x2 > {east} AND e.y2 <= {y})))"
+
+
+def _contains(x: str, y: str) -> str:
+    """Whether the zone of an index row contains a point in that row's cell."""
+    on_edge = (
+        f"e.y1 <= {y} AND {y} <= e.y2 AND {_side(x, y)} = 0 AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2)"
     )
-    # Grids differ by a factor of 8, which keeps their number, and so the lookups per point, low.
-    return finest / F.pow(8.0, F.ceil(F.log(8.0, cell_size * finest)))
+    # Null marks a point on the border and survives all later steps.
+    step = f"(odd, e) -> IF({on_edge}, NULL, odd != {_flips(x, y, 'e.east')})"
+    return f"(_edges IS NULL OR aggregate(_edges, _parity, {step}))"
 
 
-def _touching_indexes(low: Column, high: Column) -> Column:
-    """Generate the indexes of the closed cells that meet the interval from `low` to `high`."""
-    return each_index(F.ceil(low * F.col("scale")) - 1, F.floor(high * F.col("scale")))
+def _with_fitting_scale(zones: DataFrame, key: str, finest: int) -> DataFrame:
+    """Add the finest `scale` on which each shape stays small and its cell indexes fit an int."""
+    excess = f"""greatest(
+        greatest(max_x - min_x, max_y - min_y) * {double(finest / _MAX_CELLS_ACROSS)},
+        greatest(-min_x, -min_y, max_x, max_y) * {double(finest / 2**30)},
+        1D)"""
+    # Grids differ by a factor of 8, which keeps their number low.
+    scale = f"{double(finest)} / pow(8, ceil(log(8, {excess}))) AS scale"
+    return zones.selectExpr(key, "shape", *bounds(shape_vertices("shape"))).selectExpr(key, "shape", scale)
 
 
 def _cut_into_cells(shapes: DataFrame, key: str) -> DataFrame:
-    """One row per shape and cell that it touches on the grid in the column `scale`.
+    """One row per shape and closed cell that it touches, on the grid in the column `scale`.
 
-    `edges` is null for an interior cell. For a border cell it holds the edges that a ray going east
-    from the cell can meet. The work is spread by row of cells, so one large shape uses many tasks.
+    A border cell lists the `edges` that touch it, and the `parity` that the rest of the shape adds to
+    them. An interior cell has null `edges`. Only edges are shuffled: interior cells are the gaps between
+    the border cells of a row, wherever the row's southern line has crossed the border an odd number of times.
     """
-    rows = (
+
+    def each_touched(low: str, high: str) -> str:
+        return f"explode(sequence(ceil({low} * scale) - 1, floor({high} * scale)))"
+
+    row = [key, "scale", "cell_y"]
+    touching = (
         shape_edges(shapes, [key, "scale"])
-        .withColumn("cell_y", _touching_indexes(F.col("y1"), F.col("y2")))
-        .repartition(shapes.sparkSession.sparkContext.defaultParallelism, "cell_y")
-        .groupBy(key, "scale", "cell_y")
-        .agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-            F.min(F.least("x1", "x2")).alias("min_x"),
-            F.max(F.greatest("x1", "x2")).alias("max_x"),
+        .selectExpr("*", f"{each_touched('y1', 'y2')} AS cell_y")
+        .repartition(shapes.sparkSession.sparkContext.defaultParallelism, *row)
+        .selectExpr("*", f"{each_touched('least(x1, x2)', 'greatest(x1, x2)')} AS cell_x")
+        .selectExpr(
+            *row,
+            "cell_x",
+            "struct(x1, y1, x2, y2, (cell_x + 1) / scale AS east) AS e",
+            "cell_x / scale AS west",
+            "cell_y / scale AS south",
+            "(cell_y + 1) / scale AS north",
+        )
+        .where(
+            f"""greatest({_side("west", "south")}, {_side("west", "north")}) >= 0
+            AND least({_side("e.east", "south")}, {_side("e.east", "north")}) <= 0"""
+        )
+    )
+    crosses_south_side = (
+        f"e.y1 <= south AND south < e.y2 AND {_side('west', 'south')} > 0 AND {_side('e.east', 'south')} <= 0"
+    )
+    border = touching.groupBy(*row, "cell_x").agg(
+        *exprs(
+            "collect_list(e) AS edges",
+            f"count_if({crosses_south_side}) AS crossings",
+            f"count_if({_flips('e.east', 'south', 'e.east')}) AS flips",
         )
     )
-    west, south = (F.col(axis) / F.col("scale") for axis in CELL)
-    east, north = ((F.col(axis) + 1) / F.col("scale") for axis in CELL)
-
-    def touches_cell(edge: Column) -> Column:
-        leftmost = F.greatest(side_of_edge(edge, west, south), side_of_edge(edge, west, north))
-        rightmost = F.least(side_of_edge(edge, east, south), side_of_edge(edge, east, north))
-        return (F.least(edge.x1, edge.x2) <= east) & (leftmost >= 0) & (rightmost <= 0)
-
-    cells = (
-        rows.withColumn("cell_x", _touching_indexes(F.col("min_x"), F.col("max_x")))
-        .withColumn("edges", F.filter("edges", lambda edge: F.greatest(edge.x1, edge.x2) >= west))
-        .withColumn("on_border", F.exists("edges", touches_cell))
-        .where(F.col("on_border") | encloses(F.col("edges"), (west + east) / 2, (south + north) / 2))
+    eastward = f"OVER (PARTITION BY {', '.join(row)} ORDER BY cell_x)"
+    runs = border.selectExpr(
+        "*", f"sum(crossings) {eastward} % 2 = 1 AS odd", f"lead(cell_x) {eastward} - 1 AS gap_end"
+    ).selectExpr("*", "explode(sequence(cell_x, IF(odd, coalesce(gap_end, cell_x), cell_x))) AS filled")
+    return runs.selectExpr(
+        *row, "filled AS cell_x", "odd != (flips % 2 = 1) AS parity", "IF(filled = cell_x, edges, NULL) AS edges"
     )
-    return cells.select(key, "scale", *CELL, F.when(F.col("on_border"), F.col("edges")).alias("edges"))

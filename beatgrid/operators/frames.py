@@ -1,0 +1,42 @@
+"""Small conveniences for working with DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames that have the same columns."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Columns from SQL expressions, for `groupBy` and `agg`, which take no expression text."""
+    return [F.expr(text) for text in texts]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares starting Python workers to read them."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's Arrow batches into tables of about `rows`, which bounds the memory that it needs."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if size:
+        yield pa.Table.from_batches(gathered)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from beatgrid.concurrency import in_background
 from beatgrid.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.beatgrid.broadcastBytes"
@@ -24,43 +26,62 @@ class Lookup:
 
     Catalyst cannot estimate the size of an exploded or aggregated table, and adaptive execution learns
     it only after it has begun to shuffle the large side. Measuring first avoids that shuffle without
-    ever broadcasting on trust. Further `aggregates` come from the same pass and are kept in `stats`.
+    ever broadcasting on trust. Further `aggregates` come from the same pass. The pass runs in the
+    background until its result is needed, so the side tables of one query are prepared together.
     """
 
-    def __init__(self, frame: DataFrame, **aggregates: Column):
-        row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in frame.schema), F.lit(_WORD))
-        self.frame, self.stats = checkpoint_and_measure(frame, bytes=F.sum(row_bytes), **aggregates)
-        self.rows: int = self.stats["rows"]
-        limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self.is_small: bool = (self.stats["bytes"] or 0) <= limit
+    def __init__(self, frame: DataFrame, **aggregates: str):
+        self._spark = frame.sparkSession
+        row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+        aggregates["bytes"] = f"sum({_WORD}L + {row_bytes})"
+        self._measured = in_background(self._spark, lambda: checkpoint_and_measure(frame, **aggregates))
 
-    def join(self, large: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join `large` with this table on equal columns; `how` is inner, left, left_semi or left_anti.
+    @property
+    def frame(self) -> DataFrame:
+        """The table, checkpointed."""
+        return self._measured.result()[0]
+
+    @property
+    def stats(self) -> dict[str, Any]:
+        """Its `rows`, its `bytes` and the further aggregates."""
+        return self._measured.result()[1]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        limit = int(self._spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        return (self.stats["bytes"] or 0) <= limit
+
+    def join(self, large: DataFrame, keys: Mapping[str, str], how: str = "inner", where: str = "true") -> DataFrame:
+        """Join `large` with this table; `how` is inner, left, left_semi or left_anti.
+
+        `keys` maps columns of this table, which the result leaves out, to expressions over `large`.
+        `where` is a further condition over both. The two sides must not share a column name.
 
         A table too big to broadcast is shuffled under a salt, so that a hot key of `large` is spread
         over several partitions, which adaptive execution splits further. The salt is the number of the
         input partition: it separates even identical rows, and a retried task computes it again.
         """
         if self.is_small:
-            return large.join(F.broadcast(self.frame), list(on), how)
-        salts = int(large.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-        copies = self.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = large.withColumn("_salt", F.spark_partition_id() % salts)
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+            side = F.broadcast(self.frame)
+        else:
+            salts = int(self._spark.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+            side = self.frame.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _copy").hint("merge")
+            large = large.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+            keys = {**keys, "_copy": "_salt"}
+        condition = " AND ".join([*(f"{column} = ({value})" for column, value in keys.items()), f"({where})"])
+        return large.join(side, F.expr(condition), how).drop(*keys, "_salt")
 
 
-def _bytes_of(value: Column, data_type: DataType) -> Column | int:
-    """About the memory that a value takes in a broadcast; a plain number for types of fixed width."""
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """About the memory that a value takes in a broadcast."""
     if isinstance(data_type, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 2 * _WORD
+        return f"{2 * _WORD} + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), 2 * _WORD)
+        return " + ".join([str(2 * _WORD), *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in data_type)])
     if isinstance(data_type, ArrayType):
-        width = _bytes_of(value[0], data_type.elementType)
-        zero = F.lit(0).cast("bigint")
-        if isinstance(width, int):
-            content = F.array_size(value).cast("bigint") * width
-        else:
-            content = F.aggregate(value, zero, lambda total, item: total + _bytes_of(item, data_type.elementType))
-        return F.coalesce(content, zero) + 3 * _WORD
-    return _WORD
+        each = _bytes_of("item", data_type.elementType)
+        if "item" in each:
+            return f"{3 * _WORD} + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+        return f"{3 * _WORD} + coalesce(bigint(array_size({value})) * ({each}), 0)"
+    return str(_WORD)

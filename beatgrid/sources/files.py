@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def digest(*parts: object) -> str:
+    """A short, stable name for some values."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
 class Folder:
     """A folder reached through Hadoop's FileSystem, with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -30,9 +35,9 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
     def fingerprint(self, pattern: str) -> str:
-        """A digest that changes when a matching file is added, removed or rewritten."""
-        listing = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in self._glob(pattern))
-        return digest(listing)
+        """A digest that changes when a matching file, or a file in a matching folder, is added or rewritten."""
+        found = self._glob(pattern) + self._glob(f"{pattern}/*")
+        return digest(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -44,16 +49,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        if self.contains(name):
-            raise FileExistsError(self.path_of(name))
         unfinished = self._entry(f".{uuid.uuid4().hex}")
         stream = self._fs.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(unfinished, self._entry(name)):
-            raise OSError(f"could not create {self.path_of(name)}")
+        if self.contains(name) or not self._fs.rename(unfinished, self._entry(name)):
+            raise FileExistsError(self.path_of(name))
 
     def reserve(self, prefix: str) -> OwnFolder:
         """A subfolder under a fresh name, which only the caller knows and may therefore discard."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -11,14 +11,30 @@ TEXT, INT, BIGINT, DOUBLE, DATE = StringType(), IntegerType(), LongType(), Doubl
 
 @dataclass(frozen=True)
 class Layout:
-    """A source's name, columns and CSV dialect. `fractional_ids` are integer columns written like `1.0`."""
+    """A source's name, columns and CSV dialect.
+
+    `fractional_ids` are integer columns written like `1.0`. With `multiline`, quoted fields may hold line
+    breaks, at the price that Spark cannot split a file between tasks.
+    """
 
     name: str
     schema: StructType
     separator: str = ","
     line_end: str = "\n"
+    date_format: str = "yyyy-MM-dd"
+    multiline: bool = True
     fractional_ids: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names in file order."""
+        return self.schema.fieldNames()
+
+    def starting_with(self, *columns: str) -> Layout:
+        """The layout of files that have these columns first and the others in their usual order."""
+        order = [*columns, *(name for name in self.columns if name not in columns)]
+        return replace(self, schema=StructType([self.schema[name] for name in order]))
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns in the order given."""

@@ -3,32 +3,41 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.sources.files import Folder
+from beatgrid.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="beatgrid-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not configured and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="beatgrid-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for jobs that are given no place to write."""
-    return Folder(spark, shared_folder(spark)).reserve(purpose).path
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An unused folder in the shared one."""
+    return Folder(spark, shared_folder(spark)).reserve(purpose)
+
+
+def folder_or_new(spark: SparkSession, path: str | None, purpose: str) -> str:
+    """The given path, or a new one in the shared folder for a job that was given no place to write."""
+    return str(path).rstrip("/") if path else new_folder(spark, purpose).path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -37,20 +46,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a frame and, in the same pass, evaluate the named aggregates and count its `rows`."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(frame.observe(observation, F.count("*").alias("rows"), *named)), observation.get
+    named = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in {"rows": "count(1)", **aggregates}.items()]
+    return checkpoint(frame.observe(observation, *named)), observation.get
 
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a large frame as Parquet while the block runs, so that each pass reads only its own columns."""
-    spark = frame.sparkSession
-    folder = Folder(spark, shared_folder(spark)).reserve("staging")
+    """Keep a large frame as Parquet while the block runs, which is far cheaper to scan than a checkpoint."""
+    folder = new_folder(frame.sparkSession, "staging")
     try:
         frame.write.parquet(folder.path)
-        yield spark.read.schema(frame.schema).parquet(folder.path)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
     finally:
         folder.discard()
