@@ -22,6 +22,11 @@ def in_year(day: str, year: int) -> str:
     return f"({day} >= DATE '{year}-01-01' AND {day} <= DATE '{year}-12-31')"
 
 
+def before_year(day: str, year: int) -> str:
+    """Whether a date lies before a year."""
+    return f"({day} < DATE '{year}-01-01')"
+
+
 def day_number(day: str) -> str:
     """Days since the first date of the warehouse."""
     return f"datediff({day}, DATE '{FIRST_DATE}')"

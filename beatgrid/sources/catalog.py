@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once
 from beatgrid.sources.csv import MALFORMED, read_csv
-from beatgrid.sources.files import Folder, OwnFolder, digest
+from beatgrid.sources.files import Folder, digest
 from beatgrid.sources.layouts import Layout
 from beatgrid.sources.scratch import new_folder
 
@@ -26,11 +26,6 @@ class Sources:
         self._layouts = {layout.name: layout for layout in layouts}
         self._staging: dict[str, _Staging] = {}
 
-    @staticmethod
-    def of(spark: SparkSession, source: Sources | str) -> Sources:
-        """The sources themselves, or those in a folder."""
-        return source if isinstance(source, Sources) else Sources(spark, source)
-
     def __enter__(self) -> Sources:
         return self
 
@@ -52,7 +47,7 @@ class Sources:
         """All records of a table; the column `MALFORMED` holds the text of those that misfit the layout."""
         if self._is_parquet(layout):
             return _none_malformed(self.read(layout))
-        staging = _Staging(self.spark, self._folder.path_of(self._pattern(layout)), self._actual(layout))
+        staging = _Staging(self._folder, self._pattern(layout), self._actual(layout))
         return self._staging.setdefault(layout.name, staging).rows().selectExpr(*layout.columns, MALFORMED)
 
     def stream(self, layout: Layout, files_per_batch: int) -> DataFrame:
@@ -82,15 +77,19 @@ class Sources:
 class _Staging:
     """The CSV files of one table, parsed when their rows are first needed."""
 
-    def __init__(self, spark: SparkSession, files: str, layout: Layout):
-        self.spark, self.files, self.layout = spark, files, layout
-        self.folder: OwnFolder = new_folder(spark, "staging")
+    def __init__(self, source: Folder, pattern: str, layout: Layout):
+        self._source, self._pattern, self._layout = source, pattern, layout
+        self.folder = new_folder(source.spark, "staging")
 
     @once
     def rows(self) -> DataFrame:
-        parsed = read_csv(self.spark.read, self.files, self.layout)
+        spark = self._source.spark
+        files = [self._source.path_of(name) for name in self._source.names(self._pattern)]
+        if not files:
+            raise FileNotFoundError(f"{self._source.path} has neither {self._layout.name}.parquet nor {self._pattern}")
+        parsed = read_csv(spark.read, files, self._layout)
         parsed.write.parquet(self.folder.path)
-        return self.spark.read.schema(parsed.schema).parquet(self.folder.path)
+        return spark.read.schema(parsed.schema).parquet(self.folder.path)
 
 
 def _none_malformed(rows: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from beatgrid.sources.layouts import TEXT, Layout, schema_of
 
 MALFORMED = "_malformed"
 
-# Spark reads `""` as null too, unless null is given a spelling of its own. This one is not valid in any text.
-_NULL_SPELLING = "￿￾"
+# Spark reads `""` as null too, unless null is given a spelling of its own. This one is made of noncharacters.
+_NULL_SPELLING = "\uffff\ufffe"
 
 
-def read_csv(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
+def read_csv(reader: DataFrameReader | DataStreamReader, path: str | list[str], layout: Layout) -> DataFrame:
     """Read files, or a stream of them. The extra column `MALFORMED` holds the text of records that misfit."""
     columns = {field.name: TEXT if field.name in layout.fractional_ids else field.dataType for field in layout.schema}
     rows = (

@@ -83,6 +83,10 @@ class Table:
             self._written.pop(0).discard()
         return written
 
+    def refresh(self, label: str, rows: Callable[[], DataFrame], **settings) -> DataFrame:
+        """Replace the table by `rows()`, unless its current version already carries the label."""
+        return self.read() if label in self.labels else self.replace(rows(), [label], **settings)
+
     def obsolete_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind, for a retention policy to delete."""
         current = self.version

@@ -13,6 +13,7 @@ from beatgrid.operators.containment import ZoneIndex
 from beatgrid.operators.frames import exprs
 
 MART_KEY = ["neighborhood", "year"]
+LEVELS = [MART_KEY, ["neighborhood"], ["year"]]
 
 
 def detail_counts(zones: ZoneIndex, facts: DataFrame) -> DataFrame:
@@ -22,8 +23,7 @@ def detail_counts(zones: ZoneIndex, facts: DataFrame) -> DataFrame:
 
 def with_subtotals(details: DataFrame) -> DataFrame:
     """The detail counts and both kinds of subtotal. Rolling up counts, not facts, keeps the expansion small."""
-    levels = details.groupingSets([MART_KEY, ["neighborhood"], ["year"]], *MART_KEY)
-    return levels.agg(*exprs("sum(crimes_count) AS crimes_count"))
+    return details.groupingSets(LEVELS, *MART_KEY).agg(*exprs("sum(crimes_count) AS crimes_count"))
 
 
 def with_densities(counts: DataFrame, areas: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from beatgrid.functions.calendar import HOURS_PER_DAY, in_calendar
+from beatgrid.functions.calendar import HOURS_PER_DAY, in_calendar, in_year
 from beatgrid.functions.geometry import is_finite
 from beatgrid.functions.text import DECIMAL, matches
 from beatgrid.operators.frames import union_all
@@ -17,6 +17,7 @@ from beatgrid.operators.frames import union_all
 # What says which report a row is about, and that together with its classification.
 PLACED_REPORT = ["layout", "source_id", "fecha", "hour", "x", "y"]
 REPORT = [*PLACED_REPORT, "type", "subtype"]
+REPORT_SCHEMA = "layout int, source_id string, fecha date, hour int, x double, y double, type string, subtype string"
 
 # The sources' abbreviation for "no data".
 NO_DATA = "SD"
@@ -34,6 +35,13 @@ def source_id(layout: int) -> str:
     return "string(id)" if layout == 1 else "id_mapa"
 
 
+def extract_of(layout: int, year: int | None) -> str:
+    """Whether a raw row belongs to a yearly extract: by its date in layout 1, by its stated year in layout 2."""
+    if layout == 1:
+        return in_year("fecha", year)
+    return "anio IS NULL" if year is None else f"anio = {year}"
+
+
 def is_usable(layout: int) -> str:
     """Whether a raw row becomes a report."""
     return f"{in_calendar('fecha')} AND {_HOUR_IS_DIGITS} AND {_HOUR} < {HOURS_PER_DAY} AND {_has_point(layout)}"
