@@ -8,10 +8,11 @@ before its table is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
 from beatgrid.operators.constraints import (
@@ -34,7 +35,7 @@ from beatgrid.sources.layouts import (
     SUBWAY_STATIONS,
     Layout,
 )
-from beatgrid.sources.scratch import checkpoint
+from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.warehouse import dimensions, mart, places
 from beatgrid.warehouse.city import RawCity, StoredCity
 from beatgrid.warehouse.facts import EXCLUSIVE_KEYS, keyed_facts
@@ -190,6 +191,15 @@ class WarehouseLoad:
         return lambda: self._store(f"quarantine/{layout.name}", [layout, *tables], rows)
 
 
+@contextmanager
+def loading(
+    spark: SparkSession, source: str, target: str | None, layouts: Iterable[Layout] = (), **settings
+) -> Iterator[WarehouseLoad]:
+    """A run of the load whose staging tables are discarded when the block ends, however it ends."""
+    with Sources(spark, source, layouts) as sources:
+        yield WarehouseLoad(sources, Warehouse(spark, folder_or_new(spark, target, "warehouse")), **settings)
+
+
 def refresh_mart(city: StoredCity, run_id: str = "") -> DataFrame:
     """Rebuild a warehouse's density mart, unless it was made from the current facts and neighborhoods."""
     warehouse = city.warehouse

@@ -6,34 +6,17 @@ cluster's shared folder is used.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import run_together
 from beatgrid.functions.geometry import shape_counts
-from beatgrid.jobs.loading import WarehouseLoad
+from beatgrid.jobs.loading import loading
 from beatgrid.operators.constraints import cascade, orphans, require_none
-from beatgrid.operators.frames import union_all
-from beatgrid.sources.catalog import Sources
+from beatgrid.operators.frames import row_counts
 from beatgrid.sources.layouts import Layout
-from beatgrid.sources.scratch import folder_or_new
-from beatgrid.warehouse.store import TABLES, Warehouse
-
-
-@contextmanager
-def loading(
-    spark: SparkSession, source: str, target: str | None, layouts: Iterable[Layout] = (), **settings
-) -> Iterator[WarehouseLoad]:
-    """A run of the load whose staging tables are discarded when the block ends, however it ends."""
-    with Sources(spark, source, layouts) as sources:
-        yield WarehouseLoad(sources, Warehouse(spark, folder_or_new(spark, target, "warehouse")), **settings)
-
-
-def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
-    """Each table's name and `row_count`."""
-    return union_all(rows.selectExpr(f"'{name}' AS {column}", "count(1) AS row_count") for name, rows in tables.items())
+from beatgrid.warehouse.store import TABLES
 
 
 def warehouse_rebuild(

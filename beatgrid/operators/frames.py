@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -22,6 +22,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Each table's name and `row_count`."""
+    return union_all(rows.selectExpr(f"'{name}' AS {column}", "count(1) AS row_count") for name, rows in tables.items())
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares starting Python workers to read them."""
     columns = StructType.fromDDL(schema)
