@@ -16,6 +16,13 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
+def decimal_value(text: str) -> str:
+    """The value of an ASCII decimal, which may have spaces around it; null for any other text."""
+    # Only a plain decimal can take a further exponent. Trying that first spares nearly all rows the pattern.
+    plain = f"IF({text} >= '+' AND {text} < ':', try_cast(concat({text}, 'e0') AS double), NULL)"
+    return f"coalesce({plain}, IF({matches(text, f' *+{DECIMAL} *+')}, try_cast({text} AS double), NULL))"
+
+
 def fits(text: str, data_type: DataType) -> str:
     """Whether non-null text is exactly a value of `data_type`, untrimmed and in range."""
     value = f"try_cast({text} AS {data_type.simpleString()})"
@@ -31,18 +38,15 @@ def fits(text: str, data_type: DataType) -> str:
 
 
 def csv_fields(record: str) -> str:
-    """The fields of one comma-separated record, still quoted, or null if its quoting is malformed.
+    """The fields of one comma-separated record, or null if its quoting is malformed.
 
-    `from_csv` is no substitute: it repairs stray and unclosed quotes without telling.
+    An unquoted empty field is null and a quoted one is empty text. `from_csv` is no substitute: it
+    repairs stray and unclosed quotes without telling.
     """
     terminated = f"concat({record}, ',')"
+    written = f"regexp_extract_all({terminated}, r'({_CSV_FIELD}),')"
+    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), nullif(f, ''))"""
     return f"""CASE
-        WHEN NOT contains({record}, '"') THEN split({record}, ',')
-        WHEN {matches(terminated, f"(?:{_CSV_FIELD},)++")} THEN regexp_extract_all({terminated}, r'({_CSV_FIELD}),')
+        WHEN NOT contains({record}, '"') THEN transform(split({record}, ','), f -> nullif(f, ''))
+        WHEN {matches(terminated, f"(?:{_CSV_FIELD},)++")} THEN transform({written}, f -> {unquoted})
     END"""
-
-
-def unquoted(field: str) -> str:
-    """The value of a CSV field. An unquoted empty field is null and a quoted one is empty text."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} != '' THEN {field} END"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from beatgrid.concurrency import run_together
-from beatgrid.functions.text import csv_fields, fits, unquoted
-from beatgrid.operators.frames import exprs, union_all
+from beatgrid.functions.text import csv_fields, fits
+from beatgrid.operators.frames import computed_once, exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES
@@ -41,9 +41,9 @@ def parse_lines(lines: DataFrame, layout: int) -> DataFrame:
         WHEN size(fields) != {len(fields)} THEN 'wrong_field_count'
         {" ".join(misfits)}
     END AS reason"""
-    # Catalyst moves no filter through a generator, so each line is split once however its fields are used.
-    split = lines.where(f"line_no != 1 AND layout = {layout}").selectExpr("*", f"stack(1, {csv_fields(record)}) AS fields")
-    texts = split.selectExpr("*", *[f"{unquoted(f'get(fields, {i})')} AS {field.name}" for i, field in enumerate(fields)])
+    records = lines.where(f"line_no != 1 AND layout = {layout}").selectExpr("*", f"{record} AS record")
+    split = records.selectExpr("*", computed_once(fields=csv_fields("record")))
+    texts = split.selectExpr("*", *[f"get(fields, {i}) AS {field.name}" for i, field in enumerate(fields)])
     return texts.selectExpr(
         *LINE,
         "line_text",

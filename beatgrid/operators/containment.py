@@ -1,43 +1,33 @@
 """Point-in-polygon joins through a grid.
 
-Shapes are cut into cells once. A point then needs one hash lookup, and an exact test only if a border
-runs through its cell, against the few edges in that cell. The points are never grouped or sorted.
+Shapes are cut once into trapezoids that each lie in one cell. A point then needs one hash lookup and a
+test of fixed size, however many vertices its zone has, so the join stays within generated code. The
+points are never grouped or sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatgrid.functions.geometry import bounds, double, following_vertices, shape_vertices
+from beatgrid.functions.geometry import double, following_vertices
 from beatgrid.functions.grid import CELL, cell_key, center_columns
+from beatgrid.functions.trapezoids import FIELDS, cut_into_cells
 from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 
-DEFAULT_SCALE = 1024
+DEFAULT_SCALE = 256
 
 # A shape that would span more cells than this on an axis is indexed on a coarser grid.
-_MAX_CELLS_ACROSS = 512
+_MAX_CELLS_ACROSS = 256
 
-
-def shape_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row (`x1`, `y1`, `x2`, `y2`) per edge of every ring in the column `shape`.
-
-    The southern end comes first, or else the western one, so a shared border is the same edge on both sides.
-    """
-    upward = "(a, b) -> IF(a.y < b.y OR a.y = b.y AND a.x <= b.x, array(a, b), array(b, a))"
-    return (
-        shapes.selectExpr(*keys, "explode(flatten(shape)) AS ring")
-        .selectExpr(*keys, f"explode(zip_with(ring, {following_vertices('ring')}, {upward})) AS ends")
-        .selectExpr(*keys, "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2")
-    )
-
-
-def grid_cover(shapes: DataFrame, key: str, scale: int) -> DataFrame:
-    """The closed cells that share a point with each shape, and whether they are wholly in its `interior`."""
-    cells = _cut_into_cells(shapes.selectExpr(key, "shape", f"{double(scale)} AS scale"), key)
-    return cells.selectExpr(key, *CELL, "edges IS NULL AS interior")
+_IN_TRAPEZOID = """y >= _low AND y <= _high
+    AND _west_dx * (y - _west_y) < _west_dy * (x - _west_x)
+    AND _east_dx * (y - _east_y) > _east_dy * (x - _east_x)"""
 
 
 class ZoneIndex:
@@ -47,16 +37,12 @@ class ZoneIndex:
     """
 
     def __init__(self, zones: DataFrame, key: str, scale: int = DEFAULT_SCALE):
-        cells = _cut_into_cells(_with_fitting_scale(zones, key, scale), key).selectExpr(
-            key,
-            "scale AS _scale",
-            "int(cell_x) AS _cell_x",
-            "int(cell_y) AS _cell_y",
-            "parity AS _parity",
-            "edges AS _edges",
-        )
+        shapes = zones.selectExpr(key, "flatten(shape) AS rings")
+        columns = [f"{key} {shapes.schema[key].dataType.simpleString()}", "_scale double", "_cell_x int", "_cell_y int"]
+        schema = ", ".join([*columns, *(f"_{field} double" for field in FIELDS)])
+        pieces = shapes.mapInArrow(lambda batches: _cut_shapes(batches, key, scale), schema)
         self._finest = scale
-        self._cells = Lookup(cells, scales="collect_set(_scale)")
+        self._pieces = Lookup(pieces, scales="collect_set(_scale)")
 
     def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
         """One row per point and containing zone; with `keep_outside`, a point in none gets a null zone."""
@@ -83,102 +69,86 @@ class ZoneIndex:
         """The cells of a grid, at least as fine as the index's own, whose center some zone contains."""
         if scale < self._finest:
             raise ValueError(f"scale {scale} is coarser than the index")
-        cells = self._cells.frame.selectExpr("*", f"bigint({double(scale)} / _scale) AS parts")
+        cells = self._pieces.frame.selectExpr("*", f"bigint({double(scale)} / _scale) AS parts")
         for axis in CELL:
             cells = cells.selectExpr("*", f"explode(sequence(_{axis} * parts, (_{axis} + 1) * parts - 1)) AS {axis}")
-        return cells.selectExpr("*", *center_columns(scale)).where(_contains("x", "y")).select(*CELL).distinct()
+        return cells.selectExpr("*", *center_columns(scale)).where(_IN_TRAPEZOID).select(*CELL).distinct()
 
     @property
     def _scales(self) -> list[float]:
         """The grids in use; one, unless some zone is far larger than a city."""
-        return sorted(self._cells.stats["scales"]) or [self._finest]
+        return sorted(self._pieces.stats["scales"]) or [self._finest]
 
     def _probe(self, points: DataFrame, scale: float, how: str) -> DataFrame:
         keys = {"_cell_x": cell_key("x", scale), "_cell_y": cell_key("y", scale)}
-        condition = f"_scale = {double(scale)} AND {_contains('x', 'y')}"
-        return self._cells.join(points, keys, how, condition).drop("_scale", "_parity", "_edges")
-
+        joined = self._pieces.join(points, keys, how, f"_scale = {double(scale)} AND {_IN_TRAPEZOID}")
+        return joined.drop("_scale", *(f"_{field}" for field in FIELDS))
+
+
+def _cut_shapes(batches: Iterator[pa.RecordBatch], key: str, finest: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for position, rings in enumerate(batch["rings"]):
+            if not rings.is_valid or len(rings) == 0:
+                continue
+            corners = [np.column_stack(ring.values.flatten()) for ring in rings.values]
+            a, b = np.concatenate(corners), np.concatenate([np.roll(ring, -1, axis=0) for ring in corners])
+            upward = (a[:, 1] < b[:, 1]) | (a[:, 1] == b[:, 1]) & (a[:, 0] <= b[:, 0])
+            # Grids differ by a factor of 8, which keeps their number low, and cell indexes must fit an int.
+            excess = max(np.ptp(a, axis=0).max() * finest / _MAX_CELLS_ACROSS, np.abs(a).max() * finest / 2**30, 1)
+            scale = finest / 8 ** math.ceil(math.log(excess, 8))
+            column, row, fields = cut_into_cells(np.where(upward[:, None], np.hstack([a, b]), np.hstack([b, a])), scale)
+            yield pa.record_batch(
+                {
+                    key: batch[key].take(np.full(len(row), position)),
+                    "_scale": np.full(len(row), scale),
+                    "_cell_x": column.astype(np.int32),
+                    "_cell_y": row.astype(np.int32),
+                    **{f"_{field}": values for field, values in zip(FIELDS, fields.T)},
+                }
+            )
 
-def _side(x: str, y: str) -> str:
-    """Positive if the point is west of the line through the upward edge `e`, negative if east, else 0."""
-    return f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
 
+def shape_edges(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row (`x1`, `y1`, `x2`, `y2`) per edge of every ring in the column `shape`.
 
-def _flips(x: str, y: str, east: str) -> str:
-    """What edge `e`, which touches the point's cell, adds to the parity of a ray going east from the point.
-
-    The first term is the ray crossing the edge. The other two stand in for the edges beyond the cell: the
-    number of those that a ray meets changes its parity only at the height where one of them joins `e`.
+    The southern end comes first, or else the western one, so a shared border is the same edge on both sides.
     """
-    crossed = f"e.y1 <= {y} AND {y} < e.y2 AND {_side(x, y)} > 0"
-    return f"(({crossed}) != ((e.x1 > {east} AND e.y1 <= {y}) != (e.x2 > {east} AND e.y2 <= {y})))"
-
-
-def _contains(x: str, y: str) -> str:
-    """Whether the zone of an index row contains a point in that row's cell."""
-    on_edge = (
-        f"e.y1 <= {y} AND {y} <= e.y2 AND {_side(x, y)} = 0 AND least(e.x1, e.x2) <= {x} AND {x} <= greatest(e.x1, e.x2)"
+    upward = "(a, b) -> IF(a.y < b.y OR a.y = b.y AND a.x <= b.x, array(a, b), array(b, a))"
+    return (
+        shapes.selectExpr(*keys, "explode(flatten(shape)) AS ring")
+        .selectExpr(*keys, f"explode(zip_with(ring, {following_vertices('ring')}, {upward})) AS ends")
+        .selectExpr(*keys, "ends[0].x AS x1", "ends[0].y AS y1", "ends[1].x AS x2", "ends[1].y AS y2")
     )
-    # Null marks a point on the border and survives all later steps.
-    step = f"(odd, e) -> IF({on_edge}, NULL, odd != {_flips(x, y, 'e.east')})"
-    return f"(_edges IS NULL OR aggregate(_edges, _parity, {step}))"
 
 
-def _with_fitting_scale(zones: DataFrame, key: str, finest: int) -> DataFrame:
-    """Add the finest `scale` on which each shape stays small and its cell indexes fit an int."""
-    excess = f"""greatest(
-        greatest(max_x - min_x, max_y - min_y) * {double(finest / _MAX_CELLS_ACROSS)},
-        greatest(-min_x, -min_y, max_x, max_y) * {double(finest / 2**30)},
-        1D)"""
-    # Grids differ by a factor of 8, which keeps their number low.
-    scale = f"{double(finest)} / pow(8, ceil(log(8, {excess}))) AS scale"
-    return zones.selectExpr(key, "shape", *bounds(shape_vertices("shape"))).selectExpr(key, "shape", scale)
-
-
-def _cut_into_cells(shapes: DataFrame, key: str) -> DataFrame:
-    """One row per shape and closed cell that it touches, on the grid in the column `scale`.
+def grid_cover(shapes: DataFrame, key: str, scale: int) -> DataFrame:
+    """The closed cells that share a point with each shape, and whether they are wholly in its `interior`.
 
-    A border cell lists the `edges` that touch it, and the `parity` that the rest of the shape adds to
-    them. An interior cell has null `edges`. Only edges are shuffled: interior cells are the gaps between
-    the border cells of a row, wherever the row's southern line has crossed the border an odd number of times.
+    Only border cells are shuffled. Interior cells are the gaps between the border cells of a row, wherever
+    the row's southern line has crossed the border an odd number of times.
     """
 
     def each_touched(low: str, high: str) -> str:
-        return f"explode(sequence(ceil({low} * scale) - 1, floor({high} * scale)))"
+        return f"explode(sequence(ceil({low}) - 1, floor({high})))"
+
+    def west_of_edge(dx: int, dy: int) -> str:
+        """Positive if a corner of the cell is west of the edge's line, negative if east, else 0."""
+        return f"(x2 - x1) * (cell_y + {dy} - y1) - (y2 - y1) * (cell_x + {dx} - x1)"
 
-    row = [key, "scale", "cell_y"]
-    touching = (
-        shape_edges(shapes, [key, "scale"])
+    touches = f"""greatest({west_of_edge(0, 0)}, {west_of_edge(0, 1)}) >= 0
+        AND least({west_of_edge(1, 0)}, {west_of_edge(1, 1)}) <= 0"""
+    crosses_south_side = f"y1 <= cell_y AND cell_y < y2 AND {west_of_edge(0, 0)} > 0 AND {west_of_edge(1, 0)} <= 0"
+    eastward = f"OVER (PARTITION BY {key}, cell_y ORDER BY cell_x)"
+    last_filled = f"IF(sum(crossings) {eastward} % 2 = 1, coalesce(lead(cell_x) {eastward} - 1, cell_x), cell_x)"
+    return (
+        shape_edges(shapes, [key])
+        .selectExpr(key, *[f"{end} * {double(scale)} AS {end}" for end in ("x1", "y1", "x2", "y2")])
         .selectExpr("*", f"{each_touched('y1', 'y2')} AS cell_y")
-        .repartition(shapes.sparkSession.sparkContext.defaultParallelism, *row)
         .selectExpr("*", f"{each_touched('least(x1, x2)', 'greatest(x1, x2)')} AS cell_x")
-        .selectExpr(
-            *row,
-            "cell_x",
-            "struct(x1, y1, x2, y2, (cell_x + 1) / scale AS east) AS e",
-            "cell_x / scale AS west",
-            "cell_y / scale AS south",
-            "(cell_y + 1) / scale AS north",
-        )
-        .where(
-            f"""greatest({_side("west", "south")}, {_side("west", "north")}) >= 0
-            AND least({_side("e.east", "south")}, {_side("e.east", "north")}) <= 0"""
-        )
-    )
-    crosses_south_side = (
-        f"e.y1 <= south AND south < e.y2 AND {_side('west', 'south')} > 0 AND {_side('e.east', 'south')} <= 0"
-    )
-    border = touching.groupBy(*row, "cell_x").agg(
-        *exprs(
-            "collect_list(e) AS edges",
-            f"count_if({crosses_south_side}) AS crossings",
-            f"count_if({_flips('e.east', 'south', 'e.east')}) AS flips",
-        )
-    )
-    eastward = f"OVER (PARTITION BY {', '.join(row)} ORDER BY cell_x)"
-    runs = border.selectExpr(
-        "*", f"sum(crossings) {eastward} % 2 = 1 AS odd", f"lead(cell_x) {eastward} - 1 AS gap_end"
-    ).selectExpr("*", "explode(sequence(cell_x, IF(odd, coalesce(gap_end, cell_x), cell_x))) AS filled")
-    return runs.selectExpr(
-        *row, "filled AS cell_x", "odd != (flips % 2 = 1) AS parity", "IF(filled = cell_x, edges, NULL) AS edges"
+        .where(touches)
+        .groupBy(key, *CELL)
+        .agg(*exprs(f"count_if({crosses_south_side}) AS crossings"))
+        .selectExpr("*", f"{last_filled} AS last_filled")
+        .selectExpr("*", "explode(sequence(cell_x, last_filled)) AS filled")
+        .selectExpr(key, "filled AS cell_x", "cell_y", "filled > cell_x AS interior")
     )

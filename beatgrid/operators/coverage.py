@@ -12,7 +12,7 @@ from beatgrid.functions.buffers import horizontal_half_chord
 from beatgrid.functions.geometry import double, shape_area, shape_perimeter
 from beatgrid.functions.grid import cell_key, each_cell_key, scale_for
 from beatgrid.operators.containment import shape_edges
-from beatgrid.operators.frames import exprs
+from beatgrid.operators.frames import exprs, spread
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.proximity import spread_over_cells
 
@@ -76,8 +76,9 @@ def _stretches_inside(shapes: DataFrame, key: str, radius: float) -> DataFrame:
             "base + (line + 0.5D) * spacing AS y",
             "x1 + (x2 - x1) * ((line + 0.5D) * spacing - (y1 - base)) / (y2 - y1) AS low",
         )
-        .repartition(shapes.sparkSession.sparkContext.defaultParallelism, key, "y")
     )
     eastward = f"OVER (PARTITION BY {key}, y ORDER BY low)"
-    numbered = crossings.selectExpr("*", f"lead(low) {eastward} AS high", f"row_number() {eastward} AS crossing")
+    numbered = spread(crossings, key, "y").selectExpr(
+        "*", f"lead(low) {eastward} AS high", f"row_number() {eastward} AS crossing"
+    )
     return numbered.where("crossing % 2 = 1").drop("crossing")

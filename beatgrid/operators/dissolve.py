@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from beatgrid.functions.buffers import apothem, buffer_area_m2, half_side, side_normals, side_parallel_half_chord
 from beatgrid.functions.geometry import SHAPE_TYPE, SQUARE_METERS_PER_SQUARE_DEGREE, double
+from beatgrid.functions.grid import CELL
 from beatgrid.functions.rings import ARROW_SHAPE, trace_polygons
-from beatgrid.operators.frames import exprs
+from beatgrid.operators.frames import exprs, spread
 from beatgrid.operators.proximity import own_cell, spread_over_cells
 from beatgrid.sources.scratch import checkpoint
 
@@ -27,7 +28,7 @@ _GROWTH = 8
 
 def union_area(sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
     """Per group, its number of `sites` and the `area_m2` that their buffers cover. Null is a key like any other."""
-    centers = _centers(sites, keys)
+    centers = _centers(sites, keys, radius)
     groups = centers.groupBy("zone").agg(
         *exprs("sum(sites) AS sites", "count(1) AS places", "min(x) AS origin_x", "min(y) AS origin_y")
     )
@@ -52,15 +53,16 @@ def union_shape(sites: DataFrame, keys: Sequence[str], radius: float) -> DataFra
 
     out = double(apothem(radius))
     ends = ", ".join(f"x + ({out} * nx - {end} * ny), y + ({out} * ny + {end} * nx)" for end in ("low", "high"))
-    pieces = _exposed_pieces(_centers(sites, keys), radius)
+    pieces = spread(_exposed_pieces(_centers(sites, keys, radius), radius), "zone")
     outlines = pieces.groupBy("zone").agg(*exprs(f"sort_array(collect_list(array({ends}))) AS edges"))
     return outlines.select("zone.*", traced("edges").alias("shape"))
 
 
-def _centers(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct points of each group. Packed into the struct `zone`, null keys equal each other in joins."""
+def _centers(sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
+    """The distinct points of each group, with their cell. Packed into the struct `zone`, null keys match in joins."""
+    cell = [f"{index} AS {name}" for index, name in zip(own_cell(2 * radius).values(), CELL)]
     placed = sites.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(f"struct({', '.join(keys)}) AS zone", "x", "y")
-    return checkpoint(placed.groupBy("zone", "x", "y").agg(*exprs("count(1) AS sites")))
+    return checkpoint(placed.groupBy("zone", "x", "y").agg(*exprs("count(1) AS sites", *cell)))
 
 
 def _exposed_pieces(centers: DataFrame, radius: float) -> DataFrame:
@@ -69,14 +71,13 @@ def _exposed_pieces(centers: DataFrame, radius: float) -> DataFrame:
     Where buffers crowd, clipping each side with each buffer would be quadratic. The buffers are therefore
     dealt into passes of growing size: the first few hide most sides, and only what is left meets the rest.
     """
-    cells = centers.groupBy("zone", *exprs(*own_cell(2 * radius).values())).count()
-    crowd = cells.selectExpr("coalesce(max(count), 1)").first()[0]
+    crowd = centers.groupBy(*CELL, "zone").count().selectExpr("coalesce(max(count), 1)").first()[0]
     passes = 1 + max(0, math.ceil(math.log(crowd / _FIRST_PASS_BUFFERS, _GROWTH)))
 
     normals = ", ".join(f"named_struct('nx', {double(x)}, 'ny', {double(y)})" for x, y in side_normals())
     half = half_side(radius)
-    pieces = centers.selectExpr(
-        "zone", "x", "y", f"inline(array({normals}))", f"{double(-half)} AS low", f"{double(half)} AS high"
+    pieces = spread(centers.drop("sites"), *CELL, "zone").selectExpr(
+        "*", f"inline(array({normals}))", f"{double(-half)} AS low", f"{double(half)} AS high"
     )
     lot = f"pmod(xxhash64(x, y), {_GROWTH ** (passes - 1)})"
     for number in range(passes):
@@ -92,16 +93,16 @@ def _clip(pieces: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     # one line, exactly one covers the other.
     ahead, along = "(nx * (_x - x) + ny * (_y - y))", "(nx * (_y - y) - ny * (_x - x))"
     reaches = f"({ahead} > 0 OR {ahead} = 0 AND {along} > 0) AND {ahead} < {double(2 * apothem(radius))}"
-    same_cell = " AND ".join(f"{column} = {value}" for column, value in own_cell(2 * radius).items())
+    same_cell = "cell_x = _cell_x AND cell_y = _cell_y AND zone = _zone"
     half_chord = side_parallel_half_chord(f"{double(apothem(radius))} - {ahead}", radius)
 
-    side = ["zone", "x", "y", "nx", "ny"]
+    side = [*CELL, "zone", "x", "y", "nx", "ny"]
     in_order = f"PARTITION BY {', '.join(side)}, low ORDER BY start, stop"
     gaps = """array(
         named_struct('low', reached, 'high', least(coalesce(start, low), high)),
         named_struct('low', IF(is_last, greatest(reached, stop), high), 'high', high))"""
     return (
-        pieces.join(others.hint("merge"), F.expr(f"zone = _zone AND {same_cell} AND {reaches}"), "left")
+        pieces.join(others.hint("merge"), F.expr(f"{same_cell} AND {reaches}"), "left")
         .selectExpr(*side, "low", "high", f"{along} AS middle", f"{half_chord} AS half")
         .selectExpr(*side, "low", "high", "middle - half AS start", "middle + half AS stop")
         .selectExpr(

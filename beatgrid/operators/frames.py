@@ -22,6 +22,22 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def computed_once(**columns: str) -> str:
+    """Costly columns for `selectExpr` that are evaluated once per row.
+
+    Catalyst copies a column's expression into every filter and semi join that it moves towards the scan,
+    but it moves none of them through the generator that makes the column.
+    """
+    return f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys to at least one task per core, for costly work on rows that are too few to be split by size."""
+    spark = frame.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(partitions, *keys)
+
+
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
     """Each table's name and `row_count`."""
     return union_all(rows.selectExpr(f"'{name}' AS {column}", "count(1) AS row_count") for name, rows in tables.items())

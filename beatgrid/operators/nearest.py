@@ -1,123 +1,148 @@
 """The exact nearest site of every point, without a search radius and without pairing each with each.
 
 The plane is cut into cells, the outermost of which reach to infinity. Every cell lists the few sites that
-are nearest somewhere in it. The lists come from splitting cells step by step and dropping each site that
-another one beats in the whole cell: the filtering algorithm of Kanungo et al. (2002).
+may be nearest somewhere in it. The lists come from halving cells again and again and dropping each site
+that another one beats in the whole cell: the filtering algorithm of Kanungo et al. (2002).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatgrid.functions.geometry import double, length, squared_length
-from beatgrid.functions.grid import clamped_floor
-from beatgrid.operators.frames import exprs
+from beatgrid.functions.geometry import double, squared_length
+from beatgrid.functions.grid import clamped_floor, scale_for
+from beatgrid.operators.frames import computed_once, exprs
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint_and_measure
 
-_CELLS_PER_SITE = 48
-_MAX_SPLIT = 12
-_SITES_PER_TASK = 10_000
+_LEAST_CELLS_PER_SITE = 16
+_SITES_PER_LIST = 2000
+_HALVINGS_PER_SHUFFLE = 3
+_LAST_RIVALS = 64
+
+# Lists up to this length are searched by generated code, and longer ones by a loop.
+_UNROLLED_SITES = 16
 
 
 class NearestIndex:
-    """Finds the nearest of the sites that have a point. Ties go to the least values of their other columns."""
+    """Finds the nearest of the sites that have a point. Ties go to the least values of their other columns.
+
+    The attribute `sites` has those sites, checkpointed.
+    """
 
     def __init__(self, sites: DataFrame):
         self._columns = [name for name in sites.columns if name not in ("x", "y")]
-        places = sites.where("x IS NOT NULL AND y IS NOT NULL").groupBy("x", "y")
-        places, measured = checkpoint_and_measure(
-            places.agg(*exprs(f"min(struct({', '.join([*self._columns, 'x', 'y'])})) AS site")).select("site"),
-            **{f"{end}_{axis}": f"coalesce({end}(site.{axis}), 0)" for end in ("min", "max") for axis in "xy"},
-        )
-        self._grid = _Grid.around(measured["min_x"], measured["min_y"], measured["max_x"], measured["max_y"])
-        across = math.sqrt(_CELLS_PER_SITE * max(measured["rows"], 1))
-        levels = math.ceil(math.log(across, _MAX_SPLIT))
-        split = math.ceil(across ** (1 / levels))
-        candidates = places.selectExpr("site", "0 AS _cell_x", "0 AS _cell_y")
-        for _ in range(levels):
-            shards = measured["rows"] // (self._grid.cells**2 * _SITES_PER_TASK) + 1
-            self._grid = replace(self._grid, cells=self._grid.cells * split)
-            candidates = _drop_beaten(_split_cells(candidates, split), self._grid, shards)
-        lists = candidates.groupBy("_cell_x", "_cell_y").agg(*exprs("sort_array(collect_list(site)) AS _sites"))
-        self._cells = Lookup(lists)
+        quartiles = {axis: f"coalesce(percentile_approx({axis}, array(0.25, 0.75)), array(0, 0))" for axis in "xy"}
+        self.sites, measured = checkpoint_and_measure(sites.where("x IS NOT NULL AND y IS NOT NULL"), **quartiles)
+        self._grid = _Grid.around(measured["x"], measured["y"])
+
+        halvings_left = math.ceil(math.log(_LEAST_CELLS_PER_SITE * max(measured["rows"], 1), 4))
+        site = f"struct({', '.join([*self._columns, 'x', 'y'])})"
+        lists = self.sites.selectExpr("0 AS _cell_x", "0 AS _cell_y", f"array({site}) AS _sites")
+        while halvings_left:
+            # Any site may beat another, so a cell with very many is first thinned in independent shards.
+            shards = measured["rows"] // (self._grid.cells**2 * _SITES_PER_LIST) + 1
+            halvings = halvings_left if shards == 1 else _HALVINGS_PER_SHUFFLE
+            lists = (
+                lists.selectExpr("_cell_x", "_cell_y", "explode(_sites) AS site")
+                .groupBy(*exprs("_cell_x", "_cell_y", f"pmod(hash(site), {shards}) AS shard"))
+                .agg(*exprs("sort_array(collect_list(site)) AS _sites"))
+                .drop("shard")
+            )
+            lists = lists.mapInArrow(partial(_halve_cells, grid=self._grid, halvings=halvings), lists.schema)
+            self._grid = replace(self._grid, cells=self._grid.cells << halvings)
+            halvings_left -= halvings
+        self._cells = Lookup(lists, longest="coalesce(max(size(_sites)), 1)")
 
     def join(self, points: DataFrame) -> DataFrame:
         """Every point with its nearest site's other columns and their `distance`; no rows if there is no site."""
-
-        def away(site: str) -> str:
-            return squared_length(f"x - {site}.x", f"y - {site}.y")
-
-        nearer = f"(best, site) -> IF({away('site')} < {away('best')}, site, best)"
-        nearest = f"IF(size(_sites) = 1, _sites[0], aggregate(slice(_sites, 2, size(_sites)), _sites[0], {nearer}))"
+        listed = self._cells.join(points, {"_cell_x": self._grid.index("x", 0), "_cell_y": self._grid.index("y", 1)})
+        if self._cells.stats["longest"] <= _UNROLLED_SITES:
+            slots = range(4 * math.ceil(self._cells.stats["longest"] / 4))
+            listed = listed.selectExpr("*", *[f"{a} - get(_sites, {i}).{a} AS _d{a}_{i}" for i in slots for a in "xy"])
+            squares = f"array({', '.join(squared_length(f'_dx_{i}', f'_dy_{i}') for i in slots)})"
+        else:
+            squares = f"transform(_sites, site -> {squared_length('x - site.x', 'y - site.y')})"
         return (
-            self._cells.join(points, {f"_cell_{axis}": self._grid.index(axis) for axis in "xy"})
-            .selectExpr("* EXCEPT (_sites)", f"{nearest} AS _site")
-            .selectExpr(
-                "* EXCEPT (_site)",
-                *[f"_site.{name}" for name in self._columns],
-                f"{length('x - _site.x', 'y - _site.y')} AS distance",
-            )
+            listed.selectExpr("*", f"{squares} AS _squares")
+            .selectExpr("*", "array_min(_squares) AS _least")
+            .selectExpr("*", computed_once(_site="_sites[int(array_position(_squares, _least)) - 1]"))
+            .selectExpr(*points.columns, *[f"_site.{name}" for name in self._columns], "sqrt(_least) AS distance")
         )
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """A square of `cells` by `cells`, whose outermost cells also take everything beyond it."""
+    """`cells` by `cells` over the whole plane: fine around the `center`, and ever wider beyond a `unit` from it."""
 
-    corner: dict[str, float]
-    side: float
+    center: tuple[float, float]
+    unit: float
     cells: int = 1
 
     @staticmethod
-    def around(min_x: float, min_y: float, max_x: float, max_y: float) -> _Grid:
-        # A margin keeps ordinary points out of the outermost cells, whose lists are longer.
-        side = 1.25 * max(max_x - min_x, max_y - min_y, 1e-6 * max(1, abs(min_x), abs(min_y)))
-        return _Grid({"x": (min_x + max_x - side) / 2, "y": (min_y + max_y - side) / 2}, side)
-
-    def index(self, axis: str) -> str:
-        """The cell of the point (`x`, `y`) on one axis."""
-        position = f"({axis} - {double(self.corner[axis])}) * {double(self.cells / self.side)}"
-        return clamped_floor(position, 0, self.cells - 1)
-
-    def coordinate(self, axis: str, fraction: float) -> str:
-        """The coordinate that lies a fraction of the way through the cell in `_cell_x` and `_cell_y`."""
-        return f"({double(self.corner[axis])} + (_cell_{axis} + {double(fraction)}) * {double(self.side / self.cells)})"
-
-    def limits(self, axis: str) -> tuple[str, str]:
-        """Both ends of that cell, widened a little for the points that rounding puts into it."""
-        return (
-            f"IF(_cell_{axis} = 0, double('-inf'), {self.coordinate(axis, -0.001)})",
-            f"IF(_cell_{axis} = {self.cells - 1}, double('inf'), {self.coordinate(axis, 1.001)})",
-        )
-
-
-def _split_cells(candidates: DataFrame, split: int) -> DataFrame:
-    """Hand each cell's candidates to its `split` by `split` parts."""
-    return candidates.selectExpr("*", f"explode(sequence(0, {split * split - 1})) AS part").selectExpr(
-        "site", f"_cell_x * {split} + part % {split} AS _cell_x", f"_cell_y * {split} + int(part DIV {split}) AS _cell_y"
-    )
-
-
-def _drop_beaten(candidates: DataFrame, grid: _Grid, shards: int) -> DataFrame:
-    """Drop the sites that are farther than the one nearest to a cell's center, even in their best corner.
-
-    Any site may serve as that rival, so cells that still have very many candidates are thinned in shards.
-    """
-    from_center = squared_length(*[f"site.{axis} - {grid.coordinate(axis, 0.5)}" for axis in "xy"])
-    group = "_cell_x, _cell_y" + (f", pmod(hash(site), {shards})" if shards > 1 else "")
-    in_cell = f"OVER (PARTITION BY {group} ORDER BY {from_center} ROWS UNBOUNDED PRECEDING)"
-
-    def rival_lead(axis: str) -> str:
-        low, high = grid.limits(axis)
-        gap, middle = f"(rival_{axis} - site.{axis})", f"(rival_{axis} + site.{axis}) / 2"
-        return f"IF({gap} = 0, 0, {gap} * (IF({gap} > 0, {low}, {high}) - {middle}))"
-
-    return (
-        candidates.selectExpr("*", *[f"first(site.{axis}) {in_cell} AS rival_{axis}" for axis in "xy"])
-        .where(f"nanvl({rival_lead('x')} + {rival_lead('y')}, 0) <= 0")
-        .drop("rival_x", "rival_y")
-    )
+    def around(x_quartiles: list[float], y_quartiles: list[float]) -> _Grid:
+        """A grid in whole steps, so that sites that move a little get the same grid and the same generated code."""
+        (west, east), (south, north) = x_quartiles, y_quartiles
+        spread = max(east - west, north - south, 1e-4 * max(1, abs(west), abs(south)))
+        unit = 1 / scale_for(spread)
+        return _Grid((round((west + east) / unit) * unit / 2, round((south + north) / unit) * unit / 2), unit)
+
+    def index(self, coordinate: str, axis: int) -> str:
+        """The cell of a coordinate on one axis."""
+        offset = f"({coordinate} - {double(self.center[axis])})"
+        squeezed = f"{offset} / (abs{offset} + {double(self.unit)})"
+        return clamped_floor(f"({squeezed} + 1) * {double(self.cells / 2)}", 0, self.cells - 1)
+
+    def point(self, cells: np.ndarray, fraction: float) -> np.ndarray:
+        """The points that lie a fraction of the way through some cells; infinite at the ends of the grid."""
+        squeezed = np.clip(2 * (cells + fraction) / self.cells - 1, -1, 1)
+        with np.errstate(divide="ignore"):
+            return self.center + self.unit * squeezed / (1 - np.abs(squeezed))
+
+
+def _halve_cells(batches: Iterator[pa.RecordBatch], grid: _Grid, halvings: int) -> Iterator[pa.RecordBatch]:
+    """Turn each cell's list of sites into the shorter lists of its parts, keeping their order."""
+    quarters = np.array([(0, 0), (1, 0), (0, 1), (1, 1)], np.int32)
+    for cell_x, cell_y, listed in (row for batch in batches for row in zip(*batch.columns)):
+        sites = listed.values
+        places = np.column_stack([sites.field("x"), sites.field("y")])
+        site = np.unique(places, axis=0, return_index=True)[1]
+        cell = np.full((len(site), 2), (cell_x.as_py(), cell_y.as_py()), np.int32)
+        for halving in range(1, halvings + 1):
+            site, cell = np.repeat(site, 4), (2 * cell[:, None] + quarters).reshape(-1, 2)
+            rivals = _LAST_RIVALS if halving == halvings else 1
+            kept = _unbeaten(places[site], cell, replace(grid, cells=grid.cells << halving), rivals)
+            site, cell = site[kept], cell[kept]
+        order, starts = _by_cell(cell, site)
+        ends = np.append(starts, len(site)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(ends, sites.take(site[order]), listed.type)
+        yield pa.record_batch([*cell[order[starts]].T, lists], names=["_cell_x", "_cell_y", "_sites"])
+
+
+def _unbeaten(places: np.ndarray, cells: np.ndarray, grid: _Grid, rivals: int) -> np.ndarray:
+    """The positions of the sites that, in their best corner of a cell, lose to none of its most central `rivals`."""
+    order, starts = _by_cell(cells, ((places - grid.point(cells, 0.5)) ** 2).sum(axis=1))
+    sizes = np.diff(starts, append=len(order))
+    first, size, places = np.repeat(starts, sizes), np.repeat(sizes, sizes), places[order]
+    # Cells are widened a little for the points that rounding puts into them.
+    low, high = grid.point(cells[order], -0.001), grid.point(cells[order], 1.001)
+    beaten = np.zeros(len(order), bool)
+    for rank in range(rivals):
+        at = np.flatnonzero((size > rank) & ~beaten)
+        own, rival = places[at], places[first[at] + rank]
+        best_corner = np.select([rival > own, rival < own], [low[at], high[at]], own)
+        beaten[at] = ((rival - own) * (best_corner - (rival + own) / 2)).sum(axis=1) > 0
+    return order[~beaten]
+
+
+def _by_cell(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by cell and then by value, and the position in it at which each cell starts."""
+    order = np.lexsort((values, *cells.T))
+    return order, np.flatnonzero(np.diff(cells[order], axis=0, prepend=-1).any(axis=1))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from beatgrid.functions.buffers import in_buffer
 from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import cell_key, each_cell_key, scale_for
-from beatgrid.operators.frames import exprs
+from beatgrid.operators.frames import computed_once, exprs
 from beatgrid.operators.lookup import Lookup
 
 
@@ -46,16 +46,21 @@ class BufferUnionIndex:
         self._radius = radius
         places = sites.groupBy(*keys, "x", "y").agg(*exprs("count(1) AS sites"))
         cells = spread_over_cells(places, radius).groupBy(*keys, "_cell_x", "_cell_y")
-        self._cells = Lookup(cells.agg(*exprs("collect_list(struct(_x, _y, sites)) AS _places")))
-        self._holds = in_buffer("x - place._x", "y - place._y", radius)
+        alone = [f"min(_{axis}) AS _only_{axis}" for axis in "xy"]
+        self._cells = Lookup(cells.agg(*exprs("collect_list(struct(_x, _y, sites)) AS _places", *alone)))
 
     def join(self, points: DataFrame) -> DataFrame:
         """One row per point and group, with the group's keys and the number of its `sites` that hold the point."""
-        sites = f"aggregate(_places, 0L, (total, place) -> total + IF({self._holds}, place.sites, 0))"
-        return self._probe(points, "inner").selectExpr("* EXCEPT (_places)", f"{sites} AS sites")
+        return self._count_sites(points, "inner").where("sites > 0")
 
-    def _probe(self, points: DataFrame, how: str) -> DataFrame:
-        return self._cells.join(points, own_cell(self._radius), how, f"exists(_places, place -> {self._holds})")
+    def _count_sites(self, points: DataFrame, how: str) -> DataFrame:
+        # Most entries have a single place, which the join tests in generated code. Only the others need a loop.
+        alone_holds = in_buffer("x - _only_x", "y - _only_y", self._radius)
+        holds = in_buffer("x - place._x", "y - place._y", self._radius)
+        looped = f"aggregate(_places, 0L, (total, place) -> total + IF({holds}, place.sites, 0))"
+        near = self._cells.join(points, own_cell(self._radius), how, f"size(_places) > 1 OR {alone_holds}")
+        sites = computed_once(sites=f"IF(size(_places) = 1, _places[0].sites, {looped})")
+        return near.selectExpr("* EXCEPT (_places, _only_x, _only_y)", sites)
 
 
 class CoverageIndex(BufferUnionIndex):
@@ -66,7 +71,7 @@ class CoverageIndex(BufferUnionIndex):
 
     def flag(self, points: DataFrame, name: str) -> DataFrame:
         """Every point once, with the answer in the column `name`."""
-        return self._probe(points, "left").selectExpr("* EXCEPT (_places)", f"_places IS NOT NULL AS {name}")
+        return self._count_sites(points, "left").selectExpr("* EXCEPT (sites)", f"coalesce(sites, 0) > 0 AS {name}")
 
 
 def spread_over_cells(sites: DataFrame, reach: float) -> DataFrame:

@@ -110,14 +110,14 @@ def relocate_sites(sites: DataFrame, key: str, points: DataFrame, iterations: in
 
     Ties go to the least key, and a site without points stays where it is.
     """
-    sites = checkpoint(sites.selectExpr(key, "x", "y", "0L AS points"))
+    moved = [f"IF(sum(points) > 0, sum({a} * points) / sum(points), max({a})) AS {a}" for a in "xy"]
     with staged(points.select("x", "y")) as stored:
         for _ in range(iterations):
-            assigned = NearestIndex(sites.drop("points")).join(stored).selectExpr(key, "x", "y", "1L AS points")
-            moved = [f"IF(sum(points) > 0, sum({a} * points) / sum(points), max({a})) AS {a}" for a in "xy"]
-            members = assigned.unionByName(sites.selectExpr(key, "x", "y", "0L AS points"))
-            sites = checkpoint(members.groupBy(key).agg(*exprs(*moved, "sum(points) AS points")))
-    return sites
+            index = NearestIndex(sites.selectExpr(key, "x", "y"))
+            assigned = index.join(stored).selectExpr(key, "x", "y", "1L AS points")
+            members = assigned.unionByName(index.sites.selectExpr("*", "0L AS points"))
+            sites = members.groupBy(key).agg(*exprs(*moved, "sum(points) AS points"))
+        return checkpoint(sites)
 
 
 def greedy_cover(points: DataFrame, scale: int, radius: float, picks: int) -> DataFrame:
@@ -126,26 +126,42 @@ def greedy_cover(points: DataFrame, scale: int, radius: float, picks: int) -> Da
     Candidates are the cells that hold a point; ties go to the least indexes. Points are scanned once and
     counted by their cell and the set of nearby centers that cover them, which is all that the picks need.
     """
-    offsets = block_offsets(math.floor(radius * scale + 0.5))
-    steps = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in offsets)
-    covers = in_buffer(*[f"{a} - {cell_center(f'cell_{a} + step.d{a}', scale)}" for a in "xy"], radius)
+    reach = math.floor(radius * scale + 0.5)
+    offsets = block_offsets(reach)
+    east, north = (f"{axis} - {cell_center(f'cell_{axis}', scale)}" for axis in "xy")
+    covers = [
+        f"{in_buffer(f'east - {double(dx / scale)}', f'north - {double(dy / scale)}', radius)} AS covers_{i}"
+        for i, (dx, dy) in enumerate(offsets)
+    ]
+    centers = ", ".join(
+        f"IF(covers_{i}, named_struct('at_x', cell_x + {dx}, 'at_y', cell_y + {dy}), NULL)"
+        for i, (dx, dy) in enumerate(offsets)
+    )
     groups, measured = checkpoint_and_measure(
         points.selectExpr("x", "y", *cell_columns(scale))
-        .groupBy(*CELL, *exprs(f"filter(array({steps}), step -> {covers}) AS centers"))
-        .count(),
+        .selectExpr(*CELL, f"coalesce({east}, 0) AS east", f"coalesce({north}, 0) AS north")
+        .groupBy(*CELL, *exprs(*covers))
+        .count()
+        .selectExpr(*CELL, "count", f"array_compact(array({centers})) AS centers"),
         points="coalesce(sum(count), 0)",
     )
-    chosen, remaining, taken = [], measured["points"], "false"
+    chosen, remaining = [], measured["points"]
     while remaining and len(chosen) < picks:
-        best = (
-            groups.selectExpr(*CELL, f"IF({taken}, 0, count) AS open", "inline(centers)")
-            .groupBy(*exprs("cell_x + dx AS cell_x", "cell_y + dy AS cell_y"))
-            .agg(*exprs("sum(open) AS covered", "bool_or(dx = 0 AND dy = 0) AS is_candidate"))
+        taken = " OR ".join(["false", *(f"c.at_x = {x} AND c.at_y = {y}" for _, x, y, *_ in chosen)])
+        leaders = (
+            groups.selectExpr(*CELL, f"IF(exists(centers, c -> {taken}), 0, count) AS open", "centers")
+            .selectExpr(*CELL, "open", "inline(centers)")
+            .groupBy("at_x", "at_y")
+            .agg(*exprs("sum(open) AS covered", "bool_or(at_x = cell_x AND at_y = cell_y) AS is_candidate"))
             .where("is_candidate")
-            .orderBy(F.desc("covered"), *CELL)
-            .first()
+            .orderBy(F.desc("covered"), "at_x", "at_y")
+            .take(picks)
         )
-        remaining -= best.covered
-        chosen.append((len(chosen) + 1, best.cell_x, best.cell_y, best.covered, remaining))
-        taken += f" OR exists(centers, c -> cell_x + c.dx = {best.cell_x} AND cell_y + c.dy = {best.cell_y})"
+        for place, best in enumerate(leaders):
+            # A runner-up keeps its count, and so its turn, while it is too far from those ahead to share a point.
+            contested = any(max(abs(best.at_x - x), abs(best.at_y - y)) <= 2 * reach for x, y, *_ in leaders[:place])
+            if contested or not remaining or len(chosen) == picks:
+                break
+            remaining -= best.covered
+            chosen.append((len(chosen) + 1, best.at_x, best.at_y, best.covered, remaining))
     return small_frame(points.sparkSession, chosen, "pick int, cell_x bigint, cell_y bigint, covered bigint, remaining bigint")

@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.concurrency import run_together
 from beatgrid.functions.geometry import double, shape_perimeter
 from beatgrid.functions.wkt import shape_to_wkt
 from beatgrid.operators.clusters import chain_points
 from beatgrid.operators.dissolve import union_area, union_shape
 from beatgrid.operators.frames import exprs
+from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.proximity import BufferUnionIndex
 from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity
-from beatgrid.warehouse.mart import density_gaps
+from beatgrid.warehouse.mart import UsualDensities
 from beatgrid.warehouse.places import SCHOOL_RADIUS
 from beatgrid.warehouse.reports import PLACED_REPORT
 
@@ -99,22 +101,20 @@ def school_corridors(spark: SparkSession, source: City | str) -> DataFrame:
 
 
 def _rated_zones(city: City) -> DataFrame:
-    schools = path_schools(city).where("neighborhood IS NOT NULL")
-    buffers = BufferUnionIndex(schools, PATH_ZONE, SCHOOL_RADIUS)
-    details = city.yearly_densities()
-    years = (
-        buffers.join(city.facts())
-        .groupBy(*PATH_ZONE, "year")
-        .count()
-        .selectExpr("*", f"struct({', '.join(PATH_ZONE)}) AS zone")
-        .join(
-            union_area(schools, PATH_ZONE, SCHOOL_RADIUS).selectExpr(f"struct({', '.join(PATH_ZONE)}) AS zone", "area_m2"),
-            "zone",
-        )
-        .selectExpr(*PATH_ZONE, "year", "count", "count / area_m2 AS crimes_per_square_meter")
+    # As fields of a struct, null path ids match each other.
+    schools = path_schools(city).selectExpr(f"struct({', '.join(PATH_ZONE)}) AS zone", "x", "y")
+    buffers = BufferUnionIndex(schools, ["zone"], SCHOOL_RADIUS)
+    areas, usual, counts = run_together(
+        city.spark,
+        [
+            lambda: Lookup(union_area(schools, ["zone"], SCHOOL_RADIUS).selectExpr("zone AS _zone", "area_m2")),
+            lambda: UsualDensities(city.yearly_densities()),
+            lambda: checkpoint(buffers.join(city.facts()).groupBy("zone", "year").count()),
+        ],
     )
+    years = areas.join(counts, {"_zone": "zone"})
     return (
-        density_gaps(years, details)
+        usual.gaps(years.selectExpr("zone.*", "year", "count", "count / area_m2 AS crimes_per_square_meter"))
         .groupBy(*PATH_ZONE)
         .agg(*exprs("int(count(1)) AS years", "sum(count) AS crimes_amount", "avg(difference) AS average"))
         .selectExpr("*", f"{rating('average')} AS rating")

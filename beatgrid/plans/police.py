@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.concurrency import run_together
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
 from beatgrid.functions.geometry import double
@@ -12,8 +13,9 @@ from beatgrid.operators.coverage import covered_share
 from beatgrid.operators.frames import exprs
 from beatgrid.operators.nearest import NearestIndex
 from beatgrid.operators.proximity import BufferIndex, CoverageIndex
+from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity
-from beatgrid.warehouse.mart import density_gaps
+from beatgrid.warehouse.mart import UsualDensities
 from beatgrid.warehouse.places import POLICE_RADIUS
 from beatgrid.warehouse.reports import PLACED_REPORT
 
@@ -30,18 +32,18 @@ def nearest_police_station(spark: SparkSession, source: City | str) -> DataFrame
 def police_distance_by_neighborhood(spark: SparkSession, source: City | str) -> DataFrame:
     """The mean distance in degrees from crimes to their nearest station, by that station's neighborhood."""
     city = City.of(spark, source)
-    nearest = NearestIndex(city.police_stations()).join(city.facts())
-    return nearest.groupBy("neighborhood").agg(*exprs("avg(distance) AS distance")).orderBy("distance")
+    stations, facts = run_together(spark, [lambda: NearestIndex(city.police_stations()), city.facts])
+    return stations.join(facts).groupBy("neighborhood").agg(*exprs("avg(distance) AS distance")).orderBy("distance")
 
 
 def police_zone_difference(spark: SparkSession, source: City | str) -> DataFrame:
     """Per station, its neighborhood's crime density minus that within about 500 metres, averaged over years."""
     city = City.of(spark, source)
     buffers = BufferIndex(city.police_stations(), POLICE_RADIUS)
-    details = city.yearly_densities()
+    usual = UsualDensities(city.yearly_densities())
     density = f"count(1) / {double(buffer_area_m2(POLICE_RADIUS))} AS crimes_per_square_meter"
-    years = buffers.join(city.facts()).groupBy("name", "neighborhood", "year").agg(*exprs(density))
-    stations = density_gaps(years, details).groupBy("name", "neighborhood")
+    years = checkpoint(buffers.join(city.facts()).groupBy("name", "neighborhood", "year").agg(*exprs(density)))
+    stations = usual.gaps(years).groupBy("name", "neighborhood")
     return stations.agg(*exprs("avg(difference) AS average")).orderBy(F.desc_nulls_first("average"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.concurrency import once
+from beatgrid.concurrency import once, run_together
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.geometry import double
 from beatgrid.operators.frames import exprs
@@ -14,7 +14,7 @@ from beatgrid.operators.proximity import BufferIndex
 from beatgrid.operators.series import leading_share
 from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity
-from beatgrid.warehouse.mart import density_gaps
+from beatgrid.warehouse.mart import UsualDensities
 from beatgrid.warehouse.places import SUBWAY_RADIUS
 from beatgrid.warehouse.reports import PLACED_REPORT
 
@@ -73,12 +73,12 @@ def station_distance_bands(spark: SparkSession, source: City | str, width: float
 @once
 def _station_years(city: City) -> DataFrame:
     """Five analyses start from these counts, so the facts are scanned for them once per city."""
-    buffers = BufferIndex(city.subway_stations().select("station", "line", "neighborhood", "x", "y"), SUBWAY_RADIUS)
-    stations = buffers.join(city.facts()).groupBy("station", "year", "line", "neighborhood")
+    entrances, facts = run_together(city.spark, [city.subway_stations, city.facts])
+    buffers = BufferIndex(entrances.select("station", "line", "neighborhood", "x", "y"), SUBWAY_RADIUS)
+    stations = buffers.join(facts).groupBy("station", "year", "line", "neighborhood")
     density = f"count(1) / {double(buffer_area_m2(SUBWAY_RADIUS))} AS crimes_per_square_meter"
     return checkpoint(stations.agg(*exprs("count(1) AS crimes_count", density)))
 
 
 def _station_gaps(city: City) -> DataFrame:
-    details = city.yearly_densities()
-    return density_gaps(_station_years(city), details)
+    return UsualDensities(city.yearly_densities()).gaps(_station_years(city))

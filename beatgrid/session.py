@@ -14,7 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark discard checkpoints once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column operation slows down building geometry expressions.
+    # The analyses share most of their stages; let them share the compiled code of those too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

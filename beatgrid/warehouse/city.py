@@ -20,6 +20,8 @@ from beatgrid.warehouse.store import Warehouse
 class City(ABC):
     """The star schema as DataFrames."""
 
+    spark: SparkSession
+
     @staticmethod
     def of(spark: SparkSession, source: City | str) -> City:
         """The city itself, or the one in a folder that holds either a warehouse or raw tables."""
@@ -78,7 +80,7 @@ class RawCity(City):
     """Derives the star schema from the raw tables as it is needed, and has the reports behind the facts."""
 
     def __init__(self, sources: Sources):
-        self.sources = sources
+        self.spark, self.sources = sources.spark, sources
 
     @staticmethod
     def of(spark: SparkSession, source: City | str) -> RawCity:
@@ -152,7 +154,7 @@ class StoredCity(City):
     """Reads the tables of a warehouse, the density mart among them."""
 
     def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+        self.spark, self.warehouse = warehouse.spark, warehouse
 
     def communes(self) -> DataFrame:
         return self.warehouse.read("communes")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_KM, double
 from beatgrid.operators.containment import ZoneIndex
 from beatgrid.operators.frames import exprs
+from beatgrid.operators.lookup import Lookup
 
 MART_KEY = ["neighborhood", "year"]
 LEVELS = [MART_KEY, ["neighborhood"], ["year"]]
@@ -46,12 +47,18 @@ def crime_statistics(zones: ZoneIndex, facts: DataFrame, neighborhoods: DataFram
     return with_densities(with_subtotals(detail_counts(zones, facts)), areas_with_city(neighborhoods))
 
 
-def density_gaps(site_years: DataFrame, details: DataFrame) -> DataFrame:
-    """Add `difference`: the density of a site's neighborhood minus the site's own, so positive means safer.
+class UsualDensities:
+    """The mart's detail rows, as the yardstick for the crime density around sites."""
 
-    Years in which the neighborhood has no crime are left out.
-    """
-    usual = details.selectExpr(*MART_KEY, "crimes_per_square_meter AS _usual")
-    return site_years.join(usual, MART_KEY).selectExpr(
-        "* EXCEPT (_usual)", "_usual - crimes_per_square_meter AS difference"
-    )
+    def __init__(self, details: DataFrame):
+        self._rows = Lookup(
+            details.selectExpr("neighborhood AS _zone", "year AS _year", "crimes_per_square_meter AS _usual")
+        )
+
+    def gaps(self, site_years: DataFrame) -> DataFrame:
+        """Add `difference`: the density of a site's neighborhood minus the site's own, so positive means safer.
+
+        Years in which the neighborhood has no crime are left out.
+        """
+        compared = self._rows.join(site_years, {"_zone": "neighborhood", "_year": "year"})
+        return compared.selectExpr("* EXCEPT (_usual)", "_usual - crimes_per_square_meter AS difference")

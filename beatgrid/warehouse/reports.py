@@ -9,10 +9,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from beatgrid.functions.calendar import HOURS_PER_DAY, in_calendar, in_year
+from beatgrid.functions.calendar import in_calendar, in_year
 from beatgrid.functions.geometry import is_finite
-from beatgrid.functions.text import DECIMAL, matches
-from beatgrid.operators.frames import union_all
+from beatgrid.functions.text import decimal_value, matches
+from beatgrid.operators.frames import computed_once, union_all
 
 # What says which report a row is about, and that together with its classification.
 PLACED_REPORT = ["layout", "source_id", "fecha", "hour", "x", "y"]
@@ -27,7 +27,7 @@ LOADED = "loaded"
 REMOVED_BY_CLEANING = ("junk_hour", "sd_point")
 
 _HOUR_IS_DIGITS = matches("franja_horaria", "[0-9]+")
-_HOUR = "try_cast(franja_horaria AS int)"
+_IS_HOUR = matches("franja_horaria", "0*(?:1?[0-9]|2[0-3])")
 
 
 def source_id(layout: int) -> str:
@@ -42,19 +42,14 @@ def extract_of(layout: int, year: int | None) -> str:
     return "anio IS NULL" if year is None else f"anio = {year}"
 
 
-def is_usable(layout: int) -> str:
-    """Whether a raw row becomes a report."""
-    return f"{in_calendar('fecha')} AND {_HOUR_IS_DIGITS} AND {_HOUR} < {HOURS_PER_DAY} AND {_has_point(layout)}"
-
-
 def fate(layout: int) -> str:
     """The first reason for which a raw row is lost, or `LOADED`."""
     return f"""CASE
         WHEN NOT {_HOUR_IS_DIGITS} THEN 'junk_hour'
         WHEN {_has_no_data_point(layout)} THEN 'sd_point'
-        WHEN ({_HOUR} < {HOURS_PER_DAY}) IS NOT TRUE THEN 'no_hour'
+        WHEN {_IS_HOUR} IS NOT TRUE THEN 'no_hour'
         WHEN {in_calendar("fecha")} IS NOT TRUE THEN 'no_date'
-        WHEN {_has_point(layout)} IS NOT TRUE THEN 'no_point'
+        WHEN {_is_point(*_coordinates(layout))} IS NOT TRUE THEN 'no_point'
         ELSE '{LOADED}'
     END"""
 
@@ -79,14 +74,15 @@ def conform(raw: Mapping[int, DataFrame]) -> DataFrame:
 
     That is the clerk's `barrio` and, in layout 2, `uso_armas` and the `extract_year`.
     """
+    timed = f"{in_calendar('fecha')} AND {_IS_HOUR}"
     return union_all(
-        rows.where(is_usable(layout)).selectExpr(
+        _with_point(rows.where(timed), layout).selectExpr(
             f"{layout} AS layout",
             f"{source_id(layout)} AS source_id",
             "fecha",
-            f"{_HOUR} AS hour",
-            "try_cast(lon AS double) AS x",
-            "try_cast(lat AS double) AS y",
+            "try_cast(franja_horaria AS int) AS hour",
+            "x",
+            "y",
             "tipo_delito AS type",
             "subtipo_delito AS subtype",
             "year(fecha) AS year",
@@ -102,12 +98,15 @@ def _has_no_data_point(layout: int) -> str:
     return "false" if layout == 1 else f"(lat = '{NO_DATA}' OR lon = '{NO_DATA}')"
 
 
-def _has_point(layout: int) -> str:
-    def is_number(column: str) -> str:
-        if layout == 1:
-            return is_finite(column)
-        # A short number without an exponent is finite, which spares nearly all rows from being parsed twice.
-        plain = matches(column, r"-?[0-9]{1,15}+\.[0-9]++")
-        return f"({plain} OR {matches(column, f' *+{DECIMAL} *+')} AND {is_finite(f'try_cast({column} AS double)')})"
+def _coordinates(layout: int) -> list[str]:
+    return [column if layout == 1 else decimal_value(column) for column in ("lon", "lat")]
+
+
+def _is_point(x: str, y: str) -> str:
+    return f"({is_finite(x)} AND {is_finite(y)})"
+
 
-    return f"({is_number('lon')} AND {is_number('lat')})"
+def _with_point(rows: DataFrame, layout: int) -> DataFrame:
+    x, y = _coordinates(layout)
+    point = [f"{x} AS x", f"{y} AS y"] if layout == 1 else [computed_once(x=x, y=y)]
+    return rows.selectExpr("*", *point).where(_is_point("x", "y"))
