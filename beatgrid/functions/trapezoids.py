@@ -15,6 +15,9 @@ FIELDS = ["low", "high", *(f"{side}_{part}" for side in ("west", "east") for par
 # A share of a cell that is more than any rounding error in placing a wall.
 _MARGIN = 1e-5
 
+# A shape is worked off in bands, which bounds the memory that a long, jagged border needs.
+_HEIGHTS_PER_BAND = 256
+
 
 def cut_into_cells(edges: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The column, the row and the `FIELDS` of each trapezoid, from upward edges (x1, y1, x2, y2)."""
@@ -39,11 +42,8 @@ def cut_into_cells(edges: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndar
 
 
 def _trapezoids(edges: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The walls, and the western wall, eastern wall, `low` and `high` of the trapezoids of the whole shape.
-
-    The plane is sliced into levels: the line at the height of each vertex, and the open strip up to the next.
-    """
-    # A flat edge is no wall, but it shuts off its own line between two posts that the parity ignores.
+    """The walls, and the western wall, eastern wall, `low` and `high` of the trapezoids of the whole shape."""
+    # A flat edge is no wall, but it shuts off its own line between two posts that have no height.
     is_flat = edges[:, 1] == edges[:, 3]
     sloped, (west_end, height, east_end, _) = edges[~is_flat], edges[is_flat].T
     posts = [np.column_stack([x, height, x, height + 1 + abs(height)]) for x in (west_end, east_end)]
@@ -51,30 +51,44 @@ def _trapezoids(edges: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     shuts = np.repeat([0, 1, -1], [len(sloped), len(height), len(height)])
     tops = np.where(shuts == 0, walls[:, 3], walls[:, 1])
 
-    heights = np.unique(edges[:, [1, 3]])
+    # Measured from the shape's own side, walls can be told apart that are closer than longitudes can express.
+    local = walls - np.clip(0, edges[:, ::2].min(), edges[:, ::2].max()) * np.array([1, 0, 1, 0])
+    heights, bands = np.unique(edges[:, 1::2]), []
+    for start in range(0, len(heights), _HEIGHTS_PER_BAND):
+        band = heights[start : start + _HEIGHTS_PER_BAND + 1]
+        near = np.flatnonzero((walls[:, 1] <= band[-1]) & (tops >= band[0]))
+        west, east, low, high = _fill_band(local[near], tops[near], shuts[near], band)
+        bands.append((near[west], near[east], low, high))
+    return walls, [np.concatenate(parts) for parts in zip(*bands)]
+
+
+def _fill_band(walls: np.ndarray, tops: np.ndarray, shuts: np.ndarray, heights: np.ndarray) -> list[np.ndarray]:
+    """The trapezoids from the first height to just below the last.
+
+    The band is sliced into levels: the line at each height, and the open strip up to the next. On a level the
+    walls have one order from west to east, and the gaps between them lie inside and outside by turns.
+    """
     while True:
-        wall, level = _each_between(2 * np.searchsorted(heights, walls[:, 1]), 2 * np.searchsorted(heights, tops))
+        first, last = (2 * np.searchsorted(heights, ends) for ends in (walls[:, 1], tops))
+        wall, level = _each_between(first, np.minimum(last, 2 * len(heights) - 3))
         below, above = heights[level // 2], heights[(level + 1) // 2]
         foot, head = _x_at(walls[wall], below), _x_at(walls[wall], above)
-        # Where rounding cannot tell two walls apart, their lean decides.
-        lean = (walls[wall, 2] - walls[wall, 0]) / (walls[wall, 3] - walls[wall, 1])
-        order = np.lexsort((np.where(below - walls[wall, 1] <= walls[wall, 3] - above, lean, -lean), foot + head, level))
+        order = np.lexsort((foot + head, level))
         wall, level, below, above, foot, head = (values[order] for values in (wall, level, below, above, foot, head))
 
         # Walls that swap places within a strip cross there, and the strip is cut again at that height.
         at_foot, at_head = np.diff(foot), np.diff(head)
         swap = np.flatnonzero((np.diff(level) == 0) & (at_foot * at_head < 0))
-        finer = np.union1d(heights, below[swap] + (above - below)[swap] * at_foot[swap] / (at_foot - at_head)[swap])
+        crossings = below[swap] + (above - below)[swap] * at_foot[swap] / (at_foot - at_head)[swap]
+        finer = np.union1d(heights, np.minimum(crossings, above[swap]))
         if len(finer) == len(heights):
             break
         heights = finer
 
-    gap = np.flatnonzero((np.cumsum(below < tops[wall]) % 2 == 1) & (np.cumsum(shuts[wall]) == 0))
-    is_strip = level[gap] % 2 == 1
-    low = np.where(is_strip, -_just_below(-below[gap]), below[gap])
-    high = np.where(is_strip, _just_below(above[gap]), above[gap])
-    gap, low, high = (values[low <= high] for values in (gap, low, high))
-    return walls, _stacked([wall[gap], wall[gap + 1]], low, high)
+    is_strip = level % 2 == 1
+    low, high = np.where(is_strip, -_just_below(-below), below), np.where(is_strip, _just_below(above), above)
+    gap = np.flatnonzero((np.cumsum(below < tops[wall]) % 2 == 1) & (np.cumsum(shuts[wall]) == 0) & (low <= high))
+    return _stacked([wall[gap], wall[gap + 1]], low[gap], high[gap])
 
 
 def _stacked(keys: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:

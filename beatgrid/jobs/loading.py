@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
+from beatgrid.functions.geometry import point_columns
 from beatgrid.operators.constraints import (
     crowded_id_ranges,
     duplicate_keys,
@@ -86,7 +87,11 @@ class WarehouseLoad:
             _unique("id")(raw)
             return number_rows(places.subway_stations(raw, zones), ["source_id", "neighborhood"], "id")
 
-        return self._store("subway_stations", [SUBWAY_STATIONS, "neighborhoods"], rows, self._lost(SUBWAY_STATIONS))
+        def screen(raw: DataFrame) -> DataFrame:
+            return self.stored.zones().outside(raw.selectExpr("*", *point_columns(), "'in_no_neighborhood' AS reason"))
+
+        lost = self._lost(SUBWAY_STATIONS, screen, ["neighborhoods"])
+        return self._store("subway_stations", [SUBWAY_STATIONS, "neighborhoods"], rows, lost)
 
     @once
     def police_stations(self) -> DataFrame:
@@ -152,6 +157,7 @@ class WarehouseLoad:
 
     @once
     def paths(self) -> DataFrame:
+        # The schools passed their audit of (cue, name), so no link can find more than one.
         schools = self.schools()
         return self._store("paths", ["schools"], lambda: places.path_links(self._listed_schools(), schools))
 

@@ -29,8 +29,9 @@ def warehouse_rebuild(
 ) -> DataFrame:
     """Bring all eleven tables up to date with the sources, resuming a stopped run, and count their rows."""
     with loading(spark, source, target, layouts, run_id=run_id, match_type=match_type) as load:
-        tables, _ = run_together(spark, [lambda: load.tables(TABLES), load.checked_neighborhoods])
-    return row_counts(dict(zip(TABLES, tables)), "table_name")
+        before_mart = [name for name in TABLES if name != "crime_statistics"]
+        run_together(spark, [lambda: load.tables(before_mart), load.checked_neighborhoods])
+        return row_counts(dict(zip(TABLES, load.tables(TABLES))), "table_name")
 
 
 def load_communes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

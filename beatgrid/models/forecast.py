@@ -1,7 +1,7 @@
 """Monthly forecasts per neighborhood.
 
 A single neighborhood's months are too noisy to show a season or a level. Both are therefore learned from
-the whole city, and each neighborhood gets its usual share of the city's forecast.
+the whole city, and each neighborhood gets the share of the city's forecast that its own trend leads to.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from beatgrid.warehouse.city import City, RawCity
 
 _MONTHS = 12
 
-# The weight of a year relative to the one after it.
-_YEARLY_DECAY = 0.8
+# The weight of a year in the city's level, relative to the year after it.
+_YEARLY_DECAY = 0.5
+
+# By how much a neighborhood's share plausibly drifts in a year. Trends that noise could explain are shrunk.
+_USUAL_DRIFT = 0.08
 
 # A month counts towards a share with at most this many standard deviations above its expected count.
 _SPIKE_LIMIT = 3
@@ -36,7 +39,6 @@ def forecast_neighborhood_months(spark: SparkSession, source: City | str, year:
     totals = np.zeros((max(year - FIRST_DATE.year, 1), _MONTHS))
     for past_year, month, total in history.groupBy("year", "month").sum("count").collect():
         totals[past_year - FIRST_DATE.year, month - 1] = total
-    weights = _YEARLY_DECAY ** np.arange(len(totals))[::-1]
 
     observed = counts.groupBy("neighborhood", "month").agg(
         *exprs(f"sum(IF(year = {year}, count, 0)) AS actual", f"sum(IF(year = {year - 1}, count, 0)) AS previous")
@@ -44,7 +46,7 @@ def forecast_neighborhood_months(spark: SparkSession, source: City | str, year:
     return (
         city.neighborhoods()
         .select("neighborhood")
-        .join(_usual_shares(history, totals, weights), "neighborhood", "left")
+        .join(_share_trends(history, totals), "neighborhood", "left")
         .selectExpr("*", f"explode(sequence(1, {_MONTHS})) AS month")
         .join(observed, ["neighborhood", "month"], "left")
         .selectExpr(
@@ -52,12 +54,12 @@ def forecast_neighborhood_months(spark: SparkSession, source: City | str, year:
             "month",
             "coalesce(actual, 0) AS actual",
             "coalesce(previous, 0) AS previous",
-            f"coalesce(share, 0) * {_array(_city_forecast(totals, weights))}[month - 1] AS forecast",
+            f"greatest(share + drift * (month - 1), 0) * {_array(_city_forecast(totals))}[month - 1] AS forecast",
         )
     )
 
 
-def _city_forecast(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _city_forecast(totals: np.ndarray) -> np.ndarray:
     """Next year's monthly totals. Medians keep a few exceptional months out of both season and level."""
     active = totals.any(axis=1)
     if not active.any():
@@ -67,19 +69,34 @@ def _city_forecast(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     if not season.any():
         return totals.mean(axis=0)
     levels = np.median(totals[:, season > 0] / season[season > 0], axis=1)
-    return np.average(levels, weights=weights[active]) * season
+    return np.average(levels, weights=_YEARLY_DECAY ** np.arange(len(levels))[::-1]) * season
+
 
+def _share_trends(history: DataFrame, totals: np.ndarray) -> DataFrame:
+    """Each neighborhood's `share` of the city in the first month ahead, and its monthly `drift`.
 
-def _usual_shares(history: DataFrame, totals: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """Each neighborhood's `share` of the city's reports, favoring recent years and damping one-off spikes."""
-    city_total = f"{_array(totals.ravel())}[(year - {FIRST_DATE.year}) * {_MONTHS} + month - 1]"
-    expected = f"sum(count) OVER (PARTITION BY neighborhood) * {city_total} / {double(max(totals.sum(), 1))}"
+    They are a straight line through its past shares, weighted by the city's reports. Months without a row
+    add nothing to the sums, which is what a count of 0 would add.
+    """
+    city, months = totals.ravel(), np.arange(totals.size)
+    # A month that is exceptional for the whole city weighs no more than a busy ordinary one.
+    weights = np.minimum(city, 2 * np.median(city[city > 0])) if city.any() else np.ones(totals.size)
+    middle = np.average(months, weights=weights)
+    leverage = weights @ (months - middle) ** 2
+
+    month = f"(year - {FIRST_DATE.year}) * {_MONTHS} + month - 1"
+    expected = f"city * sum(weight * count / city) OVER (PARTITION BY neighborhood) / {double(weights.sum())}"
     damped = f"least(count, expected + {_SPIKE_LIMIT} * sqrt(expected + pow(expected / 8, 2)) + 1)"
-    weighted = f"sum({damped} * {_array(weights)}[year - {FIRST_DATE.year}])"
+    prior_leverage = f"{double((_MONTHS / _USUAL_DRIFT) ** 2)} / mean"
     return (
-        history.selectExpr("*", f"{expected} AS expected")
+        history.selectExpr("neighborhood", "count", f"{month} AS t")
+        .selectExpr("*", f"{_array(city)}[t] AS city", f"{_array(weights)}[t] AS weight")
+        .selectExpr("*", f"{expected} AS expected")
+        .selectExpr("neighborhood", f"t - {double(middle)} AS t", f"weight * {damped} / city AS part")
         .groupBy("neighborhood")
-        .agg(*exprs(f"try_divide({weighted}, {double(weights @ totals.sum(axis=1))}) AS share"))
+        .agg(*exprs(f"sum(part) / {double(weights.sum())} AS mean", "sum(part * t) AS moment"))
+        .selectExpr("*", f"moment / ({double(leverage)} + {prior_leverage}) AS drift")
+        .selectExpr("neighborhood", f"mean + drift * {double(totals.size - middle)} AS share", "drift")
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from beatgrid.operators.frames import computed_once
 from beatgrid.sources.layouts import TEXT, Layout, schema_of
 
 MALFORMED = "_malformed"
@@ -27,10 +28,9 @@ def read_csv(reader: DataFrameReader | DataStreamReader, path: str | list[str],
     )
     whole = {name: rf"try_cast(regexp_replace({name}, r'\.0*\z', '') AS bigint)" for name in layout.fractional_ids}
     misfit = " OR ".join(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in whole.items()) or "false"
-    return rows.selectExpr(
-        *[f"{whole.get(name, name)} AS {name}" for name in columns],
-        f"coalesce({MALFORMED}, IF({misfit}, to_csv(struct({', '.join(columns)})), NULL)) AS {MALFORMED}",
-    )
+    malformed = f"coalesce({MALFORMED}, IF({misfit}, to_csv(struct({', '.join(columns)})), NULL))"
+    # Spark checks only the fields that a query reads. Reading all makes every query reject the same records.
+    return rows.selectExpr(computed_once(**{name: whole.get(name, name) for name in columns}, **{MALFORMED: malformed}))
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout, rows_per_file: int = 1_000_000) -> None:

@@ -6,10 +6,11 @@ A city builds each index at most once, so analyses that are given the same city
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.concurrency import once
+from beatgrid.concurrency import once, run_together
 from beatgrid.operators.containment import ZoneIndex
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
@@ -93,7 +94,8 @@ class RawCity(City):
     @once
     def raw_crimes(self) -> dict[int, DataFrame]:
         """The raw crime rows by layout."""
-        return {number: self.sources.read(layout) for number, layout in layouts.CRIME_LAYOUTS.items()}
+        rows = run_together(self.spark, [partial(self.sources.read, layout) for layout in layouts.CRIME_LAYOUTS.values()])
+        return dict(zip(layouts.CRIME_LAYOUTS, rows))
 
     @once
     def reports(self) -> DataFrame:

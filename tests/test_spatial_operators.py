@@ -102,7 +102,7 @@ def test_buffers_are_32_gons_and_not_circles(spark):
     assert_rows(CoverageIndex(sites, 0.001).flag(frame, "near").select("id", "near"), enumerate(inside.tolist()))
 
 
-@pytest.mark.parametrize("layout", ["single", "line", "lattice", "clumps"])
+@pytest.mark.parametrize("layout", ["single", "line", "lattice", "clumps", "ring", "thousands"])
 def test_nearest_site_is_exact_anywhere(spark, layout):
     chance = np.random.default_rng(2)
     sites = {
@@ -110,6 +110,8 @@ def test_nearest_site_is_exact_anywhere(spark, layout):
         "line": np.array([[i, 2.0] for i in range(9)]),
         "lattice": chance.permutation(np.array(list(itertools.product(range(0, 12, 2), repeat=2)), float)),
         "clumps": np.concatenate([chance.normal(5, 0.01, (400, 2)), chance.uniform(0, 10, (700, 2)), [[500, -900]]]),
+        "ring": np.array(ring_of(200, 4)) + (5.001, 5.002),
+        "thousands": chance.uniform(0, 10, (7000, 2)),
     }[layout]
     ties = np.array(list(itertools.product(range(-3, 15), repeat=2)), float)
     far = chance.normal(0, 1, (300, 2)) * 10.0 ** chance.integers(1, 6, (300, 2))

@@ -119,7 +119,8 @@ def test_a_late_csv_report_joins_two_runs_and_damaged_ones_are_quarantined(spark
     send("late", 2, extra="damaged\n1,2016-01-02,SD,Theft,,1,1,A,0,0\n")
     assert_rows(crimes.stream_crime_bursts(spark, empty, tmp_path / "runs", feed), [(0, 0, 1, 73, 7)])
 
+    (inbox / "raw_crimes_v2.csv").write_text("header\n1,2020,,,2020-01-02,3,Theft,,NO,A,1,0,0,many\n")
     assert crimes.stream_crime_ingest(spark, empty, tmp_path / "ingest", feed).count() == 7
     quarantine = spark.read.parquet(str(tmp_path / "ingest/quarantine"))
-    assert_rows(quarantine.select("layout", "reason"), [(1, "malformed"), (1, "junk_hour")])
+    assert_rows(quarantine.select("layout", "reason"), [(1, "malformed"), (1, "junk_hour"), (2, "malformed")])
     assert (tmp_path / "ingest/reports/year=2016").is_dir()

@@ -98,6 +98,7 @@ def test_every_lost_row_is_in_quarantine_with_its_reason(awkward, built):
         assert_rows(lost, ask(awkward, "crime_load_reconciliation", statement))
     stations = built.read("quarantine/raw_police_stations").groupBy("reason").count()
     assert_rows(stations, [("missing_name", 1), ("repeated_name", 2), ("unknown_neighborhood", 1)])
+    assert_rows(built.read("quarantine/raw_subway_stations").groupBy("reason").count(), [("in_no_neighborhood", 4)])
     schools = built.read("quarantine/raw_school_paths").groupBy("reason").count()
     assert_rows(schools, [("repeated_school", 2), ("unknown_neighborhood", 1)])
 
