@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inbox = options.pop("inbox") or options["source"]
         options["feed"] = Feed(inbox, options.pop("files_per_batch"), options.pop("every"))
     if "columns" in options:
-        options["layouts"] = _layouts(dict(options.pop("columns")), options.pop("date_format"))
+        dialect = {key: options.pop(key) for key in ("date_format", "binary_shapes")}
+        options["layouts"] = _layouts(dict(options.pop("columns")), dialect)
     result = COMMANDS[name](build_session(f"beatgrid {name}", settings), **options)
     if output:
         result.write.parquet(output)
@@ -66,7 +67,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             add("--every", help="keep running and look for files this often, such as '1 minute'")
         elif name == "layouts":
             add("--date-format", default=Layout.date_format, help="pattern of the dates in CSV files")
-            add("--columns", type=_pair, action="append", default=[], metavar="TABLE=A,B", help="a file's first columns")
+            add("--binary-shapes", action="store_true", help="outlines are hexadecimal well-known binary")
+            add("--columns", type=_pair, action="append", default=[], metavar="TABLE=A,B", help="its first columns")
         elif default is False:
             add(flag, action="store_true")
         else:
@@ -78,8 +80,8 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _layouts(first_columns: dict[str, str], date_format: str) -> list[Layout]:
-    layouts = {layout.name: replace(layout, date_format=date_format) for layout in WAREHOUSE_SOURCES}
+def _layouts(first_columns: dict[str, str], dialect: dict) -> list[Layout]:
+    layouts = {layout.name: replace(layout, **dialect) for layout in WAREHOUSE_SOURCES}
     for name, columns in first_columns.items():
         layouts[name] = layouts[name].starting_with(*columns.split(","))
     return list(layouts.values())

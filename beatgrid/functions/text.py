@@ -37,6 +37,11 @@ def fits(text: str, data_type: DataType) -> str:
     raise TypeError(f"no strict parser for {data_type.simpleString()}")
 
 
+def without_carriage_return(line: str) -> str:
+    """A line without the carriage return that may end it."""
+    return rf"IF(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
+
+
 def csv_fields(record: str) -> str:
     """The fields of one comma-separated record, or null if its quoting is malformed.
 

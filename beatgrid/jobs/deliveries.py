@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from beatgrid.concurrency import run_together
-from beatgrid.functions.text import csv_fields, fits
+from beatgrid.functions.text import csv_fields, fits, without_carriage_return
 from beatgrid.operators.frames import computed_once, exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.catalog import Sources
@@ -30,7 +30,6 @@ def parse_lines(lines: DataFrame, layout: int) -> DataFrame:
     `source_id`, `lat_text` and `lon_text` keep those three fields as they were written.
     """
     fields = CRIME_LAYOUTS[layout].schema.fields
-    record = r"IF(endswith(line_text, '\r'), substr(line_text, 1, length(line_text) - 1), line_text)"
     misfits = [
         f"WHEN NOT {fits(field.name, field.dataType)} AND {field.name} IS NOT NULL THEN 'bad_{field.name}'"
         for field in fields
@@ -41,7 +40,9 @@ def parse_lines(lines: DataFrame, layout: int) -> DataFrame:
         WHEN size(fields) != {len(fields)} THEN 'wrong_field_count'
         {" ".join(misfits)}
     END AS reason"""
-    records = lines.where(f"line_no != 1 AND layout = {layout}").selectExpr("*", f"{record} AS record")
+    records = lines.where(f"line_no != 1 AND layout = {layout}").selectExpr(
+        "*", f"{without_carriage_return('line_text')} AS record"
+    )
     split = records.selectExpr("*", computed_once(fields=csv_fields("record")))
     texts = split.selectExpr("*", *[f"get(fields, {i}) AS {field.name}" for i, field in enumerate(fields)])
     return texts.selectExpr(
@@ -67,7 +68,7 @@ def stage_lines(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
         rows.where("reason IS NOT NULL").selectExpr(*LINE, "line_text", "reason")
         for rows in [*parsed.values(), unknown.selectExpr("*", "'unknown_layout' AS reason")]
     )
-    tables = {f"layout_{layout}": rows.where("reason IS NULL").drop("line_text", "reason") for layout, rows in parsed.items()}
+    tables = {f"layout_{n}": rows.where("reason IS NULL").drop("line_text", "reason") for n, rows in parsed.items()}
     tables["quarantine"] = rejected
     *staged, quarantine = run_together(
         spark, [partial(Table(spark, f"{target}/{name}").replace, rows) for name, rows in tables.items()]
@@ -93,7 +94,8 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """
     numbers = Lookup(changes.selectExpr("layout AS _layout", "source_id AS _source_id").distinct())
     same_number = {"_layout": "layout", "_source_id": "source_id"}
-    rivals = numbers.join(stored, same_number, "left_semi").unionByName(changes.selectExpr("*", "'inserted' AS outcome"))
+    arriving = changes.selectExpr("*", "'inserted' AS outcome")
+    rivals = numbers.join(stored, same_number, "left_semi").unionByName(arriving)
     winners = rivals.groupBy("layout", "source_id").agg(
         *exprs(
             f"max(struct(file_name, line_no, {', '.join(_CONTENT)})) AS latest",

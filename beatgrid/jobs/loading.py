@@ -16,13 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
 from beatgrid.functions.geometry import point_columns
-from beatgrid.operators.constraints import (
-    crowded_id_ranges,
-    duplicate_keys,
-    flag_orphans,
-    orphans,
-    require_none,
-)
+from beatgrid.operators.constraints import crowded_id_ranges, duplicate_keys, flag_orphans, orphans, require_none
 from beatgrid.operators.keys import number_rows
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED
@@ -63,12 +57,15 @@ class WarehouseLoad:
 
     @once
     def communes(self) -> DataFrame:
-        return self._store("communes", [COMMUNES], self._raw.communes, self._lost(COMMUNES), audit=_unique("commune"))
+        """The communes with their outlines."""
+        lost, audit = self._lost(COMMUNES), _unique("commune")
+        return self._store("communes", [COMMUNES], self._raw.communes, lost, audit=audit)
 
     @once
     def neighborhoods(self) -> DataFrame:
-        lost = self._lost(NEIGHBORHOODS)
-        return self._store("neighborhoods", [NEIGHBORHOODS], self._raw.neighborhoods, lost, audit=_unique("neighborhood"))
+        """The neighborhoods with their outlines."""
+        lost, audit = self._lost(NEIGHBORHOODS), _unique("neighborhood")
+        return self._store("neighborhoods", [NEIGHBORHOODS], self._raw.neighborhoods, lost, audit=audit)
 
     def checked_neighborhoods(self) -> DataFrame:
         """The neighborhoods with the flag `orphan`. Those of an unknown commune stay, and are listed in `warnings`."""
@@ -80,6 +77,7 @@ class WarehouseLoad:
 
     @once
     def subway_stations(self) -> DataFrame:
+        """The stations that lie in a neighborhood, numbered."""
         self.neighborhoods()
 
         def rows() -> DataFrame:
@@ -95,6 +93,7 @@ class WarehouseLoad:
 
     @once
     def police_stations(self) -> DataFrame:
+        """The stations with a name of their own and no unknown neighborhood."""
         screen = partial(places.screen_police_stations, known_neighborhoods=self.neighborhoods())
 
         def rows() -> DataFrame:
@@ -107,21 +106,27 @@ class WarehouseLoad:
 
     @once
     def datetime(self) -> DataFrame:
+        """The calendar, which has no source."""
         return self._store("datetime", [], lambda: dimensions.calendar(self.spark))
 
     @once
     def crime_type(self) -> DataFrame:
+        """The types of all cleaned rows."""
         return self._store("crime_type", _CRIME_SOURCES, lambda: dimensions.crime_types(self._classifications()))
 
     @once
     def crime_subtype(self) -> DataFrame:
+        """The subtypes of all cleaned rows."""
         types = self.crime_type()
-        return self._store(
-            "crime_subtype", ["crime_type"], lambda: dimensions.crime_subtypes(self._classifications(), types).drop("type")
-        )
+
+        def rows() -> DataFrame:
+            return dimensions.crime_subtypes(self._classifications(), types).drop("type")
+
+        return self._store("crime_subtype", ["crime_type"], rows)
 
     @once
     def crimes(self) -> DataFrame:
+        """The facts, in one folder per year. Their keys are audited before they become visible."""
         hours, types, subtypes = self.tables(["datetime", "crime_type", "crime_subtype"])
 
         def audit(facts: DataFrame) -> None:
@@ -146,6 +151,7 @@ class WarehouseLoad:
 
     @once
     def schools(self) -> DataFrame:
+        """The accepted schools, numbered."""
         screen = partial(places.screen_school_paths, known_neighborhoods=self.neighborhoods())
 
         def rows() -> DataFrame:
@@ -157,12 +163,14 @@ class WarehouseLoad:
 
     @once
     def paths(self) -> DataFrame:
+        """The links from paths to schools."""
         # The schools passed their audit of (cue, name), so no link can find more than one.
         schools = self.schools()
         return self._store("paths", ["schools"], lambda: places.path_links(self._listed_schools(), schools))
 
     @once
     def crime_statistics(self) -> DataFrame:
+        """The density mart."""
         self.tables(["neighborhoods", "crimes"])
         return refresh_mart(self.stored, self._run_id)
 
@@ -177,9 +185,14 @@ class WarehouseLoad:
         self, name: str, inputs: Sequence[Layout | str], rows: Callable[[], DataFrame], *beside: Callable, **settings
     ) -> DataFrame:
         """Refresh a table made from sources and other tables, and run the tasks `beside` it meanwhile."""
-        states = [self.sources.fingerprint(i) if isinstance(i, Layout) else self.warehouse.table(i).version for i in inputs]
-        label = digest(self._run_id, self._match_type, states)
-        return run_together(self.spark, [lambda: self.warehouse.table(name).refresh(label, rows, **settings), *beside])[0]
+        labels = [digest(self._run_id, self._match_type), *map(self._state_of, inputs)]
+        refresh = partial(self.warehouse.table(name).refresh, labels, rows, **settings)
+        return run_together(self.spark, [refresh, *beside])[0]
+
+    def _state_of(self, source_or_table: Layout | str) -> str:
+        if isinstance(source_or_table, Layout):
+            return self.sources.fingerprint(source_or_table)
+        return self.warehouse.pin(source_or_table)
 
     def _lost(
         self, layout: Layout, screen: Callable[[DataFrame], DataFrame] | None = None, tables: Sequence[str] = ()
@@ -209,9 +222,9 @@ def loading(
 def refresh_mart(city: StoredCity, run_id: str = "") -> DataFrame:
     """Rebuild a warehouse's density mart, unless it was made from the current facts and neighborhoods."""
     warehouse = city.warehouse
-    label = digest(run_id, warehouse.table("crimes").version, warehouse.table("neighborhoods").version)
+    labels = [digest(run_id), warehouse.pin("crimes"), warehouse.pin("neighborhoods")]
     return warehouse.table("crime_statistics").refresh(
-        label, lambda: mart.crime_statistics(city.zones(), city.facts(), city.neighborhoods())
+        labels, lambda: mart.crime_statistics(city.zones(), city.facts(), city.neighborhoods())
     )
 
 

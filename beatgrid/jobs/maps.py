@@ -58,7 +58,8 @@ def boundary_wkb_exchange(spark: SparkSession, source: City | str, target: str |
     shapes = City.of(spark, source).neighborhoods().select("neighborhood", "shape")
     export = Folder(spark, folder_or_new(spark, target, "exchange")).reserve(BOUNDARY_FILE.name)
     write_csv(shapes.withColumn("wkb_hex", shape_to_wkb("shape")), export.path, BOUNDARY_FILE)
-    loaded = checkpoint(read_csv(spark.read, export.path, BOUNDARY_FILE).withColumn("decoded", shape_from_wkb("wkb_hex")))
+    written = read_csv(spark.read, export.path, BOUNDARY_FILE)
+    loaded = checkpoint(written.withColumn("decoded", shape_from_wkb("wkb_hex")))
     changed = shapes.join(loaded, "neighborhood", "full").where("NOT shape <=> decoded")
     require_none({"shapes changed by the exchange": changed.select("neighborhood")})
     return loaded.selectExpr("neighborhood", "wkb_hex", *shape_counts("decoded"))

@@ -7,7 +7,9 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.concurrency import run_together
 from beatgrid.operators.frames import exprs
+from beatgrid.sources.layouts import CRIME_LAYOUTS
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse import mart
@@ -41,7 +43,7 @@ def merge_facts_into_mart(table: Table, city: City, facts: DataFrame, delivery:
     counts = mart.with_subtotals(mart.detail_counts(city.zones(), facts)).selectExpr("*", "true AS is_new")
     if table.version:
         counts = counts.unionByName(table.read().selectExpr(*MART_KEY, "crimes_count", "false AS is_new"))
-    outcome = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END AS outcome"
+    outcome = "IF(bool_and(is_new), 'inserted', IF(bool_or(is_new), 'updated', 'kept')) AS outcome"
     totals = counts.groupBy(*MART_KEY).agg(*exprs("sum(crimes_count) AS crimes_count", outcome))
     rows = mart.with_densities(totals, mart.areas_with_city(city.neighborhoods()))
     return table.replace(rows.selectExpr("* EXCEPT (outcome)", "outcome"), [*merged, delivery])
@@ -50,10 +52,10 @@ def merge_facts_into_mart(table: Table, city: City, facts: DataFrame, delivery:
 def merge_crime_statistics(spark: SparkSession, source: City | str, target: str | None = None) -> DataFrame:
     """Build the mart delivery by delivery: first from the facts of layout 1, then merging in those of layout 2."""
     city = City.of(spark, source)
-    city.zones()
+    facts, _ = run_together(spark, [city.facts, city.zones])
     table = Table(spark, folder_or_new(spark, target, "crime_statistics"))
-    for layout in (1, 2):
-        merge_facts_into_mart(table, city, city.facts().where(f"layout = {layout}"), f"layout {layout}")
+    for layout in CRIME_LAYOUTS:
+        merge_facts_into_mart(table, city, facts.where(f"layout = {layout}"), f"layout {layout}")
     return table.read()
 
 
@@ -74,7 +76,10 @@ def crime_cube(spark: SparkSession, source: City | str, target: str | None = Non
     depths = [[columns[:depth] for depth in range(len(columns) + 1)] for columns in HIERARCHIES.values()]
     sets = [list(itertools.chain(*combination)) for combination in itertools.product(*depths)]
     columns = sets[-1]
-    levels = [f"int(2 - grouping({coarse}) - grouping({fine})) AS {name}_level" for name, (coarse, fine) in HIERARCHIES.items()]
+    levels = [
+        f"int(2 - grouping({coarse}) - grouping({fine})) AS {name}_level"
+        for name, (coarse, fine) in HIERARCHIES.items()
+    ]
     cube = finest.groupingSets(sets, *columns).agg(*exprs(*levels, "sum(count) AS crimes_count"))
     ordered = cube.selectExpr(*[f"{name}_level" for name in HIERARCHIES], *columns, "crimes_count")
     return Table(spark, folder_or_new(spark, target, "crime_cube")).replace(ordered)
@@ -90,6 +95,5 @@ def approx_distinct_locations(spark: SparkSession, source: City | str, target: s
     sketch = f"hll_sketch_agg(xxhash64(x + 0D, y + 0D), {_SKETCH_PRECISION}) AS sketch"
     sketches = city.zones().join(city.reports()).groupBy(*MART_KEY).agg(*exprs("count(1) AS reports", sketch))
     stored = Table(spark, folder_or_new(spark, target, "location_sketches")).replace(sketches)
-    return stored.groupingSets(mart.LEVELS, *MART_KEY).agg(
-        *exprs("sum(reports) AS reports", "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(reports)) AS locations")
-    )
+    locations = "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(reports)) AS locations"
+    return stored.groupingSets(mart.LEVELS, *MART_KEY).agg(*exprs("sum(reports) AS reports", locations))

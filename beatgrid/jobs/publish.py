@@ -59,10 +59,10 @@ def publish_analyses(spark: SparkSession, source: str, target: str | None = None
             load.tables(_TABLES_READ)
             city = load.stored
     refresh_mart(city, run_id)
-    label = digest(run_id, [city.warehouse.table(name).version for name in _TABLES_READ])
+    labels = [digest(run_id), *map(city.warehouse.pin, _TABLES_READ)]
 
     def publish(analysis: Callable[[SparkSession, City], DataFrame]) -> tuple[str, DataFrame]:
         name = analysis.__name__
-        return name, Table(spark, f"{target}/{name}").refresh(label, lambda: analysis(spark, city))
+        return name, Table(spark, f"{target}/{name}").refresh(labels, lambda: analysis(spark, city))
 
     return row_counts(dict(run_together(spark, [partial(publish, analysis) for analysis in ANALYSES])), "analysis")

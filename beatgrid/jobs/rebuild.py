@@ -58,7 +58,9 @@ def load_police_stations(spark: SparkSession, source: str, target: str | None =
         return load.police_stations()
 
 
-def load_crime_facts(spark: SparkSession, source: str, target: str | None = None, match_type: bool = False) -> DataFrame:
+def load_crime_facts(
+    spark: SparkSession, source: str, target: str | None = None, match_type: bool = False
+) -> DataFrame:
     """Load the crimes of both layouts with their type and subtype dimensions, and describe every fact."""
     keyed_by = "CASE WHEN type_key IS NOT NULL THEN 'type' WHEN subtype_key IS NOT NULL THEN 'subtype' ELSE 'none' END"
     with loading(spark, source, target, match_type=match_type) as load:

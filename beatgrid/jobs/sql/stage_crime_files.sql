@@ -9,7 +9,7 @@ WITH records AS (
     SELECT *, CASE layout WHEN 1 THEN list_select(fields, [1, 2, 3, 4, 5, 9, 10])
                           ELSE list_select(fields, [1, 5, 6, 7, 8, 12, 13]) END AS kept
     FROM split
-), judged AS (
+), checked AS (
     SELECT *, coalesce(well_quoted AND len(fields) = CASE layout WHEN 1 THEN 10 WHEN 2 THEN 14 END
         AND (kept[2] IS NULL OR strftime(try_cast(kept[2] AS DATE), '%Y-%m-%d') = kept[2] AND kept[2] SIMILAR TO '.{10}' AND kept[2] >= '0001')
         AND CASE layout
@@ -23,4 +23,4 @@ WITH records AS (
 )
 SELECT file_name, line_no, layout, accepted, shown[1] AS source_id, shown[2]::DATE AS fecha, shown[3] AS franja_horaria,
        shown[4] AS tipo_delito, shown[5] AS subtipo_delito, shown[6] AS lat, shown[7] AS lon
-FROM judged
+FROM checked

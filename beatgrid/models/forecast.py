@@ -30,7 +30,7 @@ _SPIKE_LIMIT = 3
 def forecast_neighborhood_months(spark: SparkSession, source: City | str, year: int = LAST_DATE.year) -> DataFrame:
     """Each neighborhood's reports in every month of a year, forecast from the years before it.
 
-    `actual` and `previous`, the count of the same month a year earlier, are there to judge the forecast by.
+    `actual` and `previous`, the count of the same month a year earlier, show how good the forecast is.
     """
     city = RawCity.of(spark, source)
     located = city.zones().join(city.reports())

@@ -25,7 +25,8 @@ _FEATURES = [
 def predict_weapon_use(spark: SparkSession, source: City | str, year: int = LAST_DATE.year) -> DataFrame:
     """The probability that a weapon was used, for every report of the year in the layout that records weapons."""
     raw = RawCity.of(spark, source).sources.read(CRIMES_V2)
-    reports = conform({2: raw}).selectExpr("*", "CASE uso_armas WHEN 'SI' THEN true WHEN 'NO' THEN false END AS armed", *_FEATURES)
+    armed = "CASE uso_armas WHEN 'SI' THEN true WHEN 'NO' THEN false END AS armed"
+    reports = conform({2: raw}).selectExpr("*", armed, *_FEATURES)
     labelled = reports.where(f"{before_year('fecha', year)} AND armed IS NOT NULL")
     model = FactorModel(
         labelled.selectExpr("*", "int(armed) AS label", "1L AS count"),
@@ -40,13 +41,14 @@ def predict_weapon_use(spark: SparkSession, source: City | str, year: int = LAST
 def predict_crime_type(
     spark: SparkSession, source: City | str, year: int = LAST_DATE.year, min_share: float = 0.02
 ) -> DataFrame:
-    """The most likely type of every report of the year, judged only by when and where it happened.
+    """The most likely type of every report of the year, going only by when and where it happened.
 
     The model chooses among the most frequent type and those with at least `min_share` of the training rows.
     """
     reports = RawCity.of(spark, source).reports().selectExpr(*PLACED_REPORT, "type", *_FEATURES)
     typed = reports.where(f"{before_year('fecha', year)} AND type IS NOT NULL")
-    examples, measured = checkpoint_and_measure(typed.groupBy("hour", "weekend", *CELL, "type").count(), all="sum(count)")
+    counts = typed.groupBy("hour", "weekend", *CELL, "type").count()
+    examples, measured = checkpoint_and_measure(counts, all="sum(count)")
     leading = examples.groupBy("type").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "type")
     types = [
         row.type

@@ -1,4 +1,4 @@
-"""Which shapes touch, judged by the vertices and edges that they share exactly."""
+"""Which shapes touch, going by the vertices and edges that they share exactly."""
 
 from __future__ import annotations
 

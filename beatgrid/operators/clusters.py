@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 _EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, chunk: int = _EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Replace the bigint `node` of each row by a `cluster` that it shares with all nodes connected to it.
 
     `edges` join the nodes `a` and `b`. In each pass, every task merges the nodes that its own edges connect,
@@ -28,13 +29,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, chunk: int = _EDGES
     """
     clusters = nodes.withColumnRenamed("node", "cluster")
     for seed in itertools.count(1):
-        mergers = edges.select("a", "b").mapInArrow(_merge_locally(seed, chunk), "_node bigint, root bigint, rank bigint")
+        merge = partial(_merge_locally, seed=seed)
+        mergers = edges.select("a", "b").mapInArrow(merge, "_node bigint, root bigint, rank bigint")
         parents = Lookup(mergers.groupBy("_node").agg(*exprs("min_by(root, rank) AS _parent")))
         clusters = _follow(parents, clusters, "cluster")
-        contracted = _follow(parents, _follow(parents, edges, "a"), "b").where("a != b")
-        edges, measured = checkpoint_and_measure(
-            contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        left = _follow(parents, _follow(parents, edges, "a"), "b").where("a != b")
+        edges, measured = checkpoint_and_measure(left.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if not measured["rows"]:
             return clusters
 
@@ -76,21 +76,17 @@ def _follow(parents: Lookup, frame: DataFrame, column: str) -> DataFrame:
     return followed.selectExpr(f"* EXCEPT ({column}, _parent)", f"coalesce(_parent, {column}) AS {column}")
 
 
-def _merge_locally(seed: int, chunk: int):
-    """A task that names, for each node of its edges, the connected node with the least random rank."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Multiplying by odd numbers and folding are both one-to-one, so no two nodes share a rank.
-        factors = np.random.default_rng(seed).integers(2**62, size=2, dtype=np.uint64) * 2 + 1
-        for edges in in_chunks(batches, chunk):
-            ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
-            mixed = ends.astype(np.uint64) * factors[0]
-            mixed = ((mixed ^ (mixed >> 32)) * factors[1]).astype(np.int64)
-            ranks, first, slots = np.unique(mixed, return_index=True, return_inverse=True)
-            roots = _least_connected(len(ranks), *np.split(slots, 2))
-            yield pa.record_batch({"_node": ends[first], "root": ends[first][roots], "rank": ranks[roots]})
-
-    return merge
+def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Name, for each node of a task's edges, the node with the least random rank that they connect it to."""
+    # Multiplying by odd numbers and folding are both one-to-one, so no two nodes share a rank.
+    factors = np.random.default_rng(seed).integers(2**62, size=2, dtype=np.uint64) * 2 + 1
+    for edges in in_chunks(batches, _EDGES_PER_CHUNK):
+        ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+        mixed = ends.astype(np.uint64) * factors[0]
+        mixed = ((mixed ^ (mixed >> 32)) * factors[1]).astype(np.int64)
+        ranks, first, slots = np.unique(mixed, return_index=True, return_inverse=True)
+        roots = _least_connected(len(ranks), *np.split(slots, 2))
+        yield pa.record_batch({"_node": ends[first], "root": ends[first][roots], "rank": ranks[roots]})
 
 
 def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

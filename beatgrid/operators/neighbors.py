@@ -11,12 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from beatgrid.functions.geometry import double, squared_length
+from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import scale_for
 from beatgrid.operators.frames import exprs, union_all
-from beatgrid.sources.scratch import checkpoint_and_measure
+from beatgrid.operators.lookup import Lookup
+from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 
+_CELL = ["_cell_x", "_cell_y"]
+_CORNERS = {f"_{end}_{axis}": f"{end}(_{axis})" for end in ("min", "max") for axis in "xy"}
+
+# Each step divides a cell by this on both axes, down to cells this many times smaller than the distance.
 _SPLIT = 4
+_FINEST = 2**30
 
 # Cells are opened into their points once that takes no more comparisons than this per probe in doubt.
 _COMPARISONS_PER_PROBE = 256
@@ -25,85 +31,82 @@ _COMPARISONS_PER_PROBE = 256
 def with_neighbor(
     probes: DataFrame, neighbors: DataFrame, keys: Sequence[str], distance: float, where: str = "true"
 ) -> DataFrame:
-    """The probes that have a neighbor with equal `keys` at less than `distance`.
+    """The probes, of which no two are equal, that have a neighbor with the same `keys` at less than `distance`.
 
-    Both frames have `x` and `y`, and no row twice. Neighbors may have further columns with few values,
-    which the condition `where` compares with the columns of a probe.
+    Both frames have `x` and `y`. Neighbors may have further columns with few values, which the condition
+    `where` compares with the columns of a probe.
     """
-    probe = probes.columns
-    facets = [name for name in neighbors.columns if name not in (*keys, "x", "y")]
-    neighbors = neighbors.withColumnsRenamed({"x": "_x", "y": "_y"})
-    cell, reach = ["_cell_x", "_cell_y"], double(distance)
-    scale = scale_for(2 * distance)
-
-    def cell_of(coordinate: str) -> str:
-        return f"floor(({coordinate}) * {double(scale)})"
-
-    def placed() -> DataFrame:
-        return neighbors.selectExpr("*", *[f"{cell_of(f'_{axis}')} AS _cell_{axis}" for axis in "xy"])
-
-    visits, on, found = probes, [*keys, *cell], []
-    for axis in "xy":
-        visits = visits.selectExpr(
-            "*", f"explode(sequence({cell_of(f'{axis} - {reach}')}, {cell_of(f'{axis} + {reach}')})) AS _cell_{axis}"
-        )
+    probe, scale = probes.columns, scale_for(2 * distance)
+    box = [*_CELL, *(name for name in neighbors.columns if name not in (*keys, "x", "y"))]
+    on, found = [*box, *keys], []
+    neighbors = _in_cells(neighbors.withColumnsRenamed({"x": "_x", "y": "_y"}), scale)
+    pairs = probes.selectExpr("*", *[f"floor({axis} * {double(scale)}) AS _at_{axis}" for axis in "xy"]).join(
+        _each_cell_near(_boxes(neighbors, on), scale, distance, "_at").hint("merge"), ["_at_x", "_at_y", *keys]
+    )
     while True:
-        judged, measured = checkpoint_and_measure(
-            _judge_boxes(visits, placed(), on, probe, [*facets, *cell], distance, where),
+        outcomes, measured = checkpoint_and_measure(
+            _outcomes(pairs.where(where), probe, box, distance),
             doubts="count_if(NOT _proven)",
-            comparisons="coalesce(sum(IF(_proven, 0, _points)), 0)",
+            comparisons="sum(IF(_proven, 0, _points))",
         )
-        found.append(judged.where("_proven").selectExpr(*probe))
-        visits, on = judged.where("NOT _proven").selectExpr(*probe, "inline(_cells)"), [*keys, *facets, *cell]
-        if measured["comparisons"] <= _COMPARISONS_PER_PROBE * measured["doubts"] or scale * distance > 2**30:
-            break
+        found.append(outcomes.where("_proven").selectExpr(*probe))
+        if not measured["doubts"]:
+            return union_all(found)
+
+        visits = outcomes.where("NOT _proven").selectExpr(*probe, "inline(_boxes)")
+        opened = Lookup(visits.selectExpr(*[f"{name} AS _{name}" for name in on]).distinct())
+        neighbors = opened.join(neighbors, {f"_{name}": name for name in on}, "left_semi").distinct()
+        if measured["comparisons"] <= _COMPARISONS_PER_PROBE * measured["doubts"] or scale * distance > _FINEST:
+            return union_all([*found, _near_a_point(visits, neighbors, on, distance).selectExpr(*probe).distinct()])
         scale *= _SPLIT
-        for axis in "xy":
-            parts = f"explode(sequence({cell_of(f'_min_{axis}')}, {cell_of(f'_max_{axis}')})) AS _cell_{axis}"
-            visits = visits.selectExpr(f"* EXCEPT (_cell_{axis}, _min_{axis}, _max_{axis})", parts)
-    if measured["doubts"]:
-        points = placed().selectExpr("_x", "_y", *[f"{name} AS _{name}" for name in on]).hint("merge")
-        same_cell = " AND ".join(f"{name} = _{name}" for name in on)
-        near = _within(squared_length("x - _x", "y - _y"), distance)
-        found.append(visits.join(points, *exprs(f"{same_cell} AND {near}"), "left_semi").selectExpr(*probe).distinct())
-    return union_all(found)
-
-
-def _within(squared: str, distance: float) -> str:
-    return f"sqrt({squared}) < {double(distance)}"
-
-
-def _judge_boxes(
-    visits: DataFrame,
-    neighbors: DataFrame,
-    on: Sequence[str],
-    probe: Sequence[str],
-    box_key: Sequence[str],
-    distance: float,
-    where: str,
-) -> DataFrame:
-    """Per probe with a box in reach: whether a neighbor is `_proven`, and those `_cells` and their `_points`."""
-    corners = [f"_{end}_{axis}" for end in ("min", "max") for axis in "xy"]
-    boxes = neighbors.groupBy(*dict.fromkeys([*on, *box_key])).agg(
-        *exprs("count(1) AS _points", *[f"{end}(_{axis}) AS _{end}_{axis}" for end in ("min", "max") for axis in "xy"])
-    )
-    gap = {axis: f"greatest(_min_{axis} - {axis}, {axis} - _max_{axis}, 0)" for axis in "xy"}
-    near, far = (
-        {axis: f"{pick}(abs({axis} - _min_{axis}), abs({axis} - _max_{axis}))" for axis in "xy"}
+        neighbors = checkpoint(_in_cells(neighbors.drop(*_CELL), scale))
+        visits = _each_cell_near(visits.drop(*_CELL), scale, 0, "_cell").drop(*_CORNERS)
+        pairs = visits.join(_boxes(neighbors, on).hint("merge"), on)
+
+
+def _in_cells(neighbors: DataFrame, scale: float) -> DataFrame:
+    return neighbors.selectExpr("*", *[f"floor(_{axis} * {double(scale)}) AS _cell_{axis}" for axis in "xy"])
+
+
+def _boxes(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    corners = [f"{aggregate} AS {name}" for name, aggregate in _CORNERS.items()]
+    return neighbors.groupBy(*keys).agg(*exprs("count(1) AS _points", *corners))
+
+
+def _each_cell_near(boxes: DataFrame, scale: float, reach: float, name: str) -> DataFrame:
+    """Each box once per cell within `reach` of it."""
+    for axis in "xy":
+        low, high = f"_min_{axis} - {double(reach)}", f"_max_{axis} + {double(reach)}"
+        cells = f"sequence(floor(({low}) * {double(scale)}), floor(({high}) * {double(scale)}))"
+        boxes = boxes.selectExpr("*", f"explode({cells}) AS {name}_{axis}")
+    return boxes
+
+
+def _outcomes(pairs: DataFrame, probe: Sequence[str], box: Sequence[str], distance: float) -> DataFrame:
+    """Per probe with a box in reach: whether a neighbor is `_proven`, or else those `_boxes` and their `_points`."""
+    gap_x, gap_y = (f"greatest(_min_{axis} - {axis}, {axis} - _max_{axis}, 0)" for axis in "xy")
+    near_x, near_y, far_x, far_y = (
+        f"{pick}(abs({axis} - _min_{axis}), abs({axis} - _max_{axis}))"
         for pick in ("least", "greatest")
+        for axis in "xy"
     )
     # Every side of a bounding box holds a point, so a side that is wholly in reach proves a neighbor.
-    nearest_side = f"least({squared_length(near['x'], far['y'])}, {squared_length(far['x'], near['y'])})"
+    proves = f"least({length(near_x, far_y)}, {length(far_x, near_y)}) < {double(distance)}"
     return (
-        visits.join(boxes.hint("merge"), list(on))
-        .where(f"({where}) AND {_within(squared_length(gap['x'], gap['y']), distance)}")
+        pairs.where(f"{length(gap_x, gap_y)} < {double(distance)}")
+        .selectExpr("*", f"{proves} AS _proves")
         .groupBy(*probe)
         .agg(
             *exprs(
-                f"bool_or({_within(nearest_side, distance)}) AS _proven",
-                f"collect_list(struct({', '.join([*box_key, *corners])})) AS _cells",
+                "bool_or(_proves) AS _proven",
+                f"collect_list(IF(_proves, NULL, struct({', '.join([*box, *_CORNERS])}))) AS _boxes",
                 "sum(_points) AS _points",
             )
         )
-        .selectExpr("* EXCEPT (_cells)", "IF(_proven, NULL, _cells) AS _cells")
     )
+
+
+def _near_a_point(visits: DataFrame, neighbors: DataFrame, on: Sequence[str], distance: float) -> DataFrame:
+    points = neighbors.selectExpr("_x", "_y", *[f"{name} AS _{name}" for name in on])
+    condition = [*(f"{name} = _{name}" for name in on), f"{length('x - _x', 'y - _y')} < {double(distance)}"]
+    return visits.join(points.hint("merge"), *exprs(" AND ".join(condition)), "left_semi")

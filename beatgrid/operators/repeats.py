@@ -20,23 +20,24 @@ def count_repeats(events: DataFrame, key: str, distance: float, days: int) -> Da
     """
     scale = double(scale_for(distance / 1.5))
     cell = {"_key": key, "_day": "day", "_cell_x": f"rint(x * {scale})", "_cell_y": f"rint(y * {scale})"}
-    # Events meet within periods of a few windows, so an event is copied to a second period only near the end.
+    # Events meet within periods of a few windows, so only those near the end of one are copied to the next.
     period = 4 * days
 
-    with staged(events.groupBy(key, "day", "x", "y").count()) as points:
+    with staged(events.select(key, "day", "x", "y")) as points:
         settled = Lookup(
             points.groupBy(*exprs(*[f"{value} AS {name}" for name, value in cell.items()]))
-            .agg(*exprs("sum(count) AS _events"))
-            .selectExpr("*", "_day - lag(_day) OVER (PARTITION BY _key, _cell_x, _cell_y ORDER BY _day) AS _pause")
+            .agg(*exprs("count(1) AS _events"))
+            .selectExpr("*", "_day - lag(_day) OVER (PARTITION BY _cell_x, _cell_y, _key ORDER BY _day) AS _pause")
             .where(f"_pause <= {days}")
         )
-        probes = settled.join(points, cell, "left_anti").selectExpr("*", f"day DIV {period} AS period")
+        unsettled = settled.join(points, cell, "left_anti").groupBy(*points.columns).count()
+        probes = unsettled.selectExpr("*", f"day DIV {period} AS period")
         periods = f"explode(sequence((day + 1) DIV {period}, (day + {days}) DIV {period})) AS period"
         earlier = points.selectExpr(key, periods, "day AS earlier_day", "x", "y")
         found = with_neighbor(probes, earlier, [key, "period"], distance, f"day - earlier_day BETWEEN 1 AND {days}")
         counts = union_all(
             [
-                points.selectExpr(key, "day", "count AS events", "0L AS repeats"),
+                points.selectExpr(key, "day", "1L AS events", "0L AS repeats"),
                 settled.frame.selectExpr(f"_key AS {key}", "_day AS day", "0L AS events", "_events AS repeats"),
                 found.selectExpr(key, "day", "0L AS events", "count AS repeats"),
             ]

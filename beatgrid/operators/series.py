@@ -67,11 +67,15 @@ def trailing_spikes(frame: DataFrame, key: str, period: str, count: str, periods
     excess, spread = f"({periods} * {count} - _sum)", f"({periods} * _squares - {squared('_sum')})"
     return (
         frame.selectExpr(
-            "*", f"coalesce(sum({count}) {before}, 0) AS _sum", f"coalesce(sum({squared(count)}) {before}, 0) AS _squares"
+            "*",
+            f"coalesce(sum({count}) {before}, 0) AS _sum",
+            f"coalesce(sum({squared(count)}) {before}, 0) AS _squares",
         )
         .where(f"{excess} > 0 AND {squared(excess)} > {deviations**2} * {spread}")
         .selectExpr(
-            "* EXCEPT (_sum, _squares)", f"_sum / {periods} AS baseline_mean", f"sqrt({spread}) / {periods} AS baseline_sd"
+            "* EXCEPT (_sum, _squares)",
+            f"_sum / {periods} AS baseline_mean",
+            f"sqrt({spread}) / {periods} AS baseline_sd",
         )
     )
 

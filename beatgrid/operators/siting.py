@@ -44,7 +44,9 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.001) ->
             )
             if not measured["open"]:
                 return union_all(finished)
-            guesses = passed.where("NOT proven").selectExpr(f"{key} AS _key", "better.x AS guess_x", "better.y AS guess_y")
+            guesses = passed.where("NOT proven").selectExpr(
+                f"{key} AS _key", "better.x AS guess_x", "better.y AS guess_y"
+            )
 
 
 def _improve(points: DataFrame, key: str, sectors: int) -> DataFrame:
@@ -164,4 +166,5 @@ def greedy_cover(points: DataFrame, scale: int, radius: float, picks: int) -> Da
                 break
             remaining -= best.covered
             chosen.append((len(chosen) + 1, best.at_x, best.at_y, best.covered, remaining))
-    return small_frame(points.sparkSession, chosen, "pick int, cell_x bigint, cell_y bigint, covered bigint, remaining bigint")
+    schema = "pick int, cell_x bigint, cell_y bigint, covered bigint, remaining bigint"
+    return small_frame(points.sparkSession, chosen, schema)

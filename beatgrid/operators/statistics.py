@@ -6,10 +6,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatgrid.functions.geometry import double, squared_length
 from beatgrid.functions.grid import CELL, block_offsets, cell_center, each_offset
-from beatgrid.operators.frames import exprs, union_all
+from beatgrid.operators.frames import exprs
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 
@@ -28,6 +29,7 @@ def kernel_density(points: DataFrame, scale: int, bandwidth: float) -> DataFrame
     ]
     squared = squared_length(*[f"{axis} - {cell_center(f'cell_{axis}', scale)}" for axis in "xy"])
     weight = f"(1 - squared / {double(bandwidth**2)})"
+    density = f"sum({weight} * {weight}) * {double(3 / math.pi / bandwidth**2)} AS density"
     return (
         points.selectExpr("x", "y", *[f"bigint(rint({axis} * {double(scale)})) AS corner_{axis}" for axis in "xy"])
         .selectExpr("*", each_offset(offsets))
@@ -35,7 +37,7 @@ def kernel_density(points: DataFrame, scale: int, bandwidth: float) -> DataFrame
         .selectExpr(*CELL, f"{squared} AS squared")
         .where(f"squared < {double(bandwidth**2)}")
         .groupBy(*CELL)
-        .agg(*exprs("count(1) AS points", f"sum({weight} * {weight}) * {double(3 / math.pi / bandwidth**2)} AS density"))
+        .agg(*exprs("count(1) AS points", density))
     )
 
 
@@ -77,25 +79,21 @@ def morans_i(values: DataFrame, key: str, period: str, value: str, units: DataFr
 
     A unit without a value counts 0. `pairs` lists each unit with each `neighbor` among the units.
     """
-    links, members = Lookup(pairs.selectExpr(f"{key} AS _unit", "neighbor")), Lookup(units.selectExpr(f"{key} AS _unit"))
+    members = Lookup(units.selectExpr(f"{key} AS _unit"))
+    links = Lookup(pairs.selectExpr(f"{key} AS _unit", "neighbor"))
     values, measured = checkpoint_and_measure(values.select(key, period, value), periods=f"collect_set({period})")
-    periods = f"CAST(array({', '.join(map(str, measured['periods']))}) AS array<int>)"
-    zeros = members.frame.selectExpr(f"_unit AS {key}", f"explode({periods}) AS {period}", f"0D AS {value}")
-    filled = checkpoint(
-        union_all([zeros, members.join(values, {"_unit": key}, "left_semi")])
-        .groupBy(key, period)
-        .agg(*exprs(f"sum({value}) AS value"))
-    )
-    summary = filled.groupBy(period).agg(
+    each_period = F.explode(F.lit(measured["periods"]).cast("array<int>")).alias(period)
+    zeros = members.frame.select(F.col("_unit").alias(key), each_period, F.lit(0.0).alias(value))
+    known = members.join(values, {"_unit": key}, "left_semi")
+    filled = checkpoint(zeros.union(known).groupBy(key, period).agg(*exprs(f"sum({value}) AS value")))
+
+    neighbors = filled.selectExpr(f"{key} AS neighbor", period, "value AS other")
+    linked = links.join(filled, {"_unit": key}).join(neighbors, ["neighbor", period])
+    moments = filled.groupBy(period).agg(
         *exprs("avg(value) AS mean", "IF(min(value) < max(value), var_pop(value), NULL) AS variance")
     )
-    products = (
-        links.join(filled, {"_unit": key})
-        .join(filled.selectExpr(f"{key} AS neighbor", period, "value AS other"), ["neighbor", period])
-        .select(period, "value", "other")
-    )
     return (
-        products.join(summary, period, "right")
+        moments.join(linked, period, "left")
         .groupBy(period, "variance")
         .agg(*exprs("avg((value - mean) * (other - mean)) AS covariance"))
         .selectExpr(

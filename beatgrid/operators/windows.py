@@ -49,7 +49,8 @@ class WindowIndex:
 
     def __init__(self, windows: DataFrame):
         corners = {f"{end}_{axis}": f"coalesce({end}({end}_{axis}), 0)" for end in ("min", "max") for axis in "xy"}
-        windows, measured = checkpoint_and_measure(windows, widest="max(greatest(max_x - min_x, max_y - min_y))", **corners)
+        widest = "max(greatest(max_x - min_x, max_y - min_y))"
+        windows, measured = checkpoint_and_measure(windows, widest=widest, **corners)
         self.windows = cells = windows.where("min_x IS NOT NULL")
         self._in_any = in_window(*[measured[corner] for corner in corners])
         self._scale = scale_for((measured["widest"] or 1) / _CELLS_ACROSS_WINDOW)

@@ -67,7 +67,7 @@ def station_buffer_polygons(spark: SparkSession, source: City | str) -> DataFram
     police = city.police_stations().where("x IS NOT NULL").selectExpr("'police' AS kind", "name AS site", "x", "y")
 
     def vertices(sites: DataFrame, radius: float) -> DataFrame:
-        corners = sites.selectExpr("kind", "site", f"posexplode({buffer_vertices('x', 'y', radius)}) AS (vertex, point)")
+        corners = sites.selectExpr("*", f"posexplode({buffer_vertices('x', 'y', radius)}) AS (vertex, point)")
         return corners.selectExpr("kind", "site", "vertex", "point.*", f"{double(buffer_area_m2(radius))} AS area_m2")
 
     return vertices(subway, SUBWAY_RADIUS).unionByName(vertices(police, POLICE_RADIUS))

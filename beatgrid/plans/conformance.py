@@ -48,7 +48,8 @@ def crime_load_reconciliation(spark: SparkSession, source: City | str) -> DataFr
     # These counts also yield the subtypes, so the raw rows are scanned only once.
     counts = checkpoint(fates.groupBy(*fates.columns).count())
     cleaned = counts.where(~counts.fate.isin(*REMOVED_BY_CLEANING)).select("type", "subtype").distinct()
-    parents = dimensions.subtype_members(cleaned).groupBy(*exprs("subtype AS _subtype")).agg(*exprs("count(1) AS types"))
+    texts = dimensions.subtype_members(cleaned).groupBy(*exprs("subtype AS _subtype"))
+    parents = texts.agg(*exprs("count(1) AS types"))
     facts = f"sum(IF(fate = '{LOADED}', count * coalesce(types, 1), 0)) AS facts"
     multiplied = Lookup(parents).join(counts, {"_subtype": "subtype"}, "left")
     return multiplied.groupBy("layout", "fate").agg(*exprs("sum(count) AS source_rows", facts))

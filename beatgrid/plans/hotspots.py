@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.functions.calendar import date_of_day, day_number
-from beatgrid.functions.geometry import double, is_finite, on_globe
+from beatgrid.functions.geometry import is_finite, on_globe
 from beatgrid.functions.grid import CELL, cell_columns
 from beatgrid.operators.adjacency import shared_borders
 from beatgrid.operators.clusters import chain_cells

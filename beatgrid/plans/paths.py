@@ -79,7 +79,8 @@ def path_safety_ranking(spark: SparkSession, source: City | str) -> DataFrame:
 def safe_paths(spark: SparkSession, source: City | str) -> DataFrame:
     """How many path zones are safe, unsafe and dangerous; no row if no zone has a crime."""
     counts = [f"count_if(rating = '{name}') AS {name}_paths" for name in RATINGS]
-    return _rated_zones(City.of(spark, source)).selectExpr(*counts, "count(1) AS zones").where("zones > 0").drop("zones")
+    totals = _rated_zones(City.of(spark, source)).selectExpr(*counts, "count(1) AS zones")
+    return totals.where("zones > 0").drop("zones")
 
 
 def school_corridors(spark: SparkSession, source: City | str) -> DataFrame:

@@ -37,7 +37,7 @@ _FOREIGN_KEYS = [
     (CRIMES_V2, "barrio", NEIGHBORHOODS, "neighborhood"),
 ]
 
-_LABEL_VERDICTS = ("unlabelled", "same", "respelled", "elsewhere", "unrecognized")
+_LABEL_FITS = ("unlabelled", "same", "respelled", "elsewhere", "unrecognized")
 
 
 def dq_unique_keys(spark: SparkSession, source: City | str) -> DataFrame:
@@ -74,23 +74,24 @@ def neighborhood_label_audit(spark: SparkSession, source: City | str) -> DataFra
     city = RawCity.of(spark, source)
     labels = city.zones().join(city.reports(), keep_outside=True).groupBy("neighborhood", "barrio").count()
     names = city.neighborhoods().selectExpr("upper(trim(neighborhood)) AS known").distinct()
-    verdict = """CASE
+    fit = """CASE
         WHEN barrio IS NULL THEN 'unlabelled'
         WHEN barrio = neighborhood THEN 'same'
         WHEN known = upper(trim(neighborhood)) THEN 'respelled'
         WHEN known IS NOT NULL THEN 'elsewhere'
         ELSE 'unrecognized'
-    END AS verdict"""
-    tallies = [f"sum(IF(verdict = '{name}', count, 0)) AS {name}" for name in _LABEL_VERDICTS]
-    judged = labels.join(names, *exprs("upper(trim(barrio)) = known"), "left").selectExpr("*", verdict)
-    return judged.groupBy("neighborhood").agg(*exprs("sum(count) AS reports", *tallies))
+    END AS fit"""
+    tallies = [f"sum(IF(fit = '{name}', count, 0)) AS {name}" for name in _LABEL_FITS]
+    compared = labels.join(names, *exprs("upper(trim(barrio)) = known"), "left").selectExpr("*", fit)
+    return compared.groupBy("neighborhood").agg(*exprs("sum(count) AS reports", *tallies))
 
 
 def double_report_groups(spark: SparkSession, source: City | str) -> DataFrame:
     """Crimes that were recorded more than once, and under how many different report numbers."""
     crime = ["fecha", "hour", "x", "y", "type", "subtype"]
     by_number = RawCity.of(spark, source).reports().groupBy(*crime, "layout", "source_id").count()
-    return by_number.groupBy(*crime).agg(*exprs("sum(count) AS reports", "count(source_id) AS ids")).where("reports > 1")
+    crimes = by_number.groupBy(*crime).agg(*exprs("sum(count) AS reports", "count(source_id) AS ids"))
+    return crimes.where("reports > 1")
 
 
 def approx_repeat_locations(spark: SparkSession, source: City | str, share: float = 0.001) -> DataFrame:

@@ -1,5 +1,5 @@
 -- uses: reports, located_points
-WITH judged AS (
+WITH compared AS (
     SELECT neighborhood, CASE
         WHEN barrio IS NULL THEN 1
         WHEN barrio = neighborhood THEN 2
@@ -10,4 +10,4 @@ WITH judged AS (
 )
 SELECT neighborhood, count(*) AS reports, count(*) FILTER (fit = 1) AS unlabelled, count(*) FILTER (fit = 2) AS same,
        count(*) FILTER (fit = 3) AS respelled, count(*) FILTER (fit = 4) AS elsewhere, count(*) FILTER (fit = 5) AS unrecognized
-FROM judged GROUP BY neighborhood
+FROM compared GROUP BY neighborhood

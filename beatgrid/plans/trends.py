@@ -74,9 +74,13 @@ def weekly_hour_profile(spark: SparkSession, source: City | str) -> DataFrame:
     weeks = slots.groupBy("type").agg(
         *exprs("map_from_entries(collect_list(struct(slot, count))) AS counts", "sum(count) AS total")
     )
-    hour = f"""named_struct('daynbweek', int(slot DIV {HOURS_PER_DAY}) + 1, 'time_range', slot % {HOURS_PER_DAY},
-        'crimes_count', coalesce(counts[slot], 0))"""
-    hours = weeks.selectExpr("type", "total", f"inline(transform(sequence(0, {7 * HOURS_PER_DAY - 1}), slot -> {hour}))")
+    hours = weeks.selectExpr("*", f"explode(sequence(0, {7 * HOURS_PER_DAY - 1})) AS slot").selectExpr(
+        "type",
+        "total",
+        f"int(slot DIV {HOURS_PER_DAY}) + 1 AS daynbweek",
+        f"slot % {HOURS_PER_DAY} AS time_range",
+        "coalesce(counts[slot], 0) AS crimes_count",
+    )
     return hours.selectExpr(
         "type",
         "daynbweek",

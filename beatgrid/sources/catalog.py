@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once
-from beatgrid.sources.csv import MALFORMED, read_csv
+from beatgrid.sources.csv import MALFORMED, read_csv, read_csv_files
 from beatgrid.sources.files import Folder, digest
 from beatgrid.sources.layouts import Layout
 from beatgrid.sources.scratch import new_folder
@@ -84,10 +84,10 @@ class _Staging:
     @once
     def rows(self) -> DataFrame:
         spark = self._source.spark
-        files = [self._source.path_of(name) for name in self._source.names(self._pattern)]
+        files = self._source.sizes(self._pattern)
         if not files:
             raise FileNotFoundError(f"{self._source.path} has neither {self._layout.name}.parquet nor {self._pattern}")
-        parsed = read_csv(spark.read, files, self._layout)
+        parsed = read_csv_files(spark, files, self._layout)
         parsed.write.parquet(self.folder.path)
         return spark.read.schema(parsed.schema).parquet(self.folder.path)
 

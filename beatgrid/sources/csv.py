@@ -1,40 +1,57 @@
 """CSV as the sources write it: UTF-8 with a header, bound by position, with quotes doubled inside quotes.
 
-An unquoted empty field is null and a quoted one is empty text. Nothing is trimmed.
+An unquoted empty field is null and a quoted one is empty text. Nothing is trimmed. Rows that are read have
+the extra column `MALFORMED`, which holds the text of the records that misfit their layout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from beatgrid.operators.frames import computed_once
+from beatgrid.concurrency import run_together
+from beatgrid.functions.text import without_carriage_return
+from beatgrid.functions.wkb import shape_from_wkb
+from beatgrid.functions.wkt import shape_to_wkt
+from beatgrid.operators.frames import computed_once, union_all
 from beatgrid.sources.layouts import TEXT, Layout, schema_of
+from beatgrid.sources.records import read_records
 
 MALFORMED = "_malformed"
 
+WHOLE_FILE_SETTING = "spark.beatgrid.wholeFileBytes"
+DEFAULT_WHOLE_FILE_LIMIT = 2**30
+
 # Spark reads `""` as null too, unless null is given a spelling of its own. This one is made of noncharacters.
-_NULL_SPELLING = "\uffff\ufffe"
+_NULL_SPELLING = chr(0xFDD0) + chr(0xFDD1)
 
 
 def read_csv(reader: DataFrameReader | DataStreamReader, path: str | list[str], layout: Layout) -> DataFrame:
-    """Read files, or a stream of them. The extra column `MALFORMED` holds the text of records that misfit."""
-    columns = {field.name: TEXT if field.name in layout.fractional_ids else field.dataType for field in layout.schema}
-    rows = (
-        reader.schema(schema_of(**columns, **{MALFORMED: TEXT}))
-        .options(**_dialect(layout))
-        .options(nullValue=_NULL_SPELLING, multiLine=layout.multiline, columnNameOfCorruptRecord=MALFORMED)
-        .csv(path)
-    )
-    whole = {name: rf"try_cast(regexp_replace({name}, r'\.0*\z', '') AS bigint)" for name in layout.fractional_ids}
-    misfit = " OR ".join(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in whole.items()) or "false"
-    malformed = f"coalesce({MALFORMED}, IF({misfit}, to_csv(struct({', '.join(columns)})), NULL))"
-    # Spark checks only the fields that a query reads. Reading all makes every query reject the same records.
-    return rows.selectExpr(computed_once(**{name: whole.get(name, name) for name in columns}, **{MALFORMED: malformed}))
+    """Read files, or a stream of them, each in a task of its own."""
+    return _typed(reader.schema(_as_written(layout)).options(**_parsing(layout), multiLine=True).csv(path), layout)
+
+
+def read_csv_files(spark: SparkSession, sizes: Mapping[str, int], layout: Layout) -> DataFrame:
+    """Read files of known sizes. Those too large for one task are split, unless their quotes are damaged."""
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
+    # A file that is no more than one core's share of the work holds nothing up.
+    limit = max(limit, sum(sizes.values()) // max(spark.sparkContext.defaultParallelism, 2))
+    large = [file for file, size in sizes.items() if size > limit]
+    records = dict(zip(large, run_together(spark, [partial(read_records, spark, file) for file in large])))
+    whole = [file for file in sizes if records.get(file) is None]
+    parts = [read_csv(spark.read, whole, layout)] if whole else []
+    if split := [texts for texts in records.values() if texts is not None]:
+        parts.append(_parse_records(union_all(split), layout))
+    return union_all(parts)
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout, rows_per_file: int = 1_000_000) -> None:
-    """Write rows to a new folder in a source's own layout, so that `read_csv` gives them back unchanged."""
+    """Write rows to a new folder in a source's own layout, so that reading gives them back unchanged."""
     columns = [f"concat({name}, '.0') AS {name}" if name in layout.fractional_ids else name for name in layout.columns]
     (
         rows.selectExpr(*columns)
@@ -44,5 +61,35 @@ def write_csv(rows: DataFrame, path: str, layout: Layout, rows_per_file: int = 1
     )
 
 
-def _dialect(layout: Layout) -> dict[str, str | bool]:
-    return {"header": True, "sep": layout.separator, "escape": '"', "dateFormat": layout.date_format}
+def _dialect(layout: Layout) -> dict[str, str]:
+    return {"header": "true", "sep": layout.separator, "escape": '"', "dateFormat": layout.date_format}
+
+
+def _parsing(layout: Layout) -> dict[str, str]:
+    return {**_dialect(layout), "nullValue": _NULL_SPELLING, "columnNameOfCorruptRecord": MALFORMED}
+
+
+def _as_written(layout: Layout) -> StructType:
+    types = {field.name: TEXT if field.name in layout.fractional_ids else field.dataType for field in layout.schema}
+    return schema_of(**types, **{MALFORMED: TEXT})
+
+
+def _parse_records(records: DataFrame, layout: Layout) -> DataFrame:
+    """Parse as the reader of whole files does: it skips blank lines and turns a file's line ends into line feeds."""
+    text = rf"IF(endswith(record, '\r'), replace({without_carriage_return('record')}, '\r\n', '\n'), record)"
+    fields = F.from_csv(F.expr(text), _as_written(layout).toDDL(), _parsing(layout))
+    return _typed(records.where(r"record NOT IN ('', '\r')").select(F.inline(F.array(fields))), layout)
+
+
+def _typed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Turn the fields that Spark's parser cannot into their declared form."""
+    columns = {name: name for name in layout.columns}
+    misfit = "false"
+    for name in layout.fractional_ids:
+        columns[name] = rf"try_cast(regexp_replace({name}, r'\.0*\z', '') AS bigint)"
+        misfit += f" OR {name} IS NOT NULL AND {columns[name]} IS NULL"
+    if layout.binary_shapes and "multipolygon" in columns:
+        rows, columns["multipolygon"] = rows.withColumn("shape", shape_from_wkb("multipolygon")), shape_to_wkt("shape")
+    columns[MALFORMED] = f"coalesce({MALFORMED}, IF({misfit}, to_csv(struct({', '.join(layout.columns)})), NULL))"
+    # Spark checks only the fields that a query reads. Reading all makes every query reject the same records.
+    return rows.selectExpr(computed_once(**columns))

@@ -34,10 +34,13 @@ class Folder:
         """Sorted names of the entries that match a glob; none if the folder does not exist."""
         return sorted(status.getPath().getName() for status in self._glob(pattern))
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size of each data file that matches a glob or lies in a folder that does."""
+        return {path: status.getLen() for path, status in self._data_files(pattern)}
+
     def fingerprint(self, pattern: str) -> str:
-        """A digest that changes when a matching file, or a file in a matching folder, is added or rewritten."""
-        found = self._glob(pattern) + self._glob(f"{pattern}/*")
-        return digest(sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in found))
+        """A digest that changes when such a file is added, removed or rewritten."""
+        return digest([(path, s.getLen(), s.getModificationTime()) for path, s in self._data_files(pattern)])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -65,6 +68,10 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
+    def _data_files(self, pattern: str) -> list[tuple]:
+        found = {s.getPath().toString(): s for s in self._glob(pattern) + self._glob(f"{pattern}/[^_.]*") if s.isFile()}
+        return sorted(found.items())
+
     def _glob(self, pattern: str) -> list:
         return list(self._fs.globStatus(self._entry(pattern)) or [])
 

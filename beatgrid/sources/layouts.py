@@ -13,8 +13,8 @@ TEXT, INT, BIGINT, DOUBLE, DATE = StringType(), IntegerType(), LongType(), Doubl
 class Layout:
     """A source's name, columns and CSV dialect.
 
-    `fractional_ids` are integer columns written like `1.0`. With `multiline`, quoted fields may hold line
-    breaks, at the price that Spark cannot split a file between tasks.
+    `fractional_ids` are integer columns written like `1.0`. With `binary_shapes`, outlines are written as
+    hexadecimal well-known binary instead of text.
     """
 
     name: str
@@ -22,8 +22,8 @@ class Layout:
     separator: str = ","
     line_end: str = "\n"
     date_format: str = "yyyy-MM-dd"
-    multiline: bool = True
     fractional_ids: tuple[str, ...] = ()
+    binary_shapes: bool = False
 
     @property
     def columns(self) -> list[str]:

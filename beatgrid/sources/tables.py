@@ -46,12 +46,12 @@ class Table:
         """The labels of the current version."""
         return list(self._latest().labels)
 
-    def read(self) -> DataFrame:
-        """The current version."""
+    def read(self, version: str | None = None) -> DataFrame:
+        """The current version, or a named earlier one."""
         latest = self._latest()
         if latest.folder is None:
             raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        return self._scan(latest.folder, StructType.fromJson(latest.schema))
+        return self._scan(version or latest.folder, StructType.fromJson(latest.schema))
 
     def replace(
         self,
@@ -83,9 +83,9 @@ class Table:
             self._written.pop(0).discard()
         return written
 
-    def refresh(self, label: str, rows: Callable[[], DataFrame], **settings) -> DataFrame:
-        """Replace the table by `rows()`, unless its current version already carries the label."""
-        return self.read() if label in self.labels else self.replace(rows(), [label], **settings)
+    def refresh(self, labels: Sequence[str], rows: Callable[[], DataFrame], **settings) -> DataFrame:
+        """Replace the table by `rows()`, unless its current version already carries these labels."""
+        return self.read() if self.labels == list(labels) else self.replace(rows(), labels, **settings)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind, for a retention policy to delete."""
@@ -94,9 +94,13 @@ class Table:
 
     def _latest(self) -> _Version:
         latest = self._seen
-        number = latest.number
-        while self._pointers.contains(_pointer_name(number + 1)):
-            number += 1
+        # A stream makes very many versions, so the last is found in growing and then shrinking steps.
+        number, step = latest.number, 1
+        while step:
+            if self._pointers.contains(_pointer_name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
         if number > latest.number:
             self._seen = latest = _Version(**json.loads(self._pointers.read_text(_pointer_name(number))))
         return latest

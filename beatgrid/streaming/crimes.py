@@ -35,7 +35,9 @@ BURST_PAUSE = 72
 BURST_SIZE = 3
 
 
-def stream_crime_ingest(spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_crime_ingest(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Append arriving reports to a table divided by year, and all other records to a quarantine with a reason."""
     feed, target = feed or Feed(source), folder_or_new(spark, target, "ingest")
     reports = feed.reports(spark).selectExpr(*REPORT, f"{date_key('fecha', 'hour')} AS date_key", "year")
@@ -98,10 +100,13 @@ def stream_station_windows(
     return Table(spark, target).read()
 
 
-def stream_path_alerts(spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_path_alerts(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Raise one alert per school path and weekday on which a crime is reported on it during school hours."""
     feed, target = feed or Feed(source), folder_or_new(spark, target, "path_alerts")
-    paths = BufferUnionIndex(path_schools(City.of(spark, source)).where("path_id IS NOT NULL"), ["path_id"], SCHOOL_RADIUS)
+    schools = path_schools(City.of(spark, source)).where("path_id IS NOT NULL")
+    paths = BufferUnionIndex(schools, ["path_id"], SCHOOL_RADIUS)
     opens, closes = SCHOOL_HOURS
     at_school_time = f"hour >= {opens} AND hour <= {closes} AND NOT {is_weekend(iso_weekday('fecha'))}"
     alerts = paths.join(feed.reports(spark).where(at_school_time)).select("path_id", "fecha").dropDuplicates()
@@ -109,7 +114,9 @@ def stream_path_alerts(spark: SparkSession, source: str, target: str | None = No
     return spark.read.schema(alerts.schema).parquet(target)
 
 
-def stream_crime_bursts(spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None) -> DataFrame:
+def stream_crime_bursts(
+    spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Keep the runs of reports in each block current, and return those long enough to be bursts.
 
     The table holds the short runs too, since a late report may extend or join them. It is the job's only
@@ -126,7 +133,8 @@ def _extend_runs(runs: DataFrame, times: DataFrame) -> DataFrame:
     """Merge a batch into the runs of the blocks that it touches. The other runs pass without being sorted."""
     # Times within one stretch as long as the pause belong to one run, so a busy block shrinks before the shuffle.
     stretches = times.groupBy(*exprs("cell_x AS _x", "cell_y AS _y", f"key DIV {BURST_PAUSE} AS _stretch"))
-    new = Lookup(stretches.agg(*exprs("min(key) AS _first", "max(key) AS _last", "count(1) AS _reports")).drop("_stretch"))
+    pieces = stretches.agg(*exprs("min(key) AS _first", "max(key) AS _last", "count(1) AS _reports"))
+    new = Lookup(pieces.drop("_stretch"))
     same_block = {"_x": "cell_x", "_y": "cell_y"}
     touched = new.join(runs, same_block, "left_semi").union(new.frame)
     merged = merge_runs(touched, CELL, "first_key", "last_key", "reports", BURST_PAUSE)

@@ -94,8 +94,8 @@ class RawCity(City):
     @once
     def raw_crimes(self) -> dict[int, DataFrame]:
         """The raw crime rows by layout."""
-        rows = run_together(self.spark, [partial(self.sources.read, layout) for layout in layouts.CRIME_LAYOUTS.values()])
-        return dict(zip(layouts.CRIME_LAYOUTS, rows))
+        reads = [partial(self.sources.read, layout) for layout in layouts.CRIME_LAYOUTS.values()]
+        return dict(zip(layouts.CRIME_LAYOUTS, run_together(self.spark, reads)))
 
     @once
     def reports(self) -> DataFrame:
@@ -171,7 +171,7 @@ class StoredCity(City):
         return self.warehouse.read("police_stations")
 
     def schools(self) -> DataFrame:
-        return places.schools_with_links(self.warehouse.read("schools"), self.warehouse.read("paths"))
+        return places.schools_with_links(self.warehouse.read_for("schools", "paths"), self.warehouse.read("paths"))
 
     @once
     def facts(self) -> DataFrame:
@@ -179,7 +179,7 @@ class StoredCity(City):
 
     @once
     def classified_facts(self) -> DataFrame:
-        types, subtypes = self.warehouse.read("crime_type"), self.warehouse.read("crime_subtype")
+        types, subtypes = (self.warehouse.read_for(name, "crimes") for name in ("crime_type", "crime_subtype"))
         return facts.with_descriptions(self.facts(), types, subtypes)
 
     def has_subtypes(self) -> bool:

@@ -48,4 +48,5 @@ def crime_subtypes(pairs: DataFrame, types: DataFrame) -> DataFrame:
     """`subtype_id`, the parent's `type_id` and `type`, and `description`, numbered in alphabetical order."""
     parents = Lookup(types.selectExpr("description AS _type", "type_id"))
     members = number_rows(subtype_members(pairs), ["type", "subtype"], "subtype_id")
-    return parents.join(members, {"_type": "type"}).selectExpr("subtype_id", "type_id", "type", "subtype AS description")
+    with_parent = parents.join(members, {"_type": "type"})
+    return with_parent.selectExpr("subtype_id", "type_id", "type", "subtype AS description")

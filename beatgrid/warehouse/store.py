@@ -40,6 +40,15 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def pin(self, name: str) -> str:
+        """A label by which another table records the version of this one that it was made from."""
+        return f"{name}@{self.table(name).version}"
+
+    def read_for(self, name: str, dependent: str) -> DataFrame:
+        """A table in the version whose keys `dependent` holds, although a reload may have renumbered it since."""
+        pins = dict(label.split("@") for label in self.table(dependent).labels if "@" in label)
+        return self.table(name).read(pins.get(name))
+
     def has(self, name: str) -> bool:
         """Whether a table has been written."""
         return self.table(name).version is not None

@@ -15,7 +15,8 @@ from tests.support import square
 UNIT = 1 / 128
 
 _HOURS = ["SD", "", " 7", "7.0", "-1", "+3", "24", "7\n", "７", "0" * 21 + "7", "9" * 22, "07", None]
-_COORDINATES = ["SD", "sd", "", "NaN", "Infinity", "0,001", " 0.001 ", "1e-3", "+.002", "1e999", "0.001d", "\t0.001", None]
+_COORDINATES = ["SD", "sd", "", "NaN", "Infinity", "0,001", "1e999", "0.001d", "0x1p-9", "\t0.001", None]
+_COORDINATES += [" 0.001 ", "1e-3", "+.002", "0."]
 _KINDS = [
     *[("Theft", None)] * 6,
     *[("Theft", "Of a car"), ("Robbery", "Of a car"), ("Robbery", "Armed"), ("Robbery", None)] * 2,
@@ -47,8 +48,8 @@ def awkward_tables() -> dict[str, list[dict]]:
 
 def _communes() -> list[dict]:
     return [
-        {"commune": 1, "multipolygon": f"POLYGON({square(-UNIT, -UNIT, 2 * UNIT)})", "area": 2e6, "neighborhoods": "a; b"},
-        {"commune": 2, "multipolygon": f"POLYGON({square(40, 40, UNIT)})"},
+        {"commune": 1, "multipolygon": f"POLYGON({square(-UNIT, -UNIT, 2 * UNIT)})", "neighborhoods": "a; b"},
+        {"commune": 2, "multipolygon": f"POLYGON({square(40, 40, UNIT)})", "area": 2e6},
         {"commune": 3, "multipolygon": "POLYGON EMPTY"},
         {"commune": 4},
     ]

@@ -43,6 +43,10 @@ def grouped(rows, keys):
     return groups
 
 
+def points_by_neighborhood(folder):
+    return grouped(rows_of(defined(folder, "crime_neighborhood_join").select(["neighborhood", "x", "y"])), 1)
+
+
 def test_relocation_is_ten_steps_of_k_means(spark, dataset):
     folder, city = dataset
     points, (names, start) = city_points(folder), police(folder)
@@ -73,7 +77,7 @@ def test_new_posts_are_the_greedy_picks(spark, dataset):
 
 def test_median_centers_are_within_a_thousandth_of_the_best(spark, dataset):
     folder, city = dataset
-    groups = grouped(ask(folder, "crime_neighborhood_join", "SELECT neighborhood, x, y FROM crime_neighborhood_join"), 1)
+    groups = points_by_neighborhood(folder)
     found = rows_of(neighborhood_median_centers(spark, city))
     assert sorted(row[:2] for row in found) == sorted((*key, len(points)) for key, points in groups.items())
     for name, _, x, y, mean_distance in found:
@@ -87,7 +91,8 @@ def test_median_centers_are_within_a_thousandth_of_the_best(spark, dataset):
 
 def test_outlines_follow_the_border_of_the_union(spark, dataset):
     folder, city = dataset
-    schools = grouped(ask(folder, "schools", "SELECT path_id, neighborhood, x, y FROM schools WHERE linked AND x NOTNULL"), 2)
+    statement = "SELECT path_id, neighborhood, x, y FROM schools WHERE linked AND x NOTNULL"
+    schools = grouped(ask(folder, "schools", statement), 2)
     areas = {row[:2]: row[3] for row in rows_of(defined(folder, "path_union_area"))}
     found = rows_of(path_union_outline(spark, city))
     assert Counter(row[:2] for row in found) == Counter(list(areas))
@@ -114,7 +119,8 @@ def test_exported_boundaries_are_standard_well_known_binary(spark, dataset):
         for polygon in polygons:
             binary += bytes.fromhex("0103000000") + struct.pack("<I", len(polygon))
             binary += b"".join(struct.pack("<I", len(ring)) + np.array(ring, "<f8").tobytes() for ring in polygon)
-        expected.append((name, binary.hex().upper() if polygons else None, len(polygons), len(rings), sum(map(len, rings))))
+        text = binary.hex().upper() if polygons else None
+        expected.append((name, text, len(polygons), len(rings), sum(map(len, rings))))
     assert_rows(boundary_wkb_exchange(spark, city), expected)
 
 
@@ -156,7 +162,7 @@ def test_repeat_locations_miss_no_frequent_point_and_list_no_rare_one(spark, dat
 def test_police_coverage_is_within_a_hundredth(spark, dataset):
     folder, city = dataset
     stations, shapes = police(folder)[1], outlines(folder)
-    reports = grouped(ask(folder, "crime_neighborhood_join", "SELECT neighborhood, x, y FROM crime_neighborhood_join"), 1)
+    reports = points_by_neighborhood(folder)
     found = rows_of(approx_police_coverage(spark, city))
     assert sorted(row[0] for row in found) == sorted(name for name, polygons in shapes.items() if polygons)
     lattice = np.modf(np.arange(1, 60_001)[:, None] * [0.7548776662466927, 0.5698402909980532])[0]

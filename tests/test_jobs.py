@@ -32,7 +32,8 @@ def stop_at_call(monkeypatch, number, only_in=""):
 def test_staging_keeps_all_typed_columns_and_says_why_lines_were_rejected(spark, awkward, tmp_path):
     stage_crime_files(spark, awkward, tmp_path)
     first = Table(spark, tmp_path / "layout_1").read().where("line_no = 3")
-    assert_rows(first.select("id", "tipo_delito", "subtipo_delito", "barrio", "lon"), [(7, "Theft, petty", "", "WEST", 0.5)])
+    typed = first.select("id", "tipo_delito", "subtipo_delito", "barrio", "lon")
+    assert_rows(typed, [(7, "Theft, petty", "", "WEST", 0.5)])
     assert_rows(Table(spark, tmp_path / "layout_2").read().select("anio", "victimas"), [(2020, None), (2020, 2)])
     reasons = dict(rows_of(Table(spark, tmp_path / "quarantine").read().groupBy("reason").count()))
     assert reasons == {

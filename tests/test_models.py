@@ -40,7 +40,8 @@ def test_forecast_beats_the_same_month_a_year_earlier(spark, generated_city, yea
 def test_hot_cells_flag_the_riskiest_twentieth_of_the_city(spark, dataset):
     folder, city = dataset
     statement = """SELECT cell_x, cell_y, count(*) FILTER (year < 2021), count(*) FILTER (year = 2021)
-        FROM (SELECT DISTINCT cell_x, cell_y FROM city_blocks) LEFT JOIN block_reports USING (cell_x, cell_y) GROUP BY ALL"""
+        FROM (SELECT DISTINCT cell_x, cell_y FROM city_blocks)
+        LEFT JOIN block_reports USING (cell_x, cell_y) GROUP BY ALL"""
     result = predict_hot_cells(spark, city).toArrow()
     assert_rows(result.drop_columns(["risk", "flagged"]), ask(folder, "city_blocks, block_reports", statement))
     ranked = sorted(rows_of(result), key=lambda row: (-row[4], row[0], row[1]))
@@ -57,7 +58,8 @@ def test_hot_cells_catch_as_much_as_the_busiest_cells_of_the_past(spark, generat
 
 def test_every_report_of_the_year_gets_a_weapon_probability(spark, dataset):
     folder, city = dataset
-    statement = """SELECT source_id, fecha, hour, x, y, type, CASE uso_armas WHEN 'SI' THEN true WHEN 'NO' THEN false END
+    statement = """SELECT source_id, fecha, hour, x, y, type,
+        CASE uso_armas WHEN 'SI' THEN true WHEN 'NO' THEN false END
         FROM reports WHERE layout = 2 AND year = 2021"""
     result = predict_weapon_use(spark, city).toArrow()
     assert_rows(result.drop_columns("probability"), ask(folder, "reports", statement))
@@ -74,7 +76,8 @@ def test_weapon_probabilities_beat_the_overall_share(spark, generated, generated
 def test_every_report_of_the_year_gets_a_known_type(spark, dataset):
     folder, city = dataset
     result = predict_crime_type(spark, city).toArrow()
-    expected = ask(folder, "reports", "SELECT layout, source_id, fecha, hour, x, y, type FROM reports WHERE year = 2021")
+    statement = "SELECT layout, source_id, fecha, hour, x, y, type FROM reports WHERE year = 2021"
+    expected = ask(folder, "reports", statement)
     assert_rows(result.drop_columns("predicted_type"), expected)
     known = {kind for (kind,) in ask(folder, "reports", "SELECT type FROM reports WHERE year < 2021 AND type NOTNULL")}
     rows = rows_of(result)
@@ -125,7 +128,8 @@ def test_rate_ratios_solve_the_likelihood_equations(spark, dataset):
     assert terms == ("intercept", "subway", "police", "school")
     assert sizes == tuple(design.sum(axis=0))
     if cells:
-        assert design.T @ np.exp(design @ np.log(ratios)) == pytest.approx(design.T @ [cell[2] for cell in cells], rel=1e-9)
+        fitted, observed = np.exp(design @ np.log(ratios)), [cell[2] for cell in cells]
+        assert design.T @ fitted == pytest.approx(design.T @ observed, rel=1e-9)
     else:
         assert ratios == (None,) * 4
 
@@ -169,7 +173,8 @@ def test_scan_finds_a_planted_outbreak_but_no_chronic_spot_or_citywide_wave(spar
     chance = random.Random(3)
 
     def any_day():
-        return date(2016, 1, 1) + timedelta(chance.randrange(2192) if chance.random() < 0.8 else chance.randrange(900, 907))
+        in_wave = chance.random() >= 0.8
+        return date(2016, 1, 1) + timedelta(chance.randrange(900, 907) if in_wave else chance.randrange(2192))
 
     usual = [crime(chance.uniform(0, 0.05), chance.uniform(0, 0.05), any_day()) for _ in range(4000)]
     chronic = [crime(0.04, 0.04, any_day()) for _ in range(2000)]
@@ -184,7 +189,8 @@ def test_scan_finds_a_planted_outbreak_but_no_chronic_spot_or_citywide_wave(spar
 
 def test_scanned_clusters_count_their_reports_and_do_not_overlap(spark, dataset):
     folder, city = dataset
-    reports = ask(folder, "reports, located_points", "SELECT x, y, fecha FROM reports SEMI JOIN located_points USING (x, y)")
+    statement = "SELECT x, y, fecha FROM reports SEMI JOIN located_points USING (x, y)"
+    reports = ask(folder, "reports, located_points", statement)
     claimed = Counter()
     for found in space_time_clusters(spark, city).toPandas().itertuples():
         inside = [

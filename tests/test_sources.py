@@ -11,14 +11,15 @@ from types import SimpleNamespace
 import pytest
 
 from beatgrid.functions.geometry import shape_counts
-from beatgrid.functions.wkb import shape_from_wkb
+from beatgrid.functions.wkb import shape_from_wkb, shape_to_wkb
 from beatgrid.functions.wkt import shape_from_wkt, shape_to_wkt
 from beatgrid.operators.frames import small_frame
 from beatgrid.sources.catalog import Sources
-from beatgrid.sources.csv import MALFORMED, write_csv
-from beatgrid.sources.layouts import CRIMES_V1, POLICE_STATIONS, SUBWAY_STATIONS, WAREHOUSE_SOURCES
+from beatgrid.sources.csv import MALFORMED, WHOLE_FILE_SETTING, write_csv
+from beatgrid.sources.layouts import CRIMES_V1, NEIGHBORHOODS, POLICE_STATIONS, SUBWAY_STATIONS, WAREHOUSE_SOURCES
 from beatgrid.sources.scratch import shared_folder
 from beatgrid.sources.tables import Table
+from beatgrid.warehouse.city import RawCity
 from tests.support import assert_rows, assert_same, rows_of
 
 
@@ -30,9 +31,41 @@ def test_csv_gives_back_every_value(spark, dataset, tmp_path, layout):
         assert_same(sources.read(layout), rows)
 
 
-def test_csv_is_bound_by_position_and_misfits_are_set_aside(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_its_fields_is_split(spark, configure, tmp_path, line_end):
+    notes = ['He said "no",\nand left\n\n1,2,3,4,5\n', "plain", None, "", "# Ñ", '"', "\n"]
+    rows = [(i / 8, None, i, notes[i % 7], notes[i % 5]) for i in range(30_000)]
+    layout = replace(SUBWAY_STATIONS, line_end=line_end)
+    write_csv(small_frame(spark, rows, layout.schema.toDDL()).coalesce(1), f"{tmp_path}/{layout.name}.csv", layout)
+    configure(WHOLE_FILE_SETTING, "0")
+    configure("spark.sql.files.maxPartitionBytes", "50000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    with Sources(spark, tmp_path) as sources:
+        assert_rows(sources.read_all(layout), [(*row, None) for row in rows])
+        assert len(sources.read(layout).inputFiles()) > 4
+
+
+def test_a_large_file_with_a_stray_quote_is_read_whole(spark, configure, tmp_path):
+    # The damaged line is made up for the test.
+    (tmp_path / "raw_subway_stations.csv").write_text('header\n1,2,3,Six" wide,A\n1,2,4,Next,A\n')
+    configure(WHOLE_FILE_SETTING, "0")
+    with Sources(spark, tmp_path) as sources:
+        assert_rows(sources.read(SUBWAY_STATIONS).select("id", "station"), [(3, 'Six" wide'), (4, "Next")])
+
+
+def test_outlines_may_be_written_as_well_known_binary(spark, awkward_city, tmp_path):
+    raw = awkward_city.sources.read(NEIGHBORHOODS).selectExpr("*", f"{shape_from_wkt('multipolygon')} AS shape")
+    write_csv(raw.withColumn("multipolygon", shape_to_wkb("shape")), f"{tmp_path}/raw_neighborhoods.csv", NEIGHBORHOODS)
+    with Sources(spark, tmp_path, [replace(NEIGHBORHOODS, binary_shapes=True)]) as sources:
+        assert_same(RawCity(sources).neighborhoods(), awkward_city.neighborhoods())
+
+
+@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
+def test_csv_is_bound_by_position_and_misfits_are_set_aside(spark, configure, tmp_path, whole_file_bytes):
+    configure(WHOLE_FILE_SETTING, whole_file_bytes)
     # The damaged lines are made up for the test.
-    lines = ["a,b,c,d,e", '1.5,2.5,7.0,"Plaza, Ñ",', '1,2,9007199254740993,"",A', "1,2,7.5,Half,A", "x,2,8,Text,A", "1,2,9"]
+    lines = ["a,b,c,d,e", '1.5,2.5,7.0,"Plaza, Ñ",', '1,2,9007199254740993,"",A']
+    lines += ["1,2,7.5,Half,A", "x,2,8,Text,A", "1,2,9"]
     (tmp_path / "raw_subway_stations.csv").write_bytes("\r\n".join(lines).encode())
     with Sources(spark, tmp_path) as sources:
         assert_rows(sources.read(SUBWAY_STATIONS), [(1.5, 2.5, 7, "Plaza, Ñ", None), (1.0, 2.0, 2**53 + 1, "", "A")])
@@ -56,11 +89,13 @@ def test_a_missing_source_is_named(spark, tmp_path):
 
 def test_well_known_text_is_read_leniently_but_never_guessed(spark):
     long_ring = ", ".join(f"{i}.5 -{i}e-3" for i in range(50_000))
+    loose = " multiPolygon\t(\n( ( 0  0 , 1\t0,1 1 ,1 1, 0 0 ) ,(+.1 1e-1,.2 .1,.2 .2,.1 .1) ) , ((5 5,6 5,6 6,5 5)) ) "
     cases = [
         ("POLYGON((0 0,1 0,1 1,0 0))", 1, 1, 4),
-        (" multiPolygon\t(\n( ( 0  0 , 1\t0,1 1 ,1 1, 0 0 ) ,(+.1 1e-1,.2 .1,.2 .2,.1 .1) ) , ((5 5,6 5,6 6,5 5)) ) ", 2, 3, 13),
+        (loose, 2, 3, 13),
         (f"POLYGON(({long_ring}))", 1, 1, 50_000),
-        *[(text, 0, 0, 0) for text in (None, "", "POLYGON EMPTY", "POINT(1 1)", "POLYGON((0 0,1 0,1 1,0 0)", "POLYGON(())")],
+        *[(text, 0, 0, 0) for text in (None, "", "POLYGON EMPTY", "POINT(1 1)", "POLYGON(())")],
+        ("POLYGON((0 0,1 0,1 1,0 0)", 0, 0, 0),
         *[(f"POLYGON((0 0,1 0,{vertex},0 0))", 0, 0, 0) for vertex in ("1 1 1", "NaN 1", "1e999 1", "1")],
     ]
     texts = small_frame(spark, cases, "text string").selectExpr("text", f"{shape_from_wkt('text')} AS shape")

@@ -38,6 +38,15 @@ def shapes(spark, outlines):
     return texts.selectExpr("zone", f"{shape_from_wkt('text')} AS shape")
 
 
+def assert_located_exactly(spark, outlines, points):
+    parsed = {zone: plain.parse_wkt(text) for zone, text in outlines.items()}
+    pairs = itertools.product(range(len(points)), parsed)
+    expected = [(i, zone) for i, zone in pairs if plain.contains_exactly(parsed[zone], *points[i])]
+    for scale in (256, 2048):
+        located = ZoneIndex(shapes(spark, outlines), "zone", scale).join(numbered(spark, points))
+        assert_rows(located.select("id", "zone"), expected)
+
+
 def partition_of(clustered, member):
     return sorted(sorted(row[1]) for row in clustered.groupBy("cluster").agg({member: "collect_list"}).collect())
 
@@ -48,14 +57,13 @@ def test_containment_is_exact_for_tangled_rings_on_a_lattice(spark, seed):
     chance, step = random.Random(seed), 1 / 4096
 
     def ring():
-        corners = [f"{chance.randint(-6, 6) * 2 * step} {chance.randint(-6, 6) * 2 * step}" for _ in range(chance.randint(3, 9))]
+        count = chance.randint(3, 9)
+        corners = [f"{chance.randint(-6, 6) * 2 * step} {chance.randint(-6, 6) * 2 * step}" for _ in range(count)]
         return f"({', '.join([*corners, corners[0]])})"
 
     outlines = {f"zone {i}": f"POLYGON({', '.join(ring() for _ in range(1 + i % 3))})" for i in range(12)}
     points = [(i * step, j * step) for i, j in itertools.product(range(-13, 14), repeat=2)]
-    parsed = {zone: plain.parse_wkt(text) for zone, text in outlines.items()}
-    expected = [(i, zone) for i, point in enumerate(points) for zone in parsed if plain.contains_exactly(parsed[zone], *point)]
-    assert_rows(ZoneIndex(shapes(spark, outlines), "zone").join(numbered(spark, points)).select("id", "zone"), expected)
+    assert_located_exactly(spark, outlines, points)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -70,9 +78,7 @@ def test_containment_is_exact_for_simple_shapes_with_flat_and_pointed_borders(sp
 
     outlines = {f"zone {i}": f"POLYGON(({skyline()}))" for i in range(8)}
     points = [(i * step, j * step) for i, j in itertools.product(range(-21, 22), range(-9, 12))]
-    parsed = {zone: plain.parse_wkt(text) for zone, text in outlines.items()}
-    expected = [(i, zone) for i, point in enumerate(points) for zone in parsed if plain.contains_exactly(parsed[zone], *point)]
-    assert_rows(ZoneIndex(shapes(spark, outlines), "zone").join(numbered(spark, points)).select("id", "zone"), expected)
+    assert_located_exactly(spark, outlines, points)
 
 
 def test_a_vast_zone_is_indexed_beside_small_ones(spark):
@@ -152,7 +158,8 @@ def test_union_outlines_have_the_right_pieces_and_holes(spark):
 
 def test_union_area_of_a_crowd(spark):
     centers = np.random.default_rng(3).normal(0, 0.0004, (3000, 2))
-    [(_, sites, area)] = rows_of(union_area(numbered(spark, centers).selectExpr("1 AS crowd", "x", "y"), ["crowd"], 0.001))
+    crowd = numbered(spark, centers).selectExpr("1 AS crowd", "x", "y")
+    [(_, sites, area)] = rows_of(union_area(crowd, ["crowd"], 0.001))
     samples = (np.modf(np.arange(1, 100_001)[:, None] * [0.7548776662466927, 0.5698402909980532])[0] - 0.5) * 0.006
     outer = centers[np.argsort(-np.hypot(*centers.T))[:100]]
     covered = plain.in_buffers(samples, outer, 0.001) | (np.hypot(*samples.T) < 0.001)

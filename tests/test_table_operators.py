@@ -14,7 +14,8 @@ from tests.support import assert_rows
 
 
 def test_a_null_violates_only_a_primary_key(spark):
-    rows = small_frame(spark, [(1, "a"), (1, "a"), (2, None), (2, None), (None, "b"), (3, "c")], "code int, name string")
+    keys = [(1, "a"), (1, "a"), (2, None), (2, None), (None, "b"), (3, "c")]
+    rows = small_frame(spark, keys, "code int, name string")
     assert_rows(constraints.duplicate_keys(rows, ["code"]), [(1, 2), (2, 2), (None, 1)])
     assert_rows(constraints.duplicate_keys(rows, ["code", "name"], primary=False), [(1, "a", 2)])
 
@@ -65,7 +66,8 @@ def test_a_lookup_too_big_to_broadcast_spreads_a_hot_key(spark):
 
 def test_leading_share_stops_at_the_row_that_reaches_the_threshold(spark):
     rows = [(1, "b", 5), (1, None, 5), (1, "a", 5), (1, "c", 5), (2, "a", 9), (2, "b", 1)]
-    leaders = series.leading_share(small_frame(spark, rows, "year int, name string, n bigint"), "year", "n", ["name"], "share")
+    counts = small_frame(spark, rows, "year int, name string, n bigint")
+    leaders = series.leading_share(counts, "year", "n", ["name"], "share")
     assert_rows(leaders, [(1, "a", 5, 0.25), (1, "b", 5, 0.5), (2, "a", 9, 0.9)])
 
 
@@ -82,7 +84,7 @@ def test_a_count_exactly_at_the_factor_is_not_above_the_mean(spark):
 
 @pytest.mark.parametrize("unit", [1, 10**11])
 def test_a_count_exactly_at_the_limit_is_no_spike(spark, unit):
-    rows = [(key, day, n) for key, last in (("at", 4 * unit), ("above", 4 * unit + 1)) for day, n in ((1, 2 * unit), (3, last))]
+    rows = [("at", 1, 2 * unit), ("at", 3, 4 * unit), ("above", 1, 2 * unit), ("above", 3, 4 * unit + 1)]
     spikes = series.trailing_spikes(small_frame(spark, rows, "key string, day int, n bigint"), "key", "day", "n", 2, 3)
     assert_rows(spikes.where("day = 3"), [("above", 3, 4 * unit + 1, float(unit), float(unit))])
 

@@ -17,6 +17,7 @@ from beatgrid.sources.files import Folder
 from beatgrid.sources.layouts import WAREHOUSE_SOURCES
 from beatgrid.sources.scratch import shared_folder
 from beatgrid.sources.tables import Table
+from beatgrid.warehouse.city import StoredCity
 from beatgrid.warehouse.store import TABLES, Warehouse
 from tests.support import ask, assert_rows, assert_same, crime, defined, rows_of, square, write_city
 
@@ -82,7 +83,8 @@ def test_loads_describe_what_is_stored(spark, awkward, files, built):
 def test_facts_are_keyed_to_one_level_and_have_unique_ids(spark, awkward, files, built):
     facts = rebuild.load_crime_facts(spark, files, built.path)
     statement = """SELECT layout, source_id, x, y, date_key,
-        CASE WHEN subtype NOTNULL THEN 'subtype' WHEN type NOTNULL THEN 'type' ELSE 'none' END, type, subtype FROM facts"""
+        CASE WHEN subtype NOTNULL THEN 'subtype' WHEN type NOTNULL THEN 'type' ELSE 'none' END, type, subtype
+        FROM facts"""
     assert_rows(facts.drop("id"), ask(awkward, "facts", statement))
     assert facts.select("id").distinct().count() == facts.count()
 
@@ -133,6 +135,16 @@ def test_a_new_file_reloads_only_what_depends_on_it(spark, files, tmp_path):
     assert warehouse.read("quarantine/raw_crimes_v1").where("reason = 'malformed'").count() == 1
 
 
+def test_facts_keep_their_types_while_a_reload_has_renumbered_only_the_types(spark, copied, tmp_path, monkeypatch):
+    before = StoredCity(copied).classified_facts().toArrow()
+    source = write_city(tmp_path / "source", crimes_v1=[crime(0, 0, tipo_delito="Arson", subtipo_delito="Of a car")])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_publishing(patch, "crimes")
+        rebuild.load_crime_facts(spark, source, copied.path)
+    assert_rows(copied.read("crime_type"), [(1, "Arson")])
+    assert_same(StoredCity(copied).classified_facts(), before)
+
+
 def test_a_full_second_run_doubles_nothing(spark, files, built, copied):
     rebuild.warehouse_rebuild(spark, files, copied.path, run_id="again")
     assert not set(versions(copied).values()) & set(versions(built).values())
@@ -151,7 +163,8 @@ def test_deleting_schools_twice_or_with_a_stop_leaves_no_dangling_link(spark, aw
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_publishing(patch, "schools")
         rebuild.cascade_school_delete(spark, files, copied.path)
-    assert copied.read("paths").dropna(subset="school_id").join(copied.read("schools"), "school_id", "left_anti").isEmpty()
+    links = copied.read("paths").where("school_id IS NOT NULL")
+    assert links.join(copied.read("schools"), "school_id", "left_anti").isEmpty()
     for _ in range(2):
         assert_same(rebuild.cascade_school_delete(spark, files, copied.path), defined(awkward, "cascade_school_delete"))
 
