@@ -2,7 +2,8 @@
 WITH outcomes(rule, holds) AS (
     SELECT 'exclusive_keys', true FROM facts
     UNION ALL SELECT 'crime_point', x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90 FROM facts
-    UNION ALL SELECT 'police_point', CASE WHEN lon + lat IS NOT NULL THEN lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 END
+    UNION ALL SELECT 'police_point',
+           CASE WHEN lon + lat IS NOT NULL THEN lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 END
               FROM raw_police_stations
     UNION ALL SELECT 'extract_year', anio = year(fecha) FROM raw_crimes_v2
 )

@@ -3,7 +3,8 @@
 WITH corners AS (
     SELECT *, (x2 - x1) * ((cell_y + dy) / 1024 - y1) - (y2 - y1) * ((cell_x + dx) / 1024 - x1) AS side
     FROM (SELECT *, unnest(range(ceil(south * 1024)::BIGINT - 1, floor(north * 1024)::BIGINT + 1)) AS cell_y
-          FROM (SELECT *, unnest(range(ceil(west * 1024)::BIGINT - 1, floor(east * 1024)::BIGINT + 1)) AS cell_x FROM borders)),
+          FROM (SELECT *, unnest(range(ceil(west * 1024)::BIGINT - 1, floor(east * 1024)::BIGINT + 1)) AS cell_x
+              FROM borders)),
          range(2) across(dx), range(2) upward(dy)
 ), touched AS (
     SELECT DISTINCT neighborhood, cell_x, cell_y FROM corners

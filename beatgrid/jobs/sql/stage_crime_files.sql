@@ -11,9 +11,11 @@ WITH records AS (
     FROM split
 ), checked AS (
     SELECT *, coalesce(well_quoted AND len(fields) = CASE layout WHEN 1 THEN 10 WHEN 2 THEN 14 END
-        AND (kept[2] IS NULL OR strftime(try_cast(kept[2] AS DATE), '%Y-%m-%d') = kept[2] AND kept[2] SIMILAR TO '.{10}' AND kept[2] >= '0001')
+        AND (kept[2] IS NULL OR strftime(try_cast(kept[2] AS DATE), '%Y-%m-%d') = kept[2]
+                AND kept[2] SIMILAR TO '.{10}' AND kept[2] >= '0001')
         AND CASE layout
-            WHEN 1 THEN (fields[1] IS NULL OR fields[1] SIMILAR TO '[+-]?[0-9]+' AND try_cast(fields[1] AS BIGINT) IS NOT NULL)
+            WHEN 1 THEN (fields[1] IS NULL OR fields[1] SIMILAR TO '[+-]?[0-9]+'
+                    AND try_cast(fields[1] AS BIGINT) IS NOT NULL)
                 AND list_bool_and([f IS NULL OR f SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
                                    AND isfinite(try_cast(f AS DOUBLE)) IS TRUE FOR f IN fields[9:10]])
             ELSE list_bool_and([f IS NULL OR f SIMILAR TO '[+-]?[0-9]+' AND try_cast(f AS INTEGER) IS NOT NULL

@@ -58,7 +58,8 @@ def _stretches_inside(shapes: DataFrame, key: str, radius: float) -> DataFrame:
     # A sliver that is flatter than its spacing would slip between two parallels.
     height = "array_max(flatten(flatten(shape)).y) - array_min(flatten(flatten(shape)).y)"
     spaced = (
-        shapes.selectExpr(key, "shape", f"{shape_area('shape')} AS size", f"{shape_perimeter('shape')} AS perimeter")
+        spread(shapes.select(key, "shape"), key)
+        .selectExpr("*", f"{shape_area('shape')} AS size", f"{shape_perimeter('shape')} AS perimeter")
         .selectExpr(
             key,
             "IF(size > 0, shape, NULL) AS shape",
@@ -78,7 +79,5 @@ def _stretches_inside(shapes: DataFrame, key: str, radius: float) -> DataFrame:
         )
     )
     eastward = f"OVER (PARTITION BY {key}, y ORDER BY low)"
-    numbered = spread(crossings, key, "y").selectExpr(
-        "*", f"lead(low) {eastward} AS high", f"row_number() {eastward} AS crossing"
-    )
+    numbered = crossings.selectExpr("*", f"lead(low) {eastward} AS high", f"row_number() {eastward} AS crossing")
     return numbered.where("crossing % 2 = 1").drop("crossing")

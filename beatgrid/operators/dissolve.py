@@ -21,8 +21,9 @@ from beatgrid.operators.frames import exprs, spread
 from beatgrid.operators.proximity import own_cell, spread_over_cells
 from beatgrid.sources.scratch import checkpoint
 
-# Sides meet about this many buffers per cell in the first pass, and `_GROWTH` times more in each further one.
-_FIRST_PASS_BUFFERS = 32
+# Up to this many buffers per cell are clipped in one pass. A larger crowd starts with at most two per cell,
+# and each further pass takes `_GROWTH` times more.
+_SINGLE_PASS_BUFFERS = 32
 _GROWTH = 8
 
 
@@ -72,7 +73,7 @@ def _exposed_pieces(centers: DataFrame, radius: float) -> DataFrame:
     dealt into passes of growing size: the first few hide most sides, and only what is left meets the rest.
     """
     crowd = centers.groupBy(*CELL, "zone").count().selectExpr("coalesce(max(count), 1)").first()[0]
-    passes = 1 + max(0, math.ceil(math.log(crowd / _FIRST_PASS_BUFFERS, _GROWTH)))
+    passes = 1 if crowd <= _SINGLE_PASS_BUFFERS else 1 + math.ceil(math.log(crowd / 2, _GROWTH))
 
     normals = ", ".join(f"named_struct('nx', {double(x)}, 'ny', {double(y)})" for x, y in side_normals())
     half = half_side(radius)
@@ -93,6 +94,7 @@ def _clip(pieces: DataFrame, centers: DataFrame, radius: float) -> DataFrame:
     # one line, exactly one covers the other.
     ahead, along = "(nx * (_x - x) + ny * (_y - y))", "(nx * (_y - y) - ny * (_x - x))"
     reaches = f"({ahead} > 0 OR {ahead} = 0 AND {along} > 0) AND {ahead} < {double(2 * apothem(radius))}"
+    reaches += f" AND {along} > low - {double(radius)} AND {along} < high + {double(radius)}"
     same_cell = "cell_x = _cell_x AND cell_y = _cell_y AND zone = _zone"
     half_chord = side_parallel_half_chord(f"{double(apothem(radius))} - {ahead}", radius)
 

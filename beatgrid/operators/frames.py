@@ -32,10 +32,8 @@ def computed_once(**columns: str) -> str:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by keys to at least one task per core, for costly work on rows that are too few to be split by size."""
-    spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *keys)
+    """Shuffle by keys to one task per core, for costly work on rows that are too few to be split by size."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,19 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatgrid.functions.geometry import double, squared_length
-from beatgrid.functions.grid import clamped_floor, scale_for
-from beatgrid.operators.frames import computed_once, exprs
+from beatgrid.functions.grid import scale_for
+from beatgrid.operators.frames import computed_once, exprs, spread
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint_and_measure
 
 _LEAST_CELLS_PER_SITE = 16
-_SITES_PER_LIST = 2000
-_HALVINGS_PER_SHUFFLE = 3
+_MOST_CELLS_ACROSS = 2**30
+
+# A task thins about this many sites at a time, against up to this many rivals each in the last step.
+_SITES_PER_SHARD = 2000
 _LAST_RIVALS = 64
 
+# Cells with longer lists, as in the cities of an empty country, get a finer grid of their own, at most so often.
+_CROWDED_SITES = 64
+_REFINEMENTS = 4
+
 # Lists up to this length are searched by generated code, and longer ones by a loop.
 _UNROLLED_SITES = 16
 
+_CELL = ["_across", "_cell_x", "_cell_y"]
+_LONGEST_LIST = "coalesce(max(size(_sites)), 1)"
+
 
 class NearestIndex:
     """Finds the nearest of the sites that have a point. Ties go to the least values of their other columns.
@@ -42,28 +51,18 @@ class NearestIndex:
         quartiles = {axis: f"coalesce(percentile_approx({axis}, array(0.25, 0.75)), array(0, 0))" for axis in "xy"}
         self.sites, measured = checkpoint_and_measure(sites.where("x IS NOT NULL AND y IS NOT NULL"), **quartiles)
         self._grid = _Grid.around(measured["x"], measured["y"])
+        self._across = 2 ** math.ceil(math.log(_LEAST_CELLS_PER_SITE * max(measured["rows"], 1), 4))
 
-        halvings_left = math.ceil(math.log(_LEAST_CELLS_PER_SITE * max(measured["rows"], 1), 4))
         site = f"struct({', '.join([*self._columns, 'x', 'y'])})"
-        lists = self.sites.selectExpr("0 AS _cell_x", "0 AS _cell_y", f"array({site}) AS _sites")
-        while halvings_left:
-            # Any site may beat another, so a cell with very many is first thinned in independent shards.
-            shards = measured["rows"] // (self._grid.cells**2 * _SITES_PER_LIST) + 1
-            halvings = halvings_left if shards == 1 else _HALVINGS_PER_SHUFFLE
-            lists = (
-                lists.selectExpr("_cell_x", "_cell_y", "explode(_sites) AS site")
-                .groupBy(*exprs("_cell_x", "_cell_y", f"pmod(hash(site), {shards}) AS shard"))
-                .agg(*exprs("sort_array(collect_list(site)) AS _sites"))
-                .drop("shard")
-            )
-            lists = lists.mapInArrow(partial(_halve_cells, grid=self._grid, halvings=halvings), lists.schema)
-            self._grid = replace(self._grid, cells=self._grid.cells << halvings)
-            halvings_left -= halvings
-        self._cells = Lookup(lists, longest="coalesce(max(size(_sites)), 1)")
+        plane = self.sites.selectExpr("1 AS _across", "0 AS _cell_x", "0 AS _cell_y", f"array({site}) AS _sites")
+        self._cells = Lookup(self._divide(plane, measured["rows"]), longest=_LONGEST_LIST)
+        self._refinements: list[Lookup] = []
+        while self._cells.stats["longest"] > _CROWDED_SITES and len(self._refinements) < _REFINEMENTS:
+            self._refine()
 
     def join(self, points: DataFrame) -> DataFrame:
         """Every point with its nearest site's other columns and their `distance`; no rows if there is no site."""
-        listed = self._cells.join(points, {"_cell_x": self._grid.index("x", 0), "_cell_y": self._grid.index("y", 1)})
+        listed = self._with_lists(points)
         if self._cells.stats["longest"] <= _UNROLLED_SITES:
             slots = range(4 * math.ceil(self._cells.stats["longest"] / 4))
             listed = listed.selectExpr("*", *[f"{a} - get(_sites, {i}).{a} AS _d{a}_{i}" for i in slots for a in "xy"])
@@ -77,14 +76,51 @@ class NearestIndex:
             .selectExpr(*points.columns, *[f"_site.{name}" for name in self._columns], "sqrt(_least) AS distance")
         )
 
+    def _with_lists(self, points: DataFrame) -> DataFrame:
+        if not self._refinements:
+            return self._cells.join(points, self._grid.cell_of_point(str(self._across)))
+        points = points.selectExpr("*", f"{self._across} AS _grid")
+        cell = {"_across": "_grid", **self._grid.cell_of_point("_grid")}
+        for refined in self._refinements:
+            points = refined.join(points, cell, "left")
+            points = points.selectExpr("* EXCEPT (_grid, _finer)", "coalesce(_finer, _grid) AS _grid")
+        return self._cells.join(points, cell)
+
+    def _divide(self, lists: DataFrame, sites: int) -> DataFrame:
+        """The lists of the first grid. Any site may beat another, so very many are first thinned in shards."""
+        across = 1
+        while across < self._across:
+            shards = sites // (across**2 * _SITES_PER_SHARD) + 1
+            across = self._across if shards == 1 else 8 * across
+            lists = self._halved(
+                lists.selectExpr(*_CELL, "explode(_sites) AS site")
+                .groupBy(*_CELL, *exprs(f"pmod(hash(site), {shards}) AS shard"))
+                .agg(*exprs("sort_array(collect_list(site)) AS _sites", f"{across} AS _finer"))
+                .drop("shard")
+            )
+        return lists
+
+    def _refine(self) -> None:
+        """Give each crowded cell a finer grid, with a few cells per site, and note that for the points in it."""
+        parts = "least(pow(2, ceil(log(4, 4 * size(_sites)))), 64)"
+        lists = self._cells.frame
+        crowded = lists.where(f"size(_sites) > {_CROWDED_SITES}").selectExpr(
+            "*", f"int(least(_across * {parts}, {_MOST_CELLS_ACROSS})) AS _finer"
+        )
+        roomy = lists.where(f"size(_sites) <= {_CROWDED_SITES}")
+        self._refinements.append(Lookup(crowded.drop("_sites")))
+        self._cells = Lookup(roomy.union(self._halved(spread(crowded, *_CELL))), longest=_LONGEST_LIST)
+
+    def _halved(self, lists: DataFrame) -> DataFrame:
+        return lists.mapInArrow(partial(_halve_cells, grid=self._grid), lists.drop("_finer").schema)
+
 
 @dataclass(frozen=True)
 class _Grid:
-    """`cells` by `cells` over the whole plane: fine around the `center`, and ever wider beyond a `unit` from it."""
+    """Grids of any number of cells across the whole plane: fine around the `center`, ever wider beyond a `unit`."""
 
     center: tuple[float, float]
     unit: float
-    cells: int = 1
 
     @staticmethod
     def around(x_quartiles: list[float], y_quartiles: list[float]) -> _Grid:
@@ -94,47 +130,50 @@ class _Grid:
         unit = 1 / scale_for(spread)
         return _Grid((round((west + east) / unit) * unit / 2, round((south + north) / unit) * unit / 2), unit)
 
-    def index(self, coordinate: str, axis: int) -> str:
-        """The cell of a coordinate on one axis."""
-        offset = f"({coordinate} - {double(self.center[axis])})"
-        squeezed = f"{offset} / (abs{offset} + {double(self.unit)})"
-        return clamped_floor(f"({squeezed} + 1) * {double(self.cells / 2)}", 0, self.cells - 1)
+    def cell_of_point(self, across: str) -> dict[str, str]:
+        """The join keys of the cell that holds the point (`x`, `y`)."""
+        keys = {}
+        for axis, middle in zip("xy", self.center):
+            offset = f"({axis} - {double(middle)})"
+            squeezed = f"{offset} / (abs{offset} + {double(self.unit)})"
+            keys[f"_cell_{axis}"] = f"int(least(({squeezed} + 1) * ({across} / 2), {across} - 1))"
+        return keys
 
-    def point(self, cells: np.ndarray, fraction: float) -> np.ndarray:
+    def point(self, cells: np.ndarray, across: int, fraction: float) -> np.ndarray:
         """The points that lie a fraction of the way through some cells; infinite at the ends of the grid."""
-        squeezed = np.clip(2 * (cells + fraction) / self.cells - 1, -1, 1)
+        squeezed = np.clip(2 * (cells + fraction) / across - 1, -1, 1)
         with np.errstate(divide="ignore"):
             return self.center + self.unit * squeezed / (1 - np.abs(squeezed))
 
 
-def _halve_cells(batches: Iterator[pa.RecordBatch], grid: _Grid, halvings: int) -> Iterator[pa.RecordBatch]:
-    """Turn each cell's list of sites into the shorter lists of its parts, keeping their order."""
+def _halve_cells(batches: Iterator[pa.RecordBatch], grid: _Grid) -> Iterator[pa.RecordBatch]:
+    """Turn each cell's list of sites into the shorter lists of its parts on a finer grid, keeping their order."""
     quarters = np.array([(0, 0), (1, 0), (0, 1), (1, 1)], np.int32)
-    for cell_x, cell_y, listed in (row for batch in batches for row in zip(*batch.columns)):
-        sites = listed.values
+    for start, cell_x, cell_y, listed, end in (row for batch in batches for row in zip(*batch.columns)):
+        sites, across, finer = listed.values, start.as_py(), end.as_py()
         places = np.column_stack([sites.field("x"), sites.field("y")])
         site = np.unique(places, axis=0, return_index=True)[1]
         cell = np.full((len(site), 2), (cell_x.as_py(), cell_y.as_py()), np.int32)
-        for halving in range(1, halvings + 1):
-            site, cell = np.repeat(site, 4), (2 * cell[:, None] + quarters).reshape(-1, 2)
-            rivals = _LAST_RIVALS if halving == halvings else 1
-            kept = _unbeaten(places[site], cell, replace(grid, cells=grid.cells << halving), rivals)
+        while across < finer:
+            site, cell, across = np.repeat(site, 4), (2 * cell[:, None] + quarters).reshape(-1, 2), 2 * across
+            kept = _unbeaten(places[site], cell, grid, across, _LAST_RIVALS if across == finer else 1)
             site, cell = site[kept], cell[kept]
         order, starts = _by_cell(cell, site)
         ends = np.append(starts, len(site)).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, sites.take(site[order]), listed.type)
-        yield pa.record_batch([*cell[order[starts]].T, lists], names=["_cell_x", "_cell_y", "_sites"])
+        keys = [np.full(len(lists), across, np.int32), *cell[order[starts]].T]
+        yield pa.record_batch([*keys, lists], names=[*_CELL, "_sites"])
 
 
-def _unbeaten(places: np.ndarray, cells: np.ndarray, grid: _Grid, rivals: int) -> np.ndarray:
+def _unbeaten(places: np.ndarray, cells: np.ndarray, grid: _Grid, across: int, rivals: int) -> np.ndarray:
     """The positions of the sites that, in their best corner of a cell, lose to none of its most central `rivals`."""
-    order, starts = _by_cell(cells, ((places - grid.point(cells, 0.5)) ** 2).sum(axis=1))
+    order, starts = _by_cell(cells, ((places - grid.point(cells, across, 0.5)) ** 2).sum(axis=1))
     sizes = np.diff(starts, append=len(order))
     first, size, places = np.repeat(starts, sizes), np.repeat(sizes, sizes), places[order]
     # Cells are widened a little for the points that rounding puts into them.
-    low, high = grid.point(cells[order], -0.001), grid.point(cells[order], 1.001)
+    low, high = grid.point(cells[order], across, -0.001), grid.point(cells[order], across, 1.001)
     beaten = np.zeros(len(order), bool)
-    for rank in range(rivals):
+    for rank in range(min(rivals, sizes.max())):
         at = np.flatnonzero((size > rank) & ~beaten)
         own, rival = places[at], places[first[at] + rank]
         best_corner = np.select([rival > own, rival < own], [low[at], high[at]], own)

@@ -27,17 +27,17 @@ def geometric_medians(points: DataFrame, key: str, tolerance: float = 0.001) ->
     mean distance, so the summary's own median gives both the next guess and a floor under the optimum.
     A group is finished when its guess is proven close enough to that floor, usually in the second pass.
     """
+    # No guess can come closer to the optimum than the spacing of doubles allows.
+    proven = f"mean_distance <= better.floor * {double(1 + tolerance)} + 4e-16 * (abs(guess_x) + abs(guess_y))"
     with staged(points.select(key, "x", "y")) as stored:
         means = [f"least(greatest(avg({a}), min({a})), max({a})) AS guess_{a}" for a in "xy"]
         guesses = stored.groupBy(*exprs(f"{key} AS _key")).agg(*exprs(*means))
         finished = []
         for step in itertools.count():
             sectors = 32 if step == 0 else 64 * (step + 1)
+            improved = _improve(Lookup(guesses).join(stored, {"_key": key}), key, sectors)
             passed, measured = checkpoint_and_measure(
-                _improve(Lookup(guesses).join(stored, {"_key": key}), key, sectors).selectExpr(
-                    "*", f"mean_distance <= better.floor * {double(1 + tolerance)} AS proven"
-                ),
-                open="count_if(NOT proven)",
+                improved.selectExpr("*", f"{proven} AS proven"), open="count_if(NOT proven)"
             )
             finished.append(
                 passed.where("proven").selectExpr(key, "points", "guess_x AS x", "guess_y AS y", "mean_distance")

@@ -6,6 +6,8 @@ WITH keys(rule, key_value) AS (
     UNION ALL SELECT 'raw_police_stations.nombre', nombre FROM raw_police_stations
     UNION ALL SELECT 'raw_crimes_v1.id', id::VARCHAR FROM raw_crimes_v1
     UNION ALL SELECT 'raw_crimes_v2.id_mapa', id_mapa FROM raw_crimes_v2
-    UNION ALL SELECT 'raw_school_paths.cue_name', cue || '|' || school_name AS pair FROM raw_school_paths WHERE pair IS NOT NULL
+    UNION ALL SELECT 'raw_school_paths.cue_name', cue || '|' || school_name AS pair
+    FROM raw_school_paths WHERE pair IS NOT NULL
 )
-SELECT rule, key_value, count(*) AS row_count FROM keys GROUP BY rule, key_value HAVING count(*) > 1 OR key_value IS NULL
+SELECT rule, key_value, count(*) AS row_count
+FROM keys GROUP BY rule, key_value HAVING count(*) > 1 OR key_value IS NULL

@@ -1,11 +1,13 @@
 -- uses: crime_statistics, neighborhood_adjacency
 WITH centered AS (
-    SELECT year, neighborhood, coalesce(crimes_per_square_km, 0) AS value, value - avg(value) OVER (PARTITION BY year) AS z
+    SELECT year, neighborhood, coalesce(crimes_per_square_km, 0) AS value,
+           value - avg(value) OVER (PARTITION BY year) AS z
     FROM (SELECT DISTINCT n.neighborhood, year FROM raw_neighborhoods n, crime_statistics
           WHERE area > 0 AND isfinite(area) AND year IS NOT NULL)
     LEFT JOIN crime_statistics USING (neighborhood, year)
 ), spreads AS (
-    SELECT year, count(*) AS n, CASE WHEN count(DISTINCT value) > 1 THEN sum(z * z) END AS squares FROM centered GROUP BY year
+    SELECT year, count(*) AS n, CASE WHEN count(DISTINCT value) > 1 THEN sum(z * z) END AS squares
+    FROM centered GROUP BY year
 ), products AS (
     SELECT a.year, count(*) AS links, sum(a.z * b.z) AS product
     FROM neighborhood_adjacency JOIN centered a USING (neighborhood)

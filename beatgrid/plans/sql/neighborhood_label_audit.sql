@@ -9,5 +9,6 @@ WITH compared AS (
     FROM reports LEFT JOIN located_points USING (x, y)
 )
 SELECT neighborhood, count(*) AS reports, count(*) FILTER (fit = 1) AS unlabelled, count(*) FILTER (fit = 2) AS same,
-       count(*) FILTER (fit = 3) AS respelled, count(*) FILTER (fit = 4) AS elsewhere, count(*) FILTER (fit = 5) AS unrecognized
+       count(*) FILTER (fit = 3) AS respelled, count(*) FILTER (fit = 4) AS elsewhere,
+       count(*) FILTER (fit = 5) AS unrecognized
 FROM compared GROUP BY neighborhood

@@ -14,5 +14,6 @@ WITH RECURSIVE places AS (
     FROM reports JOIN buffered_points USING (x, y) JOIN members m ON kind = 'school' AND site_x = m.x AND site_y = m.y
     GROUP BY corridor
 )
-SELECT corridor.x AS x, corridor.y AS y, count(*) AS schools, count(DISTINCT path_id) AS paths, coalesce(min(n), 0) AS reports
+SELECT corridor.x AS x, corridor.y AS y, count(*) AS schools, count(DISTINCT path_id) AS paths,
+       coalesce(min(n), 0) AS reports
 FROM schools JOIN members USING (x, y) LEFT JOIN counts USING (corridor) GROUP BY corridor

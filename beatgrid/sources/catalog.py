@@ -55,9 +55,10 @@ class Sources:
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is a week older than the newest. Late deliveries must count.
         reader = reader.option("maxFileAge", "36500d")
-        path = self._folder.path_of(self._pattern(layout))
+        # Braces make a glob of any name, and only a glob lets a stream read a single file.
+        path = self._folder.path_of(f"{{{self._pattern(layout)}}}")
         if self._is_parquet(layout):
-            return _none_malformed(reader.schema(layout.schema).parquet(f"{path}*"))
+            return _none_malformed(reader.schema(layout.schema).parquet(path))
         return read_csv(reader, path, self._actual(layout)).selectExpr(*layout.columns, MALFORMED)
 
     def fingerprint(self, layout: Layout) -> str:

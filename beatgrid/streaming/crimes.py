@@ -20,7 +20,7 @@ from beatgrid.plans.paths import path_schools
 from beatgrid.sources.csv import MALFORMED
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.sources.tables import Table
-from beatgrid.streaming.feed import STATE_ON_DISK, Feed, finish, settings, start_table
+from beatgrid.streaming.feed import STATE_ON_DISK, Feed, finish, start_table
 from beatgrid.warehouse.city import City
 from beatgrid.warehouse.places import SCHOOL_RADIUS, SUBWAY_RADIUS
 from beatgrid.warehouse.reports import LOADED, REPORT, fate
@@ -61,9 +61,7 @@ def stream_distinct_reports(
     # State keys are compared byte by byte, so -0.0 is turned into 0.0 by adding 0.
     columns = [f"{name} + 0D AS {name}" if name in ("x", "y") else name for name in REPORT]
     reports = feed.reports(spark).selectExpr(*columns).dropDuplicates()
-    with settings(spark, STATE_ON_DISK):
-        query = feed.append(reports, target)
-    finish(query)
+    finish(feed.append(reports, target, state=STATE_ON_DISK))
     return spark.read.schema(reports.schema).parquet(target)
 
 

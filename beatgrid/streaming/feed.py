@@ -5,6 +5,7 @@ Reports may come months late and must still count, so no job sets a watermark.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ class Feed:
 
     With `every`, such as "1 minute", a job runs until it is stopped. Without, it works off the files that
     are there and returns; started again on the same target, it goes on where it ended.
+
+    Files are named as in any source folder. They are CSV, unless the inbox already has a table's Parquet folder.
     """
 
     inbox: str
@@ -50,9 +53,12 @@ class Feed:
         """The usable reports of both layouts."""
         return conform({layout: rows.where(f"{MALFORMED} IS NULL") for layout, rows in self.records(spark).items()})
 
-    def append(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), state: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Start appending to a Parquet folder, whose log hides the files of unfinished batches from readers."""
-        return self._start(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), path)
+        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        return self._start(rows.sparkSession, writer, path, state)
 
     def merge(self, rows: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
         """Start replacing an existing table, batch by batch, by `combine` of its rows and the batch's.
@@ -69,16 +75,21 @@ class Feed:
                 table.replace(combine(table.read(), batch), [label])
 
         table = Table(rows.sparkSession, path)
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply), path)
+        return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), path)
 
     def upsert(self, totals: DataFrame, path: str, keys: Sequence[str]) -> StreamingQuery:
         """Start keeping a streaming aggregate in a table, replacing the rows that each batch changes."""
         start_table(totals.sparkSession, path, totals.schema.toDDL())
         return self.merge(totals, path, lambda stored, changed: _upserted(stored, changed, keys))
 
-    def _start(self, writer: DataStreamWriter, path: str) -> StreamingQuery:
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, path: str, state: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{path}/_progress").trigger(**trigger).start()
+        # Spark never merges partitions that hold state, so their default number is one per core.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _defaults(spark, {**partitions, **(state or {})}):
+            return writer.option("checkpointLocation", f"{path}/_progress").trigger(**trigger).start()
 
 
 def start_table(spark: SparkSession, path: str, schema: str) -> None:
@@ -91,15 +102,17 @@ def start_table(spark: SparkSession, path: str, schema: str) -> None:
 def finish(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one fails, or the wait is interrupted, all are stopped."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            time.sleep(0.05)
     finally:
         for query in queries:
             query.stop()
+    for query in queries:
+        query.awaitTermination()
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Use settings that the session leaves unset for the streams that the block starts."""
     missing = [key for key in values if spark.conf.get(key, None) is None]
     for key in missing:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
 from beatgrid.operators.containment import ZoneIndex
+from beatgrid.operators.frames import spread
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
 from beatgrid.warehouse import dimensions, facts, mart, places, reports
@@ -71,10 +72,9 @@ class City(ABC):
     def yearly_densities(self) -> DataFrame:
         """The detail rows of the density mart."""
 
-    @once
+    @abstractmethod
     def zones(self) -> ZoneIndex:
         """The index that finds the `neighborhood` of points."""
-        return ZoneIndex(self.neighborhoods(), "neighborhood")
 
 
 class RawCity(City):
@@ -118,6 +118,11 @@ class RawCity(City):
     def neighborhoods(self) -> DataFrame:
         return places.neighborhoods(self.sources.read(layouts.NEIGHBORHOODS))
 
+    @once
+    def zones(self) -> ZoneIndex:
+        raw = spread(self.sources.read(layouts.NEIGHBORHOODS), "neighborhood")
+        return ZoneIndex(places.neighborhoods(raw), "neighborhood")
+
     def subway_stations(self) -> DataFrame:
         zones = self.zones()
         return places.subway_stations(self.sources.read(layouts.SUBWAY_STATIONS), zones)
@@ -164,6 +169,10 @@ class StoredCity(City):
     def neighborhoods(self) -> DataFrame:
         return self.warehouse.read("neighborhoods")
 
+    @once
+    def zones(self) -> ZoneIndex:
+        return ZoneIndex(spread(self.neighborhoods(), "neighborhood"), "neighborhood")
+
     def subway_stations(self) -> DataFrame:
         return self.warehouse.read("subway_stations")
 

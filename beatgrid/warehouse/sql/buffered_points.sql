@@ -10,4 +10,5 @@ SELECT kind, site_x, site_y, x, y, sqrt((x - site_x) * (x - site_x) + (y - site_
        16 * sin(pi() / 16) * radius * radius * 1e10 AS buffer_m2
 FROM (SELECT DISTINCT x, y FROM reports) JOIN sites ON x BETWEEN site_x - radius AND site_x + radius
 WHERE CASE WHEN abs(y - site_y) < radius
-           THEN distance * cos((atan2(y - site_y, x - site_x) + 2 * pi()) % (pi() / 16) - pi() / 32) < radius * cos(pi() / 32) END
+           THEN distance * cos((atan2(y - site_y, x - site_x) + 2 * pi()) % (pi() / 16) - pi() / 32)
+               < radius * cos(pi() / 32) END

@@ -1,6 +1,7 @@
 -- uses: facts, located_points
 WITH pairs AS (
-    SELECT neighborhood, year, area FROM facts JOIN located_points USING (x, y) JOIN raw_neighborhoods USING (neighborhood)
+    SELECT neighborhood, year, area
+    FROM facts JOIN located_points USING (x, y) JOIN raw_neighborhoods USING (neighborhood)
 ), levels AS (
     SELECT neighborhood, year, count(*) AS crimes_count, area FROM pairs GROUP BY ALL
     UNION ALL SELECT neighborhood, NULL, count(*), area FROM pairs GROUP BY neighborhood, area

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -25,6 +26,12 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+def selected(request: pytest.FixtureRequest, test: Callable, **parameters: str) -> list[str]:
+    """The values of `name` for which a test will run, so that a fixture can compute their results side by side."""
+    calls = [item.callspec.params for item in request.session.items if item.function is test]
+    return [call["name"] for call in calls if parameters.items() <= call.items()]
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a complete statement over the raw tables in a folder."""
     with duckdb.connect() as database:

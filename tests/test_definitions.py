@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 import beatgrid
 from beatgrid.commands import COMMANDS
 from beatgrid.jobs.marts import mart_crime_statistics
-from tests.support import assert_same, defined
+from tests.support import assert_same, defined, selected
 
 DEFINED = sorted(path.stem for path in Path(beatgrid.__file__).parent.glob("*/sql/*.sql") if path.stem in COMMANDS)
 
@@ -37,12 +38,24 @@ def assert_sorted(result, order):
     assert keys == sorted(keys, reverse=any(name.startswith("-") for name in order))
 
 
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def compared(spark, request):
+    """Each result and its definition on one of the three folders, as futures."""
+    folder, city = request.getfixturevalue(request.param), request.getfixturevalue(f"{request.param}_city")
+
+    def compute(name):
+        takes_city = "City" in inspect.signature(COMMANDS[name]).parameters["source"].annotation
+        return COMMANDS[name](spark, city if takes_city else folder).toArrow(), defined(folder, name)
+
+    names = selected(request, test_result_equals_its_definition, compared=request.param)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compute, name) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_result_equals_its_definition(spark, dataset, name):
-    folder, city = dataset
-    takes_city = "City" in inspect.signature(COMMANDS[name]).parameters["source"].annotation
-    result = COMMANDS[name](spark, city if takes_city else folder).toArrow()
-    assert_same(result, defined(folder, name))
+def test_result_equals_its_definition(compared, name):
+    result, expected = compared[name].result()
+    assert_same(result, expected)
     assert_sorted(result, ORDERS.get(name, []))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,6 +11,7 @@ from beatgrid.commands import COMMANDS, GROUPS
 from beatgrid.jobs.rebuild import warehouse_rebuild
 from beatgrid.operators.windows import in_window
 from beatgrid.sources.tables import Table
+from tests.support import selected
 
 # The JVM does not compile methods with more bytes than this, and runs them many times slower.
 JIT_LIMIT = 8000
@@ -26,9 +28,16 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture(scope="module")
+def planned(spark, generated_city, request):
+    names = selected(request, test_no_result_needs_a_cross_join_a_row_udf_or_a_method_too_long_to_compile)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(COMMANDS[name], spark, generated_city) for name in names}
+
+
 @pytest.mark.parametrize("name", [*GROUPS["Analyses"], *GROUPS["Data quality"], *GROUPS["Models"]])
-def test_no_result_needs_a_cross_join_a_row_udf_or_a_method_too_long_to_compile(spark, generated_city, plan_of, name):
-    result = COMMANDS[name](spark, generated_city)
+def test_no_result_needs_a_cross_join_a_row_udf_or_a_method_too_long_to_compile(planned, plan_of, name):
+    result = planned[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
     assert all(int(size) < JIT_LIMIT for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))
 

@@ -127,6 +127,16 @@ def test_nearest_site_is_exact_anywhere(spark, layout):
     assert_rows(found, zip(range(len(points)), squared.argmin(axis=1).tolist(), np.sqrt(squared.min(axis=1)).tolist()))
 
 
+def test_distant_cities_get_short_lists_of_their_own(spark):
+    chance = np.random.default_rng(5)
+    cities = chance.uniform(-50, 50, (6, 1, 2))
+    sites, points = ((cities + chance.normal(0, 0.02, (6, size, 2))).reshape(-1, 2) for size in (500, 200))
+    index = NearestIndex(numbered(spark, sites, "site"))
+    nearest = plain.squared_distances(points, sites).argmin(axis=1).tolist()
+    assert_rows(index.join(numbered(spark, points)).select("id", "site"), enumerate(nearest))
+    assert index._with_lists(numbered(spark, points)).selectExpr("max(size(_sites))").first()[0] <= 64
+
+
 def ring_of(count, radius):
     return [(radius * math.cos(math.tau * k / count), radius * math.sin(math.tau * k / count)) for k in range(count)]
 
@@ -204,6 +214,7 @@ def test_medians_of_degenerate_groups(spark):
         "square": ([(0.0, 0.0), (0.0, 2.0), (2.0, 0.0), (2.0, 2.0)], math.sqrt(2)),
     }
     rows = [(name, *point) for name, (points, _) in groups.items() for point in points]
+    rows += [("neighboring doubles", 1 + i * math.ulp(1), 1 + j * math.ulp(1)) for i, j in ((0, 0), (0, 1), (1, 0))]
     medians = geometric_medians(small_frame(spark, rows, "name string, x double, y double"), "name")
     found = {row.name: row for row in medians.collect()}
     assert (found["one point"].x, found["one point"].y) == (0.1, 0.7)

@@ -9,9 +9,10 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from beatgrid.streaming import crimes
-from beatgrid.streaming.feed import Feed
+from beatgrid.streaming.feed import Feed, finish
 from tests.support import ask, assert_rows, defined, rows_of
 
 
@@ -93,6 +94,15 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, awkward, tmp_path, jo
     assert_rows(job(spark, awkward, target, feed), expected(awkward))
 
 
+def test_a_failing_query_stops_the_others_and_raises(spark, awkward, tmp_path):
+    feed = Feed(awkward, every="1 second")
+    healthy = feed.append(feed.reports(spark), f"{tmp_path}/healthy")
+    failing = feed.append(feed.reports(spark).selectExpr("hour / 0 AS ratio"), f"{tmp_path}/failing")
+    with pytest.raises(StreamingQueryException, match="DIVIDE_BY_ZERO"):
+        finish(healthy, failing)
+    assert not healthy.isActive
+
+
 @pytest.mark.parametrize("job", [job for job, _ in JOBS])
 def test_a_stream_of_no_rows_gives_an_empty_table(spark, empty, job):
     assert job(spark, empty).isEmpty()
