@@ -2,4 +2,5 @@
 
 Formulas take and return Spark SQL expression text, for `selectExpr`, `where` and `F.expr`. A geometric
 test has dozens of terms; as text it reaches the JVM in one call instead of one call per term.
+The modules `rings`, `trapezoids` and `wkb` are helpers that tasks run on one shape at a time.
 """

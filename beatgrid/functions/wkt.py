@@ -28,7 +28,7 @@ def shape_from_wkt(text: str) -> str:
     finite = f"forall({shape_vertices('parsed')}, v -> {is_finite('v.x')} AND {is_finite('v.y')})"
     # Filtering a one-element array parses the text only once.
     kept = f"filter(array(IF({matches(text, _SHAPE)}, {polygons}, NULL)), parsed -> {finite})"
-    return f"CAST(flatten({kept}) AS {SHAPE_TYPE})"
+    return f"CAST(coalesce(flatten({kept}), array()) AS {SHAPE_TYPE})"
 
 
 def shape_to_wkt(shape: str) -> str:

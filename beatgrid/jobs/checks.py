@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import union_all
 from beatgrid.functions.geometry import on_globe
 from beatgrid.operators.constraints import check_outcomes, failing_rows
-from beatgrid.operators.frames import union_all
 from beatgrid.sources.layouts import CRIMES_V2, POLICE_STATIONS
 from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.sources.tables import Table

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import computed_once, exprs, union_all
 from beatgrid.functions.text import csv_fields, fits, without_carriage_return
-from beatgrid.operators.frames import computed_once, exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES

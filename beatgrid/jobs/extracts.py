@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.operators.frames import exprs
+from beatgrid.frames import exprs
 from beatgrid.sources.files import Folder
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.warehouse.city import City, RawCity

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import bounds, on_globe, shape_counts, shape_vertices
 from beatgrid.functions.grid import CELL, cell_columns
 from beatgrid.functions.wkb import shape_from_wkb, shape_to_wkb
 from beatgrid.operators.constraints import require_none
 from beatgrid.operators.containment import grid_cover
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.windows import WindowIndex, arrange_by_location
 from beatgrid.plans.hotspots import BLOCK_SCALE
 from beatgrid.sources.csv import read_csv, write_csv

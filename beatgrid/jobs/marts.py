@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.concurrency import run_together
-from beatgrid.operators.frames import exprs
+from beatgrid.frames import exprs
 from beatgrid.sources.layouts import CRIME_LAYOUTS
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.sources.tables import Table

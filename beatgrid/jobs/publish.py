@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import row_counts
 from beatgrid.jobs.loading import loading, refresh_mart
-from beatgrid.operators.frames import row_counts
 from beatgrid.plans import boundaries, paths, police, subway, trends
 from beatgrid.sources.files import digest
 from beatgrid.sources.scratch import folder_or_new

@@ -11,10 +11,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import row_counts
 from beatgrid.functions.geometry import shape_counts
 from beatgrid.jobs.loading import loading
 from beatgrid.operators.constraints import cascade, orphans, require_none
-from beatgrid.operators.frames import row_counts
 from beatgrid.sources.layouts import Layout
 from beatgrid.warehouse.store import TABLES
 

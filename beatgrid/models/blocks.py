@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs, small_frame
 from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
 from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import CELL, center_columns
-from beatgrid.operators.frames import exprs, small_frame
 from beatgrid.operators.keys import number_rows
 from beatgrid.operators.proximity import CoverageIndex
 from beatgrid.operators.statistics import block_sums

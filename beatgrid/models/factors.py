@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from beatgrid.operators.frames import exprs
+from beatgrid.frames import exprs
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint_and_measure
 

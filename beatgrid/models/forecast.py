@@ -9,9 +9,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs
 from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
 from beatgrid.functions.geometry import double
-from beatgrid.operators.frames import exprs
 from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity
 

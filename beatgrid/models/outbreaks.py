@@ -14,10 +14,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs
 from beatgrid.functions.calendar import DAYS, FIRST_DATE, date_of_day, day_number
 from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import CELL, cell_columns
-from beatgrid.operators.frames import exprs
 from beatgrid.sources.scratch import checkpoint_and_measure
 from beatgrid.warehouse.city import City, RawCity
 

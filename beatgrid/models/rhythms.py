@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs
 from beatgrid.functions.calendar import HOURS_PER_DAY
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.kmeans import kmeans
 from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity

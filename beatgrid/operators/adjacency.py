@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import length
 from beatgrid.operators.containment import shape_edges
-from beatgrid.operators.frames import exprs
 
 
 def shared_borders(shapes: DataFrame, key: str) -> DataFrame:

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs, in_chunks
 from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import CELL, block_offsets, each_offset, scale_for
-from beatgrid.operators.frames import exprs, in_chunks
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.neighbors import with_neighbor
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
@@ -29,14 +29,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     clusters = nodes.withColumnRenamed("node", "cluster")
     for seed in itertools.count(1):
-        merge = partial(_merge_locally, seed=seed)
-        mergers = edges.select("a", "b").mapInArrow(merge, "_node bigint, root bigint, rank bigint")
-        parents = Lookup(mergers.groupBy("_node").agg(*exprs("min_by(root, rank) AS _parent")))
-        clusters = _follow(parents, clusters, "cluster")
-        left = _follow(parents, _follow(parents, edges, "a"), "b").where("a != b")
-        edges, measured = checkpoint_and_measure(left.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        between = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, measured = checkpoint_and_measure(between.distinct())
         if not measured["rows"]:
             return clusters
+        mergers = edges.mapInArrow(partial(_merge_locally, seed=seed), "_node bigint, root bigint, rank bigint")
+        parents = Lookup(mergers.groupBy("_node").agg(*exprs("min_by(root, rank) AS _parent")))
+        clusters, edges = _follow(parents, clusters, "cluster"), _follow(parents, _follow(parents, edges, "a"), "b")
 
 
 def chain_cells(cells: DataFrame) -> DataFrame:
@@ -56,10 +55,10 @@ def chain_points(points: DataFrame, distance: float) -> DataFrame:
     placed = checkpoint(points.selectExpr("*", *[f"rint({a} * {double(scale)}) AS cell_{a}" for a in "xy"]))
     nodes = checkpoint(placed.select(*CELL).distinct().selectExpr("*", "monotonically_increasing_id() AS node"))
     members = placed.join(nodes, CELL).drop(*CELL)
-    places = members.select("node", "x", "y").distinct()
+    places = checkpoint(members.select("node", "x", "y").distinct())
     probes = _nearby_cells(nodes, int(distance * scale) + 1).join(places.withColumnRenamed("node", "a"), "a")
     close = with_neighbor(probes, places.withColumnRenamed("node", "b"), ["b"], distance)
-    return connected_components(members, close.select("a", "b").distinct())
+    return connected_components(members, close)
 
 
 def _nearby_cells(nodes: DataFrame, reach: int) -> DataFrame:

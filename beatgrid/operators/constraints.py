@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatgrid.operators.frames import exprs, union_all
+from beatgrid.frames import exprs, union_all
 
 
 class ConstraintViolation(ValueError):

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs, union_all
 from beatgrid.functions.geometry import double, following_vertices
 from beatgrid.functions.grid import CELL, cell_key, center_columns
 from beatgrid.functions.trapezoids import FIELDS, cut_into_cells
-from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 
 DEFAULT_SCALE = 256

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import computed_once, exprs, spread
 from beatgrid.functions.buffers import horizontal_half_chord
-from beatgrid.functions.geometry import double, shape_area, shape_perimeter
+from beatgrid.functions.geometry import bounds, double, shape_area, shape_perimeter, shape_vertices
 from beatgrid.functions.grid import cell_key, each_cell_key, scale_for
 from beatgrid.operators.containment import shape_edges
-from beatgrid.operators.frames import exprs, spread
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.proximity import spread_over_cells
 
@@ -53,20 +53,14 @@ def covered_share(shapes: DataFrame, key: str, sites: DataFrame, radius: float)
 
 def _stretches_inside(shapes: DataFrame, key: str, radius: float) -> DataFrame:
     """The stretches from `low` to `high` in which the parallel at `y` runs inside each shape."""
-    spacing = f"""greatest(
-        least(size / perimeter, {double(radius)}) / {_LINES_PER_FEATURE}, perimeter * {double(_LEAST_SPACING)})"""
-    # A sliver that is flatter than its spacing would slip between two parallels.
-    height = "array_max(flatten(flatten(shape)).y) - array_min(flatten(flatten(shape)).y)"
-    spaced = (
-        spread(shapes.select(key, "shape"), key)
-        .selectExpr("*", f"{shape_area('shape')} AS size", f"{shape_perimeter('shape')} AS perimeter")
-        .selectExpr(
-            key,
-            "IF(size > 0, shape, NULL) AS shape",
-            f"IF(size > 0, least({spacing}, ({height}) / {2 * _LINES_PER_FEATURE}), NULL) AS spacing",
-            "get(flatten(flatten(shape)), 0).y AS base",
-        )
+    measured = spread(shapes.select(key, "shape"), key).selectExpr(
+        "*", *bounds(shape_vertices("shape")), computed_once(size=shape_area("shape"), border=shape_perimeter("shape"))
     )
+    fitted = f"least(size / border, {double(radius)}) / {_LINES_PER_FEATURE}"
+    # A sliver that is flatter than its spacing would slip between two parallels.
+    flat = f"(max_y - min_y) / {2 * _LINES_PER_FEATURE}"
+    spacing = f"least(greatest({fitted}, border * {double(_LEAST_SPACING)}), {flat}) AS spacing"
+    spaced = measured.where("size > 0").selectExpr(key, "shape", spacing, "min_y AS base")
     crossings = (
         shape_edges(spaced, [key, "spacing", "base"])
         .selectExpr("*", "ceil((y1 - base) / spacing - 0.5D) AS first", "ceil((y2 - base) / spacing - 0.5D) AS stop")

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs, spread
 from beatgrid.functions.buffers import apothem, buffer_area_m2, half_side, side_normals, side_parallel_half_chord
 from beatgrid.functions.geometry import SHAPE_TYPE, SQUARE_METERS_PER_SQUARE_DEGREE, double
 from beatgrid.functions.grid import CELL
 from beatgrid.functions.rings import ARROW_SHAPE, trace_polygons
-from beatgrid.operators.frames import exprs, spread
 from beatgrid.operators.proximity import own_cell, spread_over_cells
 from beatgrid.sources.scratch import checkpoint
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatgrid.operators.frames import exprs, in_chunks
+from beatgrid.frames import exprs, in_chunks
 from beatgrid.sources.scratch import checkpoint_and_measure
 
 _CHUNK_ROWS = 200_000

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import array_sum, double
-from beatgrid.operators.frames import exprs
 
 # Means that move less than this are the same means, added up in another order.
 _SETTLED = 1e-12

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import computed_once, exprs, spread
 from beatgrid.functions.geometry import double, squared_length
 from beatgrid.functions.grid import scale_for
-from beatgrid.operators.frames import computed_once, exprs, spread
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint_and_measure
 

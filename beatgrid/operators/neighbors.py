@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs, union_all
 from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import scale_for
-from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 

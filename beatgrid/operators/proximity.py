@@ -10,10 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import computed_once, exprs
 from beatgrid.functions.buffers import in_buffer
 from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import cell_key, each_cell_key, scale_for
-from beatgrid.operators.frames import computed_once, exprs
 from beatgrid.operators.lookup import Lookup
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs, union_all
 from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import scale_for
-from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.neighbors import with_neighbor
 from beatgrid.sources.scratch import checkpoint, staged

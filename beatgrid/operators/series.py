@@ -11,7 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from beatgrid.operators.frames import exprs
+from beatgrid.frames import exprs
 
 
 def leading_share(

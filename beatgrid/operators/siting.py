@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs, small_frame, union_all
 from beatgrid.functions.buffers import in_buffer
 from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import CELL, block_offsets, cell_center, cell_columns
-from beatgrid.operators.frames import exprs, small_frame, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.nearest import NearestIndex
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure, staged

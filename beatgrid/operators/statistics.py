@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import double, squared_length
 from beatgrid.functions.grid import CELL, block_offsets, cell_center, each_offset
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 

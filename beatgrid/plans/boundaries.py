@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import union_all
 from beatgrid.functions.buffers import buffer_area_m2, buffer_vertices
 from beatgrid.functions.geometry import (
     SQUARE_METERS_PER_SQUARE_DEGREE,
@@ -15,7 +16,6 @@ from beatgrid.functions.geometry import (
     signed_ring_area,
 )
 from beatgrid.operators.adjacency import shared_borders
-from beatgrid.operators.frames import union_all
 from beatgrid.warehouse.city import City
 from beatgrid.warehouse.places import POLICE_RADIUS, SUBWAY_RADIUS
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.operators.frames import exprs, union_all
+from beatgrid.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse import dimensions

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs
 from beatgrid.functions.calendar import date_of_day, day_number
 from beatgrid.functions.geometry import is_finite, on_globe
 from beatgrid.functions.grid import CELL, cell_columns
 from beatgrid.operators.adjacency import shared_borders
 from beatgrid.operators.clusters import chain_cells
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.repeats import count_repeats
 from beatgrid.operators.statistics import gi_star, kernel_density, morans_i
 from beatgrid.sources.scratch import checkpoint_and_measure

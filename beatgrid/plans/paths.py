@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import double, shape_perimeter
 from beatgrid.functions.wkt import shape_to_wkt
 from beatgrid.operators.clusters import chain_points
 from beatgrid.operators.dissolve import union_area, union_shape
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.proximity import BufferUnionIndex
 from beatgrid.sources.scratch import checkpoint

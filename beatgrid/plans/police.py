@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import exprs
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
 from beatgrid.functions.geometry import double
 from beatgrid.operators.coverage import covered_share
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.nearest import NearestIndex
 from beatgrid.operators.proximity import BufferIndex, CoverageIndex
 from beatgrid.sources.scratch import checkpoint

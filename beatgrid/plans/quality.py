@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs, union_all
 from beatgrid.operators.constraints import duplicate_keys, orphans
-from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.frequent import frequent_points
 from beatgrid.sources.layouts import (
     COMMUNES,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.concurrency import once, run_together
+from beatgrid.frames import exprs
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.geometry import double
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.nearest import NearestIndex
 from beatgrid.operators.proximity import BufferIndex
 from beatgrid.operators.series import leading_share

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs
 from beatgrid.functions.calendar import HOURS_PER_DAY, date_key, dates_with_weekday, day_number, is_weekend, iso_weekday
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.series import above_group_mean, period_change, shortfall_from_mean, trailing_spikes
 from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.dimensions import calendar

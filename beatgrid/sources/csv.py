@@ -15,10 +15,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from beatgrid.concurrency import run_together
+from beatgrid.frames import computed_once, union_all
 from beatgrid.functions.text import without_carriage_return
 from beatgrid.functions.wkb import shape_from_wkb
 from beatgrid.functions.wkt import shape_to_wkt
-from beatgrid.operators.frames import computed_once, union_all
 from beatgrid.sources.layouts import TEXT, Layout, schema_of
 from beatgrid.sources.records import read_records
 
@@ -77,8 +77,11 @@ def _as_written(layout: Layout) -> StructType:
 def _parse_records(records: DataFrame, layout: Layout) -> DataFrame:
     """Parse as the reader of whole files does: it skips blank lines and turns a file's line ends into line feeds."""
     text = rf"IF(endswith(record, '\r'), replace({without_carriage_return('record')}, '\r\n', '\n'), record)"
-    fields = F.from_csv(F.expr(text), _as_written(layout).toDDL(), _parsing(layout))
-    return _typed(records.where(r"record NOT IN ('', '\r')").select(F.inline(F.array(fields))), layout)
+    # `from_csv` takes this noncharacter for a line end and then garbles the next record too, so it never gets one.
+    unsafe = F.col("record").contains(chr(0xFFFF))
+    fields = F.from_csv(F.when(unsafe, ",").otherwise(F.expr(text)), _as_written(layout).toDDL(), _parsing(layout))
+    rows = records.where(r"record NOT IN ('', '\r')").select("record", F.inline(F.array(fields)))
+    return _typed(rows.withColumn(MALFORMED, F.when(unsafe, F.col("record")).otherwise(F.col(MALFORMED))), layout)
 
 
 def _typed(rows: DataFrame, layout: Layout) -> DataFrame:

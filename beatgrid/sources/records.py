@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.operators.frames import exprs
+from beatgrid.frames import exprs
 
 # More splits than this in a row that begin inside a field are taken as the work of a stray quote.
 _LONGEST_RUN = 8

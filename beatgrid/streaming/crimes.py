@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.frames import exprs, union_all
 from beatgrid.functions.calendar import date_key, is_weekend, iso_weekday, monday_of
 from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_KM, double
 from beatgrid.functions.grid import CELL
-from beatgrid.operators.frames import exprs, union_all
 from beatgrid.operators.lookup import Lookup
 from beatgrid.operators.proximity import BufferUnionIndex
 from beatgrid.operators.series import merge_runs

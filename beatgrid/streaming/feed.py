@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatgrid.operators.frames import exprs, small_frame
+from beatgrid.frames import exprs, small_frame
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED
 from beatgrid.sources.layouts import CRIME_LAYOUTS

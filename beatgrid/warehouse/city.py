@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
+from beatgrid.frames import spread
 from beatgrid.operators.containment import ZoneIndex
-from beatgrid.operators.frames import spread
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
 from beatgrid.warehouse import dimensions, facts, mart, places, reports

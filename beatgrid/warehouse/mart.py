@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import exprs
 from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_KM, double
 from beatgrid.operators.containment import ZoneIndex
-from beatgrid.operators.frames import exprs
 from beatgrid.operators.lookup import Lookup
 
 MART_KEY = ["neighborhood", "year"]

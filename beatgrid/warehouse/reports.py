@@ -9,10 +9,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from beatgrid.frames import computed_once, union_all
 from beatgrid.functions.calendar import in_calendar, in_year
 from beatgrid.functions.geometry import is_finite
 from beatgrid.functions.text import decimal_value, matches
-from beatgrid.operators.frames import computed_once, union_all
 
 # What says which report a row is about, and that together with its classification.
 PLACED_REPORT = ["layout", "source_id", "fecha", "hour", "x", "y"]

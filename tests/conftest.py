@@ -19,7 +19,8 @@ def spark() -> SparkSession:
     session = build_session(
         "beatgrid-tests",
         {
-            "spark.master": "local[*]",
+            # Every task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -10,10 +10,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from beatgrid.frames import small_frame
 from beatgrid.functions.geometry import shape_counts
 from beatgrid.functions.wkb import shape_from_wkb, shape_to_wkb
 from beatgrid.functions.wkt import shape_from_wkt, shape_to_wkt
-from beatgrid.operators.frames import small_frame
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED, WHOLE_FILE_SETTING, write_csv
 from beatgrid.sources.layouts import CRIMES_V1, NEIGHBORHOODS, POLICE_STATIONS, SUBWAY_STATIONS, WAREHOUSE_SOURCES
@@ -53,6 +53,15 @@ def test_a_large_file_with_a_stray_quote_is_read_whole(spark, configure, tmp_pat
         assert_rows(sources.read(SUBWAY_STATIONS).select("id", "station"), [(3, 'Six" wide'), (4, "Next")])
 
 
+def test_a_noncharacter_in_a_split_file_spoils_no_other_record(spark, configure, tmp_path):
+    # The damaged line is made up for the test.
+    damaged = f"1,2,3,Odd,A{chr(0xFFFF)}B"
+    (tmp_path / "raw_subway_stations.csv").write_text(f"header\n{damaged}\n1,2,4,Next,A\n", encoding="utf-8")
+    configure(WHOLE_FILE_SETTING, "0")
+    with Sources(spark, tmp_path) as sources:
+        assert_rows(sources.read_all(SUBWAY_STATIONS).select("id", MALFORMED), [(None, damaged), (4, None)])
+
+
 def test_outlines_may_be_written_as_well_known_binary(spark, awkward_city, tmp_path):
     raw = awkward_city.sources.read(NEIGHBORHOODS).selectExpr("*", f"{shape_from_wkt('multipolygon')} AS shape")
     write_csv(raw.withColumn("multipolygon", shape_to_wkb("shape")), f"{tmp_path}/raw_neighborhoods.csv", NEIGHBORHOODS)

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from beatgrid.frames import small_frame
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.geometry import shape_area
 from beatgrid.functions.wkt import shape_from_wkt
@@ -16,7 +17,6 @@ from beatgrid.operators.clusters import chain_cells, chain_points, connected_com
 from beatgrid.operators.containment import ZoneIndex, grid_cover
 from beatgrid.operators.coverage import covered_share
 from beatgrid.operators.dissolve import union_area, union_shape
-from beatgrid.operators.frames import small_frame
 from beatgrid.operators.frequent import frequent_points
 from beatgrid.operators.nearest import NearestIndex
 from beatgrid.operators.neighbors import with_neighbor

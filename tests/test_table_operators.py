@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from beatgrid.frames import small_frame
 from beatgrid.operators import constraints, series
-from beatgrid.operators.frames import small_frame
 from beatgrid.operators.keys import number_rows
 from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from beatgrid.plans.paths import rating
+from beatgrid.sources.tables import Table
 from tests.support import assert_rows
 
 
@@ -49,6 +51,18 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
     assert_rows(number_rows(spark.range(1000), [F.desc("id")], "place"), [(1000 - i, i) for i in range(1000)])
 
 
+def test_tasks_that_die_and_are_retried_count_once(spark, tmp_path):
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    flaky = spark.range(50_000, numPartitions=2).mapInArrow(die_after_the_first_attempt, "id bigint")
+    assert Lookup(flaky).stats["rows"] == 50_000
+    assert Table(spark, tmp_path).replace(flaky).count() == 50_000
+    assert number_rows(flaky, ["id"], "place").where("place = id + 1").count() == 50_000
+
+
 def test_a_lookup_counts_nested_content_towards_its_limit(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, "5000")
     assert Lookup(spark.range(1).selectExpr("array(struct('short')) AS notes")).is_small
