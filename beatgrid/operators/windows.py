@@ -20,7 +20,8 @@ _CELLS_ACROSS_WINDOW = 16
 def arrange_by_location(points: DataFrame) -> DataFrame:
     """Cut points into even ranges of a Z-order curve, so that each file written from them covers little ground.
 
-    A hash of the row breaks ties, which spreads a point that holds very many rows over several ranges.
+    A hash of the row and its input partition breaks ties. That spreads a point with very many rows over
+    several ranges even if they are copies, and a retried task computes it again.
     """
     partitions = max(_LEAST_PARTITIONS, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     indexes = [
@@ -28,7 +29,7 @@ def arrange_by_location(points: DataFrame) -> DataFrame:
         for axis in "xy"
     ]
     return (
-        points.selectExpr("*", "hash(*) AS _tie", *indexes)
+        points.selectExpr("*", "hash(*, spark_partition_id()) AS _tie", *indexes)
         .selectExpr("* EXCEPT (_x, _y)", f"{z_order('_x', '_y', _CURVE_BITS)} AS _curve")
         .repartitionByRange(partitions, "_curve", "_tie")
         .sortWithinPartitions("_curve")

@@ -20,7 +20,7 @@ from beatgrid.plans.paths import path_schools
 from beatgrid.sources.csv import MALFORMED
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.sources.tables import Table
-from beatgrid.streaming.feed import STATE_ON_DISK, Feed, finish, start_table
+from beatgrid.streaming.feed import STATE_ON_DISK, Feed, finish, first_occurrences, start_table
 from beatgrid.warehouse.city import City
 from beatgrid.warehouse.places import SCHOOL_RADIUS, SUBWAY_RADIUS
 from beatgrid.warehouse.reports import LOADED, REPORT, fate
@@ -60,7 +60,7 @@ def stream_distinct_reports(
     feed, target = feed or Feed(source), folder_or_new(spark, target, "distinct_reports")
     # State keys are compared byte by byte, so -0.0 is turned into 0.0 by adding 0.
     columns = [f"{name} + 0D AS {name}" if name in ("x", "y") else name for name in REPORT]
-    reports = feed.reports(spark).selectExpr(*columns).dropDuplicates()
+    reports = first_occurrences(feed.reports(spark).selectExpr(*columns))
     finish(feed.append(reports, target, state=STATE_ON_DISK))
     return spark.read.schema(reports.schema).parquet(target)
 
@@ -107,7 +107,7 @@ def stream_path_alerts(
     paths = BufferUnionIndex(schools, ["path_id"], SCHOOL_RADIUS)
     opens, closes = SCHOOL_HOURS
     at_school_time = f"hour >= {opens} AND hour <= {closes} AND NOT {is_weekend(iso_weekday('fecha'))}"
-    alerts = paths.join(feed.reports(spark).where(at_school_time)).select("path_id", "fecha").dropDuplicates()
+    alerts = first_occurrences(paths.join(feed.reports(spark).where(at_school_time)).select("path_id", "fecha"))
     finish(feed.append(alerts, target))
     return spark.read.schema(alerts.schema).parquet(target)
 

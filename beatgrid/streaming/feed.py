@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatgrid.frames import exprs, small_frame
+from beatgrid.frames import exprs, in_chunks, small_frame
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED
 from beatgrid.sources.layouts import CRIME_LAYOUTS
@@ -29,6 +30,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_CHUNK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -92,6 +95,20 @@ class Feed:
             return writer.option("checkpointLocation", f"{path}/_progress").trigger(**trigger).start()
 
 
+def first_occurrences(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once.
+
+    Spark does not thin a stream before it shuffles it to be deduplicated, so all copies of a row would meet in
+    one task. Here each task first drops its own copies.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, _CHUNK_ROWS):
+            yield from chunk.group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
+
+
 def start_table(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty table unless there is one, so that readers find it before the first file arrives."""
     table = Table(spark, path)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from beatgrid.jobs.checks import dq_row_checks
 from beatgrid.jobs.deliveries import stage_crime_files, upsert_reissued_reports
 from beatgrid.jobs.extracts import ExtractTable, append_extracts, append_yearly_extracts, yearly_extracts
 from beatgrid.jobs.maps import crime_grid_counts, crime_window_lookup
 from beatgrid.jobs.marts import merge_crime_statistics
+from beatgrid.operators.windows import arrange_by_location
 from beatgrid.sources.files import Folder
 from beatgrid.sources.tables import Table
 from tests.awkward import awkward_tables
@@ -115,3 +117,9 @@ def test_a_crowded_point_is_spread_over_several_files(spark, awkward_city, tmp_p
     crime_window_lookup(spark, awkward_city, tmp_path)
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("*/*.parquet")]
     assert max(sizes) < sum(sizes) / 8
+
+
+def test_even_exact_copies_are_spread_over_several_ranges(spark):
+    copies = spark.range(6400, numPartitions=32).selectExpr("double(id DIV 6400) AS x", "0D AS y")
+    sizes = rows_of(arrange_by_location(copies).groupBy(F.spark_partition_id()).count().select("count"))
+    assert max(sizes) <= (800,)
