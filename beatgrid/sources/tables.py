@@ -88,7 +88,7 @@ class Table:
         return self.read() if self.labels == list(labels) else self.replace(rows(), labels, **settings)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that earlier or stopped runs left behind, for a retention policy to delete."""
+        """Folders that earlier or stopped runs left behind. They may be deleted once a run has completed."""
         current = self.version
         return [self._root.path_of(name) for name in self._root.names("data-*") if name != current]
 
