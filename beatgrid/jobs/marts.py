@@ -50,7 +50,10 @@ def merge_facts_into_mart(table: Table, city: City, facts: DataFrame, delivery:
 
 
 def merge_crime_statistics(spark: SparkSession, source: City | str, target: str | None = None) -> DataFrame:
-    """Build the mart delivery by delivery: first from the facts of layout 1, then merging in those of layout 2."""
+    """Build the mart delivery by delivery: first from the facts of layout 1, then merging in those of layout 2.
+
+    A layout is merged once per target. Facts that arrive after that need `merge_facts_into_mart` and a new name.
+    """
     city = City.of(spark, source)
     facts, _ = run_together(spark, [city.facts, city.zones])
     table = Table(spark, folder_or_new(spark, target, "crime_statistics"))

@@ -77,6 +77,7 @@ class NearestIndex:
         )
 
     def _with_lists(self, points: DataFrame) -> DataFrame:
+        """Add the `_sites` of each point's cell, on the finest grid that exists where the point lies."""
         if not self._refinements:
             return self._cells.join(points, self._grid.cell_of_point(str(self._across)))
         points = points.selectExpr("*", f"{self._across} AS _grid")
