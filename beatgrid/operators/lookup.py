@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,11 @@ BROADCAST_LIMIT_SETTING = "spark.beatgrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 SALTS_SETTING = "spark.beatgrid.joinSalts"
-DEFAULT_SALTS = 8
+DEFAULT_SALTS = 256
 
+_SAMPLED_SHARE = 0.01
+_HOT_ROWS = 2000
+_MOST_HOT_KEYS = 100
 _WORD = 8
 
 
@@ -52,25 +55,59 @@ class Lookup:
         limit = int(self._spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         return (self.stats["bytes"] or 0) <= limit
 
-    def join(self, large: DataFrame, keys: Mapping[str, str], how: str = "inner", where: str = "true") -> DataFrame:
+    def join(
+        self, large: DataFrame, keys: Mapping[str, str], how: str = "inner", where: str = "true", skewed: bool = True
+    ) -> DataFrame:
         """Join `large` with this table; `how` is inner, left, left_semi or left_anti.
 
         `keys` maps columns of this table, which the result leaves out, to expressions over `large`.
         `where` is a further condition over both. The two sides must not share a column name.
-
-        A table too big to broadcast is shuffled under a salt, so that a hot key of `large` is spread
-        over several partitions, which adaptive execution splits further. The salt is the number of the
-        input partition: it separates even identical rows, and a retried task computes it again.
+        A table too big to broadcast is shuffled; see `shuffle_join`.
         """
         if self.is_small:
-            side = F.broadcast(self.frame)
-        else:
-            salts = int(self._spark.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-            side = self.frame.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _copy").hint("merge")
-            large = large.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-            keys = {**keys, "_copy": "_salt"}
-        condition = " AND ".join([*(f"{column} = ({value})" for column, value in keys.items()), f"({where})"])
-        return large.join(side, F.expr(condition), how).drop(*keys, "_salt")
+            return _join(large, F.broadcast(self.frame), keys, how, where)
+        return shuffle_join(large, self.frame, keys, how, where, hot_keys(large, self.frame, keys) if skewed else [])
+
+
+def hot_keys(large: DataFrame, side: DataFrame, keys: Mapping[str, str]) -> list[int]:
+    """Hashes of the keys that most rows of `large` have. Any other key has under a hundredth of the rows, or few.
+
+    A sample is enough, since the answer shapes only the plan. A stream cannot be measured, but its batches are small.
+    """
+    if large.isStreaming:
+        return []
+    sample = large.sample(_SAMPLED_SHARE, seed=0).selectExpr(f"{_key_hash(side, keys)} AS key")
+    counts = sample.groupBy("key").count().where(f"count >= {_HOT_ROWS * _SAMPLED_SHARE}")
+    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)]
+
+
+def shuffle_join(
+    large: DataFrame, side: DataFrame, keys: Mapping[str, str], how: str, where: str, hot: Sequence[int]
+) -> DataFrame:
+    """Join by a shuffle that spreads each `hot` key over many partitions; only their rows of `side` are copied.
+
+    The salt is the number of the input partition: it separates even identical rows, and a retried task
+    computes it again.
+    """
+    if hot:
+        salts = int(large.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        is_hot = f"IN ({', '.join(f'{key}L' for key in hot)})"
+        copies = f"IF(xxhash64({', '.join(keys)}) {is_hot}, {salts}, 1)"
+        side = side.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _copy")
+        large = large.selectExpr("*", f"IF({_key_hash(side, keys)} {is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+        keys = {**keys, "_copy": "_salt"}
+    return _join(large, side.hint("merge"), keys, how, where).drop("_salt")
+
+
+def _join(large: DataFrame, side: DataFrame, keys: Mapping[str, str], how: str, where: str) -> DataFrame:
+    condition = " AND ".join([*(f"{column} = ({value})" for column, value in keys.items()), f"({where})"])
+    return large.join(side, F.expr(condition), how).drop(*keys)
+
+
+def _key_hash(side: DataFrame, keys: Mapping[str, str]) -> str:
+    """The hash of the large side's key. Equal values hash alike only if they have the same type."""
+    types = dict(side.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({value} AS {types[column]})' for column, value in keys.items())})"
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
