@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from beatgrid.commands import COMMANDS, GROUPS, Command
+from beatgrid.commands import GROUPS, Command
 from beatgrid.session import build_session
 from beatgrid.sources.layouts import WAREHOUSE_SOURCES, Layout
 from beatgrid.streaming.feed import Feed
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, groups: Mapping[str, Mapping[str, Command]] = GROUPS) -> None:
     """Run one command, and show its result or write it to a new folder."""
-    options = vars(_parser().parse_args(arguments))
+    commands = {name: command for group in groups.values() for name, command in group.items()}
+    options = vars(_parser(commands).parse_args(arguments))
     name = options.pop("command")
     if name is None:
-        print(listing())
+        print(listing(groups))
         return
     settings, output, shown = dict(options.pop("conf")), options.pop("output"), options.pop("show")
     if "inbox" in options:
@@ -27,26 +28,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "columns" in options:
         dialect = {key: options.pop(key) for key in ("date_format", "binary_shapes")}
         options["layouts"] = _layouts(dict(options.pop("columns")), dialect)
-    result = COMMANDS[name](build_session(f"beatgrid {name}", settings), **options)
+    result = commands[name](build_session(f"beatgrid {name}", settings), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(shown, truncate=60)
 
 
-def listing() -> str:
+def listing(groups: Mapping[str, Mapping[str, Command]] = GROUPS) -> str:
     """All commands by group, each with the first line of its description."""
     lines = []
-    for group, commands in GROUPS.items():
+    for group, commands in groups.items():
         lines += [group, *(f"  {name:34}{command.__doc__.splitlines()[0]}" for name, command in commands.items()), ""]
     return "\n".join(lines)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Mapping[str, Command]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="beatgrid", description=__doc__)
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND")
-    for name, command in COMMANDS.items():
-        _add_options(commands.add_parser(name, description=command.__doc__), command)
+    parsers = parser.add_subparsers(dest="command", metavar="COMMAND")
+    for name, command in commands.items():
+        _add_options(parsers.add_parser(name, description=command.__doc__), command)
     return parser
 
 

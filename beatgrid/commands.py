@@ -16,7 +16,8 @@ from beatgrid.streaming import crimes
 Command = Callable[..., DataFrame]
 
 
-def _commands_of(*modules: ModuleType) -> dict[str, Command]:
+def commands_of(*modules: ModuleType) -> dict[str, Command]:
+    """The functions of some modules that start with the parameters `spark` and `source`."""
     return {
         name: function
         for module in modules
@@ -28,12 +29,12 @@ def _commands_of(*modules: ModuleType) -> dict[str, Command]:
 
 
 GROUPS = {
-    "Warehouse": _commands_of(rebuild, publish, deliveries, extracts),
-    "Marts and maps": _commands_of(marts, maps),
-    "Data quality": _commands_of(conformance, quality, checks),
-    "Analyses": _commands_of(trends, subway, police, paths, hotspots, siting, boundaries),
-    "Models": _commands_of(forecast, blocks, reports, rhythms, outbreaks),
-    "Streams": _commands_of(crimes),
+    "Warehouse": commands_of(rebuild, publish, deliveries, extracts),
+    "Marts and maps": commands_of(marts, maps),
+    "Data quality": commands_of(conformance, quality, checks),
+    "Analyses": commands_of(trends, subway, police, paths, hotspots, siting, boundaries),
+    "Models": commands_of(forecast, blocks, reports, rhythms, outbreaks),
+    "Streams": commands_of(crimes),
 }
 
 COMMANDS = {name: command for group in GROUPS.values() for name, command in group.items()}
