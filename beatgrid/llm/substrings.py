@@ -1,7 +1,7 @@
 """Removing passages that occur earlier in the corpus, found through the symbols that recompression gives them.
 
 Every window of words is anchored at its longest interior symbol, and consecutive windows with one anchor make a
-stretch. Only stretches are shuffled, about one for six words. A stretch whose symbol nothing shares is new, and one
+stretch. Only stretches are shuffled, about one for seven words. A stretch whose symbol nothing shares is new, and one
 that equals an earlier stretch is repeated throughout. The rest share a symbol with different surroundings, as at the
 ends of a copied passage; only their windows are compared one by one. Words are compared by 64-bit hashes and windows
 by 128-bit hashes of those.
@@ -29,7 +29,7 @@ _STRETCHES = f"{KEY_SCHEMA}, start int, windows int, symbol bigint, content bigi
 _PRESETTLED_BYTES = 2**24
 
 
-def remove_repeated_substrings(docs: DataFrame, window: int = 20, rounds: int = 8) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, window: int = 20, rounds: int = 4) -> DataFrame:
     """Cut each word that lies in `window` consecutive words which also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words are split at white space and
@@ -44,7 +44,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, rounds: int =
     return rewritten(results.select("document", "result.*"), "n_words", "n_removed")
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 8) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 4) -> DataFrame:
     """Per document with repeats its key and `spans` of `size` words from `start`, which may overlap."""
     if window < 1:
         raise ValueError("a window has at least one word")
