@@ -16,6 +16,8 @@ from beatgrid.llm.words import NOT_ALPHANUMERIC, Words, chunks
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
+# Pooling keeps this many maxima of each filter (Kalchbrenner et al. 2014), which tells one stray word from several.
+PEAKS = 2
 
 _SPAN = max(WIDTHS)
 # All filters are stored at the greatest width; this marks the weights that each may use.
@@ -26,7 +28,7 @@ _BLANK = -1
 
 _EPOCHS, _BATCH = 4, 32
 _RATE, _EMBEDDING_RATE = 0.003, 0.002
-_CUE_PASSES, _CUE_DOUBT = 12, 2.0
+_CUE_PASSES, _CUE_DOUBT, _PURITY_POWER = 12, 3.0, 4
 
 
 @dataclass
@@ -57,16 +59,17 @@ class Network:
         return np.split(rows.reshape(-1, 2).take(kinds, axis=0), bounds[1:-1])
 
     def _forward(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """The logits, the pooled responses, and the inputs and rows of the window at which each filter peaks."""
-        padding = np.full((_SPAN, 2), _BLANK, np.int32)
+        """The logits, the pooled responses, and the inputs and rows of the windows at which each filter peaks."""
+        padding = np.full((_SPAN + PEAKS, 2), _BLANK, np.int32)
         rows = np.concatenate([part for text in texts for part in (text, padding)])
         vectors = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
         windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[::DIMENSIONS].copy()
-        spans = zip(offsets_of([len(text) + _SPAN for text in texts]), (max(len(text), 1) for text in texts))
-        peaks = np.array([at + (self.filters @ windows[at : at + size].T).argmax(axis=1) for at, size in spans])
+        spans = zip(offsets_of([len(text) + len(padding) for text in texts]), (max(len(text), PEAKS) for text in texts))
+        peaks = np.array([at + _peaks(self.filters @ windows[at : at + size].T) for at, size in spans])
         inputs = windows[peaks]
-        pooled = np.maximum((inputs * self.filters).sum(axis=2) + self.filter_biases, 0)
-        return (pooled * self.output).sum(axis=1) + self.bias, pooled, inputs, rows[peaks[..., None] + np.arange(_SPAN)]
+        pooled = np.maximum((inputs * self.filters).sum(axis=-1) + self.filter_biases, 0)
+        logits = (pooled * self.output).sum(axis=(1, 2)) + self.bias
+        return logits, pooled, inputs, rows[peaks[..., None] + np.arange(_SPAN)]
 
 
 def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, seed: int = 0) -> Network:
@@ -100,17 +103,26 @@ def _gradients(
     """The gradients of the summed logistic loss: for the dense weights, and for the words under the peaks."""
     logits, pooled, inputs, touched = network._forward(texts)
     errors = sigmoid(logits) - labels.astype(logits.dtype)
-    by_filter = errors[:, None] * network.output * (pooled > 0)
-    filters = (by_filter[..., None] * inputs).sum(axis=0) * _IN_WIDTH
+    by_filter = errors[:, None, None] * network.output * (pooled > 0)
+    filters, output = (by_filter[..., None] * inputs).sum(axis=(0, 1)) * _IN_WIDTH, np.tensordot(errors, pooled, 1)
     by_word = (by_filter[..., None] * network.filters).reshape(*touched.shape[:-1], DIMENSIONS)
-    return [filters, by_filter.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)], touched, by_word
+    return [filters, by_filter.sum(axis=(0, 1)), output, errors.sum(keepdims=True)], touched, by_word
+
+
+def _peaks(responses: np.ndarray) -> np.ndarray:
+    """For each filter, the places of its strongest responses."""
+    peaks = np.empty((PEAKS, len(responses)), np.int64)
+    for peak in peaks:
+        responses[np.arange(len(responses)), responses.argmax(axis=1, out=peak)] = -np.inf
+    return peaks
 
 
 def _untrained(buckets: np.ndarray, random: np.random.Generator) -> Network:
     """Small random weights, and a path from the first dimension through one filter of each width to the output."""
     embeddings = np.vstack([random.normal(0, 0.01, (len(buckets), DIMENSIONS)), np.zeros(DIMENSIONS)])
-    filters, output = random.normal(0, 0.2, _IN_WIDTH.shape) * _IN_WIDTH, random.normal(0, 0.2, len(_IN_WIDTH))
-    filters[::FILTERS_PER_WIDTH, 0] = output[::FILTERS_PER_WIDTH] = 2
+    filters = random.normal(0, 0.2, _IN_WIDTH.shape) * _IN_WIDTH
+    output = random.normal(0, 0.2, (PEAKS, len(filters)))
+    filters[::FILTERS_PER_WIDTH, 0], output[:, ::FILTERS_PER_WIDTH] = 2, 1
     weights = embeddings, filters, np.zeros(len(filters)), output, np.array([-3])
     return Network(buckets, *(array.astype(np.float32) for array in weights))
 
@@ -136,17 +148,20 @@ def _common_buckets(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _cues(texts: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """For each row, the chance that it alone gives a text label 1: a noisy-or model, by expectation maximization."""
+    """For each row, the chance that it alone gives a text label 1: a noisy-or model, by expectation maximization.
+
+    A row that nearly always comes with label 1 stays a cue even if others explain all its texts.
+    """
     present = [_distinct(text[text != _BLANK]) for text in texts]
     positive = [rows for rows, label in zip(present, labels) if label]
     nothing = np.zeros(0, np.int32)
     rows, owners = np.concatenate([nothing, *positive]), np.repeat(np.arange(len(positive)), [*map(len, positive)])
     exposure = np.bincount(np.concatenate([nothing, *present]), minlength=size) + _CUE_DOUBT
-    cues = np.bincount(rows, minlength=size) / exposure
+    cues = purity = np.bincount(rows, minlength=size) / exposure
     for _ in range(_CUE_PASSES):
         explained = -np.expm1(np.bincount(owners, np.log1p(-cues)[rows]) - 0.01)
         cues = cues * np.bincount(rows, 1 / explained[owners], size) / exposure
-    return cues
+    return np.maximum(cues, purity**_PURITY_POWER)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
