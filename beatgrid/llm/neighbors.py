@@ -34,7 +34,7 @@ def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    recall: float = 0.95,
+    recall: float = 0.98,
     trees: int = 64,
     task_rows: int = 8_192,
     seed: int = 0,
