@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
 from beatgrid.functions.geometry import is_finite
 
 DECIMAL = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A quoted field up to its closing quote, and a field that has quotes only if it is quoted.
+OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_STRICT_FIELD = rf'(?:{OPEN_FIELD}"|[^",]*+)'
 
 
 def matches(text: str, pattern: str) -> str:
@@ -42,16 +46,24 @@ def without_carriage_return(line: str) -> str:
     return rf"IF(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
-def csv_fields(record: str) -> str:
-    """The fields of one comma-separated record, or null if its quoting is malformed.
+def lenient_field(separator: str) -> str:
+    """The pattern of a field in which a quote is an ordinary character, unless the field starts with one."""
+    return rf'(?:{OPEN_FIELD}"|[^"{separator}][^{separator}]*+|)'
+
+
+def written_fields(record: str, separator: str = ",", field: str = _STRICT_FIELD) -> str:
+    """The fields of one record with their quotes, or null if its quoting is malformed.
 
-    An unquoted empty field is null and a quoted one is empty text. `from_csv` is no substitute: it
-    repairs stray and unclosed quotes without telling.
+    `from_csv` is no substitute: it repairs stray and unclosed quotes without telling.
     """
-    terminated = f"concat({record}, ',')"
-    written = f"regexp_extract_all({terminated}, r'({_CSV_FIELD}),')"
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), nullif(f, ''))"""
+    terminated, end = f"concat({record}, '{separator}')", re.escape(separator)
     return f"""CASE
-        WHEN NOT contains({record}, '"') THEN transform(split({record}, ','), f -> nullif(f, ''))
-        WHEN {matches(terminated, f"(?:{_CSV_FIELD},)++")} THEN transform({written}, f -> {unquoted})
+        WHEN NOT contains({record}, '"') THEN split({record}, r'{end}')
+        WHEN {matches(terminated, f"(?:{field}{end})++")} THEN regexp_extract_all({terminated}, r'({field}){end}')
     END"""
+
+
+def unquoted(field: str) -> str:
+    """The text of a written field. An unquoted empty field is null and a quoted one is empty text."""
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), nullif({field}, ''))"""

@@ -2,78 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from beatgrid.concurrency import run_together
 from beatgrid.frames import computed_once, exprs, union_all
-from beatgrid.functions.text import csv_fields, fits, without_carriage_return
+from beatgrid.functions.text import fits, unquoted, without_carriage_return, written_fields
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.catalog import Sources
-from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES
-from beatgrid.sources.scratch import folder_or_new
+from beatgrid.sources.csv import UnreadableFiles
+from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES, TEXT
+from beatgrid.sources.scratch import checkpoint, folder_or_new, staged
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse.reports import source_id
 
 LINE = ["file_name", "line_no", "layout"]
+SAME_NUMBER = {"_layout": "layout", "_number": "source_id"}
 
 # What both layouts say about a crime, and the same with its coordinates as text.
 _DESCRIPTION = ["fecha", "franja_horaria", "tipo_delito", "subtipo_delito"]
 _CONTENT = [*_DESCRIPTION, "lat_text", "lon_text"]
 
+# Each file has a folder of its own. A digest keeps names apart that a file system would confuse or refuse.
+_FILE_KEY = "md5(file_name) AS file_key"
 
-def parse_lines(lines: DataFrame, layout: int) -> DataFrame:
-    """The lines of one layout, headers aside, with a `reason` if they are rejected and else their typed fields.
 
-    `source_id`, `lat_text` and `lon_text` keep those three fields as they were written.
-    """
-    fields = CRIME_LAYOUTS[layout].schema.fields
+@contextmanager
+def parsed_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """Split every line but the headers once, and keep its `fields`, or the `reason` to reject it, for the block."""
     misfits = [
-        f"WHEN NOT {fits(field.name, field.dataType)} AND {field.name} IS NOT NULL THEN 'bad_{field.name}'"
-        for field in fields
-        if not isinstance(field.dataType, StringType)
+        f"WHEN layout = {number} AND {misfit} THEN '{reason}'"
+        for number, layout in CRIME_LAYOUTS.items()
+        for reason, misfit in [
+            ("wrong_field_count", f"size(fields) != {len(layout.columns)}"),
+            *(
+                (f"bad_{field.name}", f"NOT {fits(_field(i), field.dataType)} AND {_field(i)} IS NOT NULL")
+                for i, field in enumerate(layout.schema)
+                if field.dataType != TEXT
+            ),
+        ]
     ]
     reason = f"""CASE
+        WHEN layout NOT IN {tuple(CRIME_LAYOUTS)} THEN 'unknown_layout'
         WHEN fields IS NULL THEN 'malformed_quoting'
-        WHEN size(fields) != {len(fields)} THEN 'wrong_field_count'
         {" ".join(misfits)}
-    END AS reason"""
-    records = lines.where(f"line_no != 1 AND layout = {layout}").selectExpr(
-        "*", f"{without_carriage_return('line_text')} AS record"
-    )
-    split = records.selectExpr("*", computed_once(fields=csv_fields("record")))
-    texts = split.selectExpr("*", *[f"get(fields, {i}) AS {field.name}" for i, field in enumerate(fields)])
-    return texts.selectExpr(
+    END"""
+    records = lines.where("line_no != 1").selectExpr("*", f"{without_carriage_return('line_text')} AS record")
+    fields = f"transform({written_fields('record')}, field -> {unquoted('field')})"
+    split = records.selectExpr("*", computed_once(fields=fields))
+    judged = split.selectExpr("*", computed_once(reason=reason))
+    rejected_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    with staged(judged.selectExpr(*LINE, rejected_text, "reason", "fields")) as rows:
+        yield rows
+
+
+def accepted_lines(parsed: DataFrame, layout: int) -> DataFrame:
+    """The typed fields of a layout's lines. `source_id`, `lat_text` and `lon_text` keep three as they were written."""
+    schema = CRIME_LAYOUTS[layout].schema
+    written = {name: _field(number) for number, name in enumerate(schema.names)}
+    return parsed.where(f"reason IS NULL AND layout = {layout}").selectExpr(
         *LINE,
-        "line_text",
-        reason,
-        *[f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields],
-        f"{fields[0].name} AS source_id",
-        "lat AS lat_text",
-        "lon AS lon_text",
+        *[f"try_cast({written[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema],
+        f"{_field(0)} AS source_id",
+        f"{written['lat']} AS lat_text",
+        f"{written['lon']} AS lon_text",
     )
 
 
 def stage_lines(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Store the accepted lines in one typed table per layout, and the others in a quarantine.
+    """Add the accepted lines to one typed table per layout, and the others to a quarantine.
 
-    Returns what the layouts' accepted lines have in common, and the quarantine, both as read back.
+    A file that is delivered again replaces its own earlier lines and no others. Returns what the accepted lines of
+    all deliveries have in common, and the whole quarantine.
     """
     spark = lines.sparkSession
-    parsed = {layout: parse_lines(lines, layout) for layout in CRIME_LAYOUTS}
-    unknown = lines.where(f"line_no != 1 AND layout NOT IN {tuple(CRIME_LAYOUTS)}")
-    rejected = union_all(
-        rows.where("reason IS NOT NULL").selectExpr(*LINE, "line_text", "reason")
-        for rows in [*parsed.values(), unknown.selectExpr("*", "'unknown_layout' AS reason")]
-    )
-    tables = {f"layout_{n}": rows.where("reason IS NULL").drop("line_text", "reason") for n, rows in parsed.items()}
-    tables["quarantine"] = rejected
-    *staged, quarantine = run_together(
-        spark, [partial(Table(spark, f"{target}/{name}").replace, rows) for name, rows in tables.items()]
-    )
-    return union_all(rows.selectExpr(*LINE, "source_id", *_CONTENT) for rows in staged), quarantine
+    with parsed_lines(lines) as parsed:
+        files = [row.file_key for row in lines.selectExpr(_FILE_KEY).distinct().collect()]
+        tables = {f"layout_{layout}": accepted_lines(parsed, layout) for layout in CRIME_LAYOUTS}
+        tables["quarantine"] = _rejected(parsed)
+        tables["without_id"] = parsed.where(f"reason IS NULL AND {_field(0)} IS NULL").select(*LINE, "fields")
+
+        def add(name: str) -> DataFrame:
+            rows = tables[name].selectExpr("*", _FILE_KEY)
+            return Table(spark, f"{target}/{name}").replace(rows, partition_by=["file_key"], only=files)
+
+        *accepted, quarantine, _ = run_together(spark, [partial(add, name) for name in tables])
+    return union_all(rows.selectExpr(*LINE, "source_id", *_CONTENT) for rows in accepted), quarantine
 
 
 def stage_crime_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -86,62 +103,107 @@ def stage_crime_files(spark: SparkSession, source: str, target: str | None = Non
     return described.unionByName(rejected.selectExpr(*LINE, "false AS accepted"), allowMissingColumns=True)
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows after the latest change to each report number has replaced all rows with that number.
+def replace_staging_table(lines: DataFrame, layout: int, target: str) -> DataFrame:
+    """Make the lines that fit a layout, whichever they claim, its whole staging table, and quarantine the others.
 
-    A row remembers the line that it came from, so merging a delivery again, or an older one, changes nothing.
-    Only the rows that a change touches are shuffled, and many rows under one number collapse before that.
+    Returns each file's number of `records` and of `readable` ones. If a file has records but none that is readable,
+    nothing is written and `UnreadableFiles` is raised, with those numbers as its `report`. No files change nothing.
     """
-    numbers = Lookup(changes.selectExpr("layout AS _layout", "source_id AS _source_id").distinct())
-    same_number = {"_layout": "layout", "_source_id": "source_id"}
-    arriving = changes.selectExpr("*", "'inserted' AS outcome")
-    rivals = numbers.join(stored, same_number, "left_semi").unionByName(arriving)
-    winners = rivals.groupBy("layout", "source_id").agg(
-        *exprs(
-            f"max(struct(file_name, line_no, {', '.join(_CONTENT)})) AS latest",
-            "IF(bool_and(outcome = 'inserted'), 'inserted', 'updated') AS outcome",
+    spark = lines.sparkSession
+    with parsed_lines(lines.selectExpr("* EXCEPT (layout)", f"{layout} AS layout")) as parsed:
+        counts = parsed.groupBy("file_name").agg(*exprs("count(1) AS records", "count_if(reason IS NULL) AS readable"))
+        report = checkpoint(lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0))
+        if report.isEmpty():
+            return report
+        if unreadable := report.where("records > 0 AND readable = 0").collect():
+            raise UnreadableFiles(CRIME_LAYOUTS[layout], [row.file_name for row in unreadable], report)
+        Table(spark, f"{target}/quarantine_{layout}").replace(_rejected(parsed))
+        rows = accepted_lines(parsed, layout).selectExpr("*", _FILE_KEY)
+        Table(spark, f"{target}/layout_{layout}").replace(rows, partition_by=["file_key"])
+    return report
+
+
+def refuse_unreadable_files(spark: SparkSession, source: str, target: str | None = None, layout: int = 1) -> DataFrame:
+    """Replace a layout's staging table by the delivered files, unless one of them has no readable record."""
+    with Sources(spark, source) as sources:
+        return replace_staging_table(sources.read(CRIME_LINES), layout, folder_or_new(spark, target, "deliveries"))
+
+
+class SourceRows:
+    """The uncleaned rows of both layouts as they were first stored, and beside them the winning `corrections`.
+
+    A merge scans two columns of the large table once and never rewrites it. Readers lay the corrections over it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.original, self.corrections = Table(spark, f"{path}/rows"), Table(spark, f"{path}/corrections")
+
+    def store(self, sources: Sources, labels: Sequence[str] = ()) -> DataFrame:
+        """Take the sources' crime rows as the original ones."""
+        rows = union_all(
+            sources.read(layout).selectExpr(
+                f"{number} AS layout",
+                f"{source_id(number)} AS source_id",
+                *_DESCRIPTION,
+                "string(lat) AS lat_text",
+                "string(lon) AS lon_text",
+            )
+            for number, layout in CRIME_LAYOUTS.items()
         )
-    )
-    untouched = numbers.join(stored, same_number, "left_anti")
-    return untouched.unionByName(winners.select("layout", "source_id", "latest.*", "outcome"))
+        return self.original.replace(rows, labels)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Let the latest of all `changes` so far to each report number stand for all rows with that number."""
+        numbered = changes.where("source_id IS NOT NULL").groupBy(*exprs("layout AS _layout", "source_id AS _number"))
+        winners = Lookup(numbered.agg(*exprs(f"max(struct(file_name, line_no, {', '.join(_CONTENT)})) AS latest")))
+        known = winners.join(self.original.read(), SAME_NUMBER, "left_semi").select("layout", "source_id").distinct()
+        outcome = "IF(source_id IS NULL, 'inserted', 'updated') AS outcome"
+        judged = winners.frame.join(known, *exprs("layout = _layout AND source_id = _number"), "left")
+        self.corrections.replace(judged.selectExpr("_layout AS layout", "_number AS source_id", "latest.*", outcome))
+
+    def corrected_numbers(self) -> Lookup:
+        """The `_layout` and `_number` of every correction, marked as `corrected`."""
+        corrections = self.corrections.read()
+        return Lookup(corrections.selectExpr("layout AS _layout", "source_id AS _number", "true AS corrected"))
+
+    def read(self) -> DataFrame:
+        """The current rows. `outcome` tells whether one was `kept`, or `updated` or `inserted` by a delivery."""
+        rows = self.original.read().selectExpr("*", "'kept' AS outcome")
+        if self.corrections.version is None:
+            return rows
+        kept = self.corrected_numbers().join(rows, SAME_NUMBER, "left_anti")
+        return kept.unionByName(self.corrections.read().drop("file_name", "line_no"))
+
+    def as_raw(self) -> dict[int, DataFrame]:
+        """The current rows by layout, with those of the sources' columns that the warehouse is made from."""
+        rows = self.read().selectExpr("*", "string(NULL) AS barrio", "string(NULL) AS uso_armas", "int(NULL) AS anio")
+        first = ["source_id AS id", *(f"try_cast({c}_text AS double) AS {c}" for c in ("lat", "lon"))]
+        second = ["source_id AS id_mapa", "lat_text AS lat", "lon_text AS lon"]
+        return {n: rows.where(f"layout = {n}").selectExpr("*", *own) for n, own in ((1, first), (2, second))}
 
 
 def upsert_reissued_reports(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge delivered corrections and new reports into the stored source rows, which are stored first if missing.
 
-    `outcome` tells whether a row was `kept` from the sources, `updated` by a delivery or `inserted` by one.
+    All deliveries stay staged, so merging one again, or an older one after a newer, changes nothing.
     """
     target = folder_or_new(spark, target, "source_rows")
-    table = Table(spark, f"{target}/rows")
+    rows = SourceRows(spark, target)
     with Sources(spark, source) as sources:
-        stored, (accepted, _) = run_together(
+        _, (changes, _) = run_together(
             spark,
             [
-                lambda: table.read() if table.version else table.replace(_source_rows(sources)),
+                lambda: rows.original.version or rows.store(sources),
                 lambda: stage_lines(sources.read(CRIME_LINES), f"{target}/deliveries"),
             ],
         )
-    merged, _ = run_together(
-        spark,
-        [
-            lambda: table.replace(merge_changes(stored, accepted.where("source_id IS NOT NULL"))),
-            lambda: Table(spark, f"{target}/deliveries/without_id").replace(accepted.where("source_id IS NULL")),
-        ],
-    )
-    return merged.selectExpr("layout", "source_id", *_DESCRIPTION, "outcome")
-
-
-def _source_rows(sources: Sources) -> DataFrame:
-    return union_all(
-        sources.read(layout).selectExpr(
-            f"{number} AS layout",
-            f"{source_id(number)} AS source_id",
-            *_DESCRIPTION,
-            "string(lat) AS lat_text",
-            "string(lon) AS lon_text",
-            "string(NULL) AS file_name",
-            "bigint(NULL) AS line_no",
-            "'kept' AS outcome",
-        )
-        for number, layout in CRIME_LAYOUTS.items()
-    )
+    rows.merge(changes)
+    return rows.read().selectExpr("layout", "source_id", *_DESCRIPTION, "outcome")
+
+
+def _field(number: int) -> str:
+    return f"get(fields, {number})"
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").select(*LINE, "line_text", "reason")

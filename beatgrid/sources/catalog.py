@@ -7,14 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once
-from beatgrid.sources.csv import MALFORMED, read_csv, read_csv_files
+from beatgrid.sources.csv import MALFORMED, read_csv, stage_csv
 from beatgrid.sources.files import Folder, digest
 from beatgrid.sources.layouts import Layout
 from beatgrid.sources.scratch import new_folder
 
 
 class Sources:
-    """Finds a table as `NAME.parquet`, or else as any number of `NAME*.csv`; each may be a file or a folder.
+    """Finds a table as `NAME.parquet` or as any number of `NAME*.csv`; each may be a file or a folder.
 
     CSV is parsed once, into a staging table in the shared folder, which `close` discards. `layouts`
     stand in for the declared layouts of the same name, for files with another column order or dialect.
@@ -65,11 +65,18 @@ class Sources:
         """A digest that changes when the files of a table, or the way they are read, change."""
         return digest(self._actual(layout), self._folder.fingerprint(self._pattern(layout)))
 
+    def size(self, layout: Layout) -> int:
+        """The bytes of a table's files."""
+        return sum(self._folder.sizes(self._pattern(layout)).values())
+
     def _actual(self, layout: Layout) -> Layout:
         return self._layouts.get(layout.name, layout)
 
     def _is_parquet(self, layout: Layout) -> bool:
-        return self._folder.contains(f"{layout.name}.parquet")
+        found = self._folder.contains(f"{layout.name}.parquet")
+        if found and (ignored := self._folder.names(f"{layout.name}*.csv")):
+            raise ValueError(f"{self._folder.path} has both {layout.name}.parquet and {', '.join(ignored)}")
+        return found
 
     def _pattern(self, layout: Layout) -> str:
         return f"{layout.name}.parquet" if self._is_parquet(layout) else f"{layout.name}*.csv"
@@ -84,13 +91,10 @@ class _Staging:
 
     @once
     def rows(self) -> DataFrame:
-        spark = self._source.spark
-        files = self._source.sizes(self._pattern)
+        files = list(self._source.sizes(self._pattern))
         if not files:
             raise FileNotFoundError(f"{self._source.path} has neither {self._layout.name}.parquet nor {self._pattern}")
-        parsed = read_csv_files(spark, files, self._layout)
-        parsed.write.parquet(self.folder.path)
-        return spark.read.schema(parsed.schema).parquet(self.folder.path)
+        return stage_csv(self._source.spark, files, self._layout, self.folder.reserve("attempt").path)
 
 
 def _none_malformed(rows: DataFrame) -> DataFrame:

@@ -1,53 +1,55 @@
 """CSV as the sources write it: UTF-8 with a header, bound by position, with quotes doubled inside quotes.
 
-An unquoted empty field is null and a quoted one is empty text. Nothing is trimmed. Rows that are read have
-the extra column `MALFORMED`, which holds the text of the records that misfit their layout.
+A quote opens a field only at the field's start. An unquoted empty field is null and a quoted one is empty text.
+Nothing is trimmed, and blank lines are skipped. Rows that are read have the extra column `MALFORMED`, which holds
+the text of the records that misfit their layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from beatgrid.concurrency import run_together
-from beatgrid.frames import computed_once, union_all
-from beatgrid.functions.text import without_carriage_return
+from beatgrid.frames import computed_once
+from beatgrid.functions.text import lenient_field, unquoted, without_carriage_return, written_fields
 from beatgrid.functions.wkb import shape_from_wkb
 from beatgrid.functions.wkt import shape_to_wkt
-from beatgrid.sources.layouts import TEXT, Layout, schema_of
-from beatgrid.sources.records import read_records
+from beatgrid.sources.layouts import DATE, TEXT, Layout
+from beatgrid.sources.records import FILE_ID, read_pieces, records_of_edges
 
 MALFORMED = "_malformed"
 
-WHOLE_FILE_SETTING = "spark.beatgrid.wholeFileBytes"
-DEFAULT_WHOLE_FILE_LIMIT = 2**30
 
-# Spark reads `""` as null too, unless null is given a spelling of its own. This one is made of noncharacters.
-_NULL_SPELLING = chr(0xFDD0) + chr(0xFDD1)
+class UnreadableFiles(ValueError):
+    """Some files have records, but none that fits the layout. They are misrouted or ruined, and nothing is loaded."""
+
+    def __init__(self, layout: Layout, files: Sequence[str], report: DataFrame | None = None):
+        super().__init__(f"no record fits {layout.name} in {', '.join(sorted(files))}")
+        self.report = report
 
 
 def read_csv(reader: DataFrameReader | DataStreamReader, path: str | list[str], layout: Layout) -> DataFrame:
-    """Read files, or a stream of them, each in a task of its own."""
-    return _typed(reader.schema(_as_written(layout)).options(**_parsing(layout), multiLine=True).csv(path), layout)
+    """Read files, or a stream of them, in as many tasks as their size calls for."""
+    pieces = read_pieces(reader, path, layout)
+    return _parse(pieces.select("record").union(records_of_edges(pieces, layout).select("record")).dropna(), layout)
 
 
-def read_csv_files(spark: SparkSession, sizes: Mapping[str, int], layout: Layout) -> DataFrame:
-    """Read files of known sizes. Those too large for one task are split, unless their quotes are damaged."""
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
-    # A file that is no more than one core's share of the work holds nothing up.
-    limit = max(limit, sum(sizes.values()) // max(spark.sparkContext.defaultParallelism, 2))
-    large = [file for file, size in sizes.items() if size > limit]
-    records = dict(zip(large, run_together(spark, [partial(read_records, spark, file) for file in large])))
-    whole = [file for file in sizes if records.get(file) is None]
-    parts = [read_csv(spark.read, whole, layout)] if whole else []
-    if split := [texts for texts in records.values() if texts is not None]:
-        parts.append(_parse_records(union_all(split), layout))
-    return union_all(parts)
+def stage_csv(spark: SparkSession, files: list[str], layout: Layout, folder: str) -> DataFrame:
+    """Scan files once, keep their rows as Parquet in a new folder, and return them. Raises `UnreadableFiles`."""
+    parsed = _parse(read_pieces(spark.read, files, layout), layout)
+    parsed.write.parquet(f"{folder}/inner")
+    inner = spark.read.schema(parsed.schema).parquet(f"{folder}/inner")
+    _parse(records_of_edges(inner, layout), layout).write.parquet(f"{folder}/edges")
+    rows = spark.read.schema(parsed.schema).parquet(f"{folder}/inner", f"{folder}/edges").where("edge.split IS NULL")
+    by_file = rows.groupBy("file").agg(F.expr(f"bool_or({MALFORMED} IS NULL) AS readable"))
+    if unreadable := [row.file for row in by_file.where("NOT readable").collect()]:
+        named = spark.read.text(files).where(F.expr(FILE_ID).isin(unreadable)).select("_metadata.file_path")
+        raise UnreadableFiles(layout, [row.file_path for row in named.distinct().collect()])
+    return rows.drop("file", "edge")
 
 
 def write_csv(rows: DataFrame, path: str, layout: Layout, rows_per_file: int = 1_000_000) -> None:
@@ -55,44 +57,33 @@ def write_csv(rows: DataFrame, path: str, layout: Layout, rows_per_file: int = 1
     columns = [f"concat({name}, '.0') AS {name}" if name in layout.fractional_ids else name for name in layout.columns]
     (
         rows.selectExpr(*columns)
-        .write.options(**_dialect(layout), lineSep=layout.line_end, maxRecordsPerFile=rows_per_file)
+        .write.options(header=True, sep=layout.separator, escape='"', dateFormat=layout.date_format)
+        .options(lineSep=layout.line_end, maxRecordsPerFile=rows_per_file)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
 
-def _dialect(layout: Layout) -> dict[str, str]:
-    return {"header": "true", "sep": layout.separator, "escape": '"', "dateFormat": layout.date_format}
-
-
-def _parsing(layout: Layout) -> dict[str, str]:
-    return {**_dialect(layout), "nullValue": _NULL_SPELLING, "columnNameOfCorruptRecord": MALFORMED}
-
-
-def _as_written(layout: Layout) -> StructType:
-    types = {field.name: TEXT if field.name in layout.fractional_ids else field.dataType for field in layout.schema}
-    return schema_of(**types, **{MALFORMED: TEXT})
-
-
-def _parse_records(records: DataFrame, layout: Layout) -> DataFrame:
-    """Parse as the reader of whole files does: it skips blank lines and turns a file's line ends into line feeds."""
+def _parse(records: DataFrame, layout: Layout) -> DataFrame:
+    """Replace `record` by its typed fields. In a file with CRLF, a line break in a field becomes a line feed."""
     text = rf"IF(endswith(record, '\r'), replace({without_carriage_return('record')}, '\r\n', '\n'), record)"
-    # `from_csv` takes this noncharacter for a line end and then garbles the next record too, so it never gets one.
-    unsafe = F.col("record").contains(chr(0xFFFF))
-    fields = F.from_csv(F.when(unsafe, ",").otherwise(F.expr(text)), _as_written(layout).toDDL(), _parsing(layout))
-    rows = records.where(r"record NOT IN ('', '\r')").select("record", F.inline(F.array(fields)))
-    return _typed(rows.withColumn(MALFORMED, F.when(unsafe, F.col("record")).otherwise(F.col(MALFORMED))), layout)
-
-
-def _typed(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Turn the fields that Spark's parser cannot into their declared form."""
-    columns = {name: name for name in layout.columns}
-    misfit = "false"
-    for name in layout.fractional_ids:
-        columns[name] = rf"try_cast(regexp_replace({name}, r'\.0*\z', '') AS bigint)"
-        misfit += f" OR {name} IS NOT NULL AND {columns[name]} IS NULL"
-    if layout.binary_shapes and "multipolygon" in columns:
-        rows, columns["multipolygon"] = rows.withColumn("shape", shape_from_wkb("multipolygon")), shape_to_wkt("shape")
-    columns[MALFORMED] = f"coalesce({MALFORMED}, IF({misfit}, to_csv(struct({', '.join(layout.columns)})), NULL))"
-    # Spark checks only the fields that a query reads. Reading all makes every query reject the same records.
-    return rows.selectExpr(computed_once(**columns))
+    fields = written_fields("record", layout.separator, lenient_field(layout.separator))
+    others = [name for name in records.columns if name != "record"]
+    split = records.selectExpr(*others, computed_once(record=text)).where("NOT record <=> ''")
+    texts = split.selectExpr("*", computed_once(fields=fields)).selectExpr(
+        "*", *[f"{unquoted(f'get(fields, {number})')} AS {name}" for number, name in enumerate(layout.columns)]
+    )
+    values = {field.name: _typed(field.name, field.dataType, layout) for field in layout.schema}
+    sound = [f"({name} IS NULL OR {value} IS NOT NULL)" for name, value in values.items() if value != name]
+    if layout.binary_shapes and "multipolygon" in values:
+        texts, values["multipolygon"] = texts.withColumn("shape", shape_from_wkb("multipolygon")), shape_to_wkt("shape")
+    malformed = f"IF({' AND '.join([f'size(fields) = {len(values)}', *sound])}, NULL, record) AS {MALFORMED}"
+    return texts.selectExpr(*others, *[f"{value} AS {name}" for name, value in values.items()], malformed)
+
+
+def _typed(name: str, data_type: DataType, layout: Layout) -> str:
+    if name in layout.fractional_ids:
+        return rf"try_cast(regexp_replace({name}, r'\.0*\z', '') AS bigint)"
+    if data_type == DATE:
+        return f'try_to_date({name}, "{layout.date_format}")'
+    return name if data_type == TEXT else f"try_cast({name} AS {data_type.simpleString()})"

@@ -14,7 +14,7 @@ class Layout:
     """A source's name, columns and CSV dialect.
 
     `fractional_ids` are integer columns written like `1.0`. With `binary_shapes`, outlines are written as
-    hexadecimal well-known binary instead of text.
+    hexadecimal well-known binary instead of text. Quoted line breaks may stretch a record over `record_lines`.
     """
 
     name: str
@@ -24,6 +24,7 @@ class Layout:
     date_format: str = "yyyy-MM-dd"
     fractional_ids: tuple[str, ...] = ()
     binary_shapes: bool = False
+    record_lines: int = 256
 
     @property
     def columns(self) -> list[str]:
@@ -71,9 +72,9 @@ SUBWAY_STATIONS = Layout(
 POLICE_STATIONS = Layout(
     "raw_police_stations",
     schema_of(
-        id=BIGINT,
         lon=DOUBLE,
         lat=DOUBLE,
+        id=BIGINT,
         nombre=TEXT,
         calle=TEXT,
         altura=TEXT,

@@ -1,58 +1,111 @@
-"""Reading a large CSV file in many tasks, although its quoted fields may hold line breaks.
+"""Joining the lines of CSV files into records, by one rule however the files are split between tasks.
 
-Spark gives such a file to a single task. Here it is read as text, in the usual splits. Counting quotes tells
-which splits begin inside a field, and only those are shuffled, to join the split before them.
+A line that ends inside a quoted field begins a record of several lines only if that record closes, within the
+layout's `record_lines`, with the right number of fields. Otherwise it stands alone, so a stray quote costs one line.
+
+A task cannot know how the split before its own ended. It reads what lies between the first and the last place that
+no record can cross, and passes the few lines outside of those on as `edge`, to be joined with their neighbors.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
+
+from beatgrid.functions.text import OPEN_FIELD, lenient_field
+from beatgrid.sources.layouts import Layout
 
-from beatgrid.frames import exprs
+FILE_ID = "xxhash64(_metadata.file_path)"
 
-# More splits than this in a row that begin inside a field are taken as the work of a stray quote.
-_LONGEST_RUN = 8
+_PIECES = "file bigint, record string, edge struct<split: bigint, is_head: boolean, lines: array<string>>"
+_EDGE = pa.struct({"split": pa.int64(), "is_head": pa.bool_(), "lines": pa.list_(pa.string())})
 
 
-def read_records(spark: SparkSession, file: str) -> DataFrame | None:
-    """The text of each `record` after the header, or None if the file's quotes do not pair up."""
-    lines = spark.read.text(file, lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        "value",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+def read_pieces(reader: DataFrameReader | DataStreamReader, paths: str | list[str], layout: Layout) -> DataFrame:
+    """Each `file`'s id with either a `record` or an `edge`. Headers are left out."""
+    lines = reader.text(paths, lineSep="\n").selectExpr(
+        f"{FILE_ID} AS file", "_metadata.file_block_start AS split", "make_valid_utf8(value) AS value"
     )
-    runs, in_quotes = [], False
-    # One row per split is no more than Spark itself keeps to schedule the scan.
-    for split, odd in sorted(lines.groupBy("split").agg(*exprs("sum(odd) % 2 = 1")).collect()):
-        if not in_quotes:
-            runs.append([])
-        runs[-1].append(split)
-        in_quotes ^= odd
-    if in_quotes or any(len(run) > _LONGEST_RUN for run in runs):
-        return None
-
-    run_starts = ", ".join(f"{split}L, {run[0]}L" for run in runs if len(run) > 1 for split in run)
-    if run_starts:
-        lines = lines.selectExpr("*", f"map({run_starts})[split] AS run")
-        gathered = lines.where("run IS NOT NULL").repartition("run").sortWithinPartitions("split", "place")
-        lines = lines.where("run IS NULL").union(gathered)
-    return lines.select("split", "value", "odd").mapInArrow(_join_lines, "record string")
-
-
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of a task, which ends outside quotes, into records."""
-    unfinished, header_seen = [], False
-    for batch in batches:
-        lines = pa.concat_batches([*unfinished, batch])
-        ends = np.append(0, np.flatnonzero(np.cumsum(lines["odd"]) % 2 == 0) + 1)
-        unfinished = [lines.slice(ends[-1])]
-        records = pc.binary_join(pa.ListArray.from_arrays(ends, lines["value"].cast(pa.string())), "\n")
-        header = -1 if header_seen else lines["split"].take(ends[:-1]).index(0).as_py()
-        header_seen |= header >= 0
-        yield pa.record_batch({"record": records.filter(np.arange(len(records)) != header)})
+    return lines.mapInArrow(partial(_cut_splits, layout=layout), _PIECES)
+
+
+def records_of_edges(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """The `file` and `record` of all that lies in the edges."""
+
+    def stitch(edges: pa.Table) -> pa.Table:
+        stretches = [[]]
+        for edge in sorted(edges["edge"].to_pylist(), key=lambda edge: (edge["split"], not edge["is_head"])):
+            stretches[-1] += edge["lines"]
+            if edge["is_head"]:
+                stretches.append([])
+        arrays = [pa.array(lines, pa.string()) for lines in stretches]
+        records = pa.chunked_array([_joined(lines, _spans(lines, layout), 0, len(lines)) for lines in arrays])
+        return pa.table({"file": pa.repeat(edges["file"][0], len(records)), "record": records})
+
+    edges = pieces.where("edge IS NOT NULL").select("file", "edge")
+    return edges.groupBy("file").applyInArrow(stitch, "file bigint, record string")
+
+
+def _cut_splits(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for (file, split), parts in groupby(_by_split(batches), key=lambda part: part[0]):
+        for piece in _cut_split((lines for _, lines in parts), split, layout):
+            kinds = pa.string(), _EDGE
+            record, edge = (piece if piece.type == kind else pa.nulls(len(piece), kind) for kind in kinds)
+            yield pa.record_batch({"file": np.full(len(piece), file), "record": record, "edge": edge})
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Array]]:
+    for batch in filter(len, batches):
+        places = np.column_stack([batch["file"], batch["split"]])
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(places, axis=0).any(axis=1)) + 1, len(batch)]):
+            yield tuple(places[start].tolist()), batch["value"][start:end].cast(pa.string())
+
+
+def _cut_split(parts: Iterator[pa.Array], split: int, layout: Layout) -> Iterator[pa.Array]:
+    """Arrays of records, and before and after them the edges."""
+    pending, in_step = pa.array([], pa.string()), split == 0
+    for number, part in enumerate(parts):
+        pending = pa.concat_arrays([pending, part[1:] if split == number == 0 else part])
+        spans, free = _spans(pending, layout), np.arange(len(pending)) <= len(pending) - layout.record_lines
+        free[: 0 if in_step else layout.record_lines] = False
+        for first, last in spans:
+            free[first + 1 : last + 1] = False
+        if free.any():
+            start, stop = np.flatnonzero(free)[[0, -1]]
+            if not in_step:
+                yield pa.array([(split, True, pending[:start].to_pylist())], _EDGE)
+            yield _joined(pending, spans, start, stop)
+            pending, in_step = pending[stop:], True
+    yield pa.array([(split, False, pending.to_pylist())], _EDGE)
+
+
+def _spans(lines: pa.Array, layout: Layout) -> list[tuple[int, int]]:
+    """The first and last line of each record of several lines that could begin anywhere."""
+    field, separator = lenient_field(layout.separator), re.escape(layout.separator)
+    unclosed = f"(?:{field}{separator})*{OPEN_FIELD}"
+    whole = rf"(?:{field}{separator}){{{len(layout.columns) - 1}}}{field}\r?"
+    # Arrow's patterns never backtrack, and so know no possessive quantifiers.
+    openers = pc.match_substring_regex(lines, f"^{unclosed}$".replace("++", "+").replace("*+", "*"))
+    spans = []
+    for first in pc.indices_nonzero(openers).to_pylist():
+        following = range(first + 1, min(first + layout.record_lines, len(lines)))
+        last = next((line for line in following if not re.fullmatch(unclosed, f'"{lines[line]}')), None)
+        if last and re.fullmatch(whole, "\n".join(lines[first : last + 1].to_pylist())):
+            spans.append((first, last))
+    return spans
+
+
+def _joined(lines: pa.Array, spans: list[tuple[int, int]], start: int, stop: int) -> pa.Array:
+    """The records between two places that no span crosses. A span that begins inside a record is none."""
+    begins = np.ones(len(lines) + 1, bool)
+    for first, last in spans:
+        begins[first + 1 : last + 1] &= ~begins[first]
+    return pc.binary_join(pa.ListArray.from_arrays(np.flatnonzero(begins[start : stop + 1]) + start, lines), "\n")

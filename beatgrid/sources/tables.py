@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatgrid.sources.files import Folder, OwnFolder
 
+# By table, the folders that this process has written and not yet discarded. No others are ever deleted.
+_OWN_FOLDERS: dict[str, list[OwnFolder]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class _Version:
+    """A version is named after the `folder` that was written for it. Its `parts` may lie in earlier folders too."""
+
     number: int = 0
     folder: str | None = None
     schema: dict | None = None
     labels: Sequence[str] = ()
+    parts: Sequence[str] = ()
+
+    @property
+    def folders(self) -> set[str]:
+        return {self.folder, *(part.partition("/")[0] for part in self.parts)}
 
 
 class Table:
-    """A table that is replaced by writing a new folder and then a small file that points to it.
+    """A table that is changed by writing a new folder and then a small file that points to it.
 
     Spark's overwrite mode deletes the old rows before the new ones exist. Here a job that stops at any
     moment leaves the previous version readable, and a new version may be computed from the old one.
@@ -38,7 +50,7 @@ class Table:
 
     @property
     def version(self) -> str | None:
-        """A name that changes whenever the table is replaced; None before it is first written."""
+        """A name that changes whenever the table does; None before it is first written."""
         return self._latest().folder
 
     @property
@@ -48,10 +60,7 @@ class Table:
 
     def read(self, version: str | None = None) -> DataFrame:
         """The current version, or a named earlier one."""
-        latest = self._latest()
-        if latest.folder is None:
-            raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        return self._scan(version or latest.folder, StructType.fromJson(latest.schema))
+        return self._scan(self._named(version))
 
     def replace(
         self,
@@ -60,37 +69,75 @@ class Table:
         partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
         options: Mapping[str, str] | None = None,
+        only: Iterable[object] | None = None,
     ) -> DataFrame:
-        """Make `frame` the table's content and return it as read back.
+        """Make `frame` the table's content and return the table as read back.
 
-        `audit` sees the written rows before any reader does and vetoes them by raising.
+        With `only`, it replaces just the partitions with those plain values and those that it has rows for, and
+        the files of all others stay as they are. `audit` sees the table before any reader does and vetoes by raising.
         """
-        folder = self._root.reserve("data")
+        folder, before = self._root.reserve("data"), self._latest()
         try:
             frame.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.path)
-            written = self._scan(folder.name, frame.schema)
+            written = folder.names("*=*") if partition_by else []
+            parts = [f"{folder.name}/{name}" for name in written]
+            if only is not None:
+                replaced = {*written, *(f"{partition_by[0]}={value}" for value in only)}
+                parts += [part for part in before.parts if part.partition("/")[2] not in replaced]
+            version = _Version(before.number + 1, folder.name, frame.schema.jsonValue(), list(labels), parts)
+            rows = self._scan(version)
             if audit:
-                audit(written)
+                audit(rows)
         except BaseException:
             folder.discard()
             raise
-        version = _Version(self._latest().number + 1, folder.name, frame.schema.jsonValue(), list(labels))
+        _OWN_FOLDERS[self._root.path].append(folder)
         self._pointers.create_text(_pointer_name(version.number), json.dumps(asdict(version)))
         self._seen = version
         # A long-running writer clears up after itself, keeping one older version for readers in flight.
-        self._written.append(folder)
-        if len(self._written) > 2:
-            self._written.pop(0).discard()
-        return written
+        self._written = self._discard([*self._written, folder], version.folders | before.folders)
+        return rows
 
     def refresh(self, labels: Sequence[str], rows: Callable[[], DataFrame], **settings) -> DataFrame:
         """Replace the table by `rows()`, unless its current version already carries these labels."""
         return self.read() if self.labels == list(labels) else self.replace(rows(), labels, **settings)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that earlier or stopped runs left behind. They may be deleted once a run has completed."""
-        current = self.version
-        return [self._root.path_of(name) for name in self._root.names("data-*") if name != current]
+    def changed_since(self, version: str) -> list[str]:
+        """The values of the partitions that were written or removed after an earlier version."""
+        return sorted({part.partition("=")[2] for part in {*self._named(version).parts} ^ {*self._latest().parts}})
+
+    def obsolete_folders(self, spare: int = 0, pinned: Iterable[str] = ()) -> list[str]:
+        """Folders that neither the current version, nor `spare` earlier ones, nor the `pinned` ones need."""
+        needed = self._needed(spare, pinned)
+        return [self._root.path_of(name) for name in self._root.names("data-*") if name not in needed]
+
+    def clean(self, spare: int = 0, pinned: Iterable[str] = ()) -> None:
+        """Delete those of the `obsolete_folders` that this process wrote."""
+        self._discard(list(_OWN_FOLDERS[self._root.path]), self._needed(spare, pinned))
+
+    def _needed(self, spare: int, pinned: Iterable[str]) -> set[str]:
+        versions = [*islice(self._history(), spare + 1), *map(self._named, pinned)]
+        return {folder for version in versions for folder in version.folders}
+
+    def _discard(self, folders: list[OwnFolder], needed: set[str]) -> list[OwnFolder]:
+        """Discard the folders that are not needed, and return the others."""
+        own = _OWN_FOLDERS[self._root.path]
+        for folder in folders:
+            if folder.name not in needed and folder in own:
+                folder.discard()
+                own.remove(folder)
+        return [folder for folder in folders if folder.name in needed]
+
+    def _named(self, folder: str | None) -> _Version:
+        for version in self._history():
+            if folder in (None, version.folder):
+                return version
+        raise FileNotFoundError(f"no {folder or 'table'} has been written to {self._root.path}")
+
+    def _history(self) -> Iterator[_Version]:
+        """All versions, the latest first."""
+        latest = self._latest()
+        return (latest if number == latest.number else self._load(number) for number in range(latest.number, 0, -1))
 
     def _latest(self) -> _Version:
         latest = self._seen
@@ -102,11 +149,17 @@ class Table:
             else:
                 step //= 2
         if number > latest.number:
-            self._seen = latest = _Version(**json.loads(self._pointers.read_text(_pointer_name(number))))
+            self._seen = latest = self._load(number)
         return latest
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        scanned = self.spark.read.schema(schema).parquet(self._root.path_of(folder))
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._pointers.read_text(_pointer_name(number))))
+
+    def _scan(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        # These options let Spark find the partitions of one table in several folders.
+        reader = self.spark.read.schema(schema).options(basePath=self._root.path, ignoreInvalidPartitionPaths=True)
+        scanned = reader.parquet(*map(self._root.path_of, version.parts or [version.folder]))
         return scanned.selectExpr(*[f"`{name}`" for name in schema.names])
 
 

@@ -15,7 +15,7 @@ from beatgrid.functions.geometry import shape_counts
 from beatgrid.functions.wkb import shape_from_wkb, shape_to_wkb
 from beatgrid.functions.wkt import shape_from_wkt, shape_to_wkt
 from beatgrid.sources.catalog import Sources
-from beatgrid.sources.csv import MALFORMED, WHOLE_FILE_SETTING, write_csv
+from beatgrid.sources.csv import MALFORMED, UnreadableFiles, write_csv
 from beatgrid.sources.layouts import CRIMES_V1, NEIGHBORHOODS, POLICE_STATIONS, SUBWAY_STATIONS, WAREHOUSE_SOURCES
 from beatgrid.sources.scratch import shared_folder
 from beatgrid.sources.tables import Table
@@ -37,7 +37,6 @@ def test_a_large_file_with_line_breaks_in_its_fields_is_split(spark, configure,
     rows = [(i / 8, None, i, notes[i % 7], notes[i % 5]) for i in range(30_000)]
     layout = replace(SUBWAY_STATIONS, line_end=line_end)
     write_csv(small_frame(spark, rows, layout.schema.toDDL()).coalesce(1), f"{tmp_path}/{layout.name}.csv", layout)
-    configure(WHOLE_FILE_SETTING, "0")
     configure("spark.sql.files.maxPartitionBytes", "50000")
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     with Sources(spark, tmp_path) as sources:
@@ -45,21 +44,35 @@ def test_a_large_file_with_line_breaks_in_its_fields_is_split(spark, configure,
         assert len(sources.read(layout).inputFiles()) > 4
 
 
-def test_a_large_file_with_a_stray_quote_is_read_whole(spark, configure, tmp_path):
-    # The damaged line is made up for the test.
-    (tmp_path / "raw_subway_stations.csv").write_text('header\n1,2,3,Six" wide,A\n1,2,4,Next,A\n')
-    configure(WHOLE_FILE_SETTING, "0")
-    with Sources(spark, tmp_path) as sources:
-        assert_rows(sources.read(SUBWAY_STATIONS).select("id", "station"), [(3, 'Six" wide'), (4, "Next")])
-
-
-def test_a_noncharacter_in_a_split_file_spoils_no_other_record(spark, configure, tmp_path):
-    # The damaged line is made up for the test.
-    damaged = f"1,2,3,Odd,A{chr(0xFFFF)}B"
-    (tmp_path / "raw_subway_stations.csv").write_text(f"header\n{damaged}\n1,2,4,Next,A\n", encoding="utf-8")
-    configure(WHOLE_FILE_SETTING, "0")
-    with Sources(spark, tmp_path) as sources:
-        assert_rows(sources.read_all(SUBWAY_STATIONS).select("id", MALFORMED), [(None, damaged), (4, None)])
+@pytest.mark.parametrize("split_bytes", ["900", "9000", "900000"])
+def test_damage_costs_only_its_own_line_at_every_split_size(spark, configure, tmp_path, split_bytes):
+    # The damaged lines are made up for the test.
+    stations = {number: ("Plain", "Plain") for number in range(1000)}
+    stations |= {number: ('TV 32" wide',) * 2 for number in (20, 910)} | {30: (f"A{chr(0xFFFF)}B",) * 2}
+    stations |= {number: ('"two\n1,2,3,4,5\nlines"', "two\n1,2,3,4,5\nlines") for number in range(100, 900, 7)}
+    damaged = {10: '"unclosed', 400: '"closed" too early', 999: '"unclosed at the end'}
+    lines = [f"1,2,{number},{damaged.get(number, written)},A" for number, (written, _) in stations.items()]
+    (tmp_path / "raw_subway_stations.csv").write_text("\n".join(["header", "", *lines]), encoding="utf-8")
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    with Sources(spark, tmp_path, [replace(SUBWAY_STATIONS, record_lines=8)]) as sources:
+        good = [(number, station) for number, (_, station) in stations.items() if number not in damaged]
+        assert_rows(sources.read(SUBWAY_STATIONS).select("id", "station"), good)
+        assert_rows(sources.read_all(SUBWAY_STATIONS).select(MALFORMED).dropna(), [(lines[n],) for n in damaged])
+        assert len(sources.read(SUBWAY_STATIONS).inputFiles()) > 15_000 / int(split_bytes)
+
+
+def test_a_file_without_one_readable_record_is_refused_but_a_bare_header_is_not(spark, tmp_path):
+    for name, text in {"good": "header\n1,2,3,Here,A\n", "bare": "header\n", "wrong": "header\n1;2;3\n"}.items():
+        (tmp_path / f"raw_subway_stations_{name}.csv").write_text(text)
+    with Sources(spark, tmp_path) as sources, pytest.raises(UnreadableFiles, match=r"in [^,]*_wrong.csv$"):
+        sources.read(SUBWAY_STATIONS)
+
+
+def test_csv_beside_parquet_is_not_silently_ignored(spark, tmp_path):
+    (tmp_path / "raw_subway_stations.parquet").mkdir()
+    (tmp_path / "raw_subway_stations_new.csv").write_text("header\n")
+    with pytest.raises(ValueError, match="raw_subway_stations_new.csv"):
+        Sources(spark, tmp_path).read(SUBWAY_STATIONS)
 
 
 def test_outlines_may_be_written_as_well_known_binary(spark, awkward_city, tmp_path):
@@ -69,9 +82,9 @@ def test_outlines_may_be_written_as_well_known_binary(spark, awkward_city, tmp_p
         assert_same(RawCity(sources).neighborhoods(), awkward_city.neighborhoods())
 
 
-@pytest.mark.parametrize("whole_file_bytes", ["0", "1000"])
-def test_csv_is_bound_by_position_and_misfits_are_set_aside(spark, configure, tmp_path, whole_file_bytes):
-    configure(WHOLE_FILE_SETTING, whole_file_bytes)
+@pytest.mark.parametrize("split_bytes", ["30", "1000"])
+def test_csv_is_bound_by_position_and_misfits_are_set_aside(spark, configure, tmp_path, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     # The damaged lines are made up for the test.
     lines = ["a,b,c,d,e", '1.5,2.5,7.0,"Plaza, Ñ",', '1,2,9007199254740993,"",A']
     lines += ["1,2,7.5,Half,A", "x,2,8,Text,A", "1,2,9"]
@@ -84,11 +97,11 @@ def test_csv_is_bound_by_position_and_misfits_are_set_aside(spark, configure, tm
 def test_yearly_files_are_appended_and_may_have_their_own_dialect(spark, tmp_path):
     for year in (2016, 2017):
         (tmp_path / f"raw_crimes_v1_{year}.csv").write_text(f"header\n1,31/01/{year},5,Theft,,1,1,A,0.5,0.25\n")
-    (tmp_path / "raw_police_stations.csv").write_text("header\n0.25,0.5,3,North" + "," * 11 + "\n")
-    layouts = [replace(CRIMES_V1, date_format="dd/MM/yyyy"), POLICE_STATIONS.starting_with("lon", "lat", "id")]
+    (tmp_path / "raw_police_stations.csv").write_text("header\n3,0.25,0.5,North" + "," * 11 + "\n")
+    layouts = [replace(CRIMES_V1, date_format="dd/MM/yyyy"), POLICE_STATIONS.starting_with("id")]
     with Sources(spark, tmp_path, layouts) as sources:
         assert_rows(sources.read(CRIMES_V1).select("fecha"), [(date(2016, 1, 31),), (date(2017, 1, 31),)])
-        assert rows_of(sources.read(POLICE_STATIONS))[0][:4] == (3, 0.25, 0.5, "North")
+        assert rows_of(sources.read(POLICE_STATIONS))[0][:4] == (0.25, 0.5, 3, "North")
 
 
 def test_a_missing_source_is_named(spark, tmp_path):
@@ -147,6 +160,19 @@ def test_a_writer_discards_only_its_own_old_versions(spark, tmp_path):
     assert len(obsolete) == 2 and inherited in obsolete
 
 
+def test_replacing_some_partitions_leaves_the_files_of_the_others(spark, tmp_path):
+    def rows(*pairs):
+        return small_frame(spark, pairs, "year int, id int")
+
+    table = Table(spark, tmp_path)
+    files, first = table.replace(rows((1, 1), (2, 2), (3, 3)), partition_by=["year"]).inputFiles(), table.version
+    for number in range(3):
+        table.replace(rows((2, number), (4, 4)), partition_by=["year"], only=[3])
+    assert_rows(Table(spark, tmp_path).read(), [(1, 1), (2, 2), (4, 4)])
+    assert ["year=1" in file for file in set(files) & set(table.read().inputFiles())] == [True]
+    assert table.changed_since(first) == ["2", "3", "4"]
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     Table(spark, tmp_path).replace(spark.range(0).selectExpr("int(id) AS year", "id"), partition_by=["year"])
     assert Table(spark, tmp_path).read().dtypes == [("year", "int"), ("id", "bigint")]
