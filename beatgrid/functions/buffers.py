@@ -55,11 +55,6 @@ def in_buffer(dx: str, dy: str, radius: float) -> str:
     return f"({major} < {double(radius)} AND {' AND '.join(tests)})"
 
 
-def horizontal_half_chord(offset: str, radius: float) -> str:
-    """Half the width of a buffer at `offset` north or south of its center; negative beyond it."""
-    return _half_chord(offset, radius, [(side + 0.5) * SIDE_ANGLE for side in range(SIDES // 4)])
-
-
 def side_parallel_half_chord(offset: str, radius: float) -> str:
     """Half the chord that runs parallel to a side at `offset` from the center, up to the apothem."""
     return _half_chord(offset, radius, [(side + 1) * SIDE_ANGLE for side in range(SIDES // 4)])

@@ -23,11 +23,11 @@ def cut_into_cells(edges: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndar
     """The column, the row and the `FIELDS` of each trapezoid, from upward edges (x1, y1, x2, y2)."""
     walls, (west, east, low, high) = _trapezoids(edges)
 
-    part, row = _each_between(np.floor(low * scale), np.floor(high * scale))
+    part, row = each_between(np.floor(low * scale), np.floor(high * scale))
     west, east = west[part], east[part]
     low, high = np.maximum(low[part], row / scale), np.minimum(high[part], _just_below((row + 1) / scale))
-    west_ends, east_ends = ([_x_at(walls[side], y) * scale for y in (low, high)] for side in (west, east))
-    part, column = _each_between(np.floor(np.minimum(*west_ends) - _MARGIN), np.floor(np.maximum(*east_ends) + _MARGIN))
+    west_ends, east_ends = ([x_at(walls[side], y) * scale for y in (low, high)] for side in (west, east))
+    part, column = each_between(np.floor(np.minimum(*west_ends) - _MARGIN), np.floor(np.maximum(*east_ends) + _MARGIN))
 
     # Walls beyond a cell are all alike to it, so a cell inside the shape ends up with a single trapezoid.
     west = np.where(np.maximum(*west_ends)[part] < column - _MARGIN, -1, west[part])
@@ -70,9 +70,9 @@ def _fill_band(walls: np.ndarray, tops: np.ndarray, shuts: np.ndarray, heights:
     """
     while True:
         first, last = (2 * np.searchsorted(heights, ends) for ends in (walls[:, 1], tops))
-        wall, level = _each_between(first, np.minimum(last, 2 * len(heights) - 3))
+        wall, level = each_between(first, np.minimum(last, 2 * len(heights) - 3))
         below, above = heights[level // 2], heights[(level + 1) // 2]
-        foot, head = _x_at(walls[wall], below), _x_at(walls[wall], above)
+        foot, head = x_at(walls[wall], below), x_at(walls[wall], above)
         order = np.lexsort((foot + head, level))
         wall, level, below, above, foot, head = (values[order] for values in (wall, level, below, above, foot, head))
 
@@ -100,14 +100,15 @@ def _stacked(keys: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> list[
     return [*(key[starts] for key in keys), low[starts], high[np.roll(starts, -1)]]
 
 
-def _each_between(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def each_between(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All integers of all ranges, after the position of the range that each belongs to."""
     sizes = (last - first).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(sizes)), sizes)
     return owner, np.arange(len(owner)) + (first.astype(np.int64) - np.cumsum(sizes) + sizes)[owner]
 
 
-def _x_at(walls: np.ndarray, y: np.ndarray) -> np.ndarray:
+def x_at(walls: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Where each upward edge passes a height."""
     x1, y1, x2, y2 = walls.T
     return np.where(y == y2, x2, x1 + (x2 - x1) * ((y - y1) / (y2 - y1)))
 

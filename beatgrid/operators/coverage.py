@@ -1,77 +1,23 @@
-"""The share of each shape's area that lies within the buffers of some sites.
-
-Shapes are scanned along evenly spaced parallels. On each, the stretches inside the shape and inside the
-buffers are exact, so the only error comes from the spacing, which is fitted to every shape.
-"""
+"""The share of each shape's area that lies within the buffers of some sites."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from beatgrid.frames import computed_once, exprs, spread
-from beatgrid.functions.buffers import horizontal_half_chord
-from beatgrid.functions.geometry import bounds, double, shape_area, shape_perimeter, shape_vertices
-from beatgrid.functions.grid import cell_key, each_cell_key, scale_for
-from beatgrid.operators.containment import shape_edges
-from beatgrid.operators.lookup import Lookup
-from beatgrid.operators.proximity import spread_over_cells
-
-# Parallels per buffer radius, or per half thickness of a shape that is thinner than that.
-_LINES_PER_FEATURE = 64
-
-# The spacing never drops below this share of a shape's perimeter, or a sliver would take endless lines.
-_LEAST_SPACING = 2.0**-18
+from beatgrid.frames import computed_once, exprs
+from beatgrid.functions.buffers import buffer_vertices
+from beatgrid.functions.geometry import bounds, double, shape_area, shape_vertices
+from beatgrid.operators.overlay import overlay_areas
+from beatgrid.operators.windows import WindowIndex
 
 
 def covered_share(shapes: DataFrame, key: str, sites: DataFrame, radius: float) -> DataFrame:
-    """The `area_share` of each shape with a positive area. Overlapping buffers count once."""
-    buffers = Lookup(spread_over_cells(sites.select("x", "y").distinct(), radius), west="min(_x)", east="max(_x)")
-    stretches = _stretches_inside(shapes, key, radius)
-
-    # A stretch looks for buffers in the cells that it crosses, as far as there are sites at all.
-    scale = scale_for(radius)
-    west, east = (double((buffers.stats[end] or 0) + reach) for end, reach in (("west", -radius), ("east", radius)))
-    first, last = (f"least(greatest({end}, {west}), {east})" for end in ("low", "high"))
-    half_chord = horizontal_half_chord("y - _y", radius)
-    chords = buffers.join(
-        stretches.selectExpr("*", f"{each_cell_key(first, last, scale)} AS crossed"),
-        {"_cell_x": "crossed", "_cell_y": cell_key("y", scale)},
-        "left",
-        f"abs(y - _y) < {double(radius)}",
-    ).selectExpr(key, "y", "low", "high", f"_x - {half_chord} AS start", f"_x + {half_chord} AS stop")
-
-    before = f"OVER (PARTITION BY {key}, y, low ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    gain = f"IF(start IS NULL, 0, greatest(0, least(stop, high) - greatest(low, start, max(stop) {before})))"
-    return (
-        chords.selectExpr("*", f"{gain} AS gain")
-        .groupBy(key, "y", "low", "high")
-        .agg(*exprs("sum(gain) AS covered"))
-        .groupBy(key)
-        .agg(*exprs("least(coalesce(try_divide(sum(covered), sum(high - low)), 0), 1) AS area_share"))
-    )
-
-
-def _stretches_inside(shapes: DataFrame, key: str, radius: float) -> DataFrame:
-    """The stretches from `low` to `high` in which the parallel at `y` runs inside each shape."""
-    measured = spread(shapes.select(key, "shape"), key).selectExpr(
-        "*", *bounds(shape_vertices("shape")), computed_once(size=shape_area("shape"), border=shape_perimeter("shape"))
-    )
-    fitted = f"least(size / border, {double(radius)}) / {_LINES_PER_FEATURE}"
-    # A sliver that is flatter than its spacing would slip between two parallels.
-    flat = f"(max_y - min_y) / {2 * _LINES_PER_FEATURE}"
-    spacing = f"least(greatest({fitted}, border * {double(_LEAST_SPACING)}), {flat}) AS spacing"
-    spaced = measured.where("size > 0").selectExpr(key, "shape", spacing, "min_y AS base")
-    crossings = (
-        shape_edges(spaced, [key, "spacing", "base"])
-        .selectExpr("*", "ceil((y1 - base) / spacing - 0.5D) AS first", "ceil((y2 - base) / spacing - 0.5D) AS stop")
-        .where("first < stop")
-        .selectExpr("*", "explode(sequence(first, stop - 1)) AS line")
-        .selectExpr(
-            key,
-            "base + (line + 0.5D) * spacing AS y",
-            "x1 + (x2 - x1) * ((line + 0.5D) * spacing - (y1 - base)) / (y2 - y1) AS low",
-        )
-    )
-    eastward = f"OVER (PARTITION BY {key}, y ORDER BY low)"
-    numbered = crossings.selectExpr("*", f"lead(low) {eastward} AS high", f"row_number() {eastward} AS crossing")
-    return numbered.where("crossing % 2 = 1").drop("crossing")
+    """The `area_share` of each shape with a positive area, exact up to rounding. Overlapping buffers count once."""
+    shapes = shapes.selectExpr(key, "shape", computed_once(size=shape_area("shape"))).where("size > 0")
+    margins = {f"{end}_{axis}": margin for end, margin in (("min", -radius), ("max", radius)) for axis in "xy"}
+    grown = [f"{side} + {double(margin)} AS {side}" for side, margin in margins.items()]
+    reach = WindowIndex(shapes.selectExpr(key, *bounds(shape_vertices("shape"))).selectExpr(key, *grown))
+    near = reach.join(sites.select("x", "y").distinct())
+    buffers = near.selectExpr(key, f"array(array({buffer_vertices('x', 'y', radius)})) AS shape")
+    share = "least(coalesce(try_divide(sum(IF(covers > 0, area, 0)), sum(area)), 0), 1) AS area_share"
+    return overlay_areas(shapes, buffers, key).where("inside").groupBy(key).agg(*exprs(share))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.frames import union_all
+from beatgrid.frames import exprs, spread, union_all
 from beatgrid.functions.buffers import buffer_area_m2, buffer_vertices
 from beatgrid.functions.geometry import (
     SQUARE_METERS_PER_SQUARE_DEGREE,
@@ -16,7 +16,9 @@ from beatgrid.functions.geometry import (
     signed_ring_area,
 )
 from beatgrid.operators.adjacency import shared_borders
-from beatgrid.warehouse.city import City
+from beatgrid.operators.containment import ZoneIndex
+from beatgrid.operators.overlay import overlay_areas
+from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.places import POLICE_RADIUS, SUBWAY_RADIUS
 
 
@@ -60,6 +62,30 @@ def neighborhood_adjacency(spark: SparkSession, source: City | str) -> DataFrame
     return shared_borders(City.of(spark, source).neighborhoods(), "neighborhood")
 
 
+def commune_partition_audit(spark: SparkSession, source: City | str) -> DataFrame:
+    """Whether neighborhoods tile their commune: the area and reports of each `single`, `gap`, `overlap` and `overhang`.
+
+    A roll-up by commune loses the reports in a gap, counts those in an overlap twice, and misplaces an overhang's.
+    """
+    city = RawCity.of(spark, source)
+    communes = city.communes().select("commune", "shape")
+    members = city.neighborhoods().join(communes, "commune", "left_semi")
+    shapes = members.unionByName(communes, allowMissingColumns=True)
+    zones = ZoneIndex(spread(shapes.selectExpr("struct(commune, neighborhood) AS zone", "shape"), "zone"), "zone")
+    # Reports are counted by point first, so a crowded point is one row.
+    points = zones.join(city.reports().groupBy("x", "y").count()).groupBy("x", "y", "count", "zone.commune")
+    placed = points.agg(*exprs("bool_or(zone.neighborhood IS NULL) AS inside", "count(zone.neighborhood) AS covers"))
+    part = "IF(NOT inside, 'overhang', CASE covers WHEN 0 THEN 'gap' WHEN 1 THEN 'single' ELSE 'overlap' END) AS part"
+    area = f"greatest(area, 0) * {double(SQUARE_METERS_PER_SQUARE_DEGREE)} AS area"
+    every_part = "explode(array('single', 'gap', 'overlap', 'overhang')) AS part"
+    measures = [
+        communes.selectExpr("commune", every_part, "0D AS area", "0L AS count"),
+        overlay_areas(communes, members, "commune").selectExpr("commune", part, area, "0L AS count"),
+        placed.selectExpr("commune", part, "0D AS area", "count"),
+    ]
+    return union_all(measures).groupBy("commune", "part").agg(*exprs("sum(area) AS area_m2", "sum(count) AS reports"))
+
+
 def station_buffer_polygons(spark: SparkSession, source: City | str) -> DataFrame:
     """The buffers around subway and police stations vertex by vertex, for drawing them on a map."""
     city = City.of(spark, source)

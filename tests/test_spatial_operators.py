@@ -228,11 +228,13 @@ def test_covered_share_of_slivers_and_distant_islands(spark):
         "upright sliver": "POLYGON((0 0, 1e-9 0, 1e-9 0.01, 0 0.01, 0 0))",
         "islands": f"MULTIPOLYGON(({square(0, 0, 0.0001)}), ({square(30, 40, 0.0002)}))",
         "around": f"POLYGON({square(-0.01, -0.01, 0.02)})",
+        "wild vertex": "POLYGON((0 0, 0.005 0, 0.005 0.005, 5800000 3400000, 0.005 0.005, 0 0.005, 0 0))",
         "no area": "POLYGON((0 0, 1 1, 0 0))",
     }
     shares = covered_share(shapes(spark, outlines), "zone", numbered(spark, [(0, 0)] * 2), 0.005)
     expected = {"flat sliver": 0.25, "upright sliver": 0.5, "islands": 0.2, "around": buffer_area_m2(0.005) / 4e6}
-    assert dict(rows_of(shares)) == pytest.approx(expected, abs=0.003)
+    expected["wild vertex"] = buffer_area_m2(0.005) / 1e6
+    assert dict(rows_of(shares)) == pytest.approx(expected, abs=1e-6)
 
 
 def test_frequent_points_survive_a_flood_of_distinct_ones(spark):
