@@ -17,8 +17,10 @@ from beatgrid.warehouse.city import City, RawCity
 
 _MONTHS = 12
 
-# The weight of a year in the city's level, relative to the year after it.
-_YEARLY_DECAY = 0.5
+# The weights that a year may have in the city's level, relative to the year after it. A longer memory is chosen
+# only if it beats a shorter one in the backtest by more than the margin.
+_YEARLY_DECAYS = (0.0, 0.25, 0.5, 0.75, 1.0)
+_BACKTEST_MARGIN = 1.25
 
 # By how much a neighborhood's share plausibly drifts in a year. Trends that noise could explain are shrunk.
 _USUAL_DRIFT = 0.08
@@ -69,7 +71,18 @@ def _city_forecast(totals: np.ndarray) -> np.ndarray:
     if not season.any():
         return totals.mean(axis=0)
     levels = np.median(totals[:, season > 0] / season[season > 0], axis=1)
-    return np.average(levels, weights=_YEARLY_DECAY ** np.arange(len(levels))[::-1]) * season
+    return _smoothed(levels, _backtested_decay(levels)) * season
+
+
+def _smoothed(levels: np.ndarray, decay: float) -> float:
+    return np.average(levels, weights=decay ** np.arange(len(levels))[::-1])
+
+
+def _backtested_decay(levels: np.ndarray) -> float:
+    """The decay that would have foretold each training year best from those before it."""
+    years = range(1, len(levels))
+    errors = [sum(abs(_smoothed(levels[:year], decay) - levels[year]) for year in years) for decay in _YEARLY_DECAYS]
+    return next(decay for decay, error in zip(_YEARLY_DECAYS, errors) if error <= _BACKTEST_MARGIN * min(errors))
 
 
 def _share_trends(history: DataFrame, totals: np.ndarray) -> DataFrame:

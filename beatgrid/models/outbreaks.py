@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,11 @@ from beatgrid.frames import exprs
 from beatgrid.functions.calendar import DAYS, FIRST_DATE, date_of_day, day_number
 from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import CELL, cell_columns
-from beatgrid.sources.scratch import checkpoint_and_measure
+from beatgrid.sources.scratch import checkpoint
 from beatgrid.warehouse.city import City, RawCity
 
-# Squares are one or two cells of about 400 metres wide, and periods last this many weeks.
+# Squares are made of cells about 400 metres wide.
 SCAN_SCALE = 256
-SQUARE_SIDES = (1, 2)
-PERIOD_WEEKS = (1, 2, 4, 8)
 
 # Weeks start on Mondays and count from the one that holds the first date.
 _DAYS_BEFORE_FIRST = FIRST_DATE.weekday()
@@ -32,22 +31,22 @@ _WEEKS = (DAYS + _DAYS_BEFORE_FIRST + 6) // 7
 
 
 def space_time_clusters(
-    spark: SparkSession, source: City | str, significance: float = 0.01, min_relative_risk: float = 2.0
+    spark: SparkSession, source: City | str, significance: float = 0.01, max_side: int = 2, max_weeks: int = 8
 ) -> DataFrame:
     """Significant outbreaks of reports in the city, strongest first. Where several overlap, only the strongest is kept.
 
     Each has its square's center and side in degrees, its dates, the observed and expected reports, the log
     likelihood ratio as `score`, and an upper bound on the chance of any such excess arising by accident.
+    Significance alone decides; filter by `relative_risk` for the steep ones. Squares are up to `max_side` cells
+    wide, and periods last 1, 2, 4 and so on up to `max_weeks`; a larger outbreak is reported by its strongest parts.
     """
+    sides, weeks = range(1, max_side + 1), sorted({max_weeks, *(2**power for power in range(max_weeks.bit_length()))})
     city = RawCity.of(spark, source)
     zones = city.zones()
     week = f"int(({day_number('fecha')} + {_DAYS_BEFORE_FIRST}) DIV 7) AS week"
-    counts, measured = checkpoint_and_measure(
-        zones.inside(city.reports()).groupBy(*exprs(*cell_columns(SCAN_SCALE), week)).count(),
-        cells="approx_count_distinct(xxhash64(cell_x, cell_y))",
-    )
-    trials = max(measured["cells"], 1) * sum(side**2 for side in SQUARE_SIDES) * _WEEKS * len(PERIOD_WEEKS)
-    significant = _scored_periods(counts, min_relative_risk).where(f"score > {double(math.log(trials / significance))}")
+    counts = checkpoint(zones.inside(city.reports()).groupBy(*exprs(*cell_columns(SCAN_SCALE), week)).count())
+    trials = max(counts.select(*CELL).distinct().count(), 1) * sum(side**2 for side in sides) * _WEEKS * len(weeks)
+    significant = _scored_periods(counts, sides, weeks).where(f"score > {double(math.log(trials / significance))}")
     clusters = _strongest(significant).selectExpr(
         *[f"(cell_{axis} + side / 2) / {SCAN_SCALE} AS {axis}" for axis in "xy"],
         f"side / {SCAN_SCALE} AS side",
@@ -63,19 +62,19 @@ def space_time_clusters(
     return named.agg(*exprs("min(neighborhood) AS neighborhood")).orderBy(F.desc("score"))
 
 
-def _scored_periods(counts: DataFrame, min_relative_risk: float) -> DataFrame:
+def _scored_periods(counts: DataFrame, sides: Sequence[int], lengths: Sequence[int]) -> DataFrame:
     """Each square, named by its south-western cell, with each period that ends in one of its active weeks."""
     weekly = dict(counts.groupBy("week").sum("count").collect())
     before_week = [0, *itertools.accumulate(weekly.get(week, 0) for week in range(_WEEKS))]
     total, city_before = double(max(before_week[-1], 1)), f"array({', '.join(map(double, before_week))})"
 
-    corners = [(side, dx, dy) for side in SQUARE_SIDES for dx in range(side) for dy in range(side)]
+    corners = [(side, dx, dy) for side in sides for dx in range(side) for dy in range(side)]
     each_square = ", ".join(f"named_struct('side', {side}, 'dx', {dx}, 'dy', {dy})" for side, dx, dy in corners)
     in_square = "PARTITION BY side, cell_x, cell_y"
     periods = ", ".join(
         f"""named_struct('first_week', greatest(0, week - {weeks - 1}), 'observed',
             sum(count) OVER ({in_square} ORDER BY week RANGE {weeks - 1} PRECEDING))"""
-        for weeks in PERIOD_WEEKS
+        for weeks in lengths
     )
     elsewhere = f"({total} - observed) * log1p((expected - observed) / ({total} - expected))"
     return (
@@ -85,7 +84,7 @@ def _scored_periods(counts: DataFrame, min_relative_risk: float) -> DataFrame:
         .selectExpr("side", *CELL, "week", f"sum(count) OVER ({in_square}) AS usual", f"array({periods}) AS periods")
         .selectExpr("* EXCEPT (periods)", "inline(periods)")
         .selectExpr("*", f"usual * ({city_before}[week + 1] - {city_before}[first_week]) / {total} AS expected")
-        .where(f"observed > {double(max(min_relative_risk, 1))} * expected")
+        .where("observed > expected")
         .selectExpr("* EXCEPT (usual)", f"observed * ln(observed / expected) + {elsewhere} AS score")
     )
 

@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.functions.calendar import LAST_DATE, before_year, in_year, is_weekend, iso_weekday
+from beatgrid.frames import exprs
+from beatgrid.functions.calendar import HOURS_PER_DAY, LAST_DATE, before_year, in_year, is_weekend, iso_weekday
+from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import CELL, cell_key
 from beatgrid.models.factors import FactorModel
+from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.layouts import CRIMES_V2
-from beatgrid.sources.scratch import checkpoint_and_measure
+from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.reports import PLACED_REPORT, conform
 
 # The local mix of crime is learned in cells about 800 metres wide.
 _DISTRICT_SCALE = 128
 
+# With this many reports, the types of an hour or a district weigh as much as the overall shares.
+_HOUR_WEIGHT = 20
+_DISTRICT_WEIGHT = 200
+
 _FEATURES = [
     f"{is_weekend(iso_weekday('fecha'))} AS weekend",
     *[f"{cell_key(axis, _DISTRICT_SCALE)} AS cell_{axis}" for axis in "xy"],
@@ -38,26 +45,33 @@ def predict_weapon_use(spark: SparkSession, source: City | str, year: int = LAST
     )
 
 
-def predict_crime_type(
-    spark: SparkSession, source: City | str, year: int = LAST_DATE.year, min_share: float = 0.02
-) -> DataFrame:
+def predict_crime_type(spark: SparkSession, source: City | str, year: int = LAST_DATE.year) -> DataFrame:
     """The most likely type of every report of the year, going only by when and where it happened.
 
-    The model chooses among the most frequent type and those with at least `min_share` of the training rows.
+    This is naive Bayes over all types, with the evidence of an hour and of a district shrunk towards the overall
+    shares. A type that a district never had can win there only if it is the likeliest of the hour anyway, so counts
+    stay in long form and each district tries just its own types and that one.
     """
     reports = RawCity.of(spark, source).reports().selectExpr(*PLACED_REPORT, "type", *_FEATURES)
+    reports = reports.selectExpr("*", f"hour + {HOURS_PER_DAY} * int(weekend) AS slot")
     typed = reports.where(f"{before_year('fecha', year)} AND type IS NOT NULL")
-    counts = typed.groupBy("hour", "weekend", *CELL, "type").count()
-    examples, measured = checkpoint_and_measure(counts, all="sum(count)")
-    leading = examples.groupBy("type").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "type")
-    types = [
-        row.type
-        for rank, row in enumerate(leading.take(int(1 / min_share)))
-        if rank == 0 or row.rows >= min_share * measured["all"]
-    ]
-    names = F.lit(types or [None]).cast("array<string>")
-    labelled = examples.withColumn("label", F.array_position(names, F.col("type")) - 1).where("label >= 0")
-    model = FactorModel(labelled, max(len(types), 1), factors=[(["hour", "weekend"], 20), (CELL, 200)])
-    likeliest = F.get(names, F.expr("int(array_position(probabilities, array_max(probabilities))) - 1"))
-    predicted = model.predict(reports.where(in_year("fecha", year)))
-    return predicted.select(*PLACED_REPORT, "type", likeliest.alias("predicted_type"))
+    counts, measured = checkpoint_and_measure(typed.groupBy("slot", *CELL, "type").count(), all="sum(count)")
+    shares = counts.groupBy("type").agg(*exprs(f"sum(count) / {double(measured['all'] or 1)} AS share"))
+
+    def seen(*features: str) -> DataFrame:
+        return counts.groupBy(*features, "type").agg(F.sum("count").alias("seen"))
+
+    slots = shares.selectExpr("*", f"explode(sequence(0, {2 * HOURS_PER_DAY - 1})) AS slot")
+    by_slot = checkpoint(
+        slots.join(seen("slot"), ["slot", "type"], "left").selectExpr(
+            "slot", "type", "share", f"coalesce(seen, 0) + {_HOUR_WEIGHT} * share AS score"
+        )
+    )
+    by_district = Lookup(by_slot.withColumnRenamed("type", "_type")).join(seen(*CELL), {"_type": "type"})
+    local = by_district.withColumn("score", F.expr(f"score * (1 + seen / share / {_DISTRICT_WEIGHT})"))
+    predicted = reports.where(in_year("fecha", year))
+    for name, scores, features in (("anywhere", by_slot, ["slot"]), ("here", local, ["slot", *CELL])):
+        best = scores.groupBy(*exprs(*[f"{feature} AS _{feature}" for feature in features]))
+        winners = Lookup(best.agg(*exprs(f"min(struct(-score AS cost, type)) AS {name}")))
+        predicted = winners.join(predicted, {f"_{feature}": feature for feature in features}, "left")
+    return predicted.selectExpr(*PLACED_REPORT, "type", "least(anywhere, here).type AS predicted_type")

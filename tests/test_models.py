@@ -9,6 +9,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from beatgrid.models.blocks import _fit_poisson, predict_hot_cells, proximity_risk_model
@@ -199,6 +200,31 @@ def test_scanned_clusters_count_their_reports_and_do_not_overlap(spark, dataset)
             if found.first_date <= day <= found.last_date
             and all(-found.side / 2 <= offset < found.side / 2 for offset in (x - found.x, y - found.y))
         ]
-        assert found.observed == len(inside) and found.relative_risk > 2 and found.p_value < 0.01
+        assert found.observed == len(inside) and found.relative_risk > 1 and found.p_value < 0.01
         claimed.update(inside)
     assert set(claimed.values()) <= {1}
+
+
+def test_scan_reports_a_large_outbreak_with_a_modest_relative_risk(spark, tmp_path):
+    weeks = [date(2016, 1, 4) + timedelta(7 * number) for number in range(20)]
+    usual = [crime(0.001 + 0.01 * place, 0.001, day) for place in range(4) for day in weeks] * 300
+    zones = [{"neighborhood": "CITY", "multipolygon": f"POLYGON({square(0, 0, 0.05)})"}]
+    folder = write_city(tmp_path, neighborhoods=zones, crimes_v1=usual + [crime(0.001, 0.001, weeks[9])] * 420)
+    [found] = space_time_clusters(spark, folder).collect()
+    assert (found.first_date, found.observed) == (weeks[9], 720) and 1.6 < found.relative_risk < 1.8
+
+
+def test_sixty_equally_common_types_are_all_predicted(spark, tmp_path):
+    days = [date(2016, 1, 1)] * 20 + [date(2021, 1, 1)]
+    crimes = [crime(number / 10, 0, day, tipo_delito=f"Type {number}") for number in range(60) for day in days]
+    predicted = predict_crime_type(spark, write_city(tmp_path, crimes_v1=crimes))
+    assert predicted.where("type = predicted_type").count() == 60
+
+
+def test_forecast_beats_last_year_although_a_third_of_the_early_reports_share_one_day(spark, generated, tmp_path):
+    names = ("crimes_v1", "crimes_v2", "neighborhoods")
+    rows = {name: pq.read_table(f"{generated}/raw_{name}.parquet").to_pylist() for name in names}
+    for row in rows["crimes_v1"][::3]:
+        row["fecha"] = date(2018, 6, 15)
+    result = forecast_neighborhood_months(spark, write_city(tmp_path, **rows)).toPandas()
+    assert (result.forecast - result.actual).abs().mean() < 0.95 * (result.previous - result.actual).abs().mean()
