@@ -31,6 +31,12 @@ def computed_once(**columns: str) -> str:
     return f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"
 
 
+def checksum(*columns: str) -> str:
+    """An aggregate that gives the number of rows and a sum of their hashes as text, whatever their order."""
+    row = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return f"concat_ws('/', count(1), sum(cast(xxhash64({row}) AS decimal(28, 0))))"
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by keys to one task per core, for costly work on rows that are too few to be split by size."""
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from beatgrid.frames import union_all
+from beatgrid.frames import small_frame, union_all
 from beatgrid.functions.geometry import on_globe
-from beatgrid.operators.constraints import check_outcomes, failing_rows
+from beatgrid.operators.constraints import failing_rows, outcome_counts
 from beatgrid.sources.layouts import CRIMES_V2, POLICE_STATIONS
 from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.sources.tables import Table
@@ -29,6 +29,12 @@ def dq_row_checks(spark: SparkSession, source: City | str, target: str | None =
         (city.sources.read(POLICE_STATIONS), POLICE_RULES),
         (city.sources.read(CRIMES_V2), EXTRACT_RULES),
     ]
-    failures = union_all(failing_rows(rows, rules) for rows, rules in checked)
+    # The outcomes are counted on the way to the failing rows, so each table is built and scanned once.
+    tallies = [Observation() for _ in checked]
+    failures = union_all(
+        failing_rows(rows.observe(tally, outcome_counts(rules)), rules)
+        for (rows, rules), tally in zip(checked, tallies)
+    )
     Table(spark, folder_or_new(spark, target, "failing_rows")).replace(failures)
-    return union_all(check_outcomes(rows, rules) for rows, rules in checked)
+    outcomes = [outcome for tally in tallies for outcome in tally.get["outcomes"]]
+    return small_frame(spark, outcomes, "rule string, passed bigint, failed bigint, unknown_rows bigint")

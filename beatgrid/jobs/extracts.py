@@ -2,71 +2,88 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.frames import exprs
+from beatgrid.frames import checksum, exprs
 from beatgrid.sources.files import Folder
 from beatgrid.sources.scratch import folder_or_new
 from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.reports import REPORT, REPORT_SCHEMA, conform, extract_of
 
 
+class Extract(NamedTuple):
+    """A named set of reports, and a checksum of their `content`."""
+
+    name: str
+    reports: DataFrame
+    content: str
+
+
 class ExtractTable:
     """Reports in one folder per year of their date, to which whole extracts are appended.
 
     Each attempt to append writes its own subfolders and then signs for the extract with a small receipt.
-    Readers see only the attempts that were signed for, so an interrupted append can simply be repeated.
+    `read` sees only each extract's last signed attempt, so an interrupted append can simply be repeated, and an
+    extract that has changed takes the place of its earlier delivery.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._root = Folder(spark, path)
         self._receipts = Folder(spark, self._root.path_of("_receipts"))
 
-    def append(self, extract: str, reports: DataFrame) -> bool:
-        """Add the reports of a named extract; false, and nothing is written, if the table already has it."""
-        receipt = f"{extract}.txt"
-        if self._receipts.contains(receipt):
+    def append(self, extract: Extract) -> bool:
+        """Store an extract; false, and nothing is written, if the table already has it with this content."""
+        if self._signed().get(extract.name, {}).get("content") == extract.content:
             return False
         attempt = f"a{uuid.uuid4().hex}"
-        rows = reports.selectExpr(*REPORT, "year(fecha) AS year", f"'{attempt}' AS attempt")
+        rows = extract.reports.selectExpr(*REPORT, "year(fecha) AS year", f"'{attempt}' AS attempt")
         rows.write.mode("append").partitionBy("year", "attempt").parquet(self._root.path)
-        self._receipts.create_text(receipt, attempt)
+        receipt = {"extract": extract.name, "content": extract.content, "attempt": attempt}
+        self._receipts.create_text(f"{len(self._receipts.names('*.json')):010d}.json", json.dumps(receipt))
         return True
 
     def read(self) -> DataFrame:
         """The reports of all complete extracts, with their `year`."""
         spark, schema = self._root.spark, f"{REPORT_SCHEMA}, year int"
-        attempts = [self._receipts.read_text(name) for name in self._receipts.names("*.txt")]
+        attempts = [receipt["attempt"] for receipt in self._signed().values()]
         if not attempts:
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(f"{schema}, attempt string").parquet(self._root.path)
         return rows.where(rows.attempt.isin(attempts)).drop("attempt")
 
+    def _signed(self) -> dict[str, dict]:
+        receipts = [json.loads(self._receipts.read_text(name)) for name in self._receipts.names("*.json")]
+        return {receipt["extract"]: receipt for receipt in receipts}
+
 
-def yearly_extracts(city: RawCity) -> list[tuple[str, DataFrame]]:
-    """The name and the reports of each extract. An extract's condition reaches the scan of its own layout."""
-    found = city.reports().selectExpr("layout", "IF(layout = 1, year, extract_year) AS year").distinct()
+def yearly_extracts(city: RawCity) -> list[Extract]:
+    """All extracts, found and summed up in one pass. An extract's condition reaches the scan of its own layout."""
+    extracts = city.reports().groupBy(*exprs("layout", "IF(layout = 1, year, extract_year)"))
+    found = extracts.agg(*exprs(checksum(*REPORT)))
     return [
-        (
+        Extract(
             f"layout_{layout}_{'undated' if year is None else year}",
             conform({layout: city.raw_crimes()[layout].where(extract_of(layout, year))}),
+            content,
         )
-        for layout, year in sorted(found.collect(), key=str)
+        for layout, year, content in sorted(found.collect(), key=str)
     ]
 
 
-def append_extracts(spark: SparkSession, extracts: Iterable[tuple[str, DataFrame]], target: str) -> DataFrame:
-    """Append each extract that the table lacks, in a write of its own, and return totals per year and layout."""
+def append_extracts(spark: SparkSession, extracts: Iterable[Extract], target: str) -> DataFrame:
+    """Append each new or changed extract, in a write of its own, and return totals per year and layout."""
     table = ExtractTable(spark, target)
-    for name, reports in extracts:
-        table.append(name, reports)
+    for extract in extracts:
+        table.append(extract)
     totals = ["count(1) AS reports", "sum(hour) AS hour_sum", "min(fecha) AS first_date", "max(fecha) AS last_date"]
     return table.read().groupBy("year", "layout").agg(*exprs(*totals))
 
 
 def append_yearly_extracts(spark: SparkSession, source: City | str, target: str | None = None) -> DataFrame:
-    """Append the sources' yearly extracts to a report table divided by year; one that is there already is skipped."""
+    """Append the sources' yearly extracts to a report table divided by year; an unchanged one is skipped."""
     return append_extracts(spark, yearly_extracts(RawCity.of(spark, source)), folder_or_new(spark, target, "reports"))

@@ -2,8 +2,8 @@
 
 Every table is labelled with the files and the table versions that it was made from. A load skips each
 table whose label is current, which is how a stopped run resumes and how a changed file is picked up.
-Rows that cannot be loaded go to `quarantine/SOURCE` with a reason. A broken primary key stops the load
-before its table is replaced.
+Rows that cannot be loaded go to `quarantine/SOURCE` with a reason. A broken primary key, or a file without one
+readable record, stops the load before its table is replaced.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatgrid.concurrency import once, run_together
 from beatgrid.functions.geometry import point_columns
-from beatgrid.operators.constraints import crowded_id_ranges, duplicate_keys, flag_orphans, orphans, require_none
+from beatgrid.operators.constraints import duplicate_keys, flag_orphans, require_none
 from beatgrid.operators.keys import number_rows
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED
@@ -33,7 +34,7 @@ from beatgrid.sources.layouts import (
 from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.warehouse import dimensions, mart, places
 from beatgrid.warehouse.city import RawCity, StoredCity
-from beatgrid.warehouse.facts import EXCLUSIVE_KEYS, keyed_facts
+from beatgrid.warehouse.facts import audit_facts, keyed_facts
 from beatgrid.warehouse.reports import LOADED, fate
 from beatgrid.warehouse.store import Warehouse
 
@@ -46,6 +47,8 @@ class WarehouseLoad:
     A new `run_id` makes all tables out of date. `match_type` keeps shared subtype texts from multiplying facts.
     """
 
+    MATCHES_TYPE = "subtypes match by type too"
+
     def __init__(self, sources: Sources, warehouse: Warehouse, run_id: str = "", match_type: bool = False):
         self.spark, self.sources, self.warehouse = sources.spark, sources, warehouse
         self._run_id, self._match_type = run_id, match_type
@@ -128,25 +131,13 @@ class WarehouseLoad:
     def crimes(self) -> DataFrame:
         """The facts, in one folder per year. Their keys are audited before they become visible."""
         hours, types, subtypes = self.tables(["datetime", "crime_type", "crime_subtype"])
-
-        def audit(facts: DataFrame) -> None:
-            require_none(
-                {
-                    "repeated ids": crowded_id_ranges(facts, "id"),
-                    "unknown date keys": orphans(facts, "date_key", hours, "date_key"),
-                    "unknown type keys": orphans(facts, "type_key", types, "type_id"),
-                    "unknown subtype keys": orphans(facts, "subtype_key", subtypes, "subtype_id"),
-                    "facts with both keys": facts.where(f"NOT ({EXCLUSIVE_KEYS})").select("id"),
-                }
-            )
-
         return self._store(
             "crimes",
             [*_CRIME_SOURCES, "datetime", "crime_type", "crime_subtype"],
             lambda: keyed_facts(self._raw.reports(), types, subtypes, self._match_type),
             *[self._lost(layout, partial(_screen_crimes, number)) for number, layout in CRIME_LAYOUTS.items()],
             partition_by=["year"],
-            audit=audit,
+            audit=partial(audit_facts, hours=hours, types=types, subtypes=subtypes),
         )
 
     @once
@@ -185,7 +176,7 @@ class WarehouseLoad:
         self, name: str, inputs: Sequence[Layout | str], rows: Callable[[], DataFrame], *beside: Callable, **settings
     ) -> DataFrame:
         """Refresh a table made from sources and other tables, and run the tasks `beside` it meanwhile."""
-        labels = [digest(self._run_id, self._match_type), *map(self._state_of, inputs)]
+        labels = [digest(self._run_id), *map(self._state_of, inputs), *[self.MATCHES_TYPE] * self._match_type]
         refresh = partial(self.warehouse.table(name).refresh, labels, rows, **settings)
         return run_together(self.spark, [refresh, *beside])[0]
 
@@ -220,12 +211,21 @@ def loading(
 
 
 def refresh_mart(city: StoredCity, run_id: str = "") -> DataFrame:
-    """Rebuild a warehouse's density mart, unless it was made from the current facts and neighborhoods."""
+    """Bring a warehouse's density mart up to date, recounting only the years whose facts have changed."""
     warehouse = city.warehouse
     labels = [digest(run_id), warehouse.pin("crimes"), warehouse.pin("neighborhoods")]
-    return warehouse.table("crime_statistics").refresh(
-        labels, lambda: mart.crime_statistics(city.zones(), city.facts(), city.neighborhoods())
-    )
+
+    def rows() -> DataFrame:
+        made_from = warehouse.pins("crime_statistics")
+        if made_from.get("neighborhoods") == warehouse.table("neighborhoods").version:
+            stale = F.col("year").isin(*map(int, warehouse.table("crimes").changed_since(made_from["crimes"])))
+            recounted = mart.detail_counts(city.zones(), city.facts().where(stale))
+            details = recounted.unionByName(city.yearly_densities().where(~stale).select(*recounted.columns))
+        else:
+            details = city.detail_counts()
+        return mart.crime_statistics(details, city.neighborhoods())
+
+    return warehouse.table("crime_statistics").refresh(labels, rows)
 
 
 def _screen_crimes(layout: int, raw: DataFrame) -> DataFrame:

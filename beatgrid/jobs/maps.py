@@ -14,7 +14,7 @@ from beatgrid.operators.windows import WindowIndex, arrange_by_location
 from beatgrid.plans.hotspots import BLOCK_SCALE
 from beatgrid.sources.csv import read_csv, write_csv
 from beatgrid.sources.files import Folder
-from beatgrid.sources.layouts import TEXT, Layout, schema_of
+from beatgrid.sources.layouts import CRIME_LAYOUTS, TEXT, Layout, schema_of
 from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse.city import City, RawCity
@@ -71,7 +71,8 @@ def crime_window_lookup(spark: SparkSession, source: City | str, target: str | N
     windows = city.communes().selectExpr("commune", *bounds(shape_vertices("shape")))
     index = WindowIndex(windows)
     table = Table(spark, folder_or_new(spark, target, "reports_by_location"))
-    stored = table.replace(arrange_by_location(city.reports().selectExpr(*REPORT)), options=_FINE_GRAINED)
+    input_bytes = sum(map(city.sources.size, CRIME_LAYOUTS.values()))
+    stored = table.replace(arrange_by_location(city.reports().selectExpr(*REPORT), input_bytes), options=_FINE_GRAINED)
     counts = index.join(stored).groupBy("commune")
     found = counts.agg(*exprs("count(1) AS reports", "min(fecha) AS first_date", "max(fecha) AS last_date"))
     return index.windows.select("commune").join(found, "commune", "left").fillna(0, ["reports"])

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.concurrency import run_together
-from beatgrid.frames import exprs
+from beatgrid.frames import checksum, exprs
 from beatgrid.sources.layouts import CRIME_LAYOUTS
-from beatgrid.sources.scratch import folder_or_new
+from beatgrid.sources.scratch import checkpoint_and_measure, folder_or_new
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse import mart
 from beatgrid.warehouse.city import City, RawCity
@@ -26,7 +26,7 @@ _SKETCH_PRECISION = 14
 def mart_crime_statistics(spark: SparkSession, source: City | str, target: str | None = None) -> DataFrame:
     """Crime counts and densities per neighborhood and year, with subtotals per neighborhood and per year."""
     city = City.of(spark, source)
-    rows = mart.crime_statistics(city.zones(), city.facts(), city.neighborhoods())
+    rows = mart.crime_statistics(city.detail_counts(), city.neighborhoods())
     stored = Table(spark, folder_or_new(spark, target, "crime_statistics")).replace(rows)
     return stored.orderBy(*map(F.asc_nulls_last, MART_KEY))
 
@@ -34,31 +34,37 @@ def mart_crime_statistics(spark: SparkSession, source: City | str, target: str |
 def merge_facts_into_mart(table: Table, city: City, facts: DataFrame, delivery: str) -> DataFrame:
     """Add a named delivery of facts to a stored mart without recounting earlier ones.
 
-    A delivery that the table has already taken in changes nothing. `outcome` tells whether the latest
-    one `inserted` or `updated` a row, or `kept` it as it was.
+    A delivery that the table has already taken in changes nothing, and other facts under its name are an error.
+    `outcome` tells whether the latest one `inserted` or `updated` a row, or `kept` it as it was.
     """
-    merged = table.labels
-    if delivery in merged:
+    details = mart.detail_counts(city.zones(), facts)
+    details, measured = checkpoint_and_measure(details, content=checksum(*details.columns))
+    merged, label = table.labels, f"{delivery}: {measured['content']}"
+    if label in merged:
         return table.read()
-    counts = mart.with_subtotals(mart.detail_counts(city.zones(), facts)).selectExpr("*", "true AS is_new")
+    if any(earlier.rpartition(": ")[0] == delivery for earlier in merged):
+        raise ValueError(f"'{delivery}' was merged with other facts; name a new delivery, or rebuild the mart")
+    counts = mart.with_subtotals(details).selectExpr("*", "true AS is_new")
     if table.version:
         counts = counts.unionByName(table.read().selectExpr(*MART_KEY, "crimes_count", "false AS is_new"))
     outcome = "IF(bool_and(is_new), 'inserted', IF(bool_or(is_new), 'updated', 'kept')) AS outcome"
     totals = counts.groupBy(*MART_KEY).agg(*exprs("sum(crimes_count) AS crimes_count", outcome))
     rows = mart.with_densities(totals, mart.areas_with_city(city.neighborhoods()))
-    return table.replace(rows.selectExpr("* EXCEPT (outcome)", "outcome"), [*merged, delivery])
+    return table.replace(rows.selectExpr("* EXCEPT (outcome)", "outcome"), [*merged, label])
 
 
-def merge_crime_statistics(spark: SparkSession, source: City | str, target: str | None = None) -> DataFrame:
-    """Build the mart delivery by delivery: first from the facts of layout 1, then merging in those of layout 2.
+def merge_crime_statistics(
+    spark: SparkSession, source: City | str, target: str | None = None, delivery: str = "first"
+) -> DataFrame:
+    """Merge a named delivery into the mart: first the facts of layout 1, then those of layout 2.
 
-    A layout is merged once per target. Facts that arrive after that need `merge_facts_into_mart` and a new name.
+    Later facts come in a source of their own under a new name. A known name with other facts is refused.
     """
     city = City.of(spark, source)
     facts, _ = run_together(spark, [city.facts, city.zones])
     table = Table(spark, folder_or_new(spark, target, "crime_statistics"))
     for layout in CRIME_LAYOUTS:
-        merge_facts_into_mart(table, city, facts.where(f"layout = {layout}"), f"layout {layout}")
+        merge_facts_into_mart(table, city, facts.where(f"layout = {layout}"), f"{delivery}, layout {layout}")
     return table.read()
 
 

@@ -6,18 +6,24 @@ cluster's shared folder is used.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import run_together
-from beatgrid.frames import row_counts
+from beatgrid.frames import row_counts, union_all
+from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
 from beatgrid.functions.geometry import shape_counts
 from beatgrid.jobs.loading import loading
 from beatgrid.operators.constraints import cascade, orphans, require_none
-from beatgrid.sources.layouts import Layout
+from beatgrid.sources.layouts import CRIME_LAYOUTS, Layout
+from beatgrid.warehouse.dimensions import calendar
 from beatgrid.warehouse.store import TABLES
 
+_log = logging.getLogger(__name__)
+
 
 def warehouse_rebuild(
     spark: SparkSession,
@@ -34,55 +40,93 @@ def warehouse_rebuild(
         return row_counts(dict(zip(TABLES, load.tables(TABLES))), "table_name")
 
 
-def load_communes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_communes(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Load the communes with their outlines, and count the parts of each outline."""
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         return load.communes().selectExpr("* EXCEPT (shape)", *shape_counts("shape"))
 
 
-def load_neighborhoods(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_neighborhoods(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Load the neighborhoods with their outlines, and tell which belong to an unknown commune."""
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         return load.checked_neighborhoods().selectExpr("* EXCEPT (shape, orphan)", *shape_counts("shape"), "orphan")
 
 
-def load_subway_stations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_subway_stations(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Load the subway stations, each with the neighborhood that contains it."""
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         return load.subway_stations().select("source_id", "neighborhood", "id", "station", "line", "x", "y")
 
 
-def load_police_stations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_police_stations(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Load the police stations that have a name of their own and declare no unknown neighborhood."""
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         return load.police_stations()
 
 
+def load_calendar(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    first_date: date = FIRST_DATE,
+    last_date: date = LAST_DATE,
+    layouts: Iterable[Layout] = (),
+) -> DataFrame:
+    """Load the calendar with one row per hour of a period, and report the raw crimes that are dated outside it.
+
+    Their number is logged and stored in `warnings/outside_calendar`. Facts always use the default period's keys.
+    """
+    with loading(spark, source, target, layouts) as load:
+        dates = union_all(load.sources.read(layout).select("fecha") for layout in CRIME_LAYOUTS.values())
+        outside = dates.where(~dates.fecha.between(first_date, last_date)).selectExpr("count(1) AS crime_rows")
+        if missed := load.warehouse.table("warnings/outside_calendar").replace(outside).first().crime_rows:
+            _log.warning("%d raw crime rows are dated outside %s to %s", missed, first_date, last_date)
+        if (first_date, last_date) == (FIRST_DATE, LAST_DATE):
+            return load.datetime()
+        return load.warehouse.table("datetime").replace(calendar(spark, first_date, last_date))
+
+
 def load_crime_facts(
-    spark: SparkSession, source: str, target: str | None = None, match_type: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    match_type: bool = False,
+    layouts: Iterable[Layout] = (),
 ) -> DataFrame:
     """Load the crimes of both layouts with their type and subtype dimensions, and describe every fact."""
     keyed_by = "CASE WHEN type_key IS NOT NULL THEN 'type' WHEN subtype_key IS NOT NULL THEN 'subtype' ELSE 'none' END"
-    with loading(spark, source, target, match_type=match_type) as load:
+    with loading(spark, source, target, layouts, match_type=match_type) as load:
         load.crimes()
         return load.stored.classified_facts().selectExpr(
             "id", "layout", "source_id", "x", "y", "date_key", f"{keyed_by} AS keyed_by", "type", "subtype"
         )
 
 
-def load_school_paths(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_school_paths(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Split the school path file into schools and links from paths to schools, and show each school's link."""
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         load.paths()
         return load.stored.schools()
 
 
-def cascade_school_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cascade_school_delete(
+    spark: SparkSession, source: str, target: str | None = None, layouts: Iterable[Layout] = ()
+) -> DataFrame:
     """Delete the schools that no neighborhood contains, and their links, and list the links that remain.
 
     The schools are loaded first if the warehouse has none. Links go before schools, so none ever dangles.
     """
-    with loading(spark, source, target) as load:
+    with loading(spark, source, target, layouts) as load:
         warehouse = load.warehouse
         if not warehouse.has("paths"):
             load.paths()

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs, union_all
+from beatgrid.operators.lookup import Lookup
 
 
 class ConstraintViolation(ValueError):
@@ -27,15 +28,29 @@ def duplicate_keys(frame: DataFrame, keys: Sequence[str], primary: bool = True)
     return counts.where(f"row_count > 1 OR {incomplete}" if primary else f"row_count > 1 AND NOT ({incomplete})")
 
 
-def crowded_id_ranges(frame: DataFrame, column: str) -> DataFrame:
-    """The ranges of an integer key that have more rows than distinct values; none if the key is sound.
+def audit_table(
+    rows: DataFrame, key: str, references: Mapping[str, tuple[DataFrame, str]], rules: Mapping[str, str]
+) -> None:
+    """Raise unless the integer `key` is unique, each column's reference finds its parent's key, and no rule fails.
 
-    Generated ids come in long runs, so their bitmaps shuffle a bit per row where grouping shuffles a row.
+    All is checked in one scan. Generated ids come in long runs, so their bitmaps shuffle a bit per row.
     """
-    ranges = frame.groupBy(*exprs(f"bitmap_bucket_number({column}) AS id_range"))
-    distinct = f"bitmap_count(bitmap_construct_agg(coalesce(bitmap_bit_position({column}), 0)))"
-    counts = ranges.agg(*exprs("count(1) AS row_count", f"{distinct} AS ids"))
-    return counts.where("row_count > ids OR id_range IS NULL")
+    faults = {rule: f"NOT ({check})" for rule, check in rules.items()}
+    parents = {
+        column: Lookup(parent.selectExpr(f"{parent_key} AS _key", f"true AS _has_{column}").distinct())
+        for column, (parent, parent_key) in references.items()
+    }
+    for column, parent in parents.items():
+        rows = parent.join(rows, {"_key": column}, "left")
+        faults[f"unknown {column}"] = f"{column} IS NOT NULL AND _has_{column} IS NULL"
+    counts = {rule: f"count_if({fault})" for rule, fault in {f"missing {key}": f"{key} IS NULL", **faults}.items()}
+    distinct = f"bitmap_count(bitmap_construct_agg(coalesce(bitmap_bit_position({key}), 0)))"
+    counts[f"repeated {key}"] = f"greatest(count({key}) - {distinct}, 0)"
+    ranges = rows.groupBy(*exprs(f"bitmap_bucket_number({key})"))
+    by_range = ranges.agg(*[F.expr(count).alias(rule) for rule, count in counts.items()])
+    totals = by_range.select(*[F.sum(rule) for rule in counts]).first()
+    if any(totals):
+        raise ConstraintViolation("; ".join(f"{rule}: {total}" for rule, total in zip(counts, totals) if total))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
@@ -62,14 +77,14 @@ def cascade(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataF
     return flag_orphans(child, column, parent, key, "_orphan").where("NOT _orphan").drop("_orphan")
 
 
-def check_outcomes(frame: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """One row per named condition, counting the rows for which it is true, false and unknown."""
+def outcome_counts(rules: Mapping[str, str]) -> Column:
+    """The aggregate `outcomes`: per named condition, the numbers of rows for which it is true, false and unknown."""
     outcomes = ", ".join(
         f"""named_struct('rule', '{rule}', 'passed', count_if({check}), 'failed', count_if(NOT ({check})),
             'unknown_rows', count_if(({check}) IS NULL))"""
         for rule, check in rules.items()
     )
-    return frame.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    return F.expr(f"array({outcomes}) AS outcomes")
 
 
 def failing_rows(frame: DataFrame, rules: Mapping[str, str]) -> DataFrame:

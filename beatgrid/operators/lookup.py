@@ -94,7 +94,8 @@ def shuffle_join(
         is_hot = f"IN ({', '.join(f'{key}L' for key in hot)})"
         copies = f"IF(xxhash64({', '.join(keys)}) {is_hot}, {salts}, 1)"
         side = side.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _copy")
-        large = large.selectExpr("*", f"IF({_key_hash(side, keys)} {is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+        salt = f"IF({_key_hash(side, keys)} {is_hot}, spark_partition_id() % {salts}, 0)"
+        large = large.selectExpr("*", f"{salt} AS _salt")
         keys = {**keys, "_copy": "_salt"}
     return _join(large, side.hint("merge"), keys, how, where).drop("_salt")
 

@@ -43,7 +43,8 @@ def period_change(frame: DataFrame, key: str, period: str, value: str, name: str
 
 def shortfall_from_mean(frame: DataFrame, value: str, name: str) -> DataFrame:
     """Add the mean of a column over all rows minus the row's own value."""
-    return frame.withColumn(name, frame.selectExpr(f"avg({value})").scalar() - frame[value])
+    series = frame.selectExpr("collect_list(struct(*)) AS _rows", f"avg({value}) AS _mean")
+    return series.selectExpr("_mean", "inline(_rows)").selectExpr(*frame.columns, f"_mean - {value} AS {name}")
 
 
 def above_group_mean(frame: DataFrame, group: str, count: str, factor: float) -> DataFrame:

@@ -14,16 +14,18 @@ _CURVE_BITS = 23
 _CURVE_SCALE = 2**14
 
 _LEAST_PARTITIONS = 16
+_BYTES_PER_RANGE = 2**27
 _CELLS_ACROSS_WINDOW = 16
 
 
-def arrange_by_location(points: DataFrame) -> DataFrame:
+def arrange_by_location(points: DataFrame, input_bytes: int = 0) -> DataFrame:
     """Cut points into even ranges of a Z-order curve, so that each file written from them covers little ground.
 
-    A hash of the row and its input partition breaks ties. That spreads a point with very many rows over
-    several ranges even if they are copies, and a retried task computes it again.
+    Their number follows the bytes that the points were read from. A hash of the row and its input partition
+    breaks ties. That spreads a point with very many rows over several ranges even if they are copies, and a
+    retried task computes it again.
     """
-    partitions = max(_LEAST_PARTITIONS, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(_LEAST_PARTITIONS, input_bytes // _BYTES_PER_RANGE)
     indexes = [
         f"{clamped_floor(f'{axis} * {_CURVE_SCALE} + {2 ** (_CURVE_BITS - 1)}', 0, 2**_CURVE_BITS - 1)} AS _{axis}"
         for axis in "xy"

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatgrid.concurrency import run_together
 from beatgrid.frames import exprs
-from beatgrid.functions.calendar import HOURS_PER_DAY, date_key, dates_with_weekday, day_number, is_weekend, iso_weekday
+from beatgrid.functions.calendar import (
+    HOURS_PER_DAY,
+    date_key,
+    dates_with_weekday,
+    day_number,
+    in_year,
+    is_weekend,
+    iso_weekday,
+)
 from beatgrid.operators.series import above_group_mean, period_change, shortfall_from_mean, trailing_spikes
 from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.dimensions import calendar
@@ -36,10 +45,11 @@ def type_breakdown_peak_year(spark: SparkSession, source: City | str) -> DataFra
     The breakdown is defined over the full classification, so it is empty while there are no subtypes.
     """
     city = City.of(spark, source)
-    peak = peak_year(spark, city).first()
-    # As a literal, the year lets the scan skip the other years' folders.
-    in_peak_year = f"year = {peak.year}" if peak and city.has_subtypes() else "false"
-    typed = city.classified_facts().where(f"{in_peak_year} AND type IS NOT NULL")
+    peak, facts = run_together(spark, [lambda: peak_year(spark, city).first(), city.classified_facts])
+    # As a literal, the year lets the scan skip the other years' folders of stored facts, or row groups of raw ones.
+    found = peak and city.has_subtypes()
+    in_peak_year = f"year = {peak.year} AND {in_year('fecha', peak.year)}" if found else "false"
+    typed = facts.where(f"{in_peak_year} AND type IS NOT NULL")
     return typed.groupBy("type").agg(*exprs("count(1) AS crimes_amount"))
 
 
@@ -51,15 +61,14 @@ def yoy_change(spark: SparkSession, source: City | str) -> DataFrame:
 
 def monthly_deviation(spark: SparkSession, source: City | str) -> DataFrame:
     """Crimes per calendar month over all years, and how far each month stays below the mean month."""
-    months = City.of(spark, source).facts().groupBy(*exprs("month(fecha) AS month"))
-    return shortfall_from_mean(months.agg(*exprs("count(1) AS crimes_amount")), "crimes_amount", "difference")
+    months = City.of(spark, source).count_facts("crimes_amount", "month(fecha) AS month")
+    return shortfall_from_mean(months, "crimes_amount", "difference")
 
 
 def hourly_hotspots(spark: SparkSession, source: City | str, factor: float = 1.8) -> DataFrame:
     """The hours of the day at which a neighborhood has over `factor` times the crimes of its mean active hour."""
-    city = City.of(spark, source)
-    hours = city.zones().join(city.facts()).groupBy(*exprs("hour AS time_range"), "neighborhood")
-    totals = hours.agg(*exprs("count(1) AS total_crimes"))
+    hours = City.of(spark, source).count_facts("total_crimes", "hour AS time_range", by_neighborhood=True)
+    totals = hours.select("time_range", "neighborhood", "total_crimes")
     return above_group_mean(totals, "neighborhood", "total_crimes", factor).orderBy("neighborhood", "time_range")
 
 
@@ -94,7 +103,7 @@ def weekly_hour_profile(spark: SparkSession, source: City | str) -> DataFrame:
 
 def calendar_crime_counts(spark: SparkSession, source: City | str) -> DataFrame:
     """Every hour of the calendar with its attributes and its number of crimes: a series without gaps."""
-    counts = City.of(spark, source).facts().groupBy(*exprs(f"{date_key('fecha', 'hour')} AS date_key")).count()
+    counts = City.of(spark, source).count_facts("count", f"{date_key('fecha', 'hour')} AS date_key")
     hours = calendar(spark).join(counts, "date_key", "left")
     return hours.selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS crimes_count")
 

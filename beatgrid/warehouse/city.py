@@ -1,6 +1,7 @@
 """What the analyses read: one city's dimensions and facts, from raw tables or from a stored warehouse.
 
 A city builds each index at most once, so analyses that are given the same city share that work.
+One that reads CSV keeps it parsed in the shared folder until it is closed, best by a `with` block.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.concurrency import once, run_together
-from beatgrid.frames import spread
+from beatgrid.frames import exprs, spread, union_all
 from beatgrid.operators.containment import ZoneIndex
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
@@ -32,6 +33,24 @@ class City(ABC):
         warehouse = Warehouse(spark, source)
         return StoredCity(warehouse) if warehouse.has("neighborhoods") else RawCity(Sources(spark, source))
 
+    def __enter__(self) -> City:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Discard what the city has staged. Results that still read from it must be computed before."""
+
+    def count_facts(self, name: str, *keys: str, by_neighborhood: bool = False) -> DataFrame:
+        """The number of facts, as `name`, by expressions of their time and, if asked, by containing neighborhood."""
+        rows, zone = (self.zones().join(self.facts()), ["neighborhood"]) if by_neighborhood else (self.facts(), [])
+        return rows.groupBy(*exprs(*zone, *keys)).agg(*exprs(f"count(1) AS {name}"))
+
+    def detail_counts(self) -> DataFrame:
+        """`crimes_count` per neighborhood and year, counted afresh."""
+        return self.count_facts("crimes_count", "year", by_neighborhood=True)
+
     @abstractmethod
     def communes(self) -> DataFrame:
         """`commune`, its declared `perimeter` and `area`, and its `shape`."""
@@ -91,6 +110,24 @@ class RawCity(City):
             raise ValueError("this job reads the raw tables, which a warehouse does not keep")
         return city
 
+    def close(self) -> None:
+        self.sources.close()
+
+    def count_facts(self, name: str, *keys: str, by_neighborhood: bool = False) -> DataFrame:
+        """Takes one scan: all cleaned rows are counted by classification too, which shows the shared subtypes."""
+        rows = union_all(
+            reports.as_reports(raw.where(reports.survives_cleaning(layout)), layout)
+            for layout, raw in self.raw_crimes().items()
+        )
+        counted = "usable"
+        if by_neighborhood:
+            rows, keys = self.zones().join(rows, keep_outside=True), ("neighborhood", *keys)
+            counted += " AND neighborhood IS NOT NULL"
+        counts = rows.groupBy(*exprs(*keys), "type", "subtype").agg(*exprs(f"count_if({counted}) AS reports"))
+        members = "IF(subtype IS NULL, 0, size(collect_set(type) OVER (PARTITION BY subtype)))"
+        weighted = counts.selectExpr("*", f"reports * greatest({members}, 1) AS facts").where("facts > 0")
+        return weighted.groupBy(*counts.columns[: len(keys)]).agg(*exprs(f"sum(facts) AS {name}"))
+
     @once
     def raw_crimes(self) -> dict[int, DataFrame]:
         """The raw crime rows by layout."""
@@ -151,10 +188,10 @@ class RawCity(City):
         return self.classifier().has_subtypes
 
     def statistics(self) -> DataFrame:
-        return mart.crime_statistics(self.zones(), self.facts(), self.neighborhoods())
+        return mart.crime_statistics(self.detail_counts(), self.neighborhoods())
 
     def yearly_densities(self) -> DataFrame:
-        return mart.with_densities(mart.detail_counts(self.zones(), self.facts()), self.neighborhoods())
+        return mart.with_densities(self.detail_counts(), self.neighborhoods())
 
 
 class StoredCity(City):

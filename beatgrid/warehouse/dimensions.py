@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from beatgrid.functions.calendar import DAYS, HOURS_PER_DAY, date_of_key, hour_of_key, is_weekend, iso_weekday
+from beatgrid.functions.calendar import FIRST_DATE, HOURS_PER_DAY, LAST_DATE, hour_of_key, is_weekend, iso_weekday
 from beatgrid.operators.keys import number_rows
 from beatgrid.operators.lookup import Lookup
 
@@ -12,10 +14,12 @@ from beatgrid.operators.lookup import Lookup
 _NAME_WIDTH = 9
 
 
-def calendar(spark: SparkSession) -> DataFrame:
-    """One row per hour of the period that the warehouse covers."""
-    hours = spark.range(1, DAYS * HOURS_PER_DAY + 1, numPartitions=1).selectExpr(
-        "id AS date_key", f"{hour_of_key('id')} AS time_range", f"{date_of_key('id')} AS date"
+def calendar(spark: SparkSession, first: date = FIRST_DATE, last: date = LAST_DATE) -> DataFrame:
+    """One row per hour from the first date to the last, keyed from 1."""
+    hours = spark.range(1, ((last - first).days + 1) * HOURS_PER_DAY + 1, numPartitions=1).selectExpr(
+        "id AS date_key",
+        f"{hour_of_key('id')} AS time_range",
+        f"date_add(DATE '{first}', int((id - 1) DIV {HOURS_PER_DAY})) AS date",
     )
     return hours.selectExpr(
         "*",

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from beatgrid.functions.calendar import date_key, date_of_key, hour_of_key
+from beatgrid.operators.constraints import audit_table
 from beatgrid.operators.lookup import Lookup
 
 # A fact may lack both keys, but never has both.
@@ -55,6 +56,12 @@ def keyed_facts(reports: DataFrame, types: DataFrame, subtypes: DataFrame, match
     )
 
 
+def audit_facts(facts: DataFrame, hours: DataFrame, types: DataFrame, subtypes: DataFrame) -> None:
+    """Raise unless the ids are unique, every key is in its dimension, and no fact has both a type and a subtype."""
+    keys = {"date_key": (hours, "date_key"), "type_key": (types, "type_id"), "subtype_key": (subtypes, "subtype_id")}
+    audit_table(facts, "id", keys, {"both keys": EXCLUSIVE_KEYS})
+
+
 def with_dates(facts: DataFrame) -> DataFrame:
     """Add `fecha` and `hour` to keyed facts."""
     return facts.selectExpr("*", f"{date_of_key('date_key')} AS fecha", f"{hour_of_key('date_key')} AS hour")

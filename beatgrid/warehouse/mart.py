@@ -42,9 +42,9 @@ def areas_with_city(neighborhoods: DataFrame) -> DataFrame:
     return neighborhoods.select("neighborhood", "area").union(neighborhoods.selectExpr("string(NULL)", "sum(area)"))
 
 
-def crime_statistics(zones: ZoneIndex, facts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """All rows of the mart."""
-    return with_densities(with_subtotals(detail_counts(zones, facts)), areas_with_city(neighborhoods))
+def crime_statistics(details: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """All rows of the mart, from its detail counts."""
+    return with_densities(with_subtotals(details), areas_with_city(neighborhoods))
 
 
 class UsualDensities:

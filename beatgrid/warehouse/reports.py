@@ -57,7 +57,7 @@ def fate(layout: int) -> str:
 def clean(raw: Mapping[int, DataFrame]) -> DataFrame:
     """The rows without a junk hour or no-data coordinates. A value that is merely null removes no row."""
     return union_all(
-        rows.where(f"(NOT {_HOUR_IS_DIGITS} OR {_has_no_data_point(layout)}) IS NOT TRUE").selectExpr(
+        rows.where(survives_cleaning(layout)).selectExpr(
             f"{layout} AS layout",
             f"{source_id(layout)} AS source_id",
             "fecha",
@@ -77,15 +77,7 @@ def conform(raw: Mapping[int, DataFrame]) -> DataFrame:
     timed = f"{in_calendar('fecha')} AND {_IS_HOUR}"
     return union_all(
         _with_point(rows.where(timed), layout).selectExpr(
-            f"{layout} AS layout",
-            f"{source_id(layout)} AS source_id",
-            "fecha",
-            "try_cast(franja_horaria AS int) AS hour",
-            "x",
-            "y",
-            "tipo_delito AS type",
-            "subtipo_delito AS subtype",
-            "year(fecha) AS year",
+            *_report_columns(layout),
             "barrio",
             f"{'string(NULL)' if layout == 1 else 'uso_armas'} AS uso_armas",
             f"{'int(NULL)' if layout == 1 else 'anio'} AS extract_year",
@@ -94,6 +86,36 @@ def conform(raw: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
+def survives_cleaning(layout: int) -> str:
+    """Whether a raw row has neither a junk hour nor no-data coordinates."""
+    return f"(NOT {_HOUR_IS_DIGITS} OR {_has_no_data_point(layout)}) IS NOT TRUE"
+
+
+def as_reports(rows: DataFrame, layout: int, *others: str) -> DataFrame:
+    """Every raw row in the `REPORT` columns, with its `year`, whether it is `usable`, and any `others` of its own.
+
+    This serves jobs that need both the reports and the remaining rows, in one pass.
+    """
+    x, y = _coordinates(layout)
+    usable = f"({in_calendar('fecha')} AND {_IS_HOUR} AND {_is_point('x', 'y')}) IS TRUE"
+    judged = rows.selectExpr("*", computed_once(x=x, y=y)).selectExpr("*", computed_once(usable=usable))
+    return judged.selectExpr(*_report_columns(layout), "usable", *others)
+
+
+def _report_columns(layout: int) -> list[str]:
+    return [
+        f"{layout} AS layout",
+        f"{source_id(layout)} AS source_id",
+        "fecha",
+        "try_cast(franja_horaria AS int) AS hour",
+        "x",
+        "y",
+        "tipo_delito AS type",
+        "subtipo_delito AS subtype",
+        "year(fecha) AS year",
+    ]
+
+
 def _has_no_data_point(layout: int) -> str:
     return "false" if layout == 1 else f"(lat = '{NO_DATA}' OR lon = '{NO_DATA}')"
 

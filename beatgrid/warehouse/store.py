@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatgrid.sources.files import Folder
 from beatgrid.sources.tables import Table
 
 # In the order in which they depend on each other.
@@ -46,8 +47,30 @@ class Warehouse:
 
     def read_for(self, name: str, dependent: str) -> DataFrame:
         """A table in the version whose keys `dependent` holds, although a reload may have renumbered it since."""
-        pins = dict(label.split("@") for label in self.table(dependent).labels if "@" in label)
-        return self.table(name).read(pins.get(name))
+        return self.table(name).read(self.pins(dependent).get(name))
+
+    def pins(self, name: str) -> dict[str, str]:
+        """The versions of the tables that a table was made from."""
+        return dict(label.split("@") for label in self.table(name).labels if "@" in label)
+
+    def names(self) -> list[str]:
+        """All tables that have been written, quarantines and deliveries among them."""
+        root = Folder(self.spark, self.path)
+        tops = root.names("[^_.]*")
+        nested = [f"{top}/{name}" for top in tops for name in root.names(f"{top}/[^_.]*")]
+        return [name for name in tops + nested if root.contains(f"{name}/_versions")]
+
+    def register_views(self) -> None:
+        """Offer each of the `TABLES` that exists to this session's SQL under its name, as it is now.
+
+        While a reload is under way, a dimension is the version whose keys the stored facts or links hold.
+        """
+        holders = {"datetime": "crimes", "crime_type": "crimes", "crime_subtype": "crimes", "schools": "paths"}
+        for name in TABLES:
+            if self.has(name):
+                self.read_for(name, holders.get(name, name)).createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
 
     def has(self, name: str) -> bool:
         """Whether a table has been written."""

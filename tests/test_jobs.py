@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatgrid.jobs.checks import dq_row_checks
-from beatgrid.jobs.deliveries import stage_crime_files, upsert_reissued_reports
+from beatgrid.jobs.deliveries import SourceRows, refuse_unreadable_files, stage_crime_files, upsert_reissued_reports
 from beatgrid.jobs.extracts import ExtractTable, append_extracts, append_yearly_extracts, yearly_extracts
 from beatgrid.jobs.maps import crime_grid_counts, crime_window_lookup
 from beatgrid.jobs.marts import merge_crime_statistics
 from beatgrid.operators.windows import arrange_by_location
+from beatgrid.sources.csv import UnreadableFiles
 from beatgrid.sources.files import Folder
 from beatgrid.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same, defined, rows_of, write_city
+from tests.support import ask, assert_rows, assert_same, crime, defined, rows_of, square, write_city
 
 
 def stop_at_call(monkeypatch, number, only_in=""):
@@ -51,9 +52,9 @@ def test_staging_keeps_all_typed_columns_and_says_why_lines_were_rejected(spark,
 
 def test_a_stopped_upsert_leaves_the_old_rows_and_can_be_rerun(spark, awkward, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at_call(patch, 2, only_in="/rows/")
+        stop_at_call(patch, 1, only_in="/corrections/")
         upsert_reissued_reports(spark, awkward, tmp_path)
-    assert_rows(Table(spark, tmp_path / "rows").read().groupBy("outcome").count(), [("kept", 2400)])
+    assert_rows(SourceRows(spark, tmp_path).read().groupBy("outcome").count(), [("kept", 2400)])
     for _ in range(2):
         assert_same(upsert_reissued_reports(spark, awkward, tmp_path), defined(awkward, "upsert_reissued_reports"))
     assert_rows(Table(spark, tmp_path / "deliveries/without_id").read().select("line_no"), [(5,)])
@@ -76,17 +77,64 @@ def test_a_stopped_or_replayed_delivery_of_facts_counts_once(spark, awkward, awk
 
 def test_interrupted_and_replayed_extracts_are_stored_once(spark, awkward, awkward_city, tmp_path, monkeypatch):
     extracts = yearly_extracts(awkward_city)
-    assert "layout_2_undated" in dict(extracts)
+    assert "layout_2_undated" in [extract.name for extract in extracts]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_call(patch, 2)
         append_extracts(spark, extracts[::-1], tmp_path)
     assert ExtractTable(spark, tmp_path).read().count() == extracts[-1][1].count()
     for _ in range(2):
-        append_yearly_extracts(spark, awkward_city, tmp_path)
+        totals = "SELECT year, layout, count(*), sum(hour)::BIGINT, min(fecha), max(fecha) FROM reports GROUP BY ALL"
+        assert_rows(append_yearly_extracts(spark, awkward_city, tmp_path), ask(awkward, "reports", totals))
         assert_same(ExtractTable(spark, tmp_path).read().drop("year"), defined(awkward, "conform_crime_reports"))
     assert sorted(path.name for path in tmp_path.glob("year=*")) == [f"year={year}" for year in range(2016, 2022)]
 
 
+def city_with(folder, reports):
+    zones = [{"neighborhood": "A", "multipolygon": f"POLYGON({square(0, 0, 0.01)})"}]
+    return write_city(folder, neighborhoods=zones, crimes_v1=[crime(0.005, 0.005)] * reports)
+
+
+def test_an_extract_that_has_grown_takes_the_place_of_the_earlier_one(spark, tmp_path):
+    for reports in (2, 7, 7):
+        totals = append_yearly_extracts(spark, city_with(tmp_path / "source", reports), tmp_path / "table")
+        assert_rows(totals.select("reports"), [(reports,)])
+    assert len(list(tmp_path.glob("table/year=2016/*"))) == 2
+
+
+def test_a_known_delivery_with_other_facts_is_refused_and_a_new_one_is_merged(spark, tmp_path):
+    merge_crime_statistics(spark, city_with(tmp_path / "first", 2), tmp_path / "mart")
+    with pytest.raises(ValueError, match="other facts"):
+        merge_crime_statistics(spark, city_with(tmp_path / "grown", 7), tmp_path / "mart")
+    merged = merge_crime_statistics(spark, city_with(tmp_path / "late", 5), tmp_path / "mart", delivery="late")
+    assert_rows(merged.select("crimes_count"), [(7,)] * 3)
+
+
+def delivery_of(folder, **files):
+    """Files of layout 1 with so many good and damaged lines. The damaged ones are made up for the test."""
+    lines = [
+        {"file_name": name, "line_no": number, "layout": 1, "line_text": text}
+        for name, (good, damaged) in files.items()
+        for number, text in enumerate(["header", *["1,2016-01-31,5,Theft,,1,1,A,0,0"] * good, *["?"] * damaged], 1)
+    ]
+    return write_city(folder, crime_lines=lines)
+
+
+def test_a_delivery_keeps_the_lines_of_earlier_files_and_replaces_its_own(spark, tmp_path):
+    stage_crime_files(spark, delivery_of(tmp_path / "first", a=(1, 2), b=(1, 1)), tmp_path / "staged")
+    staged = stage_crime_files(spark, delivery_of(tmp_path / "second", b=(3, 0), c=(0, 1)), tmp_path / "staged")
+    expected = [("a", True, 1), ("a", False, 2), ("b", True, 3), ("c", False, 1)]
+    assert_rows(staged.groupBy("file_name", "accepted").count(), expected)
+
+
+def test_a_load_with_an_unreadable_file_leaves_the_staging_table_as_it_was(spark, tmp_path):
+    report = refuse_unreadable_files(spark, delivery_of(tmp_path / "good", a=(2, 1), bare=(0, 0)), tmp_path)
+    assert_rows(report, [("a", 3, 2), ("bare", 0, 0)])
+    with pytest.raises(UnreadableFiles, match="in ruined$") as refusal:
+        refuse_unreadable_files(spark, delivery_of(tmp_path / "bad", a=(5, 0), ruined=(0, 4)), tmp_path)
+    assert_rows(refusal.value.report, [("a", 5, 5), ("ruined", 4, 0)])
+    assert [Table(spark, tmp_path / name).read().count() for name in ("layout_1", "quarantine_1")] == [2, 1]
+
+
 def test_no_extracts_give_no_totals(spark, empty):
     assert append_yearly_extracts(spark, empty).isEmpty()
 
@@ -123,3 +171,8 @@ def test_even_exact_copies_are_spread_over_several_ranges(spark):
     copies = spark.range(6400, numPartitions=32).selectExpr("double(id DIV 6400) AS x", "0D AS y")
     sizes = rows_of(arrange_by_location(copies).groupBy(F.spark_partition_id()).count().select("count"))
     assert max(sizes) <= (800,)
+
+
+def test_the_number_of_ranges_follows_the_input_bytes(spark):
+    points = spark.range(5000).selectExpr("id / 100 AS x", "0D AS y")
+    assert arrange_by_location(points, 5 * 2**30).select(F.spark_partition_id()).distinct().count() == 40

@@ -11,6 +11,7 @@ from beatgrid.commands import COMMANDS, GROUPS
 from beatgrid.jobs.rebuild import warehouse_rebuild
 from beatgrid.operators.windows import in_window
 from beatgrid.sources.tables import Table
+from beatgrid.warehouse.city import RawCity
 from tests.support import selected
 
 # The JVM does not compile methods with more bytes than this, and runs them many times slower.
@@ -69,3 +70,15 @@ def test_a_map_window_reaches_the_stored_files(spark, awkward_city, tmp_path, pl
     COMMANDS["crime_window_lookup"](spark, awkward_city, tmp_path)
     pushed = plan_of(Table(spark, tmp_path).read().where(in_window(0.25, 0.5, 1, 2))).split("PushedFilters")[1]
     assert "GreaterThanOrEqual(x,0.25)" in pushed and "LessThanOrEqual(y,2.0)" in pushed
+
+
+def test_the_peak_year_reaches_the_raw_files(spark, awkward_city, plan_of):
+    year = COMMANDS["peak_year"](spark, awkward_city).first().year
+    scans = re.findall("PushedFilters.*", plan_of(COMMANDS["type_breakdown_peak_year"](spark, awkward_city)))
+    assert scans and all(f"(fecha,{year}-01-01)" in scan and f"(fecha,{year}-12-31)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["monthly_deviation", "commune_trend", "hourly_hotspots"])
+def test_counting_facts_scans_each_crime_table_once(spark, awkward, plan_of, monkeypatch, name):
+    monkeypatch.delattr(RawCity, "classifications")
+    assert len(re.findall("FileScan.*raw_crimes", plan_of(COMMANDS[name](spark, awkward)))) == 2

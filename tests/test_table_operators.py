@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from beatgrid.frames import small_frame
 from beatgrid.operators import constraints, series
 from beatgrid.operators.keys import number_rows
-from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, hot_keys
 from beatgrid.plans.paths import rating
 from beatgrid.sources.tables import Table
+from beatgrid.warehouse.facts import audit_facts
 from tests.support import assert_rows
 
 
@@ -25,7 +28,27 @@ def test_a_null_violates_only_a_primary_key(spark):
 @pytest.mark.parametrize(("extra", "sound"), [(2**40, True), (0, False), (-5, False), (70_000, False), (None, False)])
 def test_id_ranges_expose_any_repeat(spark, extra, sound):
     ids = spark.range(-40_000, 80_000).union(small_frame(spark, [(extra,)], "id bigint"))
-    assert constraints.crowded_id_ranges(ids, "id").isEmpty() == sound
+    with nullcontext() if sound else pytest.raises(constraints.ConstraintViolation, match="id: 1"):
+        constraints.audit_table(ids, "id", {}, {})
+
+
+def test_the_fact_audit_finds_a_violation_of_each_rule(spark):
+    facts = [(1, 1, 1, None), (1, 1, None, 1), (2, 9, None, None), (3, 1, 9, None), (4, 1, None, 9), (5, 1, 1, 1)]
+    facts = small_frame(spark, facts, "id bigint, date_key bigint, type_key bigint, subtype_key bigint")
+    with pytest.raises(constraints.ConstraintViolation) as raised:
+        audit_facts(facts, *(spark.range(1, 2).toDF(key) for key in ("date_key", "type_id", "subtype_id")))
+    rules = ["both keys", "unknown date_key", "unknown type_key", "unknown subtype_key", "repeated id"]
+    assert str(raised.value) == "; ".join(f"{rule}: 1" for rule in rules)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_side_table_is_salted_only_for_hot_keys(spark):
+    large = spark.range(60_000, numPartitions=8).selectExpr("int(IF(id % 3 = 0, 7, id)) AS key")
+    side = Lookup(spark.range(50_000).selectExpr("id AS _key", "-id AS value"))
+    assert len(hot_keys(large, side.frame, {"_key": "key"})) == 1
+    joined = side.join(large, {"_key": "key"}, "left").selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(joined) == 60_000 and (joined.value == -joined.key).sum() == (joined.key < 50_000).sum()
+    assert joined[joined.key == 7].task.nunique() > 3
 
 
 def test_null_foreign_keys_are_neither_orphans_nor_cascaded(spark):
@@ -36,7 +59,8 @@ def test_null_foreign_keys_are_neither_orphans_nor_cascaded(spark):
 
 def test_an_unknown_outcome_is_no_failure(spark):
     rows, rules = small_frame(spark, [(1,), (-4,), (None,)], "n int"), {"positive": "n > 0", "odd": "n % 2 = 1"}
-    assert_rows(constraints.check_outcomes(rows, rules), [("positive", 1, 1, 1), ("odd", 1, 1, 1)])
+    outcomes = rows.select(constraints.outcome_counts(rules)).selectExpr("inline(outcomes)")
+    assert_rows(outcomes, [("positive", 1, 1, 1), ("odd", 1, 1, 1)])
     assert_rows(constraints.failing_rows(rows, rules), [("positive", '{"n":-4}'), ("odd", '{"n":-4}')])
 
 
