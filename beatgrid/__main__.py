@@ -5,12 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from datetime import date
 
 from beatgrid.commands import GROUPS, Command
 from beatgrid.session import build_session
 from beatgrid.sources.layouts import WAREHOUSE_SOURCES, Layout
 from beatgrid.streaming.feed import Feed
+from beatgrid.warehouse.city import City
 
 
 def main(arguments: Sequence[str] | None = None, groups: Mapping[str, Mapping[str, Command]] = GROUPS) -> None:
@@ -22,17 +25,21 @@ def main(arguments: Sequence[str] | None = None, groups: Mapping[str, Mapping[st
         print(listing(groups))
         return
     settings, output, shown = dict(options.pop("conf")), options.pop("output"), options.pop("show")
-    if "inbox" in options:
-        inbox = options.pop("inbox") or options["source"]
-        options["feed"] = Feed(inbox, options.pop("files_per_batch"), options.pop("every"))
     if "columns" in options:
         dialect = {key: options.pop(key) for key in ("date_format", "binary_shapes")}
         options["layouts"] = _layouts(dict(options.pop("columns")), dialect)
-    result = commands[name](build_session(f"beatgrid {name}", settings), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(shown, truncate=60)
+    if "inbox" in options:
+        pace = {key: options.pop(key) for key in ("files_per_batch", "every", "state_partitions", "layouts")}
+        options["feed"] = Feed(options.pop("inbox") or options["source"], **pace)
+    spark = build_session(f"beatgrid {name}", settings)
+    with ExitStack() as opened:
+        if "City" in inspect.signature(commands[name]).parameters["source"].annotation:
+            options["source"] = opened.enter_context(City.of(spark, options["source"]))
+        result = commands[name](spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(shown, truncate=60)
 
 
 def listing(groups: Mapping[str, Mapping[str, Command]] = GROUPS) -> str:
@@ -66,16 +73,25 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             add("--inbox", help="folder in which crime files arrive; the source by default")
             add("--files-per-batch", type=int, default=Feed.files_per_batch)
             add("--every", help="keep running and look for files this often, such as '1 minute'")
+            add("--state-partitions", type=int, help="fixed at the first start; one per core by default")
+            _add_layout_options(parser)
         elif name == "layouts":
-            add("--date-format", default=Layout.date_format, help="pattern of the dates in CSV files")
-            add("--binary-shapes", action="store_true", help="outlines are hexadecimal well-known binary")
-            add("--columns", type=_pair, action="append", default=[], metavar="TABLE=A,B", help="its first columns")
+            _add_layout_options(parser)
+        elif isinstance(default, date):
+            add(flag, type=date.fromisoformat, default=default, help=f"default: {default}")
         elif default is False:
             add(flag, action="store_true")
         else:
             add(flag, type=type(default), default=default, help=f"default: {default!r}")
 
 
+def _add_layout_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--date-format", default=Layout.date_format, help="pattern of the dates in CSV files")
+    add("--binary-shapes", action="store_true", help="outlines are hexadecimal well-known binary")
+    add("--columns", type=_pair, action="append", default=[], metavar="TABLE=A,B", help="its first columns")
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

@@ -7,9 +7,10 @@ The city's geography comes from `source`, and so do the crime files unless a `fe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs, union_all
-from beatgrid.functions.calendar import date_key, is_weekend, iso_weekday, monday_of
+from beatgrid.functions.calendar import DAYS, HOURS_PER_DAY, date_key, date_of_key, is_weekend, iso_weekday, monday_of
 from beatgrid.functions.geometry import SQUARE_METERS_PER_SQUARE_KM, double
 from beatgrid.functions.grid import CELL
 from beatgrid.operators.lookup import Lookup
@@ -18,12 +19,13 @@ from beatgrid.operators.series import merge_runs
 from beatgrid.plans.hotspots import reports_in_blocks
 from beatgrid.plans.paths import path_schools
 from beatgrid.sources.csv import MALFORMED
-from beatgrid.sources.scratch import folder_or_new
+from beatgrid.sources.layouts import CRIME_LAYOUTS
+from beatgrid.sources.scratch import checkpoint, folder_or_new
 from beatgrid.sources.tables import Table
 from beatgrid.streaming.feed import STATE_ON_DISK, Feed, finish, first_occurrences, start_table
 from beatgrid.warehouse.city import City
 from beatgrid.warehouse.places import SCHOOL_RADIUS, SUBWAY_RADIUS
-from beatgrid.warehouse.reports import LOADED, REPORT, fate
+from beatgrid.warehouse.reports import REPORT, as_reports, fate
 
 # The first and last hour in which pupils are on their way.
 SCHOOL_HOURS = (7, 18)
@@ -34,23 +36,23 @@ WINDOW_WEEKS = 4
 BURST_PAUSE = 72
 BURST_SIZE = 3
 
+_RUN = [*CELL, "first_key", "last_key", "reports"]
+
+# A tile is 2^7 blocks, or about 12 km, wide.
+_TILE_BITS = 7
+
 
 def stream_crime_ingest(
     spark: SparkSession, source: str, target: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
-    """Append arriving reports to a table divided by year, and all other records to a quarantine with a reason."""
+    """Append arriving reports to a table divided by year, and all other records to a quarantine with a reason.
+
+    One stream gives each record its fate, and commits the folders `kind=reports` and `kind=quarantine` together.
+    """
     feed, target = feed or Feed(source), folder_or_new(spark, target, "ingest")
-    reports = feed.reports(spark).selectExpr(*REPORT, f"{date_key('fecha', 'hour')} AS date_key", "year")
-    lost = union_all(
-        records.selectExpr(
-            f"{layout} AS layout",
-            f"IF({MALFORMED} IS NULL, {fate(layout)}, 'malformed') AS reason",
-            f"coalesce({MALFORMED}, to_json(struct(*))) AS record",
-        ).where(f"reason != '{LOADED}'")
-        for layout, records in feed.records(spark).items()
-    )
-    finish(feed.append(reports, f"{target}/reports", ["year"]), feed.append(lost, f"{target}/quarantine"))
-    return spark.read.schema(reports.schema).parquet(f"{target}/reports").drop("year")
+    rows = union_all(_with_fates(records, layout) for layout, records in feed.records(spark).items())
+    finish(feed.append(rows, target, ["kind", "year"]))
+    return spark.read.schema(rows.schema).parquet(target).where("kind = 'reports'").select(*REPORT, "date_key")
 
 
 def stream_distinct_reports(
@@ -118,22 +120,49 @@ def stream_crime_bursts(
     """Keep the runs of reports in each block current, and return those long enough to be bursts.
 
     The table holds the short runs too, since a late report may extend or join them. It is the job's only
-    state, and has at most one row per block and three days however many reports arrive.
+    state, and has at most one row per block and three days however many reports arrive. Runs are stored by
+    tile and by the year in which they end, and a batch rewrites only the parts that it can reach.
     """
     feed, target = feed or Feed(source), folder_or_new(spark, target, "runs")
-    start_table(spark, target, "cell_x bigint, cell_y bigint, first_key bigint, last_key bigint, reports bigint")
+    start_table(spark, target, f"{', '.join(f'{name} bigint' for name in _RUN)}, part bigint")
     times = reports_in_blocks(feed.reports(spark)).selectExpr(*CELL, f"{date_key('fecha', 'hour')} AS key")
     finish(feed.merge(times, target, _extend_runs))
-    return Table(spark, target).read().where(f"reports >= {BURST_SIZE}")
+    return Table(spark, target).read().where(f"reports >= {BURST_SIZE}").select(*_RUN)
+
+
+def _with_fates(records: DataFrame, layout: int) -> DataFrame:
+    kept = f"usable AND {MALFORMED} IS NULL"
+    raw = f"to_json(struct({', '.join(CRIME_LAYOUTS[layout].columns)}))"
+    judged = as_reports(
+        records,
+        layout,
+        f"CASE WHEN {MALFORMED} IS NOT NULL THEN 'malformed' WHEN NOT usable THEN {fate(layout)} END AS reason",
+        f"IF({kept}, NULL, coalesce({MALFORMED}, {raw})) AS record",
+    )
+    return judged.selectExpr(
+        *REPORT,
+        f"IF(reason IS NULL, {date_key('fecha', 'hour')}, NULL) AS date_key",
+        "reason",
+        "record",
+        "IF(reason IS NULL, 'reports', 'quarantine') AS kind",
+        "IF(reason IS NULL, year, NULL) AS year",
+    )
+
+
+def _part(key: str) -> str:
+    """The number of a block's tile, followed by the digits of the year that a key falls in."""
+    tile_x, tile_y = (f"(shiftright({axis}, {_TILE_BITS}) + 5000)" for axis in CELL)
+    return f"(({tile_x} * 10000 + {tile_y}) * 10000 + year({date_of_key(key)}))"
 
 
-def _extend_runs(runs: DataFrame, times: DataFrame) -> DataFrame:
-    """Merge a batch into the runs of the blocks that it touches. The other runs pass without being sorted."""
+def _extend_runs(table: Table, times: DataFrame, label: str) -> None:
+    """Merge a batch into the runs of its tiles that end late enough to be joined by one of its reports."""
     # Times within one stretch as long as the pause belong to one run, so a busy block shrinks before the shuffle.
-    stretches = times.groupBy(*exprs("cell_x AS _x", "cell_y AS _y", f"key DIV {BURST_PAUSE} AS _stretch"))
-    pieces = stretches.agg(*exprs("min(key) AS _first", "max(key) AS _last", "count(1) AS _reports"))
-    new = Lookup(pieces.drop("_stretch"))
-    same_block = {"_x": "cell_x", "_y": "cell_y"}
-    touched = new.join(runs, same_block, "left_semi").union(new.frame)
+    stretches = times.groupBy(*CELL, *exprs(f"key DIV {BURST_PAUSE}"))
+    new = checkpoint(stretches.agg(*exprs("min(key) AS first_key", "max(key) AS last_key", "count(1) AS reports")))
+    years = f"explode(sequence({_part(f'first_key - {BURST_PAUSE}')}, {_part(str(DAYS * HOURS_PER_DAY))})) AS part"
+    reached = [row.part for row in new.selectExpr(years).distinct().collect()]
+    touched = table.read().where(F.col("part").isin(reached)).select(*_RUN).union(new.select(*_RUN))
     merged = merge_runs(touched, CELL, "first_key", "last_key", "reports", BURST_PAUSE)
-    return merged.unionByName(new.join(runs, same_block, "left_anti"))
+    placed = merged.selectExpr("*", f"{_part('last_key')} AS part").hint("rebalance", "part")
+    table.replace(placed, [label], partition_by=["part"], only=reached)

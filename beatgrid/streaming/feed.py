@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from beatgrid.frames import exprs, in_chunks, small_frame
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import MALFORMED
-from beatgrid.sources.layouts import CRIME_LAYOUTS
+from beatgrid.sources.layouts import CRIME_LAYOUTS, Layout
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse.reports import conform
 
@@ -31,6 +31,7 @@ STATE_ON_DISK = {
 }
 
 _CHUNK_ROWS = 100_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,19 @@ class Feed:
     are there and returns; started again on the same target, it goes on where it ended.
 
     Files are named as in any source folder. They are CSV, unless the inbox already has a table's Parquet folder.
+    `layouts` adapt it to files with another column order or dialect. Spark fixes the number of `state_partitions`
+    at a job's first start, so choose it for the state that the job will have in years; the default is one per core.
     """
 
     inbox: str
     files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int | None = None
+    layouts: Sequence[Layout] = ()
 
     def records(self, spark: SparkSession) -> dict[int, DataFrame]:
         """The records of each layout, malformed ones included."""
-        sources = Sources(spark, self.inbox)
+        sources = Sources(spark, self.inbox, self.layouts)
         return {number: sources.stream(layout, self.files_per_batch) for number, layout in CRIME_LAYOUTS.items()}
 
     def reports(self, spark: SparkSession) -> DataFrame:
@@ -63,8 +68,8 @@ class Feed:
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
         return self._start(rows.sparkSession, writer, path, state)
 
-    def merge(self, rows: DataFrame, path: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> StreamingQuery:
-        """Start replacing an existing table, batch by batch, by `combine` of its rows and the batch's.
+    def merge(self, rows: DataFrame, path: str, update: Callable[[Table, DataFrame, str], object]) -> StreamingQuery:
+        """Start changing an existing table: `update` gets it with each batch, and a label for the new version.
 
         A version is labelled with its batch, so a batch that is repeated after a stop is not applied twice.
         """
@@ -75,7 +80,7 @@ class Feed:
                 # Spark saves the state of a batch only if the batch is evaluated.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.replace(combine(table.read(), batch), [label])
+                update(table, batch, label)
 
         table = Table(rows.sparkSession, path)
         return self._start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), path)
@@ -83,15 +88,21 @@ class Feed:
     def upsert(self, totals: DataFrame, path: str, keys: Sequence[str]) -> StreamingQuery:
         """Start keeping a streaming aggregate in a table, replacing the rows that each batch changes."""
         start_table(totals.sparkSession, path, totals.schema.toDDL())
-        return self.merge(totals, path, lambda stored, changed: _upserted(stored, changed, keys))
+
+        def update(table: Table, changed: DataFrame, label: str) -> None:
+            table.replace(_upserted(table.read(), changed, keys), [label])
+
+        return self.merge(totals, path, update)
 
     def _start(
         self, spark: SparkSession, writer: DataStreamWriter, path: str, state: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        # Spark never merges partitions that hold state, so their default number is one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _defaults(spark, {**partitions, **(state or {})}):
+        defaults = {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism), **(state or {})}
+        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if self.state_partitions:
+            settings[_PARTITIONS_SETTING] = str(self.state_partitions)
+        with _settings(spark, settings):
             return writer.option("checkpointLocation", f"{path}/_progress").trigger(**trigger).start()
 
 
@@ -129,16 +140,16 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Use settings that the session leaves unset for the streams that the block starts."""
-    missing = [key for key in values if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, values[key])
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Use some settings for the streams that the block starts."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _upserted(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

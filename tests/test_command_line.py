@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from beatgrid.__main__ import main
 from beatgrid.commands import COMMANDS
 from beatgrid.plans.trends import hourly_hotspots
 from beatgrid.warehouse.store import Warehouse
-from tests.support import assert_rows, assert_same
+from tests.support import assert_rows, assert_same, crime, write_city
 
 
 @pytest.fixture(autouse=True)
@@ -36,9 +38,27 @@ def test_a_rebuild_reads_files_in_another_dialect(spark, tmp_path):
     for name in ("communes", "neighborhoods", "subway_stations", "school_paths", "crimes_v2"):
         (tmp_path / f"raw_{name}.csv").write_text("header\n")
     (tmp_path / "raw_crimes_v1.csv").write_text("header\n1,02/01/2016,5,Theft,,1,1,A,0.5,0.25\n")
-    (tmp_path / "raw_police_stations.csv").write_text("header\n0.25,0.5,3,North" + "," * 11 + "\n")
-    dialect = ["--date-format", "dd/MM/yyyy", "--columns", "raw_police_stations=lon,lat,id"]
+    (tmp_path / "raw_police_stations.csv").write_text("header\n3,0.25,0.5,North" + "," * 11 + "\n")
+    dialect = ["--date-format", "dd/MM/yyyy", "--columns", "raw_police_stations=id,lon,lat"]
     main(["warehouse_rebuild", str(tmp_path), "--target", f"{tmp_path}/warehouse", *dialect])
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     assert_rows(warehouse.read("crimes").select("date_key"), [(30,)])
     assert_rows(warehouse.read("police_stations"), [("North", None, 0.25, 0.5)])
+
+
+def test_a_single_load_takes_the_usual_file_order_or_another(spark, tmp_path):
+    (tmp_path / "raw_neighborhoods.csv").write_text("header\n")
+    for start, options in (("0.25,0.5,3", []), ("3,0.5,0.25", ["--columns", "raw_police_stations=id,lat"])):
+        (tmp_path / "raw_police_stations.csv").write_text(f"header\n{start},North" + "," * 11 + "\n")
+        main(["load_police_stations", str(tmp_path), "--target", f"{tmp_path}/warehouse", *options])
+        assert_rows(Warehouse(spark, tmp_path / "warehouse").read("police_stations"), [("North", None, 0.25, 0.5)])
+
+
+def test_a_calendar_of_another_period_reports_the_crimes_outside_it(spark, tmp_path):
+    source = write_city(tmp_path / "source", crimes_v1=[crime(0, 0), crime(0, 0, date(2020, 2, 29)), crime(0, 0, None)])
+    period = ["--first-date", "2020-02-28", "--last-date", "2020-03-01"]
+    main(["load_calendar", source, "--target", str(tmp_path), *period])
+    warehouse = Warehouse(spark, tmp_path)
+    hours = warehouse.read("datetime").selectExpr("min(date_key)", "count(1)", "max(date)")
+    assert_rows(hours, [(1, 72, date(2020, 3, 1))])
+    assert_rows(warehouse.read("warnings/outside_calendar"), [(1,)])

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from beatgrid.sources.tables import Table
 from beatgrid.streaming import crimes
 from beatgrid.streaming.feed import Feed, finish
 from tests.support import ask, assert_rows, defined, rows_of
@@ -121,16 +122,32 @@ def test_a_late_csv_report_joins_two_runs_and_damaged_ones_are_quarantined(spark
 
     def send(name, *days, extra=""):
         lines = [f"1,{date(2016, 1, day)},0,Theft,,1,1,A,0.0001,0.0001\n" for day in days]
-        (inbox / f"raw_crimes_v1_{name}.csv").write_text("header\n" + "".join(lines) + extra)
+        (inbox / f"raw_crimes_v1_{name}.csv").write_text("header\n" + extra + "".join(lines))
 
     send("first", 1, 1, 1, 4, 4, 4)
     assert_rows(crimes.stream_crime_bursts(spark, empty, tmp_path / "runs", feed), [(0, 0, 1, 1, 3), (0, 0, 73, 73, 3)])
     # The damaged lines are made up for the test.
-    send("late", 2, extra="damaged\n1,2016-01-02,SD,Theft,,1,1,A,0,0\n")
+    send("late", 2, extra='1,"unclosed\n1,2016-01-02,SD,Theft,,1,1,A,0,0\n')
     assert_rows(crimes.stream_crime_bursts(spark, empty, tmp_path / "runs", feed), [(0, 0, 1, 73, 7)])
 
     (inbox / "raw_crimes_v2.csv").write_text("header\n1,2020,,,2020-01-02,3,Theft,,NO,A,1,0,0,many\n")
     assert crimes.stream_crime_ingest(spark, empty, tmp_path / "ingest", feed).count() == 7
-    quarantine = spark.read.parquet(str(tmp_path / "ingest/quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "ingest")).where("kind = 'quarantine'")
     assert_rows(quarantine.select("layout", "reason"), [(1, "malformed"), (1, "junk_hour"), (2, "malformed")])
-    assert (tmp_path / "ingest/reports/year=2016").is_dir()
+    assert (tmp_path / "ingest/kind=reports/year=2016").is_dir()
+
+
+def test_a_batch_leaves_the_runs_of_other_tiles_and_earlier_years_alone(spark, empty, tmp_path):
+    def send(name, *reports):
+        lines = [f"1,{year}-06-01,0,Theft,,1,1,A,0,{x}" for year, x in reports]
+        (tmp_path / f"raw_crimes_v1_{name}.csv").write_text("\n".join(["header", *lines]))
+        crimes.stream_crime_bursts(spark, empty, tmp_path / "runs", Feed(str(tmp_path)))
+        return set(Table(spark, tmp_path / "runs").read().inputFiles())
+
+    before, after = send("first", (2016, 0), (2018, 0), (2018, 1)), send("second", (2018, 0))
+    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, awkward, tmp_path):
+    crimes.stream_distinct_reports(spark, awkward, tmp_path, Feed(awkward, state_partitions=3))
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == 3
