@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from beatgrid.jobs import checks, deliveries, extracts, maps, marts, publish, rebuild
+from beatgrid.jobs import checks, deliveries, extracts, maps, marts, publish, rebuild, refresh, upkeep
 from beatgrid.models import blocks, forecast, outbreaks, reports, rhythms
 from beatgrid.plans import boundaries, conformance, hotspots, paths, police, quality, siting, subway, trends
 from beatgrid.streaming import crimes
@@ -29,7 +29,7 @@ def commands_of(*modules: ModuleType) -> dict[str, Command]:
 
 
 GROUPS = {
-    "Warehouse": commands_of(rebuild, publish, deliveries, extracts),
+    "Warehouse": commands_of(rebuild, refresh, upkeep, publish, deliveries, extracts),
     "Marts and maps": commands_of(marts, maps),
     "Data quality": commands_of(conformance, quality, checks),
     "Analyses": commands_of(trends, subway, police, paths, hotspots, siting, boundaries),
