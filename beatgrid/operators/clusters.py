@@ -33,7 +33,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, measured = checkpoint_and_measure(between.distinct())
         if not measured["rows"]:
             return clusters
-        mergers = edges.mapInArrow(partial(_merge_locally, seed=seed), "_node bigint, root bigint, rank bigint")
+        # The more edges a task sees, the fewer passes are needed.
+        chunks = edges.coalesce(measured["rows"] // _EDGES_PER_CHUNK + 1)
+        mergers = chunks.mapInArrow(partial(_merge_locally, seed=seed), "_node bigint, root bigint, rank bigint")
         parents = Lookup(mergers.groupBy("_node").agg(*exprs("min_by(root, rank) AS _parent")))
         clusters, edges = _follow(parents, clusters, "cluster"), _follow(parents, _follow(parents, edges, "a"), "b")
 
