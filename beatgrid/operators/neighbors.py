@@ -20,6 +20,9 @@ from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 _CELL = ["_cell_x", "_cell_y"]
 _CORNERS = {f"_{end}_{axis}": f"{end}(_{axis})" for end in ("min", "max") for axis in "xy"}
 
+# Probes and boxes meet in cells this many distances wide, so that few boxes are needed in more than one.
+_MEETING_WIDTH = 8
+
 # Each step divides a cell by this on both axes, down to cells this many times smaller than the distance.
 _SPLIT = 4
 _FINEST = 2**30
@@ -29,19 +32,26 @@ _COMPARISONS_PER_PROBE = 256
 
 
 def with_neighbor(
-    probes: DataFrame, neighbors: DataFrame, keys: Sequence[str], distance: float, where: str = "true"
+    probes: DataFrame,
+    neighbors: DataFrame,
+    keys: Sequence[str],
+    distance: float,
+    where: str = "true",
+    summary: tuple[DataFrame, float] | None = None,
 ) -> DataFrame:
     """The probes, of which no two are equal, that have a neighbor with the same `keys` at less than `distance`.
 
     Both frames have `x` and `y`. Neighbors may have further columns with few values, which the condition
-    `where` compares with the columns of a probe.
+    `where` compares with the columns of a probe. A caller that has their `bounding_boxes` gives them, with the
+    scale of their grid, as `summary`.
     """
-    probe, scale = probes.columns, scale_for(2 * distance)
+    probe, scale = probes.columns, summary[1] if summary else scale_for(2 * distance)
     box = [*_CELL, *(name for name in neighbors.columns if name not in (*keys, "x", "y"))]
     on, found = [*box, *keys], []
-    neighbors = _in_cells(neighbors.withColumnsRenamed({"x": "_x", "y": "_y"}), scale)
-    pairs = probes.selectExpr("*", *[f"floor({axis} * {double(scale)}) AS _at_{axis}" for axis in "xy"]).join(
-        _each_cell_near(_boxes(neighbors, on), scale, distance, "_at").hint("merge"), ["_at_x", "_at_y", *keys]
+    neighbors = in_cells(neighbors, scale)
+    boxes, meeting = summary[0] if summary else bounding_boxes(neighbors, on), scale_for(_MEETING_WIDTH * distance)
+    pairs = probes.selectExpr("*", *[f"floor({axis} * {double(meeting)}) AS _at_{axis}" for axis in "xy"]).join(
+        _each_cell_near(boxes, meeting, distance, "_at").hint("merge"), ["_at_x", "_at_y", *keys]
     )
     while True:
         outcomes, measured = checkpoint_and_measure(
@@ -59,16 +69,19 @@ def with_neighbor(
         if measured["comparisons"] <= _COMPARISONS_PER_PROBE * measured["doubts"] or scale * distance > _FINEST:
             return union_all([*found, _near_a_point(visits, neighbors, on, distance).selectExpr(*probe).distinct()])
         scale *= _SPLIT
-        neighbors = checkpoint(_in_cells(neighbors.drop(*_CELL), scale))
+        neighbors = checkpoint(in_cells(neighbors.drop(*_CELL), scale))
         visits = _each_cell_near(visits.drop(*_CELL), scale, 0, "_cell").drop(*_CORNERS)
-        pairs = visits.join(_boxes(neighbors, on).hint("merge"), on)
+        pairs = visits.join(bounding_boxes(neighbors, on).hint("merge"), on)
 
 
-def _in_cells(neighbors: DataFrame, scale: float) -> DataFrame:
+def in_cells(neighbors: DataFrame, scale: float) -> DataFrame:
+    """Points as `_x` and `_y`, with their cell."""
+    neighbors = neighbors.withColumnsRenamed({"x": "_x", "y": "_y"})
     return neighbors.selectExpr("*", *[f"floor(_{axis} * {double(scale)}) AS _cell_{axis}" for axis in "xy"])
 
 
-def _boxes(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bounding_boxes(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number and the corners of the points `in_cells` that share some keys."""
     corners = [f"{aggregate} AS {name}" for name, aggregate in _CORNERS.items()]
     return neighbors.groupBy(*keys).agg(*exprs("count(1) AS _points", *corners))
 

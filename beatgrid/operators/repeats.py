@@ -5,40 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from beatgrid.frames import exprs, union_all
-from beatgrid.functions.geometry import double
 from beatgrid.functions.grid import scale_for
 from beatgrid.operators.lookup import Lookup
-from beatgrid.operators.neighbors import with_neighbor
+from beatgrid.operators.neighbors import bounding_boxes, in_cells, with_neighbor
 from beatgrid.sources.scratch import checkpoint, staged
 
+# Wild coordinates share the outermost cells although they lie far apart.
+_ON_GRID = f"least(_cell_x, _cell_y) > {-(2**62)} AND greatest(_cell_x, _cell_y) < {2**62}"
+_ONE_POINT = "_min_x = _max_x AND _min_y = _max_y"
+
 
 def count_repeats(events: DataFrame, key: str, distance: float, days: int) -> DataFrame:
     """Per `key` and `day`, the `events`, and the `repeats`: those less than `distance` from one 1 to `days` earlier.
 
-    Where events are dense, most have a predecessor in their own small cell, which counts per cell and day
-    settle. Only the others search their surroundings, and those grow fewer as the data grows denser.
+    Events are summed up once, in a box per small cell and day. Where they are dense, most boxes have a predecessor
+    in their own cell, which settles them. Only the others search their surroundings, and only those of them that
+    hold several points need the events again.
     """
-    scale = double(scale_for(distance / 1.5))
-    cell = {"_key": key, "_day": "day", "_cell_x": f"rint(x * {scale})", "_cell_y": f"rint(y * {scale})"}
+    scale, cell = scale_for(distance / 1.5), ["_cell_x", "_cell_y", key, "day"]
     # Events meet within periods of a few windows, so only those near the end of one are copied to the next.
-    period = 4 * days
+    period = 6 * days
+
+    def earlier(rows: DataFrame) -> DataFrame:
+        periods = f"explode(sequence((day + 1) DIV {period}, (day + {days}) DIV {period})) AS period"
+        return rows.selectExpr("* EXCEPT (day)", periods, "day AS earlier_day")
 
     with staged(events.select(key, "day", "x", "y")) as points:
-        settled = Lookup(
-            points.groupBy(*exprs(*[f"{value} AS {name}" for name, value in cell.items()]))
-            .agg(*exprs("count(1) AS _events"))
-            .selectExpr("*", "_day - lag(_day) OVER (PARTITION BY _cell_x, _cell_y, _key ORDER BY _day) AS _pause")
-            .where(f"_pause <= {days}")
-        )
-        unsettled = settled.join(points, cell, "left_anti").groupBy(*points.columns).count()
+        pause = f"day - lag(day) OVER (PARTITION BY _cell_x, _cell_y, {key} ORDER BY day)"
+        settled = f"({pause} <= {days} AND {_ON_GRID}) IS TRUE AS settled"
+        boxes = checkpoint(bounding_boxes(in_cells(points, scale), cell).selectExpr("*", settled))
+        single = boxes.where(f"NOT settled AND {_ONE_POINT}").select(key, "day", "_min_x", "_min_y", "_points")
+        mixed = boxes.where(f"NOT settled AND NOT ({_ONE_POINT})").selectExpr(*[f"{c} AS _{c}" for c in cell])
+        opened = Lookup(mixed).join(in_cells(points, scale), {f"_{c}": c for c in cell}, "left_semi")
+        unsettled = opened.groupBy(key, "day", *exprs("_x AS x", "_y AS y")).count().union(single)
         probes = unsettled.selectExpr("*", f"day DIV {period} AS period")
-        periods = f"explode(sequence((day + 1) DIV {period}, (day + {days}) DIV {period})) AS period"
-        earlier = points.selectExpr(key, periods, "day AS earlier_day", "x", "y")
-        found = with_neighbor(probes, earlier, [key, "period"], distance, f"day - earlier_day BETWEEN 1 AND {days}")
+        in_time, summary = f"day - earlier_day BETWEEN 1 AND {days}", (earlier(boxes.drop("settled")), scale)
+        found = with_neighbor(probes, earlier(points), [key, "period"], distance, in_time, summary)
         counts = union_all(
             [
-                points.selectExpr(key, "day", "1L AS events", "0L AS repeats"),
-                settled.frame.selectExpr(f"_key AS {key}", "_day AS day", "0L AS events", "_events AS repeats"),
+                boxes.selectExpr(key, "day", "_points AS events", "IF(settled, _points, 0) AS repeats"),
                 found.selectExpr(key, "day", "0L AS events", "count AS repeats"),
             ]
         )
