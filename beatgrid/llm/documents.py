@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.llm.words import CHUNK_BYTES, ROW_BYTES, chunks
 from beatgrid.operators.lookup import Lookup
+from beatgrid.sources.scratch import checkpoint
 
 KEY = ["doc", "version"]
 KEY_SCHEMA = "doc bigint, version bigint"
@@ -48,6 +49,13 @@ def rewritten(attached: DataFrame, *columns: str) -> DataFrame:
     return attached.select(document.alias("document")).select("document.*")
 
 
+def conclude(frame: DataFrame) -> DataFrame:
+    """Checkpoint the small result of large shuffles, and let Spark free those now rather than at some later time."""
+    result = checkpoint(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return result
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The measured size of the texts, for choosing into how many parts to cut the work."""
     return docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()[0] or 0

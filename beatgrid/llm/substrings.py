@@ -16,14 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
 from beatgrid.llm.arrays import changes, combine, ranges, runs, window_hashes
-from beatgrid.llm.documents import KEY, KEY_SCHEMA, attach, keyed, rewritten, text_function
+from beatgrid.llm.documents import KEY, KEY_SCHEMA, attach, conclude, keyed, rewritten, text_function
 from beatgrid.llm.recompression import window_anchors
 from beatgrid.llm.words import Words, chunks
-from beatgrid.sources.scratch import checkpoint
+from beatgrid.operators.series import merge_runs
 
 _STRETCHES = f"{KEY_SCHEMA}, start int, windows int, symbol bigint, content bigint, repeated boolean, doubtful boolean"
 _PRESETTLED_BYTES = 2**24
@@ -45,18 +44,24 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 20, rounds: int =
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, rounds: int = 4) -> DataFrame:
-    """Per document with repeats its key and `spans` of `size` words from `start`, which may overlap."""
+    """Per document with repeats its key and its maximal `spans` in order, each of `size` words from `start`."""
     if window < 1:
         raise ValueError("a window has at least one word")
     stretches = _compare(keyed(docs, "text"), partial(_stretches, window=window, rounds=rounds))
-    repeats = f"collect_list(named_struct('start', start, 'size', windows + {window - 1})) FILTER (WHERE repeated)"
-    doubts = "collect_list(named_struct('start', start, 'size', windows)) FILTER (WHERE NOT repeated)"
-    found = checkpoint(stretches.groupBy(*KEY).agg(*exprs(f"{repeats} AS spans", f"{doubts} AS doubts")))
-    doubted = attach(docs.select("doc_id", "text"), found.where("size(doubts) > 0").drop("spans"), "inner")
-    windows = _compare(doubted.select(*KEY, "document.text", "doubts"), partial(_windows, window=window))
-    verified = windows.where("repeated").groupBy(*KEY).agg(*exprs(f"{repeats} AS spans"))
-    spans = found.where("size(spans) > 0").drop("doubts").unionByName(verified)
-    return spans.groupBy(*KEY).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    verdicts = conclude(_merged(stretches, gap=2))
+    doubted = attach(docs.select("doc_id", "text"), _spans(verdicts.where("NOT repeated"), 1), "inner")
+    windows = _compare(doubted.select(*KEY, "document.text", "spans"), partial(_windows, window=window))
+    return conclude(_spans(_merged(verdicts.unionByName(windows).where("repeated"), gap=window + 1), window))
+
+
+def _merged(stretches: DataFrame, gap: int) -> DataFrame:
+    """Join a document's stretches with the same verdict whose windows start less than `gap` words apart."""
+    return merge_runs(stretches.repartition(*KEY), [*KEY, "repeated"], "start", "last", "windows", gap)
+
+
+def _spans(stretches: DataFrame, last_size: int) -> DataFrame:
+    span = f"named_struct('start', start, 'size', last - start + {last_size})"
+    return stretches.groupBy(*KEY).agg(*exprs(f"sort_array(collect_list({span})) AS spans"))
 
 
 def _compare(texts: DataFrame, cut: Callable[[pa.RecordBatch], dict[str, np.ndarray]]) -> DataFrame:
@@ -71,7 +76,8 @@ def _compare(texts: DataFrame, cut: Callable[[pa.RecordBatch], dict[str, np.ndar
     has_rivals = f"NOT {same['content']} OR max(content) OVER ({whole}) != content OR max(doubtful) OVER ({whole})"
     stretches = texts.mapInArrow(partial(_settled_in_task, cut=cut), _STRETCHES)
     verdicts = [f"(repeated OR {follows_copy}) IS TRUE AS repeated", f"{has_rivals} AS doubtful"]
-    return stretches.selectExpr(*KEY, "start", "windows", *verdicts).where("repeated OR doubtful")
+    judged = stretches.selectExpr(*KEY, "start", "start + windows - 1 AS last", "windows", *verdicts)
+    return judged.where("repeated OR doubtful").drop("doubtful")
 
 
 def _settled_in_task(batches: Iterator[pa.RecordBatch], cut: Callable) -> Iterator[pa.RecordBatch]:
@@ -113,7 +119,7 @@ def _stretches(docs: pa.RecordBatch, window: int, rounds: int) -> dict[str, np.n
 def _windows(docs: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     """The windows of doubtful stretches, each as a stretch of its own under two independent hashes."""
     words = Words.of(docs["text"])
-    hashes, starts = words.hashes(), ranges(*_flattened(docs["doubts"], words))
+    hashes, starts = words.hashes(), ranges(*_flattened(docs["spans"], words))
     symbol, content = (window_hashes(combine(hashes, seed), window)[starts] for seed in (1, 2))
     return _located(docs, words, starts, np.ones_like(starts), symbol, content)
 
