@@ -57,7 +57,7 @@ def benchmark_overlaps(
     """
     passes = []
     for items in _blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+        shared = docs.sparkSession.sparkContext.broadcast(vars(items))
         search = text_function(partial(_search_shard, shared=shared, window=window), _FOUND, shard_bytes)
         found = keyed(docs, "doc_id", "text").withColumn("found", search("text"))
         passes.append(checkpoint(found.select(*KEY, "doc_id", "found.*")))
@@ -101,8 +101,8 @@ def _first_places(counts: np.ndarray) -> np.ndarray:
     return offsets_of(counts + 1) + 1
 
 
-def _search_shard(texts: pa.Array, shared: Broadcast[_Items], window: int) -> pa.StructArray:
-    items = shared.value
+def _search_shard(texts: pa.Array, shared: Broadcast[dict], window: int) -> pa.StructArray:
+    items = _Items(**shared.value)
     hashes, counts = _hashed_words(texts)
     places, sources, lengths = _maximal_matches(SuffixArray(_numbered(hashes, counts, items.vocabulary)), items, window)
     doc_places, item_places = _first_places(counts), _first_places(items.counts)

@@ -72,8 +72,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     """The network has a fixed greatest number of buckets, which keeps its broadcast under 10 MB."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.network)
-    return text_function(lambda texts: pa.array(sigmoid(shared.value.logits(texts))), "double")("text")
+    weights = docs.sparkSession.sparkContext.broadcast(vars(model.network))
+
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(convolution.Network(**weights.value).logits(texts)))
+
+    return text_function(scores, "double")("text")
 
 
 def _threshold(docs: DataFrame, model: ToxicityModel) -> Column:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -51,3 +55,16 @@ def test_the_whole_run_packs_what_is_left(spark, folder, rows, kept):
 
 def test_the_command_line_lists_every_operator():
     assert len(listing(GROUPS).strip().splitlines()) == 1 + 10
+
+
+def test_executors_need_no_copy_of_the_package(spark, folder):
+    documents(spark, CLEAN + TOXIC).write.parquet(f"{folder}/documents.parquet")
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(corpus_pipeline.__file__)!r})
+import corpus_pipeline
+from beatgrid.session import build_session
+spark = build_session(settings={{"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"}})
+assert corpus_pipeline.run(spark, {folder!r}).count() == {len(CLEAN)}
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=folder, env={**os.environ, "PYTHONPATH": ""}, check=True)
