@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import platform
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -10,6 +12,23 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_SAMPLE_STEP, _SAMPLES_PER_RANGE = 256, 256
+
+# The numbers of two options of glibc's `mallopt`.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Let the allocator keep the arrays of one chunk for the next.
+
+    By default glibc hands them back to the kernel. On a virtual machine, faulting them in again can cost several
+    times as much as the work on them.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        set_option = ctypes.CDLL(None).mallopt
+        set_option(_MMAP_THRESHOLD, 2**25)
+        set_option(_TRIM_THRESHOLD, 2**28)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -69,6 +88,15 @@ def totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
+def merged_totals(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The `totals` of parts that are each in order, a range of keys at a time so that no large array is sorted."""
+    sample = np.sort(np.concatenate([keys[::_SAMPLE_STEP] for keys, _ in parts]))
+    limits = sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    keys, counts = ([np.split(part[column], np.searchsorted(part[0], limits)) for part in parts] for column in (0, 1))
+    merged = [totals(np.concatenate(some), np.concatenate(their)) for some, their in zip(zip(*keys), zip(*counts))]
+    return tuple(map(np.concatenate, zip(*merged)))
+
+
 def values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: np.ndarray | float) -> np.ndarray:
     """The values of the `wanted` among sorted `keys`, and `missing` for those that are not there."""
     if not len(keys):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from beatgrid.llm.arrays import offsets_of, ranges, values_at
-from beatgrid.llm.documents import text_bytes
 from beatgrid.llm.words import Words, chunks
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -25,8 +24,11 @@ _ID = np.dtype("<u4")
 # A task tokenizes each distinct word once, which pays off more the more text it has.
 _TASK_BYTES = 2**27
 _CHUNK_BYTES = 2**21
-_CACHED_IDS = 2**23
-_WORDS_AT_ONCE = 2048
+_CACHED_IDS = 10 * 2**20
+
+# A call of the tokenizer costs more than a word, so words are tokenized together, each followed by a marker.
+_WORDS_AT_ONCE = 128
+_MARKER = b" ` "
 
 # Pre-tokenizers that cut text at all white space and drop it; the pattern is that of word-end BPE vocabularies.
 _WORD_SPLITTERS = ("Whitespace", "WhitespaceSplit")
@@ -46,7 +48,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    tasks = max(context.defaultParallelism, math.floor(text_bytes(docs) / _TASK_BYTES))
+    # Where Spark cannot estimate the size it assumes a vast one, and then no partitions are joined.
+    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(max(context.defaultParallelism, size // _TASK_BYTES), 2**30)
     cut = partial(_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").coalesce(tasks).mapInArrow(cut, _PIECES)
 
@@ -92,6 +96,8 @@ class _Encoder:
     """Tokenizes whole texts."""
 
     def __init__(self, definition: str):
+        # A task has one core; further threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -100,12 +106,13 @@ class _Encoder:
         """The ids of all texts, and how many each has."""
         return self._tokenize(texts.fill_null("").cast(pa.large_binary()).to_pylist())
 
-    def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = []
-        for start in range(0, len(texts), _WORDS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_AT_ONCE]]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), _ID), np.fromiter(map(len, ids), np.int64)
+    def _tokenize(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._ids_of(text) for text in texts]
+        return np.concatenate(ids), np.array([len(some) for some in ids])
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, _ID)
 
 
 class _WordEncoder(_Encoder):
@@ -113,10 +120,11 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self._marker = self._ids_of(_MARKER)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._ids) + len(self._hashes) > _CACHED_IDS:
+        if self._offsets[-1] + len(self._hashes) > _CACHED_IDS:
             self._forget()
         words = Words.of(texts)
         encoded = pa.array(words.hashes()).dictionary_encode()
@@ -133,13 +141,24 @@ class _WordEncoder(_Encoder):
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Add words in the order of their hashes, and return the numbers of their entries."""
-        ids, counts = self._tokenize(words)
+        ids, counts = zip(*map(self._tokenize_together, [(), *batched(words, _WORDS_AT_ONCE)]))
         entries, places = len(self._hashes) + np.arange(len(words)), np.searchsorted(self._hashes, hashes)
         self._hashes, self._entries = np.insert(self._hashes, places, hashes), np.insert(self._entries, places, entries)
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)], dtype=np.int32)
-        self._ids = np.concatenate([self._ids, ids])
+        used, ids = int(self._offsets[-1]), np.concatenate(ids)
+        self._offsets = np.concatenate([self._offsets, used + np.cumsum(np.concatenate(counts))], dtype=np.int32)
+        if used + len(ids) > len(self._ids):
+            self._ids = np.resize(self._ids, used + len(ids))
+        self._ids[used : used + len(ids)] = ids
         return entries
 
+    def _tokenize_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words are tokenized one by one after all if one of them has the marker's id too."""
+        ids = self._ids_of(_MARKER.join([*words, b""]))
+        ends = np.flatnonzero(ids == self._marker) if len(self._marker) == 1 else ids[:0]
+        if len(ends) != len(words):
+            return self._tokenize(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _forget(self) -> None:
         self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ids, self._offsets = np.zeros(0, _ID), np.zeros(1, np.int32)
+        self._ids, self._offsets = np.empty(_CACHED_IDS, _ID), np.zeros(1, np.int32)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from beatgrid.llm.arrays import GOLDEN, mix, offsets_of, slices
+from beatgrid.llm.arrays import GOLDEN, mix, offsets_of, reuse_freed_memory, slices
 
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -27,6 +27,7 @@ _LONG_WORD = 4 * _LANE
 
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts with about `limit` bytes each, which bounds the memory that work on them takes."""
+    reuse_freed_memory()
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit)
 
 
