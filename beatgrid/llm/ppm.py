@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
-from beatgrid.llm.arrays import offsets_of, ranges, runs, totals, values_at
+from beatgrid.llm.arrays import merged_totals, offsets_of, ranges, runs, totals, values_at
 from beatgrid.llm.documents import text_bytes
 from beatgrid.llm.shards import PACKETS, answered, look_up, packets, tally
 from beatgrid.llm.words import Words, chunks
@@ -33,7 +33,7 @@ _END = 0xFF
 _WORD_BIT = np.int64(-(2**63))
 _BRANCH = "shiftright(key, 8) & 65535"
 _OWNER_BITS = 23
-_MERGED_CHUNKS = 8
+_MERGED_CHUNKS = 16
 
 
 @dataclass(frozen=True)
@@ -85,8 +85,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**24) -> Da
         return packets(keys, np.zeros_like(counts), shards, block["block"][0].as_py())
 
     def accumulate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, _ = _key_counts(block["text"], order)
-        values = answered(keys, answers, shards)
+        keys, values = answered(answers)
         scores = [_scores(block["text"][rows], order, keys, values, denominator) for rows in chunks(block["text"])]
         return pa.concat_tables(scores).add_column(0, "doc_id", block["doc_id"])
 
@@ -169,7 +168,7 @@ def _key_counts(texts: pa.Array | pa.ChunkedArray, order: int) -> tuple[np.ndarr
         firsts, counts = runs(keys)
         parts.append((keys[firsts], counts))
         if len(parts) > _MERGED_CHUNKS or rows.stop == len(texts):
-            parts = [totals(*map(np.concatenate, zip(*parts)))]
+            parts = [merged_totals(parts)]
     return parts[0]
 
 

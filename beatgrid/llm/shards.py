@@ -1,18 +1,16 @@
 """Counting and looking up very many 64-bit keys in a table that is too large to broadcast.
 
 A block of documents sends each of its distinct keys once, so no key is hot, and it sends all that belong to one shard
-in one row, a packet. That shuffles a few bytes per key instead of a row, and an answer need not repeat the key.
+in one row, a packet. That shuffles a few bytes per key instead of a row.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatgrid.llm.arrays import runs, totals, values_at
+from beatgrid.llm.arrays import merged_totals, runs, values_at
 
 PACKETS = "block bigint, shard bigint, keys binary, counts binary"
 
@@ -21,12 +19,13 @@ _PRIME = 2**31 - 1
 
 
 def packets(keys: np.ndarray, counts: np.ndarray, shards: int, block: int = 0) -> pa.Table:
-    """A block's distinct keys, of which there is at least one, and their counts, as one packet per shard."""
-    order, owners = _by_shard(keys, shards)
-    firsts, _ = runs(owners)
-    parts = [order[start:end] for start, end in pairwise([*firsts, len(order)])]
+    """A block's distinct keys in order, of which there is at least one, and their counts, as one packet per shard."""
+    owners = (keys % _PRIME % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(owners, kind="stable")
+    firsts, _ = runs(owners[order])
+    parts, receivers = np.split(order, firsts[1:]), owners[order[firsts]].astype(np.int64)
     contents = {"keys": [_encode(keys[part]) for part in parts], "counts": [_encode(counts[part]) for part in parts]}
-    return pa.table({"block": np.full(len(parts), block), "shard": owners[firsts], **contents})
+    return pa.table({"block": np.full(len(parts), block), "shard": receivers, **contents})
 
 
 def tally(sent: DataFrame, shards: int) -> DataFrame:
@@ -38,24 +37,17 @@ def look_up(sent: DataFrame, table: DataFrame, shards: int) -> DataFrame:
     """Answer each packet with the double `value` that the table has for each `key`, or 0."""
     stored = table.selectExpr(f"pmod(key, {_PRIME}) % {shards} AS shard", "key", "value")
     asked, stored = (frame.repartition(shards, "shard").groupBy("shard") for frame in (sent, stored))
-    return asked.cogroup(stored).applyInArrow(_answer, "block bigint, shard bigint, values binary")
-
-
-def answered(keys: np.ndarray, answers: pa.Table, shards: int) -> np.ndarray:
-    """The value of each of the keys that a block sent, from the answers to its packets."""
-    values = np.empty(len(keys))
-    values[_by_shard(keys, shards)[0]] = _decode_all(answers.sort_by("shard")["values"]).view(np.float64)
-    return values
+    return asked.cogroup(stored).applyInArrow(_answer, "block bigint, keys binary, values binary")
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    owners = keys % _PRIME % shards
-    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-    return order, owners[order]
+def answered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that a block sent, in order, and their values."""
+    pairs = zip(answers["keys"].to_pylist(), answers["values"].to_pylist())
+    return merged_totals([(_decode(keys), _decode(values).view(np.float64)) for keys, values in pairs])
 
 
 def _tally(sent: pa.Table) -> pa.Table:
-    keys, counts = totals(_decode_all(sent["keys"]), _decode_all(sent["counts"]))
+    keys, counts = merged_totals([*zip(*(map(_decode, sent[name].to_pylist()) for name in ("keys", "counts")))])
     return pa.table({"key": keys, "count": counts})
 
 
@@ -63,7 +55,7 @@ def _answer(sent: pa.Table, stored: pa.Table) -> pa.Table:
     stored = stored.sort_by("key")
     keys, values = stored["key"].to_numpy(), stored["value"].to_numpy()
     answers = [_encode(values_at(keys, values, _decode(packet), 0.0)) for packet in sent["keys"].to_pylist()]
-    return sent.select(["block", "shard"]).append_column("values", pa.array(answers, pa.binary()))
+    return sent.select(["block", "keys"]).append_column("values", pa.array(answers, pa.binary()))
 
 
 def _encode(numbers: np.ndarray) -> bytes:
@@ -73,7 +65,3 @@ def _encode(numbers: np.ndarray) -> bytes:
 
 def _decode(packet: bytes) -> np.ndarray:
     return np.frombuffer(packet, np.uint8).reshape(8, -1).T.ravel().view(np.int64)
-
-
-def _decode_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([_decode(packet) for packet in column.to_pylist()])
