@@ -41,7 +41,7 @@ class ZoneIndex:
         columns = [f"{key} {shapes.schema[key].dataType.simpleString()}", "_scale double", "_cell_x int", "_cell_y int"]
         schema = ", ".join([*columns, *(f"_{field} double" for field in FIELDS)])
         pieces = shapes.mapInArrow(lambda batches: _cut_shapes(batches, key, scale), schema)
-        self._finest = scale
+        self._finest, self.matched = scale, f"{key} IS NOT NULL"
         self._pieces = Lookup(pieces, scales="collect_set(_scale)")
 
     def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:

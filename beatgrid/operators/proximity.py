@@ -20,13 +20,19 @@ from beatgrid.operators.lookup import Lookup
 class BufferIndex:
     """Finds the sites whose buffer holds a point strictly inside. Sites without a point have no buffer."""
 
+    matched = "distance IS NOT NULL"
+
     def __init__(self, sites: DataFrame, radius: float):
         self._radius = radius
         self._cells = Lookup(spread_over_cells(sites, radius))
 
-    def join(self, points: DataFrame) -> DataFrame:
-        """One row per point and site, with the site's other columns and the `distance` between them."""
-        return self._probe(points, "inner").selectExpr("* EXCEPT (_x, _y)", f"{length('x - _x', 'y - _y')} AS distance")
+    def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """One row per point and site, with the site's other columns and the `distance` between them.
+
+        With `keep_outside`, a point in no buffer gets one row that is not `matched`.
+        """
+        pairs = self._probe(points, "left" if keep_outside else "inner")
+        return pairs.selectExpr("* EXCEPT (_x, _y)", f"{length('x - _x', 'y - _y')} AS distance")
 
     def outside(self, points: DataFrame) -> DataFrame:
         """The points that no buffer holds."""
@@ -42,6 +48,8 @@ class BufferUnionIndex:
     A cell has one entry per group, so overlapping buffers give one match without any need for point ids.
     """
 
+    matched = "sites > 0"
+
     def __init__(self, sites: DataFrame, keys: Sequence[str], radius: float):
         self._radius = radius
         places = sites.groupBy(*keys, "x", "y").agg(*exprs("count(1) AS sites"))
@@ -49,9 +57,14 @@ class BufferUnionIndex:
         alone = [f"min(_{axis}) AS _only_{axis}" for axis in "xy"]
         self._cells = Lookup(cells.agg(*exprs("collect_list(struct(_x, _y, sites)) AS _places", *alone)))
 
-    def join(self, points: DataFrame) -> DataFrame:
-        """One row per point and group, with the group's keys and the number of its `sites` that hold the point."""
-        return self._count_sites(points, "inner").where("sites > 0")
+    def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """One row per point and group, with the group's keys and the number of its `sites` that hold the point.
+
+        With `keep_outside`, every point gets a row at least, and some rows are not `matched`.
+        """
+        if keep_outside:
+            return self._count_sites(points, "left")
+        return self._count_sites(points, "inner").where(self.matched)
 
     def _count_sites(self, points: DataFrame, how: str) -> DataFrame:
         # Most entries have a single place, which the join tests in generated code. Only the others need a loop.

@@ -110,7 +110,7 @@ def _rated_zones(city: City) -> DataFrame:
         [
             lambda: Lookup(union_area(schools, ["zone"], SCHOOL_RADIUS).selectExpr("zone AS _zone", "area_m2")),
             lambda: UsualDensities(city.yearly_densities()),
-            lambda: checkpoint(buffers.join(city.facts()).groupBy("zone", "year").count()),
+            lambda: checkpoint(city.count_facts("count", "zone", "year", index=buffers)),
         ],
     )
     years = areas.join(counts, {"_zone": "zone"})

@@ -41,8 +41,9 @@ def police_zone_difference(spark: SparkSession, source: City | str) -> DataFrame
     city = City.of(spark, source)
     buffers = BufferIndex(city.police_stations(), POLICE_RADIUS)
     usual = UsualDensities(city.yearly_densities())
-    density = f"count(1) / {double(buffer_area_m2(POLICE_RADIUS))} AS crimes_per_square_meter"
-    years = checkpoint(buffers.join(city.facts()).groupBy("name", "neighborhood", "year").agg(*exprs(density)))
+    counts = city.count_facts("crimes", "name", "neighborhood", "year", index=buffers)
+    density = f"crimes / {double(buffer_area_m2(POLICE_RADIUS))} AS crimes_per_square_meter"
+    years = checkpoint(counts.selectExpr("*", density))
     stations = usual.gaps(years).groupBy("name", "neighborhood")
     return stations.agg(*exprs("avg(difference) AS average")).orderBy(F.desc_nulls_first("average"))
 

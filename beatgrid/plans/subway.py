@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.concurrency import once, run_together
+from beatgrid.concurrency import once
 from beatgrid.frames import exprs
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.geometry import double
@@ -73,11 +73,10 @@ def station_distance_bands(spark: SparkSession, source: City | str, width: float
 @once
 def _station_years(city: City) -> DataFrame:
     """Five analyses start from these counts, so the facts are scanned for them once per city."""
-    entrances, facts = run_together(city.spark, [city.subway_stations, city.facts])
-    buffers = BufferIndex(entrances.select("station", "line", "neighborhood", "x", "y"), SUBWAY_RADIUS)
-    stations = buffers.join(facts).groupBy("station", "year", "line", "neighborhood")
-    density = f"count(1) / {double(buffer_area_m2(SUBWAY_RADIUS))} AS crimes_per_square_meter"
-    return checkpoint(stations.agg(*exprs("count(1) AS crimes_count", density)))
+    buffers = BufferIndex(city.subway_stations().select("station", "line", "neighborhood", "x", "y"), SUBWAY_RADIUS)
+    counts = city.count_facts("crimes_count", "station", "year", "line", "neighborhood", index=buffers)
+    density = f"crimes_count / {double(buffer_area_m2(SUBWAY_RADIUS))} AS crimes_per_square_meter"
+    return checkpoint(counts.selectExpr("*", density))
 
 
 def _station_gaps(city: City) -> DataFrame:

@@ -67,8 +67,8 @@ def monthly_deviation(spark: SparkSession, source: City | str) -> DataFrame:
 
 def hourly_hotspots(spark: SparkSession, source: City | str, factor: float = 1.8) -> DataFrame:
     """The hours of the day at which a neighborhood has over `factor` times the crimes of its mean active hour."""
-    hours = City.of(spark, source).count_facts("total_crimes", "hour AS time_range", by_neighborhood=True)
-    totals = hours.select("time_range", "neighborhood", "total_crimes")
+    city = City.of(spark, source)
+    totals = city.count_facts("total_crimes", "hour AS time_range", "neighborhood", index=city.zones())
     return above_group_mean(totals, "neighborhood", "total_crimes", factor).orderBy("neighborhood", "time_range")
 
 

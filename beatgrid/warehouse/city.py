@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from beatgrid.concurrency import once, run_together
 from beatgrid.frames import exprs, spread, union_all
 from beatgrid.operators.containment import ZoneIndex
+from beatgrid.operators.proximity import BufferIndex, BufferUnionIndex
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
 from beatgrid.warehouse import dimensions, facts, mart, places, reports
 from beatgrid.warehouse.store import Warehouse
 
+SpatialIndex = ZoneIndex | BufferIndex | BufferUnionIndex
+
 
 class City(ABC):
     """The star schema as DataFrames."""
@@ -42,14 +45,14 @@ class City(ABC):
     def close(self) -> None:
         """Discard what the city has staged. Results that still read from it must be computed before."""
 
-    def count_facts(self, name: str, *keys: str, by_neighborhood: bool = False) -> DataFrame:
-        """The number of facts, as `name`, by expressions of their time and, if asked, by containing neighborhood."""
-        rows, zone = (self.zones().join(self.facts()), ["neighborhood"]) if by_neighborhood else (self.facts(), [])
-        return rows.groupBy(*exprs(*zone, *keys)).agg(*exprs(f"count(1) AS {name}"))
+    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None) -> DataFrame:
+        """The number of facts, as `name`, by expressions of their time and of what an `index` joins them with."""
+        rows = index.join(self.facts()) if index else self.facts()
+        return rows.groupBy(*exprs(*keys)).agg(*exprs(f"count(1) AS {name}"))
 
     def detail_counts(self) -> DataFrame:
         """`crimes_count` per neighborhood and year, counted afresh."""
-        return self.count_facts("crimes_count", "year", by_neighborhood=True)
+        return self.count_facts("crimes_count", *mart.MART_KEY, index=self.zones())
 
     @abstractmethod
     def communes(self) -> DataFrame:
@@ -113,16 +116,14 @@ class RawCity(City):
     def close(self) -> None:
         self.sources.close()
 
-    def count_facts(self, name: str, *keys: str, by_neighborhood: bool = False) -> DataFrame:
+    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None) -> DataFrame:
         """Takes one scan: all cleaned rows are counted by classification too, which shows the shared subtypes."""
         rows = union_all(
             reports.as_reports(raw.where(reports.survives_cleaning(layout)), layout)
             for layout, raw in self.raw_crimes().items()
         )
-        counted = "usable"
-        if by_neighborhood:
-            rows, keys = self.zones().join(rows, keep_outside=True), ("neighborhood", *keys)
-            counted += " AND neighborhood IS NOT NULL"
+        counted = f"usable AND {index.matched}" if index else "usable"
+        rows = index.join(rows, keep_outside=True) if index else rows
         counts = rows.groupBy(*exprs(*keys), "type", "subtype").agg(*exprs(f"count_if({counted}) AS reports"))
         members = "IF(subtype IS NULL, 0, size(collect_set(type) OVER (PARTITION BY subtype)))"
         weighted = counts.selectExpr("*", f"reports * greatest({members}, 1) AS facts").where("facts > 0")
