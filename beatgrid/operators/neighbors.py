@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from beatgrid.frames import exprs, union_all
 from beatgrid.functions.geometry import double, length
 from beatgrid.functions.grid import scale_for
-from beatgrid.operators.lookup import Lookup
+from beatgrid.operators.lookup import Lookup, hot_keys, shuffle_join
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 
 _CELL = ["_cell_x", "_cell_y"]
@@ -50,9 +50,8 @@ def with_neighbor(
     on, found = [*box, *keys], []
     neighbors = in_cells(neighbors, scale)
     boxes, meeting = summary[0] if summary else bounding_boxes(neighbors, on), scale_for(_MEETING_WIDTH * distance)
-    pairs = probes.selectExpr("*", *[f"floor({axis} * {double(meeting)}) AS _at_{axis}" for axis in "xy"]).join(
-        _each_cell_near(boxes, meeting, distance, "_at").hint("merge"), ["_at_x", "_at_y", *keys]
-    )
+    placed = probes.selectExpr("*", *[f"floor({axis} * {double(meeting)}) AS _at_{axis}" for axis in "xy"])
+    pairs = _meet(placed, _each_cell_near(boxes, meeting, distance, "_at"), ["_at_x", "_at_y", *keys])
     while True:
         outcomes, measured = checkpoint_and_measure(
             _outcomes(pairs.where(where), probe, box, distance),
@@ -67,11 +66,12 @@ def with_neighbor(
         opened = Lookup(visits.selectExpr(*[f"{name} AS _{name}" for name in on]).distinct())
         neighbors = opened.join(neighbors, {f"_{name}": name for name in on}, "left_semi").distinct()
         if measured["comparisons"] <= _COMPARISONS_PER_PROBE * measured["doubts"] or scale * distance > _FINEST:
-            return union_all([*found, _near_a_point(visits, neighbors, on, distance).selectExpr(*probe).distinct()])
+            near = _meet(visits, neighbors, on, "left_semi", f"{length('x - _x', 'y - _y')} < {double(distance)}")
+            return union_all([*found, near.selectExpr(*probe).distinct()])
         scale *= _SPLIT
         neighbors = checkpoint(in_cells(neighbors.drop(*_CELL), scale))
         visits = _each_cell_near(visits.drop(*_CELL), scale, 0, "_cell").drop(*_CORNERS)
-        pairs = visits.join(bounding_boxes(neighbors, on).hint("merge"), on)
+        pairs = _meet(visits, bounding_boxes(neighbors, on), on)
 
 
 def in_cells(neighbors: DataFrame, scale: float) -> DataFrame:
@@ -119,7 +119,8 @@ def _outcomes(pairs: DataFrame, probe: Sequence[str], box: Sequence[str], distan
     )
 
 
-def _near_a_point(visits: DataFrame, neighbors: DataFrame, on: Sequence[str], distance: float) -> DataFrame:
-    points = neighbors.selectExpr("_x", "_y", *[f"{name} AS _{name}" for name in on])
-    condition = [*(f"{name} = _{name}" for name in on), f"{length('x - _x', 'y - _y')} < {double(distance)}"]
-    return visits.join(points.hint("merge"), *exprs(" AND ".join(condition)), "left_semi")
+def _meet(probes: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true") -> DataFrame:
+    """Join by a shuffle in which the probes of a crowded cell are spread over many tasks."""
+    keys = {f"_side_{name}": name for name in on}
+    side = side.withColumnsRenamed({name: renamed for renamed, name in keys.items()})
+    return shuffle_join(probes, side, keys, how, where, hot_keys(probes, side, keys))
