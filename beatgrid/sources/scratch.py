@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not configured and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="beatgrid-"))
+            context.setCheckpointDir(configured or _local_folder())
     return context.getCheckpointDir()
 
 
@@ -62,3 +64,10 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
     finally:
         folder.discard()
+
+
+def _local_folder() -> str:
+    """A new folder for a local session, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="beatgrid-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

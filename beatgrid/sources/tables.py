@@ -79,10 +79,9 @@ class Table:
         folder, before = self._root.reserve("data"), self._latest()
         try:
             frame.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.path)
-            written = folder.names("*=*") if partition_by else []
-            parts = [f"{folder.name}/{name}" for name in written]
+            parts = self._parts(folder.name) if partition_by else []
             if only is not None:
-                replaced = {*written, *(f"{partition_by[0]}={value}" for value in only)}
+                replaced = {part.partition("/")[2] for part in parts} | {f"{partition_by[0]}={value}" for value in only}
                 parts += [part for part in before.parts if part.partition("/")[2] not in replaced]
             version = _Version(before.number + 1, folder.name, frame.schema.jsonValue(), list(labels), parts)
             rows = self._scan(version)
@@ -153,7 +152,12 @@ class Table:
         return latest
 
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._pointers.read_text(_pointer_name(number))))
+        pointer = json.loads(self._pointers.read_text(_pointer_name(number)))
+        # A pointer that lists no parts stands for all of its own folder.
+        return _Version(**pointer) if "parts" in pointer else _Version(**pointer, parts=self._parts(pointer["folder"]))
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._root.names(f"{folder}/*=*")]
 
     def _scan(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
