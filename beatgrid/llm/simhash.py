@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
 from beatgrid.llm.arrays import ranges
-from beatgrid.llm.documents import KEY, attach, keyed, text_function
+from beatgrid.llm.documents import KEY, attach, conclude, keyed, text_function
 from beatgrid.llm.words import Words
 from beatgrid.operators.clusters import connected_components
 from beatgrid.operators.lookup import Lookup
@@ -28,6 +28,7 @@ _BITS = 64
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COMPARISONS_AT_ONCE = 2**18
+_FINGERPRINTS_PER_TASK = 2**14
 
 
 def simhash(text: Column | str, shingle: int = 4) -> Column:
@@ -40,28 +41,38 @@ def simhash(text: Column | str, shingle: int = 4) -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Per row its key, `doc_id`, `fingerprint`, the `cluster` that links connect, and its least id, `component_id`.
+    """Per row its key, `doc_id`, `fingerprint`, the least id that links lead to, `component_id`, and if it `leads`.
 
     Fingerprints at most `distance` bits apart are linked. Texts count whole, and null and empty ones are linked like
-    any others. Repeated rows get the same result. A row without an id is linked too but names no component, so one
-    of such rows alone has a null id. Other columns are ignored, and an empty table gives an empty one.
+    any others. Repeated rows get the same result. A row without an id is linked too, and leads only a component of
+    such rows, whose id is null. Other columns are ignored, and an empty table gives an empty one.
     """
     prints = checkpoint(keyed(docs, "doc_id", "text").withColumn("fingerprint", simhash("text", shingle)).drop("text"))
-    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    links = close_fingerprints(nodes.select("fingerprint"), distance)
-    members = checkpoint(connected_components(nodes.selectExpr("*", "fingerprint AS node"), links))
-    sized = members.groupBy(F.col("cluster").alias("root")).agg(*exprs("min(least_id) AS root_id", "count(1) AS size"))
-    named = Lookup(sized.where("size > 1")).join(members, {"root": "cluster"}, "left")
-    components = named.selectExpr("fingerprint AS member", "cluster", "coalesce(root_id, least_id) AS component_id")
-    return Lookup(components).join(prints, {"member": "fingerprint"})
+    first = "min(struct(doc, version, doc_id)) AS first"
+    nodes = checkpoint(prints.groupBy("fingerprint").agg(*exprs(first, "count(1) AS copies")))
+    links = conclude(close_fingerprints(nodes.select("fingerprint"), distance))
+
+    # Most documents have neither a copy nor a link, and take no further part.
+    linked = links.selectExpr("explode(array(a, b)) AS fingerprint", "true AS linked").distinct()
+    grouped = nodes.join(linked, "fingerprint", "left").where("linked OR copies > 1")
+    members = checkpoint(connected_components(grouped.selectExpr("*", "fingerprint AS node"), links))
+    leaders = Lookup(members.groupBy(F.col("cluster").alias("root")).agg(F.min("first").alias("leader")))
+    led = Lookup(leaders.join(members, {"root": "cluster"}).selectExpr("fingerprint AS member", "leader"))
+    return led.join(prints, {"member": "fingerprint"}, "left").selectExpr(
+        "* EXCEPT (leader)",
+        "coalesce(leader.doc_id, doc_id) AS component_id",
+        "leader IS NULL OR leader.doc = doc AND leader.version = version AS leads",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle, distance)
-    firsts = groups.groupBy("component_id", "cluster").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
-    turn = "row_number() OVER (PARTITION BY doc, version ORDER BY doc) AS turn"
-    return attach(docs, firsts, "left_semi").selectExpr("document", turn).where("turn = 1").select("document.*")
+    counted = near_duplicate_groups(docs, shingle, distance).groupBy(*KEY, "leads").count()
+    surplus = Lookup(counted.where("count > 1 OR NOT leads"), repeated_leaders="count_if(leads)")
+    kept = attach(docs, surplus, "left_anti")
+    if surplus.stats["repeated_leaders"]:
+        kept = kept.unionByName(attach(docs, surplus.frame.where("leads"), "left_semi").dropDuplicates(KEY))
+    return kept.select("document.*")
 
 
 def close_fingerprints(
@@ -75,7 +86,9 @@ def close_fingerprints(
     if not 0 <= distance < _BITS:
         raise ValueError(f"the distance must be from 0 to {_BITS - 1} bits")
     masks = f"array({', '.join(f'{mask}L' for mask in _variant_masks(distance))})"
-    variants = fingerprints.selectExpr("fingerprint", f"posexplode({masks}) AS (wildcard, mask)").selectExpr(
+    # Spark sized the partitions before each row becomes 64.
+    spread = fingerprints.repartition(fingerprints.count() // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    variants = spread.selectExpr("fingerprint", f"posexplode({masks}) AS (wildcard, mask)").selectExpr(
         "fingerprint", "wildcard", "fingerprint & mask AS variant"
     )
     sizes = variants.groupBy("wildcard", "variant").count().where(f"count > {joined_rows}")
