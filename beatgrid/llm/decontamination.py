@@ -62,7 +62,7 @@ def benchmark_overlaps(
         found = keyed(docs, "doc_id", "text").withColumn("found", search("text"))
         passes.append(checkpoint(found.select(*KEY, "doc_id", "found.*")))
         shared.unpersist()
-    matches = "sort_array(array_distinct(flatten(collect_set(matches)))) AS matches"
+    matches = "sort_array(flatten(collect_set(sort_array(matches)))) AS matches"
     merged = union_all(passes).groupBy(*KEY, "doc_id", "n_words").agg(*exprs(matches))
     item_ids = "sort_array(array_distinct(array_compact(matches.item_id)))"
     return merged.selectExpr("*", f"{_WORDS_HIT} AS n_hit", f"{item_ids} AS item_ids")

@@ -30,8 +30,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2, wi
     """
     pieces = r"IF(document.text != '', split(document.text, '\n'), array())"
     attached = attach(docs, repeated_runs(docs, min_lines, gram)).selectExpr("*", computed_once(lines=pieces))
-    start = "coalesce(get(runs, i - 1).last + 1, 0)"
-    between = f"slice(lines, {start} + 1, coalesce(get(runs, i).first, size(lines)) - {start})"
+    start, stop = "coalesce(get(runs, i - 1).last + 1, 0)", "coalesce(get(runs, i).first, size(lines))"
+    between = f"IF({start} < {stop}, {_elements('lines', start, f'{stop} - 1')}, array())"
     kept = f"flatten(transform(sequence(0, size(runs)), i -> {between}))"
     results = attached.selectExpr(
         "document",
@@ -66,14 +66,15 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame, min_lines: int, gram: int) -> DataFrame:
-    """Each selected `fingerprint` with the `hashes` and `numbers` of the lines that a shortest run around it can hold."""
+    """Each selected `fingerprint` with the `hashes` and `numbers` of the lines of the shortest runs around it."""
     reach = min_lines - gram
-    grams = f"transform(sequence(1, size(hashes) - {gram - 1}), i -> xxhash64(slice(hashes, i, {gram})))"
-    window = f"slice(grams, i, {reach + 1})"
+    adjacent = ", ".join(f"hashes[i + {offset}]" for offset in range(gram))
+    grams = f"transform(sequence(0, size(hashes) - {gram}), i -> xxhash64({adjacent}))"
+    window = f"array({', '.join(f'grams[i + {offset}]' for offset in range(reach + 1))})"
     least = f"i - 1 + int(array_position({window}, array_min({window})))"
-    selected = f"array_distinct(transform(sequence(1, size(grams) - {reach}), i -> {least}))"
-    around = f"greatest(at - {reach}, 1), least(at - 1, {reach}) + {min_lines}"
-    position = f"struct(grams[at - 1], slice(hashes, {around}), slice(numbers, {around}))"
+    selected = f"array_distinct(transform(sequence(0, size(hashes) - {min_lines}), i -> {least}))"
+    around = f"greatest(at - {reach}, 0)", f"least(at + {min_lines}, size(hashes)) - 1"
+    position = f"struct(grams[at], {_elements('hashes', *around)}, {_elements('numbers', *around)})"
     positions = f"inline(transform({selected}, at -> {position})) AS (fingerprint, hashes, numbers)"
     return lines.selectExpr("*", computed_once(grams=grams)).selectExpr(*KEY, positions)
 
@@ -101,3 +102,8 @@ def _maximal_runs(matches: DataFrame) -> DataFrame:
         *exprs("sort_array(collect_list(opens)) AS first", "sort_array(collect_list(closes)) AS last")
     )
     return ends.select(*KEY, F.arrays_zip("first", "last").alias("runs"))
+
+
+def _elements(array: str, first: str, last: str) -> str:
+    """A part of an array. Inside a lambda, `slice` copies the whole array first, which is quadratic in a long text."""
+    return f"transform(sequence({first}, {last}), place -> {array}[place])"

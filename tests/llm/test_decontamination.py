@@ -69,6 +69,12 @@ def test_matches_are_longest_and_located(spark):
     assert [tuple(match) for match in matches] == [(1, 4, "9", 1), (6, 3, "9", 0)]
 
 
+def test_a_repeated_row_with_very_many_matches_has_each_once(spark):
+    docs = documents(spark, [(1, "one two three " * 100_000)] * 2)
+    overlaps = benchmark_overlaps(docs, benchmark(spark, ITEMS))
+    assert_rows(overlaps.selectExpr("size(matches)", "n_hit"), [(100_000, 200_000)])
+
+
 def test_only_contaminated_rows_go(spark):
     clean = [(1, "clean"), (1, "clean"), (None, "fine"), (2, None)]
     docs = documents(spark, [*clean, (1, "two three"), (None, "so, two three"), (3, "two three"), (3, "two three")])

@@ -53,5 +53,11 @@ def test_repeated_rows_agree_rows_without_an_id_come_last_and_other_columns_stay
     assert_rows(result.select("doc_id", "text", "n_chars", "n_removed"), [(*row, "extra") for row in expected])
 
 
+def test_a_text_of_very_many_lines_and_runs(spark):
+    rows = [(1, "".join(f"{number}\na\nb\nc\n" for number in range(50_000)))]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), by_brute_force(rows, 3))
+
+
 def test_no_documents(spark):
     assert rows_of(remove_repeated_lines(documents(spark, []))) == []
