@@ -42,7 +42,7 @@ def period_change(frame: DataFrame, key: str, period: str, value: str, name: str
 
 
 def shortfall_from_mean(frame: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the mean of a column over all rows minus the row's own value."""
+    """Add the mean of a column minus the row's own value. The series is short, and is gathered to be computed once."""
     series = frame.selectExpr("collect_list(struct(*)) AS _rows", f"avg({value}) AS _mean")
     return series.selectExpr("_mean", "inline(_rows)").selectExpr(*frame.columns, f"_mean - {value} AS {name}")
 
