@@ -26,8 +26,8 @@ def reuse_freed_memory() -> None:
     """
     if platform.libc_ver()[0] == "glibc":
         set_option = ctypes.CDLL(None).mallopt
-        set_option(_MMAP_THRESHOLD, 2**25)
-        set_option(_TRIM_THRESHOLD, 2**28)
+        set_option(_MMAP_THRESHOLD, 2**24)
+        set_option(_TRIM_THRESHOLD, 2**26)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

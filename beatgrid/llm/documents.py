@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.llm.words import CHUNK_BYTES, ROW_BYTES, chunks
@@ -21,6 +21,8 @@ KEY = ["doc", "version"]
 KEY_SCHEMA = "doc bigint, version bigint"
 KEY_VALUES = {"doc": f"coalesce(bigint(doc_id), {2**63 - 1}L)", "version": "xxhash64(text)"}
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
     """Each row's `KEY`, which is never null and orders the documents, and the given expressions."""
@@ -56,6 +58,15 @@ def conclude(frame: DataFrame) -> DataFrame:
     return result
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time from now on, unless the session has chosen a size itself.
+
+    A batch is held several times over outside the heap and in the worker, which adds up on small executors.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The measured size of the texts, for choosing into how many parts to cut the work."""
     return docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()[0] or 0
