@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.llm.decontamination import drop_contaminated
+from beatgrid.llm.documents import use_small_batches
 from beatgrid.llm.lines import remove_repeated_lines
 from beatgrid.llm.queries import packing_plan, read_table, toxicity_model
 from beatgrid.llm.simhash import drop_near_duplicates
@@ -19,6 +20,7 @@ from beatgrid.sources.scratch import new_folder
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold. Each row is judged by itself."""
+    use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -29,16 +31,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each SimHash group. Repeated rows are a group, and so are empty texts."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle=4, distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that shares ten consecutive words with a benchmark item, or holds all of a shorter one."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row, even an empty one or one without an id, its place in a training sequence."""
+    use_small_batches(spark)
     return packing_plan(docs)
 
 
