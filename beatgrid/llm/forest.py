@@ -15,6 +15,9 @@ from beatgrid.llm.arrays import ranges
 
 HASH_BITS = 48
 
+# More than the error of a product of unit vectors in single precision.
+_SINGLE_ERROR = 1e-4
+
 
 @dataclass(frozen=True)
 class Space:
@@ -50,7 +53,8 @@ class Forest:
 
     def __init__(self, space: Space, trees: int, ids: np.ndarray, vectors: np.ndarray):
         self._space, self._trees, self._ids, self._vectors = space, trees, ids, vectors
-        strings = self._strings(space.lifted(vectors)).ravel()
+        units = space.lifted(vectors)
+        strings, self._units = self._strings(units).ravel(), units.astype(np.float32)
         order = np.argsort(strings)
         # The first and the last string belong to no tree, so every range has two neighbors.
         self._sorted = np.concatenate([[0], strings[order], [trees + 1 << HASH_BITS]])
@@ -63,35 +67,44 @@ class Forest:
 
         Each of them is overlooked with a probability of at most `miss`.
         """
-        strings = self._strings(self._space.directions(queries))
-        return [self._search(*query, k, miss) for query in zip(ids, queries, strings, floors)]
+        directions = self._space.directions(queries)
+        each = zip(ids, queries, directions.astype(np.float32), self._strings(directions), floors)
+        return [self._search(*query, k, miss) for query in each]
 
     def _strings(self, units: np.ndarray) -> np.ndarray:
         trees = range(1, self._trees + 1)
         return np.column_stack([tree << HASH_BITS | self._space.hashes(units, tree, HASH_BITS) for tree in trees])
 
     def _search(
-        self, own_id: int, query: np.ndarray, strings: np.ndarray, floor: float, k: int, miss: float
+        self, own: int, query: np.ndarray, direction: np.ndarray, strings: np.ndarray, floor: float, k: int, miss: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Descend to the longest matching prefix, then ascend in all trees together until a miss is unlikely enough."""
+        """Descend to the longest matching prefix, then ascend in all trees together until a miss is unlikely enough.
+
+        Each step goes half the way that the floor still calls for, since what it finds may raise the floor.
+        """
         low = high = np.searchsorted(self._sorted, strings)
-        seen, longest = self._ids == own_id, np.linalg.norm(query) * self._space.radius
-        ids, scores, depth = self._ids[:0], np.zeros(0), math.inf
-        while depth:
-            outside = self._sorted[np.stack([low - 1, high])] ^ strings
-            depth = max(HASH_BITS - int(outside.min()).bit_length(), 0)
-            agreement = 1 - math.acos(min(max(floor / longest, -1), 1)) / math.pi
-            if depth < HASH_BITS and (1 - agreement ** (depth + 1)) ** self._trees <= miss:
-                break
+        seen, longest = self._ids == own, np.linalg.norm(query) * self._space.radius
+        ids, scores = self._ids[:0], np.zeros(0)
+        depth = HASH_BITS + 1 - int((self._sorted[np.stack([low - 1, high])] ^ strings).min()).bit_length()
+        while depth > (enough := self._safe_depth(floor / longest, miss)):
+            depth = (depth + enough) // 2
             free = 2 ** (HASH_BITS - depth) - 1
             lower, higher = np.searchsorted(self._sorted, [strings & ~free, (strings | free) + 1])
-            fresh = np.zeros_like(seen)
-            fresh[self._rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]] = True
-            rows, seen, low, high = np.flatnonzero(fresh & ~seen), seen | fresh, lower, higher
+            before = seen.copy()
+            seen[self._rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]] = True
+            rows, low, high = np.flatnonzero(seen > before), lower, higher
+            # Single precision rules most candidates out at a third of the cost.
+            rows = rows[self._units.take(rows, axis=0) @ direction >= floor / longest - _SINGLE_ERROR]
             products = np.einsum("ij,j->i", self._vectors[rows], query)
-            if (good := products >= floor).any():
-                ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, products[good])
-                best = np.lexsort([ids, -scores])[:k]
-                ids, scores = ids[best], scores[best]
-                floor = scores[-1] if len(best) == k else floor
+            good = products >= floor
+            ids, scores = np.append(ids, self._ids[rows[good]]), np.append(scores, products[good])
+            best = np.lexsort([ids, -scores])[:k]
+            ids, scores = ids[best], scores[best]
+            floor = scores[-1] if len(best) == k else floor
         return ids, scores
+
+    def _safe_depth(self, cosine: float, miss: float) -> int:
+        """The longest prefix that a vector at this angle shares in no tree with a chance of `miss` at most."""
+        agreement = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+        needed = 1 - miss ** (1 / self._trees)
+        return int(np.count_nonzero(agreement ** np.arange(1, HASH_BITS + 1) >= needed))

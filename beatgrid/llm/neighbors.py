@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
-from beatgrid.llm.arrays import offsets_of
+from beatgrid.llm.arrays import offsets_of, reuse_freed_memory
 from beatgrid.llm.forest import Forest, Space
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
@@ -55,7 +55,8 @@ def nearest_neighbors(
         size="max(size(query))",
     )
     space = Space(max(measured["size"] or 0, asked_measured["size"] or 0), math.sqrt(measured["squared"] or 1), seed)
-    bits = max(1, math.ceil(math.log2(measured["rows"] / task_rows + 1)))
+    cells = max(measured["rows"] / task_rows, vectors.sparkSession.sparkContext.defaultParallelism, 2)
+    bits = math.ceil(math.log2(cells))
 
     def cell(column: str, on_sphere: Callable[[np.ndarray], np.ndarray]):
         def prefixes(rows: pa.Array) -> pa.Array:
@@ -116,6 +117,9 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _search_task(rows: pa.Table, visitors: pa.Table, space: Space, trees: int, k: int, miss: float) -> pa.Table:
+    if not len(rows) or not len(visitors):
+        return pa.table({})
+    reuse_freed_memory()
     forest = Forest(space, trees, rows["vec_id"].to_numpy(), _matrix(rows["embedding"], space))
     query_ids = visitors["query_id"].to_numpy()
     found = forest.search(query_ids, _matrix(visitors["query"], space), visitors["floor"].to_numpy(), k, miss)
