@@ -7,6 +7,7 @@ import platform
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,9 +23,10 @@ def reuse_freed_memory() -> None:
     """Let the allocator keep the arrays of one chunk for the next.
 
     By default glibc hands them back to the kernel. On a virtual machine, faulting them in again can cost several
-    times as much as the work on them.
+    times as much as the work on them. Arrow is put on the same allocator, so that only one keeps a reserve.
     """
     if platform.libc_ver()[0] == "glibc":
+        pa.set_memory_pool(pa.system_memory_pool())
         set_option = ctypes.CDLL(None).mallopt
         set_option(_MMAP_THRESHOLD, 2**24)
         set_option(_TRIM_THRESHOLD, 2**26)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,7 +22,7 @@ _ID = np.dtype("<u4")
 
 # A task tokenizes each distinct word once, which pays off more the more text it has.
 _TASK_BYTES = 2**27
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 _CACHED_IDS = 10 * 2**20
 
 # A call of the tokenizer costs more than a word, so words are tokenized together, each followed by a marker.
@@ -51,14 +50,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     # Where Spark cannot estimate the size it assumes a vast one, and then no partitions are joined.
     size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     tasks = min(max(context.defaultParallelism, size // _TASK_BYTES), 2**30)
-    cut = partial(_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id)
+    kind = _WordEncoder if _goes_word_by_word(json.loads(definition.value)) else _Encoder
+    cut = partial(_pieces, new_encoder=lambda: kind(definition.value), max_tokens=max_tokens, end_id=end_id)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").coalesce(tasks).mapInArrow(cut, _PIECES)
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast[str], max_tokens: int, end_id: int
+    batches: Iterator[pa.RecordBatch], new_encoder: Callable[[], _Encoder], max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = (_WordEncoder if _goes_word_by_word(json.loads(definition.value)) else _Encoder)(definition.value)
+    encoder = new_encoder()
     for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
         ids, counts = encoder.encode(docs["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
