@@ -86,11 +86,11 @@ def _merge_locally(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.
         mixed = ends.astype(np.uint64) * factors[0]
         mixed = ((mixed ^ (mixed >> 32)) * factors[1]).astype(np.int64)
         ranks, first, slots = np.unique(mixed, return_index=True, return_inverse=True)
-        roots = _least_connected(len(ranks), *np.split(slots, 2))
+        roots = least_connected(len(ranks), *np.split(slots, 2))
         yield pa.record_batch({"_node": ends[first], "root": ends[first][roots], "rank": ranks[roots]})
 
 
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of `size` nodes the least one that the edges connect it to."""
     roots = np.arange(size)
     while (roots[a] != roots[b]).any():
