@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from beatgrid.llm.words import CHUNK_BYTES, ROW_BYTES, chunks
@@ -22,6 +22,7 @@ KEY_SCHEMA = "doc bigint, version bigint"
 KEY_VALUES = {"doc": f"coalesce(bigint(doc_id), {2**63 - 1}L)", "version": "xxhash64(text)"}
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TASKS_PER_CORE, _GROUPS_PER_TASK = 16, 32
 
 
 def keyed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -72,6 +73,19 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES})").first()[0] or 0
 
 
+def tasks_for(spark: SparkSession, groups: int) -> int:
+    """The shuffle partitions for so many groups of bounded size: one each, until that makes many for every core.
+
+    A shuffle's bookkeeping grows with the product of its two sides, so millions of groups must share tasks.
+    """
+    return min(groups, max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK))
+
+
+def grouped(frame: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Group by keys that have about `groups` values. A task hands its groups to Python one after the other."""
+    return frame.repartition(tasks_for(frame.sparkSession, groups), *keys).groupBy(*keys)
+
+
 def text_function(
     compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[..., Column]:

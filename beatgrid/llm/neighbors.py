@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
 from beatgrid.llm.arrays import offsets_of, reuse_freed_memory
+from beatgrid.llm.documents import grouped
 from beatgrid.llm.forest import Forest, Space
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
@@ -103,7 +104,7 @@ def _search_cells(stored: DataFrame, search_task: Callable, task_rows: int, visi
 
     def dealt(rows: DataFrame, *places: str):
         placed = sizes.join(rows, {"sized_cell": "cell"}).selectExpr("* EXCEPT (parts, lanes)", *places)
-        return placed.repartition(2 * sizes.stats["tasks"], "cell", "part", "lane").groupBy("cell", "part", "lane")
+        return grouped(placed, 2 * sizes.stats["tasks"], "cell", "part", "lane")
 
     rows = dealt(stored, "pmod(xxhash64(vec_id), parts) AS part", "explode(sequence(0, lanes - 1)) AS lane")
     visitors = dealt(visits, "explode(sequence(0, parts - 1)) AS part", "pmod(xxhash64(query_id), lanes) AS lane")

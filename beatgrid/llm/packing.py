@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.frames import union_all
 from beatgrid.llm.arrays import offsets_of
+from beatgrid.llm.documents import grouped
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint_and_measure
 
@@ -48,7 +49,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
         partitions = max(1, math.ceil(items / partition_pieces))
         dealt = offered.selectExpr("*", f"pmod(xxhash64(sequence_id, {turn}), {partitions}) AS part")
         placed, measured = checkpoint_and_measure(
-            dealt.repartition(partitions, "part").groupBy("part").applyInArrow(repack, _PLACED),
+            grouped(dealt, partitions, "part").applyInArrow(repack, _PLACED),
             sequences="count_if(offset = 0)",
             offered_items="count_if(offered)",
             offered_sequences="count_if(offered AND offset = 0)",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
 from beatgrid.llm.arrays import merged_totals, offsets_of, ranges, runs, totals, values_at
-from beatgrid.llm.documents import text_bytes
+from beatgrid.llm.documents import grouped, text_bytes
 from beatgrid.llm.shards import PACKETS, answered, look_up, packets, tally
 from beatgrid.llm.words import Words, chunks
 from beatgrid.sources.scratch import checkpoint_and_measure
@@ -78,7 +78,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**24) -> Da
     parts, order, denominator = _parts(docs, block_bytes), model.order, model.tokens + model.vocabulary + 1
     shards = max(parts, math.ceil(model.counts.count() * 16 / block_bytes))
     dealt = docs.selectExpr("bigint(doc_id) AS doc_id", "text", f"pmod(xxhash64(doc_id, text), {parts}) AS block")
-    blocks = dealt.repartition(parts, "block").groupBy("block")
+    blocks = grouped(dealt, parts, "block")
 
     def ask(block: pa.Table) -> pa.Table:
         keys, counts = _key_counts(block["text"], order)
@@ -92,7 +92,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**24) -> Da
     asked = blocks.applyInArrow(ask, PACKETS)
     words = model.counts.where("key < 0").selectExpr("key", "double(count) AS value")
     table = _code_lengths(tally(asked, shards), model, shards).unionByName(words)
-    answers = look_up(asked, table, shards).repartition(parts, "block").groupBy("block")
+    answers = grouped(look_up(asked, table, shards), parts, "block")
     scored = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     return blocks.cogroup(answers).applyInArrow(accumulate, scored)
 
@@ -101,7 +101,7 @@ def _parts(docs: DataFrame, block_bytes: int) -> int:
     return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(text_bytes(docs) / block_bytes))
 
 
-def _code_lengths(wanted: DataFrame, model: LanguageModel, tasks: int) -> DataFrame:
+def _code_lengths(wanted: DataFrame, model: LanguageModel, parts: int) -> DataFrame:
     """The log10 probability, as `value`, of the symbol of each wanted byte `key`, which has a `count` of 0."""
     grams, order = model.counts.where("key >= 0"), model.order
     top = grams.groupBy(*exprs("key & 65535 AS key")).agg(F.sum("count").alias("count")).toArrow()
@@ -113,8 +113,8 @@ def _code_lengths(wanted: DataFrame, model: LanguageModel, tasks: int) -> DataFr
         levels = [pairs, pairs, *[seen] * (order - 1)]
         return pa.table({"key": asked, "value": np.log10(_probabilities(asked, levels))})
 
-    nodes = grams.unionByName(wanted.where("key >= 0")).selectExpr("*", f"pmod(hash({_BRANCH}), {tasks}) AS part")
-    return nodes.repartition(tasks, "part").groupBy("part").applyInArrow(walk, "key bigint, value double")
+    nodes = grams.unionByName(wanted.where("key >= 0")).selectExpr("*", f"pmod(hash({_BRANCH}), {parts}) AS part")
+    return grouped(nodes, parts, "part").applyInArrow(walk, "key bigint, value double")
 
 
 def _probabilities(wanted: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:

@@ -1,67 +1,92 @@
 """Counting and looking up very many 64-bit keys in a table that is too large to broadcast.
 
 A block of documents sends each of its distinct keys once, so no key is hot, and it sends all that belong to one shard
-in one row, a packet. That shuffles a few bytes per key instead of a row.
+in one row, a packet. That shuffles a few bytes per key instead of a row. The more shards there are, the smaller the
+packets get, so they are always written and read many at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from beatgrid.llm.arrays import merged_totals, runs, values_at
+from beatgrid.llm.arrays import offsets_of, ranges, runs, totals, values_at
+from beatgrid.llm.documents import grouped
 
 PACKETS = "block bigint, shard bigint, keys binary, counts binary"
 
 # Dividing by a large prime first spreads keys that are no hashes, such as packed bytes.
 _PRIME = 2**31 - 1
+_WIDTH = 8
 
 
 def packets(keys: np.ndarray, counts: np.ndarray, shards: int, block: int = 0) -> pa.Table:
     """A block's distinct keys in order, of which there is at least one, and their counts, as one packet per shard."""
     owners = (keys % _PRIME % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(owners, kind="stable")
-    firsts, _ = runs(owners[order])
-    parts, receivers = np.split(order, firsts[1:]), owners[order[firsts]].astype(np.int64)
-    contents = {"keys": [_encode(keys[part]) for part in parts], "counts": [_encode(counts[part]) for part in parts]}
-    return pa.table({"block": np.full(len(parts), block), "shard": receivers, **contents})
+    firsts, sizes = runs(owners[order])
+    receivers = owners[order[firsts]].astype(np.int64)
+    contents = {"keys": _encode(keys[order], sizes), "counts": _encode(counts[order], sizes)}
+    return pa.table({"block": np.full(len(sizes), block), "shard": receivers, **contents})
 
 
 def tally(sent: DataFrame, shards: int) -> DataFrame:
     """Each distinct `key` of the packets with its total `count`."""
-    return sent.repartition(shards, "shard").groupBy("shard").applyInArrow(_tally, "key bigint, count bigint")
+    return grouped(sent, shards, "shard").applyInArrow(_tally, "key bigint, count bigint")
 
 
 def look_up(sent: DataFrame, table: DataFrame, shards: int) -> DataFrame:
     """Answer each packet with the double `value` that the table has for each `key`, or 0."""
     stored = table.selectExpr(f"pmod(key, {_PRIME}) % {shards} AS shard", "key", "value")
-    asked, stored = (frame.repartition(shards, "shard").groupBy("shard") for frame in (sent, stored))
+    asked, stored = (grouped(frame, shards, "shard") for frame in (sent, stored))
     return asked.cogroup(stored).applyInArrow(_answer, "block bigint, keys binary, values binary")
 
 
 def answered(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys that a block sent, in order, and their values."""
-    pairs = zip(answers["keys"].to_pylist(), answers["values"].to_pylist())
-    return merged_totals([(_decode(keys), _decode(values).view(np.float64)) for keys, values in pairs])
+    return totals(_decode(answers["keys"]), _decode(answers["values"]).view(np.float64))
 
 
 def _tally(sent: pa.Table) -> pa.Table:
-    keys, counts = merged_totals([*zip(*(map(_decode, sent[name].to_pylist()) for name in ("keys", "counts")))])
+    keys, counts = totals(_decode(sent["keys"]), _decode(sent["counts"]))
     return pa.table({"key": keys, "count": counts})
 
 
 def _answer(sent: pa.Table, stored: pa.Table) -> pa.Table:
     stored = stored.sort_by("key")
-    keys, values = stored["key"].to_numpy(), stored["value"].to_numpy()
-    answers = [_encode(values_at(keys, values, _decode(packet), 0.0)) for packet in sent["keys"].to_pylist()]
-    return sent.select(["block", "keys"]).append_column("values", pa.array(answers, pa.binary()))
+    values = values_at(stored["key"].to_numpy(), stored["value"].to_numpy(), _decode(sent["keys"]), 0.0)
+    return sent.select(["block", "keys"]).append_column("values", _encode(values, _sizes(sent["keys"])))
+
+
+def _encode(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive numbers as packets of the given sizes."""
+    data = np.empty(_WIDTH * len(numbers), np.uint8)
+    for places, byte in zip(_byte_places(sizes), numbers.view(np.uint8).reshape(-1, _WIDTH).T):
+        data[places] = byte
+    buffers = [None, pa.py_buffer(_WIDTH * offsets_of(sizes)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _decode(encoded: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all packets, one packet after the other."""
+    data = np.frombuffer(b"".join(encoded.to_pylist()), np.uint8)
+    numbers = np.empty(len(data) // _WIDTH, np.int64)
+    for places, byte in zip(_byte_places(_sizes(encoded)), numbers.view(np.uint8).reshape(-1, _WIDTH).T):
+        byte[:] = data.take(places)
+    return numbers
 
 
-def _encode(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which the shuffle compresses far better."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _sizes(encoded: pa.ChunkedArray) -> np.ndarray:
+    return pc.binary_length(encoded).to_numpy() // _WIDTH
 
 
-def _decode(packet: bytes) -> np.ndarray:
-    return np.frombuffer(packet, np.uint8).reshape(8, -1).T.ravel().view(np.int64)
+def _byte_places(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """A packet has all its first bytes, then all second bytes and so on, which the shuffle compresses far better."""
+    places, strides = ranges(_WIDTH * offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
+    for _ in range(_WIDTH):
+        yield places
+        places += strides
