@@ -2,25 +2,28 @@
 
 Fingerprints at most `d` bits apart, cut into `d // 2 + 1` segments, differ by at most one bit in some segment. With
 that bit masked the two segments are equal, so an equi-join on all variants with one masked bit misses no link.
+A variant has only some twenty bits, so among billions of documents every one is crowded with strangers. Those are told
+apart by their other bits, by sorting and not by comparing each with each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.frames import exprs
-from beatgrid.llm.arrays import ranges
-from beatgrid.llm.documents import KEY, attach, conclude, keyed, text_function
+from beatgrid.llm.arrays import combine, ranges, runs, slices
+from beatgrid.llm.documents import KEY, attach, conclude, keyed, tasks_for, text_function
 from beatgrid.llm.words import Words
-from beatgrid.operators.clusters import connected_components
+from beatgrid.operators.clusters import connected_components, least_connected
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint
 
@@ -28,7 +31,9 @@ _BITS = 64
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _COMPARISONS_AT_ONCE = 2**18
-_FINGERPRINTS_PER_TASK = 2**14
+_FINGERPRINTS_PER_GROUP = 2**14
+_MEMBERS_AT_ONCE = 2**16
+_LONGEST_COMPARED_RUN = 32
 
 
 def simhash(text: Column | str, shingle: int = 4) -> Column:
@@ -76,7 +81,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
 
 
 def close_fingerprints(
-    fingerprints: DataFrame, distance: int, joined_rows: int = 16, tile_rows: int = 16_384
+    fingerprints: DataFrame, distance: int, joined_rows: int = 16, tile_rows: int = 65_536
 ) -> DataFrame:
     """Links (`a`, `b`) that connect distinct fingerprints exactly as all pairs within `distance` bits would.
 
@@ -87,7 +92,8 @@ def close_fingerprints(
         raise ValueError(f"the distance must be from 0 to {_BITS - 1} bits")
     masks = f"array({', '.join(f'{mask}L' for mask in _variant_masks(distance))})"
     # Spark sized the partitions before each row becomes 64.
-    spread = fingerprints.repartition(fingerprints.count() // _FINGERPRINTS_PER_TASK + 1, "fingerprint")
+    tasks = tasks_for(fingerprints.sparkSession, fingerprints.count() // _FINGERPRINTS_PER_GROUP + 1)
+    spread = fingerprints.repartition(tasks, "fingerprint")
     variants = spread.selectExpr("fingerprint", f"posexplode({masks}) AS (wildcard, mask)").selectExpr(
         "fingerprint", "wildcard", "fingerprint & mask AS variant"
     )
@@ -111,6 +117,36 @@ def close_fingerprints(
     return pairs.select("a", "b").unionByName(forests)
 
 
+def spanning_links(members: np.ndarray, sizes: np.ndarray, distance: int) -> pa.RecordBatch:
+    """Links (`a`, `b`), fewer than the fingerprints, that connect all close ones in consecutive tiles of some sizes.
+
+    Sorting by each block mask puts the candidates next to each other. Short runs of them are verified directly.
+    A long one means a crowd of near copies, where growing groups takes far fewer comparisons than their pairs.
+    """
+    tiles = np.repeat(np.arange(len(sizes)), sizes)
+    in_crowd, links = np.zeros(len(members), bool), []
+    for mask in _block_masks(distance):
+        keys = combine(members.view(np.uint64) & mask, tiles)
+        order = np.argsort(keys)
+        firsts, counts = runs(keys[order])
+        crowded, places = np.repeat(counts > _LONGEST_COMPARED_RUN, counts), np.arange(len(members))
+        in_crowd[order[crowded]] = True
+        followers = np.where(crowded, 0, np.repeat(firsts + counts, counts) - places - 1)
+        pairs = members[order][np.stack([np.repeat(places, followers), ranges(places + 1, followers)])]
+        links.append(pairs[:, _are_close(*pairs, distance)])
+    for crowd in np.split(members[in_crowd], runs(tiles[in_crowd])[0][1:]):
+        links += [np.stack([np.full_like(star, star[0]), star]) for star in _stars(np.sort(crowd), distance)]
+    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
+    roots = nodes[least_connected(len(nodes), *ends.reshape(2, -1))]
+    return pa.record_batch({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
+
+
+def _block_masks(distance: int) -> np.ndarray:
+    """Each two of `distance + 2` blocks that take the bits in turn. Close fingerprints agree under one such mask."""
+    blocks = [sum(2**bit for bit in range(first, _BITS, distance + 2)) for first in range(distance + 2)]
+    return np.array([one | other for one, other in combinations(blocks, 2)], np.uint64)
+
+
 def _variant_masks(distance: int) -> list[int]:
     """For each bit, the other bits of its segment, as a signed number."""
     segments = distance // 2 + 1
@@ -136,27 +172,25 @@ def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
 
 def _forests(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stars = [star for tile in batch["members"] for star in _stars(np.sort(tile.values.to_numpy()), distance)]
-        if stars:
-            centers = np.repeat([star[0] for star in stars], [len(star) for star in stars])
-            links = pa.table({"a": centers, "b": np.concatenate(stars)})
-            yield from links.group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
+        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        for some in slices(sizes, _MEMBERS_AT_ONCE):
+            yield spanning_links(batch["members"][some].flatten().to_numpy(), sizes[some], distance)
 
 
 def _stars(rest: np.ndarray, distance: int) -> Iterator[np.ndarray]:
     """The groups of two or more connected fingerprints. Those already in a group are compared no further."""
     if len(rest) ** 2 <= _COMPARISONS_AT_ONCE:
-        rest = rest[_within(rest, rest, distance).sum(axis=0) > 1]
+        rest = rest[_are_close(rest[:, None], rest, distance).sum(axis=0) > 1]
     while len(rest) > 1:
         group, rest, done = rest[:1], rest[1:], 0
         while done < len(group) and len(rest):
             frontier = group[done : done + _COMPARISONS_AT_ONCE // len(rest) + 1]
             done += len(frontier)
-            if (reached := _within(frontier, rest, distance).any(axis=0)).any():
+            if (reached := _are_close(frontier[:, None], rest, distance).any(axis=0)).any():
                 group, rest = np.concatenate([group, rest[reached]]), rest[~reached]
         if len(group) > 1:
             yield group
 
 
-def _within(some: np.ndarray, others: np.ndarray, distance: int) -> np.ndarray:
-    return np.bitwise_count((some[:, None] ^ others).view(np.uint64)) <= distance
+def _are_close(some: np.ndarray, others: np.ndarray, distance: int) -> np.ndarray:
+    return np.bitwise_count((some ^ others).view(np.uint64)) <= distance

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from beatgrid.frames import small_frame
+from beatgrid.llm import simhash
 from beatgrid.llm.queries import read_table, simhash_groups
 from beatgrid.llm.simhash import close_fingerprints, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, lower, odd_rows, prose, words_of
@@ -63,6 +64,38 @@ def test_crowded_and_sparse_variants_together_lose_no_link(spark, distance, join
     assert least_connected(prints, links) == least_connected(prints, pairs)
 
 
+def flipped(rng, prints, bits):
+    """The fingerprints with up to so many of their bits changed."""
+    return prints ^ np.bitwise_or.reduce(1 << rng.integers(64, size=(bits, len(prints))), axis=0)
+
+
+@pytest.mark.parametrize("distance", [0, 1, 4, 9])
+def test_tiles_of_strangers_pairs_and_crowds_are_connected_like_all_their_pairs(distance):
+    rng = np.random.default_rng(distance)
+    strangers = rng.integers(-(2**63), 2**63, 300)
+    crowds = [flipped(rng, np.repeat(strangers[:2], 150), bits) for bits in (2, 5)]
+    tiles = [np.unique([*strangers, *flipped(rng, strangers, distance + 1), *crowd]) for crowd in crowds]
+    links = simhash.spanning_links(np.concatenate(tiles), np.array([len(tile) for tile in tiles]), distance)
+    members = [tile.tolist() for tile in tiles]
+    pairs = [(a, b) for tile in members for a in tile for b in tile if ((a ^ b) % 2**64).bit_count() <= distance]
+    nodes, found = {*members[0], *members[1]}, list(zip(*links.to_pydict().values()))
+    assert len(found) < len(nodes) and least_connected(nodes, found) == least_connected(nodes, pairs)
+
+
+def test_strangers_that_share_a_variant_are_not_compared_each_with_each(monkeypatch):
+    rng, compared, are_close = np.random.default_rng(0), [], simhash._are_close
+
+    def counting(some, others, distance):
+        compared.append(np.broadcast(some, others).size)
+        return are_close(some, others, distance)
+
+    monkeypatch.setattr(simhash, "_are_close", counting)
+    strangers = rng.integers(2**43, size=50_000) << 21
+    members = np.unique(np.append(strangers, flipped(rng, strangers[:100], 4)))
+    assert len(simhash.spanning_links(members, np.array([len(members)]), 4)) >= 100
+    assert sum(compared) < 50 * len(members)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = prose(1, 500), prose(2, 500), prose(3, 500)
     rows = [(5, one), (5, one), (3, one + " ka"), (3, one + " ka"), (None, one), (None, two), (None, three)]
