@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatgrid.llm.arrays import changes, window_hashes
 from beatgrid.llm.documents import text_function
 from beatgrid.llm.learning import fit_logistic, labelled_sample
 from beatgrid.llm.words import Words, chunks
+from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint
 
 # Kinds of characters whose share of a text is a feature.
@@ -32,6 +33,7 @@ _PAIRS = 20_000
 _PENALTY = 0.1
 _QUANTILES = 2000
 _STEPS_PER_UNIT = 1000
+_SIDES = ("winner_id", "loser_id")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,15 @@ class Ranker:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, statistics: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
+    def fit(
+        cls, statistics: np.ndarray, winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | int = 1
+    ) -> Ranker:
         """Learn from pairs of rows of `statistics`, by the logistic loss on the differences of their features."""
         knots = np.quantile(statistics if len(statistics) else np.zeros((1, statistics.shape[1])), _KNOTS, axis=0)
         features, ones = _ramps(statistics, knots), np.ones(len(winners))
         # However many pairs are drawn, they are no more evidence than the documents in them.
-        evidence = ones * min(1, len(statistics) / max(len(winners), 1))
+        evidence = ones * votes
+        evidence *= min(1, len(statistics) / max(evidence.sum(), 1))
         return cls(knots, fit_logistic(features[winners] - features[losers], ones, evidence, _PENALTY))
 
     def strengths(self, statistics: np.ndarray) -> np.ndarray:
@@ -55,6 +60,39 @@ class Ranker:
         return (_ramps(statistics, self.knots) * self.weights).sum(axis=1)
 
 
+def learn_preferences(docs: DataFrame, preferences: DataFrame, sample_pairs: int = _PAIRS) -> Ranker:
+    """Fit a ranker to judgements that prefer a `winner_id` to a `loser_id`, of at most `sample_pairs` distinct pairs.
+
+    A repeated judgement counts as often as it occurs, so votes both ways weigh against each other. Pairs with a null
+    or unknown id, or with one id twice, are ignored, and so are other columns. Texts count whole and null is empty;
+    of several under one id, that with the least hash counts. Without any pair, all documents tie.
+    """
+    known = Lookup(docs.selectExpr("doc_id AS known_id").distinct())
+    pairs = preferences.where("winner_id != loser_id").groupBy(*_SIDES).count()
+    for side in _SIDES:
+        pairs = known.join(pairs, {"known_id": side}, "left_semi")
+    sample = checkpoint(pairs.orderBy(F.xxhash64(*_SIDES), *_SIDES).limit(sample_pairs))
+
+    judged = Lookup(sample.select(F.explode(F.array(*_SIDES)).alias("judged_id")))
+    measure = text_function(lambda some: pa.array(text_statistics(some).tolist()), "array<double>")
+    texts = judged.join(docs.select("doc_id", "text"), {"judged_id": "doc_id"}, "left_semi")
+    measured = texts.select("doc_id", F.xxhash64("text").alias("digest"), measure("text").alias("statistics"))
+    table = measured.groupBy("doc_id").agg(F.min_by("statistics", "digest").alias("row")).toArrow().sort_by("doc_id")
+
+    statistics, votes = np.vstack([text_statistics(pa.nulls(0)), *table["row"].to_pylist()]), sample.toArrow()
+    winners, losers = (np.searchsorted(table["doc_id"].to_numpy(), votes[side].to_numpy()) for side in _SIDES)
+    return Ranker.fit(statistics, winners, losers, votes["count"].to_numpy())
+
+
+def drop_low_quality(docs: DataFrame, ranker: Ranker, drop_share: float) -> DataFrame:
+    """Drop the weakest rows, at most `drop_share` of all. The others stay unchanged, and no text is shuffled.
+
+    Texts count whole and null is empty. Ties, such as repeated rows, stay or go together. An empty table stays empty.
+    """
+    (cut,) = strength_quantiles(docs.select(_strength(ranker).alias("strength")), [drop_share])
+    return docs.where(_strength(ranker) >= float(cut))
+
+
 def rank_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -77,8 +115,7 @@ def rank_quality(
     random, pairs = np.random.default_rng(0), _PAIRS if 0 < good.sum() < len(good) else 0
     ranker = Ranker.fit(statistics, *(random.choice(np.flatnonzero(side), pairs) for side in (good, ~good)))
 
-    strength = text_function(lambda some: pa.array(ranker.strengths(text_statistics(some))), "double")
-    ranked = checkpoint(docs.select("doc_id", strength("text").alias("strength")))
+    ranked = checkpoint(docs.select("doc_id", _strength(ranker).alias("strength")))
     cuts = strength_quantiles(ranked, np.arange(_QUANTILES) / _QUANTILES if drop_share is None else [drop_share])
     signs, strengths, weights = np.where(good, 1, -1), ranker.strengths(statistics), sample["weight"].to_numpy()
     cut = min(np.unique(cuts), key=lambda cut: weights @ np.logaddexp(0, signs * (cut - strengths)))
@@ -121,6 +158,10 @@ def text_statistics(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.column_stack([kinds, np.log1p(words.counts), *lengths, stutter, repeats(1), repeats(_PHRASE)])
 
 
+def _strength(ranker: Ranker) -> Column:
+    return text_function(lambda texts: pa.array(ranker.strengths(text_statistics(texts))), "double")("text")
+
+
 def _ramps(statistics: np.ndarray, knots: np.ndarray) -> np.ndarray:
     widths = np.diff(knots, axis=0)
     ramps = (statistics[:, None] - knots[:-1]) / np.where(widths > 0, widths, np.inf)

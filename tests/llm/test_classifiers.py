@@ -11,7 +11,7 @@ import pytest
 from beatgrid.frames import small_frame
 from beatgrid.llm import convolution, toxicity
 from beatgrid.llm.learning import labelled_sample
-from beatgrid.llm.quality import Ranker, rank_quality
+from beatgrid.llm.quality import Ranker, drop_low_quality, learn_preferences, rank_quality
 from beatgrid.llm.queries import quality_scores, read_table, toxicity_scores
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, data_folder, rows_of
@@ -93,6 +93,27 @@ def test_preferences_recover_a_ranking():
     assert np.corrcoef(ranker.strengths(statistics), merit)[0, 1] > 0.95
 
 
+def preferences(spark, rows):
+    return small_frame(spark, rows, "winner_id bigint, loser_id bigint").selectExpr("*", "0 AS count", "0 AS doc_id")
+
+
+def test_the_majority_of_judgements_decides_what_is_dropped(spark):
+    rows = [(n, prose(n, 200).replace(" ", "!! ") if n < 50 else prose(n, 200)) for n in range(200)]
+    docs, judgements = documents(spark, rows + UNUSUAL_ROWS), [(n, n % 30) for n in range(50, 150)]
+    odd = [(None, 1), (60, 60), (10**9, 60), (-99, 1), *[(doc_id, 2) for doc_id, text in odd_rows() if not text]]
+    ranker = learn_preferences(docs, preferences(spark, 3 * judgements + [pair[::-1] for pair in judgements] + odd))
+    kept = drop_low_quality(documents(spark, rows), ranker, 0.25)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), rows[50:])
+    assert_rows(drop_low_quality(docs, ranker, 0).select("doc_id", "text"), rows + UNUSUAL_ROWS)
+
+
+def test_without_judgements_all_documents_tie_and_stay(spark):
+    for rows in (UNUSUAL_ROWS, []):
+        docs = documents(spark, rows)
+        assert drop_low_quality(docs, learn_preferences(docs, preferences(spark, [])), 0.5).count() == len(rows)
+
+
 def test_a_quantile_drops_its_share_and_ties_stay_together(spark):
     rows = [(n, prose(n, 50 + n).replace(" ", "!! ") if n < 50 else prose(n, 50 + n)) for n in range(300)]
     docs, marks = documents(spark, rows + UNUSUAL_ROWS), labels(spark, [(n, int(n >= 50)) for n in range(300)])
