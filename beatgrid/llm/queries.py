@@ -52,7 +52,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, source: str, tokenizer_dir: str = "") -> DataFrame:
     """The place of every piece of every document in training sequences of 4,096 tokens."""
-    return packing_plan(read_table(spark, source, "documents"), tokenizer_dir)
+    return pack(training_pieces(read_table(spark, source, "documents"), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -108,11 +108,10 @@ def toxicity_model(docs: DataFrame, source: str) -> toxicity.ToxicityModel:
     return toxicity.train(docs, _labels(docs.sparkSession, source, "toxic", _toxicity_fold()))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
-    """Tokenize and pack some documents. The tokenizer's folder defaults to the variable TOKENIZER_DIR."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """The token pieces of some documents with their checksums. The tokenizer's folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _in_fold(number: int, of: int) -> Column:

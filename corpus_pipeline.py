@@ -7,15 +7,22 @@ extra columns pass through whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatgrid.llm.decontamination import drop_contaminated
 from beatgrid.llm.documents import use_small_batches
 from beatgrid.llm.lines import remove_repeated_lines
-from beatgrid.llm.queries import packing_plan, read_table, toxicity_model
+from beatgrid.llm.packing import pack
+from beatgrid.llm.queries import SEQUENCE_TOKENS, read_table, toxicity_model, training_pieces
 from beatgrid.llm.simhash import drop_near_duplicates
 from beatgrid.llm.toxicity import drop_toxic
+from beatgrid.sources.files import Folder, digest
 from beatgrid.sources.scratch import new_folder
+from beatgrid.sources.tables import Table
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +49,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, even an empty one or one without an id, its place in a training sequence."""
+    """Give every piece of every row, even an empty one or one without an id, its place in a training sequence.
+
+    The pieces carry their token `ids`, so `beatgrid.llm.packing.assemble` needs nothing else to join the sequences.
+    """
     use_small_batches(spark)
-    return packing_plan(docs)
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -66,3 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Like `run`, but keep each stage's result as a table of its name under `target`.
+
+    A run that was stopped resumes after its last finished stage. If the input tables have changed, all run again.
+    """
+    source, inputs = Folder(spark, sf_dir), {name: read_table(spark, sf_dir, name) for name in INPUTS}
+    made_from = [digest(source.fingerprint(f"{name}.parquet"), sorted(inputs[name].inputFiles())) for name in INPUTS]
+    docs = inputs["documents"]
+    for name, stage in STAGES:
+        table = Table(spark, f"{target}/{name}")
+        docs = table.refresh(made_from, partial(stage, spark, docs, sf_dir))
+        made_from = [table.version]
+    return docs

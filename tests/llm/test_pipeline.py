@@ -13,8 +13,11 @@ import pytest
 import corpus_pipeline
 from beatgrid.__main__ import listing
 from beatgrid.llm.__main__ import GROUPS
+from beatgrid.llm.packing import assemble
+from beatgrid.sources.tables import Table
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.llm.test_packing import pieces_by_tokenizer
+from tests.support import assert_rows, rows_of
 
 # "blorg" stands in for an insult, and the benchmark item is made up too.
 ITEM, FOOTER = prose(999, 40), "\nabout us\ncontact\nterms of use"
@@ -53,6 +56,31 @@ def test_the_whole_run_packs_what_is_left(spark, folder, rows, kept):
     assert {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, folder).select("doc_id"))} == kept
 
 
+def test_a_stopped_run_resumes_and_delivers_the_token_ids_of_the_cleaned_texts(spark, folder, monkeypatch):
+    documents(spark, CLEAN + TOXIC + PLANTED).write.parquet(f"{folder}/documents.parquet")
+    stages, target = corpus_pipeline.STAGES, f"{folder}/corpus"
+
+    def stop(*_):
+        raise InterruptedError
+
+    def run_allowing(allowed):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [each if each in allowed else (each[0], stop) for each in stages])
+        return corpus_pipeline.run_into(spark, folder, target)
+
+    with pytest.raises(InterruptedError):
+        run_allowing(stages[:2])
+    packed = run_allowing(stages[2:])
+    cleaned = Table(spark, f"{target}/benchmark_decontamination").read().select("doc_id", "text")
+    pieces = list(pieces_by_tokenizer(rows_of(cleaned), 4096))
+    assert {piece[0] for piece in pieces} == {*range(100), 200}
+    assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), pieces)
+    assert sum(len(row.ids) for row in assemble(packed).collect()) == sum(len(piece[-1]) for piece in pieces)
+
+    pq.write_table(pa.table({"item_id": [1, 2], "text": [ITEM, "another"]}), f"{folder}/benchmark.parquet")
+    with pytest.raises(InterruptedError):
+        run_allowing([])
+
+
 def test_the_command_line_lists_every_operator():
     assert len(listing(GROUPS).strip().splitlines()) == 1 + 10
 
