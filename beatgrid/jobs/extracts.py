@@ -15,6 +15,9 @@ from beatgrid.sources.scratch import folder_or_new
 from beatgrid.warehouse.city import City, RawCity
 from beatgrid.warehouse.reports import REPORT, REPORT_SCHEMA, conform, extract_of
 
+# Spark's readers skip folders whose names start with an underscore.
+_PENDING = "_pending"
+
 
 class Extract(NamedTuple):
     """A named set of reports, and a checksum of their `content`."""
@@ -27,9 +30,9 @@ class Extract(NamedTuple):
 class ExtractTable:
     """Reports in one folder per year of their date, to which whole extracts are appended.
 
-    Each attempt to append writes its own subfolders and then signs for the extract with a small receipt.
-    `read` sees only each extract's last signed attempt, so an interrupted append can simply be repeated, and an
-    extract that has changed takes the place of its earlier delivery.
+    Each attempt to append is written out of sight, signed for with a small receipt, and only then moved into the
+    year folders, so an interrupted append can simply be repeated. An extract that has gained rows adds just those.
+    One that has lost or changed rows takes the place of its earlier delivery, which only `read` knows to skip.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,27 +41,55 @@ class ExtractTable:
 
     def append(self, extract: Extract) -> bool:
         """Store an extract; false, and nothing is written, if the table already has it with this content."""
-        if self._signed().get(extract.name, {}).get("content") == extract.content:
+        receipts = self._signed()
+        if receipts:
+            self._release(receipts[-1]["attempt"])
+        last = _latest(receipts).get(extract.name)
+        if last and last["content"] == extract.content:
             return False
-        attempt = f"a{uuid.uuid4().hex}"
-        rows = extract.reports.selectExpr(*REPORT, "year(fecha) AS year", f"'{attempt}' AS attempt")
-        rows.write.mode("append").partitionBy("year", "attempt").parquet(self._root.path)
-        receipt = {"extract": extract.name, "content": extract.content, "attempt": attempt}
-        self._receipts.create_text(f"{len(self._receipts.names('*.json')):010d}.json", json.dumps(receipt))
+        rows, extends, attempt = extract.reports.selectExpr(*REPORT), [], f"a{uuid.uuid4().hex}"
+        if last and (stored := self._scan([last]).drop("year")).exceptAll(rows).isEmpty():
+            rows, extends = rows.exceptAll(stored), _attempts(last)
+        pending = self._root.path_of(f"{_PENDING}/{attempt}")
+        rows.selectExpr("*", "year(fecha) AS year").write.partitionBy("year").parquet(pending)
+        receipt = {"extract": extract.name, "content": extract.content, "attempt": attempt, "extends": extends}
+        self._receipts.create_text(f"{len(receipts):010d}.json", json.dumps(receipt))
+        self._release(attempt)
         return True
 
     def read(self) -> DataFrame:
         """The reports of all complete extracts, with their `year`."""
+        receipts = self._signed()
+        if receipts and self._pending_years(receipts[-1]["attempt"]):
+            receipts.pop()
+        return self._scan(_latest(receipts).values())
+
+    def _scan(self, receipts: Iterable[dict]) -> DataFrame:
         spark, schema = self._root.spark, f"{REPORT_SCHEMA}, year int"
-        attempts = [receipt["attempt"] for receipt in self._signed().values()]
+        attempts = [attempt for receipt in receipts for attempt in _attempts(receipt)]
         if not attempts:
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(f"{schema}, attempt string").parquet(self._root.path)
         return rows.where(rows.attempt.isin(attempts)).drop("attempt")
 
-    def _signed(self) -> dict[str, dict]:
-        receipts = [json.loads(self._receipts.read_text(name)) for name in self._receipts.names("*.json")]
-        return {receipt["extract"]: receipt for receipt in receipts}
+    def _release(self, attempt: str) -> None:
+        for year in self._pending_years(attempt):
+            self._root.move(f"{_PENDING}/{attempt}/{year}", f"{year}/attempt={attempt}")
+
+    def _pending_years(self, attempt: str) -> list[str]:
+        return self._root.names(f"{_PENDING}/{attempt}/year=*")
+
+    def _signed(self) -> list[dict]:
+        return [json.loads(self._receipts.read_text(name)) for name in self._receipts.names("[0-9]*.json")]
+
+
+def _latest(receipts: list[dict]) -> dict[str, dict]:
+    return {receipt["extract"]: receipt for receipt in receipts}
+
+
+def _attempts(receipt: dict) -> list[str]:
+    """The attempts that together hold an extract."""
+    return [*receipt.get("extends", []), receipt["attempt"]]
 
 
 def yearly_extracts(city: RawCity) -> list[Extract]:

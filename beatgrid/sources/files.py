@@ -61,6 +61,12 @@ class Folder:
         if self.contains(name) or not self._fs.rename(unfinished, self._entry(name)):
             raise FileExistsError(self.path_of(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free, in any subfolder."""
+        self._fs.mkdirs(self._entry(new_name).getParent())
+        if self.contains(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot move {self.path_of(name)} to {self.path_of(new_name)}")
+
     def reserve(self, prefix: str) -> OwnFolder:
         """A subfolder under a fresh name, which only the caller knows and may therefore discard."""
         return OwnFolder(self, prefix)

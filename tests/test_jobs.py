@@ -101,6 +101,31 @@ def test_an_extract_that_has_grown_takes_the_place_of_the_earlier_one(spark, tmp
     assert len(list(tmp_path.glob("table/year=2016/*"))) == 2
 
 
+def test_a_plain_reader_counts_a_grown_extract_once_and_a_shrunk_one_is_replaced(spark, tmp_path):
+    for reports in (2, 7):
+        append_yearly_extracts(spark, city_with(tmp_path / "source", reports), tmp_path / "table")
+        assert spark.read.parquet(str(tmp_path / "table")).count() == reports
+    totals = append_yearly_extracts(spark, city_with(tmp_path / "source", 3), tmp_path / "table")
+    assert_rows(totals.select("reports"), [(3,)])
+
+
+@pytest.mark.parametrize("step", ["create_text", "move"])
+def test_an_extract_stopped_before_or_after_its_receipt_reaches_the_year_folder_once(
+    spark, tmp_path, monkeypatch, step
+):
+    source, table = city_with(tmp_path / "source", 2), tmp_path / "table"
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(f"beatgrid.sources.files.Folder.{step}", stop)
+        append_yearly_extracts(spark, source, table)
+    assert ExtractTable(spark, table).read().isEmpty() and not list(table.glob("year=*"))
+    assert_rows(append_yearly_extracts(spark, source, table).select("reports"), [(2,)])
+    assert spark.read.parquet(str(table)).count() == 2
+
+
 def test_a_known_delivery_with_other_facts_is_refused_and_a_new_one_is_merged(spark, tmp_path):
     merge_crime_statistics(spark, city_with(tmp_path / "first", 2), tmp_path / "mart")
     with pytest.raises(ValueError, match="other facts"):
