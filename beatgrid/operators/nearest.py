@@ -46,6 +46,8 @@ class NearestIndex:
     The attribute `sites` has those sites, checkpointed.
     """
 
+    matched = "distance IS NOT NULL"
+
     def __init__(self, sites: DataFrame):
         self._columns = [name for name in sites.columns if name not in ("x", "y")]
         quartiles = {axis: f"coalesce(percentile_approx({axis}, array(0.25, 0.75)), array(0, 0))" for axis in "xy"}
@@ -60,9 +62,12 @@ class NearestIndex:
         while self._cells.stats["longest"] > _CROWDED_SITES and len(self._refinements) < _REFINEMENTS:
             self._refine()
 
-    def join(self, points: DataFrame) -> DataFrame:
-        """Every point with its nearest site's other columns and their `distance`; no rows if there is no site."""
-        listed = self._with_lists(points)
+    def join(self, points: DataFrame, keep_outside: bool = False) -> DataFrame:
+        """Every point with its nearest site's other columns and their `distance`.
+
+        If there is no site there are no rows, or with `keep_outside` rows that are not `matched`.
+        """
+        listed = self._with_lists(points, "left" if keep_outside else "inner")
         if self._cells.stats["longest"] <= _UNROLLED_SITES:
             slots = range(4 * math.ceil(self._cells.stats["longest"] / 4))
             listed = listed.selectExpr("*", *[f"{a} - get(_sites, {i}).{a} AS _d{a}_{i}" for i in slots for a in "xy"])
@@ -76,16 +81,16 @@ class NearestIndex:
             .selectExpr(*points.columns, *[f"_site.{name}" for name in self._columns], "sqrt(_least) AS distance")
         )
 
-    def _with_lists(self, points: DataFrame) -> DataFrame:
+    def _with_lists(self, points: DataFrame, how: str) -> DataFrame:
         """Add the `_sites` of each point's cell, on the finest grid that exists where the point lies."""
         if not self._refinements:
-            return self._cells.join(points, self._grid.cell_of_point(str(self._across)))
+            return self._cells.join(points, self._grid.cell_of_point(str(self._across)), how)
         points = points.selectExpr("*", f"{self._across} AS _grid")
         cell = {"_across": "_grid", **self._grid.cell_of_point("_grid")}
         for refined in self._refinements:
             points = refined.join(points, cell, "left")
             points = points.selectExpr("* EXCEPT (_grid, _finer)", "coalesce(_finer, _grid) AS _grid")
-        return self._cells.join(points, cell)
+        return self._cells.join(points, cell, how)
 
     def _divide(self, lists: DataFrame, sites: int) -> DataFrame:
         """The lists of the first grid. Any site may beat another, so very many are first thinned in shards."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatgrid.concurrency import run_together
 from beatgrid.frames import exprs
 from beatgrid.functions.buffers import buffer_area_m2
 from beatgrid.functions.calendar import FIRST_DATE, LAST_DATE
@@ -32,8 +31,8 @@ def nearest_police_station(spark: SparkSession, source: City | str) -> DataFrame
 def police_distance_by_neighborhood(spark: SparkSession, source: City | str) -> DataFrame:
     """The mean distance in degrees from crimes to their nearest station, by that station's neighborhood."""
     city = City.of(spark, source)
-    stations, facts = run_together(spark, [lambda: NearestIndex(city.police_stations()), city.facts])
-    return stations.join(facts).groupBy("neighborhood").agg(*exprs("avg(distance) AS distance")).orderBy("distance")
+    totals = city.count_facts("crimes", "neighborhood", index=NearestIndex(city.police_stations()), total="distance")
+    return totals.selectExpr("neighborhood", "total / crimes AS distance").orderBy("distance")
 
 
 def police_zone_difference(spark: SparkSession, source: City | str) -> DataFrame:

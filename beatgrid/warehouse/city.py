@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from beatgrid.concurrency import once, run_together
 from beatgrid.frames import exprs, spread, union_all
 from beatgrid.operators.containment import ZoneIndex
+from beatgrid.operators.nearest import NearestIndex
 from beatgrid.operators.proximity import BufferIndex, BufferUnionIndex
 from beatgrid.sources import layouts
 from beatgrid.sources.catalog import Sources
 from beatgrid.warehouse import dimensions, facts, mart, places, reports
 from beatgrid.warehouse.store import Warehouse
 
-SpatialIndex = ZoneIndex | BufferIndex | BufferUnionIndex
+SpatialIndex = ZoneIndex | BufferIndex | BufferUnionIndex | NearestIndex
 
 
 class City(ABC):
@@ -45,10 +46,11 @@ class City(ABC):
     def close(self) -> None:
         """Discard what the city has staged. Results that still read from it must be computed before."""
 
-    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None) -> DataFrame:
-        """The number of facts, as `name`, by expressions of their time and of what an `index` joins them with."""
+    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None, **sums: str) -> DataFrame:
+        """The number of facts, as `name`, and any `sums`, by expressions of their time and of what an `index` adds."""
         rows = index.join(self.facts()) if index else self.facts()
-        return rows.groupBy(*exprs(*keys)).agg(*exprs(f"count(1) AS {name}"))
+        totals = [f"sum({value}) AS {total}" for total, value in sums.items()]
+        return rows.groupBy(*exprs(*keys)).agg(*exprs(f"count(1) AS {name}", *totals))
 
     def detail_counts(self) -> DataFrame:
         """`crimes_count` per neighborhood and year, counted afresh."""
@@ -116,7 +118,7 @@ class RawCity(City):
     def close(self) -> None:
         self.sources.close()
 
-    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None) -> DataFrame:
+    def count_facts(self, name: str, *keys: str, index: SpatialIndex | None = None, **sums: str) -> DataFrame:
         """Takes one scan: all cleaned rows are counted by classification too, which shows the shared subtypes."""
         rows = union_all(
             reports.as_reports(raw.where(reports.survives_cleaning(layout)), layout)
@@ -124,10 +126,12 @@ class RawCity(City):
         )
         counted = f"usable AND {index.matched}" if index else "usable"
         rows = index.join(rows, keep_outside=True) if index else rows
-        counts = rows.groupBy(*exprs(*keys), "type", "subtype").agg(*exprs(f"count_if({counted}) AS reports"))
+        parts = [f"sum({value}) FILTER (WHERE {counted}) AS {total}" for total, value in sums.items()]
+        counts = rows.groupBy(*exprs(*keys), "type", "subtype").agg(*exprs(f"count_if({counted}) AS reports", *parts))
         members = "IF(subtype IS NULL, 0, size(collect_set(type) OVER (PARTITION BY subtype)))"
-        weighted = counts.selectExpr("*", f"reports * greatest({members}, 1) AS facts").where("facts > 0")
-        return weighted.groupBy(*counts.columns[: len(keys)]).agg(*exprs(f"sum(facts) AS {name}"))
+        weighted = counts.selectExpr("*", f"greatest({members}, 1) AS facts_each").where("reports > 0")
+        totals = [f"sum(reports * facts_each) AS {name}", *(f"sum({total} * facts_each) AS {total}" for total in sums)]
+        return weighted.groupBy(*counts.columns[: len(keys)]).agg(*exprs(*totals))
 
     @once
     def raw_crimes(self) -> dict[int, DataFrame]:

@@ -78,7 +78,9 @@ def test_the_peak_year_reaches_the_raw_files(spark, awkward_city, plan_of):
     assert scans and all(f"(fecha,{year}-01-01)" in scan and f"(fecha,{year}-12-31)" in scan for scan in scans)
 
 
-@pytest.mark.parametrize("name", ["monthly_deviation", "commune_trend", "hourly_hotspots"])
+@pytest.mark.parametrize(
+    "name", ["monthly_deviation", "commune_trend", "hourly_hotspots", "police_distance_by_neighborhood"]
+)
 def test_counting_facts_scans_each_crime_table_once(spark, awkward, plan_of, monkeypatch, name):
     monkeypatch.delattr(RawCity, "classifications")
     assert len(re.findall("FileScan.*raw_crimes", plan_of(COMMANDS[name](spark, awkward)))) == 2
