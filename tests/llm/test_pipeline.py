@@ -64,7 +64,8 @@ def test_a_stopped_run_resumes_and_delivers_the_token_ids_of_the_cleaned_texts(s
         raise InterruptedError
 
     def run_allowing(allowed):
-        monkeypatch.setattr(corpus_pipeline, "STAGES", [each if each in allowed else (each[0], stop) for each in stages])
+        guarded = [(name, stage if (name, stage) in allowed else stop) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", guarded)
         return corpus_pipeline.run_into(spark, folder, target)
 
     with pytest.raises(InterruptedError):
