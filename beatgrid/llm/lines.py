@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatgrid.frames import computed_once, exprs
+from beatgrid.frames import computed_once, exprs, union_all
 from beatgrid.llm.documents import KEY, attach, keyed, rewritten
 from beatgrid.operators.lookup import Lookup
 from beatgrid.sources.scratch import checkpoint
@@ -26,7 +26,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2, wi
     returned, however long, with its new `text`; `with_counts` adds its `n_lines` before and `n_removed`, in place of
     any columns of those names. Null and empty texts have no lines and stay. Repeated rows get the same result, rows
     without an id come last, and an empty table gives an empty one. `gram` lines make one hash, which affects only
-    the speed.
+    the speed, except that with both it and `min_lines` at 1 each line is judged alone, so that all blank ones stay.
     """
     pieces = r"IF(document.text != '', split(document.text, '\n'), array())"
     attached = attach(docs, repeated_runs(docs, min_lines, gram)).selectExpr("*", computed_once(lines=pieces))
@@ -44,13 +44,16 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram: int = 2, wi
 
 def repeated_runs(docs: DataFrame, min_lines: int = 3, gram: int = 2) -> DataFrame:
     """Per document with repeats its key and its maximal `runs` in order, as `first` and `last` line, from 0."""
-    if not 1 <= gram <= min_lines:
-        raise ValueError("a hash must cover from one line to a whole run")
-    positions = _fingerprints(checkpoint(_line_hashes(docs).where(f"size(hashes) >= {min_lines}")), min_lines, gram)
+    if min_lines < 1 or not 1 <= gram <= max(min_lines, 2):
+        raise ValueError("a run needs a line, and a hash must cover from one line to a whole run or a pair of lines")
+    lines = checkpoint(_line_hashes(docs).where(f"size(hashes) >= {min_lines}"))
+    # A single line has no pair to hash and is its own fingerprint. The pairs still take the blank lines inside a run.
+    lengths = sorted({min_lines, max(min_lines, gram)})
+    positions = union_all(_fingerprints(lines, length, min(gram, length)) for length in lengths)
     counts = positions.groupBy(F.col("fingerprint").alias("shared")).count()
     matched = Lookup(counts.where("count > 1").drop("count")).join(positions, {"shared": "fingerprint"}, "left_semi")
     # Equal extensions are grouped, so a fingerprint in a million places costs a million rows and not their pairs.
-    extended = checkpoint(_extensions(matched, min_lines))
+    extended = checkpoint(_extensions(matched))
     groups = extended.groupBy(*exprs("fingerprint AS shared", "content AS same"))
     earliest = groups.agg(*exprs(f"min({_PLACE}) AS earliest", "count(1) AS count")).where("count > 1").drop("count")
     later = Lookup(earliest).join(extended, {"shared": "fingerprint", "same": "content"}, where=f"earliest < {_PLACE}")
@@ -66,7 +69,7 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame, min_lines: int, gram: int) -> DataFrame:
-    """Each selected `fingerprint` with the `hashes` and `numbers` of the lines of the shortest runs around it."""
+    """Each selected `fingerprint` with the `hashes` and `numbers` of the lines of the runs of `length` around it."""
     reach = min_lines - gram
     adjacent = ", ".join(f"hashes[i + {offset}]" for offset in range(gram))
     grams = f"transform(sequence(0, size(hashes) - {gram}), i -> xxhash64({adjacent}))"
@@ -76,23 +79,24 @@ def _fingerprints(lines: DataFrame, min_lines: int, gram: int) -> DataFrame:
     around = f"greatest(at - {reach}, 0)", f"least(at + {min_lines}, size(hashes)) - 1"
     position = f"struct(grams[at], {_elements('hashes', *around)}, {_elements('numbers', *around)})"
     positions = f"inline(transform({selected}, at -> {position})) AS (fingerprint, hashes, numbers)"
-    return lines.selectExpr("*", computed_once(grams=grams)).selectExpr(*KEY, positions)
+    hashed = lines.where(f"size(hashes) >= {min_lines}").selectExpr("*", computed_once(grams=grams))
+    return hashed.selectExpr(*KEY, f"{min_lines} AS length", positions)
 
 
-def _extensions(positions: DataFrame, min_lines: int) -> DataFrame:
+def _extensions(positions: DataFrame) -> DataFrame:
     """Every way to extend a fingerprint upwards and downwards to a shortest run, with the hash of its `content`."""
-    return positions.selectExpr("*", f"explode(sequence(0, size(hashes) - {min_lines})) AS shift").selectExpr(
+    return positions.selectExpr("*", "explode(sequence(0, size(hashes) - length)) AS shift").selectExpr(
         *KEY,
         "fingerprint",
-        f"xxhash64(slice(hashes, shift + 1, {min_lines})) AS content",
+        "xxhash64(slice(hashes, shift + 1, length)) AS content",
         "numbers[shift] AS first",
-        f"numbers[shift + {min_lines - 1}] AS last",
+        "numbers[shift + length - 1] AS last",
     )
 
 
 def _maximal_runs(matches: DataFrame) -> DataFrame:
     """Extend each match over those that overlap or touch it."""
-    order = "OVER (PARTITION BY doc, version ORDER BY first)"
+    order = "OVER (PARTITION BY doc, version ORDER BY first, last)"
     edges = matches.selectExpr(
         *KEY,
         f"IF(lag(last) {order} + 1 >= first, NULL, first) AS opens",

@@ -98,8 +98,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", _toxicity_fold(), "score", predicted, "threshold", "rejected")
 
 
-def line_dedup(spark: SparkSession, source: str, min_lines: int = 3) -> DataFrame:
-    """Each document without the runs of lines that occur earlier, and how many lines it had and lost."""
+def line_dedup(spark: SparkSession, source: str, min_lines: int = 1) -> DataFrame:
+    """Each document without the lines and runs of lines that occur earlier, and how many lines it had and lost."""
     return remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"), min_lines)
 
 

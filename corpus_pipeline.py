@@ -32,8 +32,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later runs of three or more repeated lines. Every row stays, and repeated rows change alike."""
-    return remove_repeated_lines(docs, min_lines=3, with_counts=False)
+    """Delete every line and run of lines that occurs earlier. Every row stays, and repeated rows change alike."""
+    return remove_repeated_lines(docs, min_lines=1, with_counts=False)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,21 +6,24 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from beatgrid.llm.lines import remove_repeated_lines
-from tests.llm.corpus import documents, odd_rows
+from beatgrid.llm.queries import line_dedup
+from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
 
-def by_brute_force(rows, min_lines):
+def by_brute_force(rows, *lengths):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n") if text else [], set()
         filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in lengths:
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if run in seen:
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         yield doc_id, text and kept, len(lines), len(removed)
 
@@ -38,6 +41,25 @@ def test_result_equals_brute_force(spark, min_lines, gram):
     assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), by_brute_force(rows, min_lines))
 
 
+def test_query_and_stage_delete_repeats_of_one_and_two_lines(spark, tmp_path):
+    # The passage, the footer and the copied lines are made up for the test.
+    passage, footer = prose(7, 60).replace("\n", " "), "Share this page"
+    originals = [(1, passage), (2, "first half\nsecond half"), (3, footer)]
+    copies = [(4, passage, ""), (5, f"before\n{passage}\nafter", "before\nafter"), (6, "first half\nsecond half", "")]
+    copies += [(7, "top\nfirst half\n\nsecond half\n\nend", "top\n\nend")]
+    copies += [(n, f"page {n}\n{footer}", f"page {n}") for n in range(10, 1_000)]
+    docs = documents(spark, originals + [(n, text) for n, text, _ in copies])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for result in (line_dedup(spark, str(tmp_path)), corpus_pipeline.line_dedup(spark, docs, str(tmp_path))):
+        assert_rows(result.select("doc_id", "text"), originals + [(n, kept) for n, _, kept in copies])
+
+
+def test_runs_of_any_length_equal_brute_force_without_broadcasts(spark, as_if_huge):
+    rows = odd_rows() + shuffled_lines()
+    result = remove_repeated_lines(documents(spark, rows), min_lines=1)
+    assert_rows(result.select("doc_id", "text", "n_lines", "n_removed"), by_brute_force(rows, *range(1, 8)))
+
+
 def test_a_run_in_a_third_of_all_documents_without_broadcasts(spark, as_if_huge):
     rows = [(n, f"{n}\nsame\nold\nstory" if n % 3 else f"{n}\n{n + 1}\n{n + 2}") for n in range(9_000)]
     result = remove_repeated_lines(documents(spark, rows))

@@ -24,6 +24,7 @@ ITEM, FOOTER = prose(999, 40), "\nabout us\ncontact\nterms of use"
 CLEAN = [(n, prose(n, 120) + FOOTER) for n in range(100)]
 TOXIC = [(n, f"{prose(n, 60)} blorg {prose(-n, 60)}") for n in range(100, 130)]
 ONE_LINE = prose(500, 3000).replace("\n", " ")
+# Line dedup empties the copy 202, which then has the least id among the empty texts and stays for them.
 PLANTED = [(200, ONE_LINE), (201, ONE_LINE + " ka"), (202, ONE_LINE), (203, f"{prose(203, 50)} {ITEM}")]
 ODD = [(300, None), (301, ""), (302, "twice"), (302, "twice"), (None, "without an id"), (303, prose(303, 30_000))]
 
@@ -38,7 +39,7 @@ def folder(tmp_path):
 
 def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
     docs = documents(spark, CLEAN + TOXIC + PLANTED + ODD).selectExpr("*", "string(NULL) AS lang")
-    losses = [[n for n, _ in TOXIC], [], [201, 202, 301, 302], [203]]
+    losses = [[n for n, _ in TOXIC], [], [201, 300, 301, 302], [203]]
     for (name, stage), lost in zip(corpus_pipeline.STAGES, losses):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         kept = spark.read.parquet(f"{folder}/{name}")
@@ -46,10 +47,11 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, folder):
         assert sorted(n for (n,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))) == lost
         docs = kept
     assert rows_of(docs.where(docs.text.contains("terms of use")).select("doc_id")) == [(0,)]
+    assert_rows(docs.where("doc_id IN (200, 202)").select("doc_id", "text"), [(200, ONE_LINE), (202, "")])
 
 
 @pytest.mark.parametrize(
-    ("rows", "kept"), [(CLEAN + TOXIC + PLANTED + ODD, {*range(100), 200, 300, 302, 303, None}), ([], set())]
+    ("rows", "kept"), [(CLEAN + TOXIC + PLANTED + ODD, {*range(100), 200, 202, 302, 303, None}), ([], set())]
 )
 def test_the_whole_run_packs_what_is_left(spark, folder, rows, kept):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -73,7 +75,7 @@ def test_a_stopped_run_resumes_and_delivers_the_token_ids_of_the_cleaned_texts(s
     packed = run_allowing(stages[2:])
     cleaned = Table(spark, f"{target}/benchmark_decontamination").read().select("doc_id", "text")
     pieces = list(pieces_by_tokenizer(rows_of(cleaned), 4096))
-    assert {piece[0] for piece in pieces} == {*range(100), 200}
+    assert {piece[0] for piece in pieces} == {*range(100), 200, 202}
     assert_rows(packed.select("doc_id", "piece", "start", "length", "ids"), pieces)
     assert sum(len(row.ids) for row in assemble(packed).collect()) == sum(len(piece[-1]) for piece in pieces)
 
