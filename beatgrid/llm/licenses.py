@@ -1,14 +1,15 @@
 """Finding licence notices with a logistic regression on the words and word pairs of each paragraph.
 
 The model is fitted on damaged copies of known notices, and on a bounded sample of the corpus for the class `unknown`.
-It is small and sparse enough to be a literal, so scanning is one pass of Spark SQL without a shuffle. A family that
-the model proposes counts only if the paragraph also holds most of one of that family's notices.
+It is small and sparse enough to be a literal, so scanning is one pass of Spark SQL without a shuffle. A paragraph
+that the model takes for a notice is compared with every family, and must hold most of one of that family's notices.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -37,7 +38,8 @@ _CALIBRATE_EVERY = 4
 class LicenseModel:
     """Each family's `biases` and n-gram `weights` against the class unknown, and the word pairs of its `templates`.
 
-    The log odds of any family against unknown are calibrated by `slope` and `intercept`.
+    The log odds of any family against unknown are calibrated by `slope` and `intercept`. The `marks` of a template
+    are those of its words and pairs that tell its family from all others.
     """
 
     families: list[str]
@@ -46,6 +48,7 @@ class LicenseModel:
     templates: list[list[list[str]]]
     slope: float
     intercept: float
+    marks: list[list[list[str]]]
 
 
 def train(
@@ -72,14 +75,18 @@ def train(
     odds, ones = np.logaddexp.reduce(features[spare] @ weights + biases, axis=1), np.ones(spare.sum())
     stretch, shift = fit_logistic(np.column_stack([odds, ones]), targets[spare].any(axis=1), ones, 1.0, odds)
     used = {gram: row.astype(float).round(4).tolist() for gram, row in zip(vocabulary, weights) if row.any()}
-    return LicenseModel(list(notices), biases.tolist(), used, templates, float(1 + stretch), float(shift))
+    marks = _marks(by_family)
+    return LicenseModel(list(notices), biases.tolist(), used, templates, float(1 + stretch), float(shift), marks)
 
 
 def scan_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6) -> DataFrame:
     """The paragraphs that are likelier a notice than not: `doc_id`, `paragraph` from 0, `family` and `probability`.
 
-    `similarity` is the greatest share of the word pairs of one of the family's templates that the paragraph holds,
-    and a finding is `confirmed` from `min_similarity`. Families that tie give the one that is listed first.
+    A paragraph has a row for its likeliest family and for every other that is `confirmed`; they share its probability.
+    `similarity` is the greatest share of the word pairs of one of the family's templates that the paragraph holds.
+    A template confirms its family from `min_similarity`, if half of its marks are there too. Wording without them,
+    such as that of the GPL within the LGPL, counts only for a family with positive or the best odds, and only if no
+    likelier or better confirmed family has a part of it. Of families that tie, the one listed first is likelier.
     """
     paragraphs = _with_grams(_paragraphs(docs), model.templates)
     weights = _literal(model.weights, "map<string, array<double>>")
@@ -88,16 +95,20 @@ def scan_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float
     odds = "array_max(logits) + ln(aggregate(logits, 0D, (total, logit) -> total + exp(logit - array_max(logits))))"
     scored = paragraphs.select("*", F.stack(F.lit(1), logits).alias("logits")).selectExpr("*", computed_once(odds=odds))
     known = 1 / (1 + F.exp(-model.slope * F.col("odds") - model.intercept))
-    best = F.expr("int(array_position(logits, array_max(logits))) - 1")
-    templates = _literal(model.templates, "array<array<array<string>>>")[best]
-    similarity = F.array_max(F.transform(templates, lambda t: F.size(F.array_intersect(t, "grams")) / F.size(t)))
-    return scored.where(known > 0.5).select(
+    likeliest = "number = array_position(logits, array_max(logits)) - 1"
+    likelier = "rival.logit > logit OR rival.logit = logit AND rival.number < number"
+    better = f"{likelier} OR rival.marked AND rival.similarity > similarity"
+    claimed = f"exists(matches, rival -> ({better}) AND arrays_overlap(rival.wording, held))"
+    confirmed = f"marked OR similarity >= {min_similarity}D AND (logit > 0 OR {likeliest}) AND NOT {claimed}"
+    matched = _with_matches(scored.where(known > 0.5), model, min_similarity).selectExpr("*", "inline(matches)")
+    findings = matched.selectExpr("*", f"{confirmed} AS confirmed").where(f"confirmed OR {likeliest}")
+    return findings.select(
         "doc_id",
         "paragraph",
-        F.lit(model.families)[best].alias("family"),
-        (known * F.expr("exp(array_max(logits) - odds)")).alias("probability"),
-        similarity.alias("similarity"),
-        (similarity >= min_similarity).alias("confirmed"),
+        F.lit(model.families)[F.col("number")].alias("family"),
+        (known * F.expr("exp(logit - odds)")).alias("probability"),
+        "similarity",
+        "confirmed",
     )
 
 
@@ -142,6 +153,33 @@ def _with_grams(paragraphs: DataFrame, templates: list[list[list[str]]]) -> Data
     return marked.selectExpr("* EXCEPT (known)", computed_once(grams=grams))
 
 
+def _with_matches(scored: DataFrame, model: LicenseModel, min_similarity: float) -> DataFrame:
+    """Add `matches`, one per family: its `number` and `logit`, and what is `held` of its most similar template.
+
+    Its `wording` is what the paragraph holds of any of its templates, and it is `marked` if one of them is similar
+    enough and has half of its marks there.
+    """
+    nested = "array<array<array<string>>>"
+    literals = {"templates": _literal(model.templates, nested), "marks": _literal(model.marks, nested)}
+    held = "array_intersect(pairs, grams)"
+    share = f"size({held}) / size(pairs)"
+    closest = f"array_max(transform(family, pairs -> struct({share} AS similarity, {held} AS held)))"
+    has_marks = "2 * size(array_intersect(marks[i][j], grams)) >= greatest(size(marks[i][j]), 1)"
+    marked = f"array_contains(transform(family, (pairs, j) -> {share} >= {min_similarity}D AND {has_marks}), true)"
+    fields = f"{closest}.similarity AS similarity, {closest}.held AS held, {marked} AS marked"
+    wording = "array_intersect(flatten(family), grams) AS wording"
+    matches = f"transform(templates, (family, i) -> struct(i AS number, logits[i] AS logit, {fields}, {wording}))"
+    return scored.withColumns(literals).selectExpr("* EXCEPT (templates, marks)", computed_once(matches=matches))
+
+
+def _marks(by_family: list[list[list[str]]]) -> list[list[list[str]]]:
+    """Each notice's words and pairs that no other family has, without the pairs that also occur outside notices."""
+    owners = Counter(gram for family in by_family for gram in set().union(*map(_grams, family)))
+    everyday = set().union(*(_pairs(_words(text)) for text in OTHER_TEXTS))
+    telling = {gram for gram, count in owners.items() if count == 1} - everyday
+    return [[sorted(_grams(words) & telling) for words in family] for family in by_family]
+
+
 def _listed(grams: Iterable[str]) -> str:
     """SQL literals for n-grams, which hold no quotes or backslashes since those part words."""
     return ", ".join(f"'{gram}'" for gram in sorted(grams))

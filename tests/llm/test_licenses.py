@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 
 from beatgrid.llm import licenses
@@ -47,6 +49,36 @@ def test_odd_rows_and_several_notices(spark, model):
     assert_rows(result, [(doc_id, []) for doc_id, _ in odd_rows()] + expected)
 
 
+def families_of(spark, model, texts):
+    found = licenses.document_licenses(documents(spark, list(enumerate(texts))), model)
+    return {texts[row.doc_id]: row.families for row in found.collect()}
+
+
+def test_any_two_notices_in_one_paragraph_give_their_families_and_no_other(spark, model):
+    notices = [(notice.rstrip("."), family) for family, notices in NOTICES.items() for notice in notices]
+    cases = {f"{one}; {other}.": sorted({a, b}) for (one, a), (other, b) in combinations(notices, 2)}
+    assert families_of(spark, model, list(cases)) == cases
+
+
+def test_dual_licences_count_and_shared_wording_does_not(spark, model):
+    cases = {
+        "Copyright X. All rights reserved. Licensed under the MIT License.": ["MIT", "Proprietary"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Photos are licensed under CC BY 3.0; for the text, all rights reserved.": ["CC-BY", "Proprietary"],
+        "Distributed under the terms of the Apache License, Version 2.0.": ["Apache"],
+        **{text: [] if family == licenses.UNKNOWN else [family] for text, family in UNSEEN},
+    }
+    assert families_of(spark, model, list(cases)) == cases
+
+
+def test_a_notice_counts_when_the_likeliest_family_is_not_confirmed(spark, model):
+    text = "Redistribution and use in source and binary forms: see the BSD 3-clause terms. All rights reserved."
+    found = licenses.scan_paragraphs(documents(spark, [(1, text)]), model).orderBy("probability").collect()
+    assert [(row.family, row.confirmed) for row in found] == [("Proprietary", True), ("BSD", False)]
+
+
 def test_scanning_runs_no_python_and_no_shuffle(spark, model, generated):
     scan = licenses.scan_paragraphs(read_table(spark, generated, "documents"), model)
     plan = scan._jdf.queryExecution().executedPlan().toString()
