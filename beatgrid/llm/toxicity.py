@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,15 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatgrid.frames import exprs, small_frame
 from beatgrid.llm import convolution
 from beatgrid.llm.documents import text_function
 from beatgrid.llm.learning import fit_logistic, labelled_sample, sigmoid
+from beatgrid.operators.lookup import Lookup
+from beatgrid.sources.scratch import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 
 _CALIBRATE_EVERY = 5
 # Calibration stays near what the network says unless many examples speak against it.
 _CAUTION = 2.0
+_BINS_PER_LOGIT = 16
 
 
 @dataclass(frozen=True)
@@ -29,14 +34,16 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, sample_bytes: int = 2**24) -> ToxicityModel:
-    """Learn from a sample of at most `sample_rows` and `sample_bytes` of the documents with a `label` of 0 or 1.
+    """Learn from the documents with a `label` of 0 or 1; the network sees at most `sample_rows` and `sample_bytes`.
 
-    A fifth of it is kept from the network. On that, scores are calibrated for all languages together, and each `lang`
-    gets the threshold at which its own calibration gives even odds. Without labels, nothing is toxic.
+    A fifth of that sample is kept from the network, and calibrates the scores for all languages together. Each `lang`
+    gets the threshold of even odds on all its labelled texts that the network was not fitted on, sampled or not.
+    Without labels, nothing is toxic.
     """
     sample = labelled_sample(docs, labels, sample_rows, sample_bytes)
     spare = np.arange(len(sample)) % _CALIBRATE_EVERY == _CALIBRATE_EVERY - 1
-    network = convolution.train(sample["text"].filter(~spare), sample["label"].to_numpy()[~spare])
+    fitted = sample.filter(~spare)
+    network = convolution.train(fitted["text"], fitted["label"].to_numpy())
 
     sample = sample.filter(spare)
     logits, toxic, weights = network.logits(sample["text"]), sample["label"].to_numpy(), sample["weight"].to_numpy()
@@ -44,14 +51,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, sample_b
     spread = max(np.abs(logits).max(initial=0), 1)
     stretch, shift = fit_logistic(np.column_stack([logits / spread, ones]), toxic, weights, _CAUTION, logits)
     slope = 1 + stretch / spread
-    network.output, network.bias, logits = network.output * slope, network.bias * slope + shift, logits * slope + shift
+    network.output, network.bias = network.output * slope, network.bias * slope + shift
 
-    languages, thresholds = np.array(sample["lang"].to_pylist(), object), {}
-    for language in sorted(set(languages) - {None}):
-        own = languages == language
-        (lean,) = fit_logistic(ones[own], toxic[own], weights[own], _CAUTION, logits[own])
-        thresholds[language] = float(sigmoid(-lean))
-    return ToxicityModel(network, thresholds)
+    if "lang" not in docs.columns:
+        return ToxicityModel(network, {})
+    return ToxicityModel(network, _even_odds(_unseen_counts(docs, labels, network, fitted), fitted))
 
 
 def classify(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -61,21 +65,57 @@ def classify(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     has the default one. Every row is scored, also a repeated one or one without an id. Other columns are ignored,
     and an empty table gives an empty one.
     """
-    scored = docs.select("doc_id", _score(docs, model).alias("score"), _threshold(docs, model).alias("threshold"))
+    score, threshold = _score(docs, model.network), _threshold(docs, model)
+    scored = docs.select("doc_id", score.alias("score"), threshold.alias("threshold"))
     return scored.selectExpr("*", "score >= threshold AS rejected")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `classify` does not reject, unchanged and without a shuffle."""
-    return docs.where(_score(docs, model) < _threshold(docs, model))
+    return docs.where(_score(docs, model.network) < _threshold(docs, model))
+
+
+def _unseen_counts(docs: DataFrame, labels: DataFrame, network: convolution.Network, fitted: pa.Table) -> pa.Table:
+    """Per `lang`, `label` and narrow bin of log odds, the labelled `texts` outside `fitted` and their mean `logit`.
+
+    Copies of a text count once in each language, and as 1 if they have both labels.
+    """
+    known = Lookup(labels.where("label IN (0, 1)").selectExpr("doc_id AS labelled_id", "int(label) AS label"))
+    seen = small_frame(docs.sparkSession, [(digest,) for digest in fitted["digest"].to_pylist()], "digest bigint")
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text", "string(lang) AS lang")
+    unseen = texts.withColumn("digest", F.xxhash64("text")).join(F.broadcast(seen), "digest", "left_anti")
+    logit, by_id = _score(docs, network, np.asarray), {"labelled_id": "doc_id"}
+    # Where the join needs a shuffle, scoring comes first, so that no text is shuffled.
+    if known.is_small:
+        scored = known.join(unseen, by_id).withColumn("logit", logit)
+    else:
+        scored = known.join(checkpoint(unseen.withColumn("logit", logit).drop("text")), by_id)
+    distinct = scored.groupBy("digest", "lang").agg(*exprs("max(label) AS label", "max(logit) AS logit"))
+    bins = distinct.groupBy(*exprs("lang", "label", f"floor(logit * {_BINS_PER_LOGIT}) AS bin"))
+    # A sum of decimals does not depend on the order of the rows.
+    counts = bins.agg(*exprs("count(1) AS texts", "double(avg(cast(logit AS decimal(18, 6)))) AS logit"))
+    return counts.toArrow().sort_by([("label", "ascending"), ("bin", "ascending")])
+
+
+def _even_odds(counts: pa.Table, fitted: pa.Table) -> dict[str, float]:
+    """Each language's threshold. The fit used up unequal shares of the two labels, which the weights make up for."""
+    bins = counts.to_pandas()
+    used = np.bincount(fitted["label"].to_numpy(), minlength=2)
+    stands_for = 1 + used[bins["label"]] / bins.groupby("label")["texts"].transform("sum")
+    bins["weight"], thresholds = bins["texts"] * stands_for / stands_for.max(), {}
+    for language, own in bins.groupby("lang"):
+        toxic, weights, logits = own[["label", "weight", "logit"]].to_numpy().T
+        (lean,) = fit_logistic(np.ones((len(own), 1)), toxic, weights, _CAUTION, logits)
+        thresholds[language] = float(sigmoid(-lean))
+    return thresholds
 
 
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+def _score(docs: DataFrame, network: convolution.Network, scale: Callable = sigmoid) -> Column:
     """The network has a fixed greatest number of buckets, which keeps its broadcast under 10 MB."""
-    weights = docs.sparkSession.sparkContext.broadcast(vars(model.network))
+    weights = docs.sparkSession.sparkContext.broadcast(vars(network))
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(convolution.Network(**weights.value).logits(texts)))
+        return pa.array(scale(convolution.Network(**weights.value).logits(texts)))
 
     return text_function(scores, "double")("text")
 

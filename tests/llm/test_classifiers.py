@@ -10,9 +10,10 @@ import pytest
 
 from beatgrid.frames import small_frame
 from beatgrid.llm import convolution, toxicity
-from beatgrid.llm.learning import labelled_sample
+from beatgrid.llm.learning import fit_logistic, labelled_sample, sigmoid
 from beatgrid.llm.quality import Ranker, drop_low_quality, learn_preferences, rank_quality
 from beatgrid.llm.queries import quality_scores, read_table, toxicity_scores
+from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_rows, data_folder, rows_of
 
@@ -75,6 +76,26 @@ def test_the_language_moves_the_threshold_but_not_the_score(spark, insult_model)
     assert set(thresholds) == {0.5, insult_model.thresholds["aa"], insult_model.thresholds["bb"]}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_language_outside_the_sample_gets_its_threshold_from_all_its_labels(spark, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT_SETTING, str(broadcast_bytes))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    # The rare language's texts are too long for the sample, and toxic without any word that the network knows.
+    common = [(n, insulting(n, 20) if n % 2 else prose(n, 20)) for n in range(200)]
+    rare = [(n, prose(n, 20) + " " * 30_000) for n in range(200, 240)]
+    docs = documents(spark, common + rare + rare[:5]).selectExpr("*", "IF(doc_id < 200, 'aa', 'zz') AS lang")
+    marks = labels(spark, [(n, n % 2) for n in range(240)])
+    sample = labelled_sample(docs, marks, 8_000, 60_000)
+    assert sample["lang"].to_pylist() == ["aa"] * 200
+    model = toxicity.train(docs, marks, sample_bytes=60_000)
+
+    toxic, logits = np.arange(40) % 2, model.network.logits(pa.array([text for _, text in rare]))
+    weights = 120 / (20 + np.bincount(sample["label"].to_numpy()[4::5]))
+    (lean,) = fit_logistic(np.ones((40, 1)), toxic, weights[toxic] / weights.max(), 2.0, logits)
+    assert model.thresholds["zz"] == pytest.approx(sigmoid(-lean), rel=1e-3)
+    assert model.thresholds["zz"] < 0.25 < model.thresholds["aa"]
+
+
 def test_wide_filters_learn_the_order_of_words():
     phrases = ["bites dog", "dog bites"]
     texts = pa.array([f"{prose(n, 2, 4)} {phrases[n % 2]} {prose(-n, 2, 4)}" for n in range(3000)])
