@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatgrid.concurrency import run_together
 from beatgrid.frames import computed_once, exprs, union_all
 from beatgrid.functions.text import fits, unquoted, without_carriage_return, written_fields
-from beatgrid.operators.lookup import Lookup
+from beatgrid.operators.lookup import KeySet
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.csv import UnreadableFiles
 from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES, TEXT
@@ -137,6 +137,7 @@ class SourceRows:
 
     def __init__(self, spark: SparkSession, path: str):
         self.original, self.corrections = Table(spark, f"{path}/rows"), Table(spark, f"{path}/corrections")
+        self._numbers: dict[str | None, KeySet] = {}
 
     def store(self, sources: Sources, labels: Sequence[str] = ()) -> DataFrame:
         """Take the sources' crime rows as the original ones."""
@@ -155,23 +156,29 @@ class SourceRows:
     def merge(self, changes: DataFrame) -> None:
         """Let the latest of all `changes` so far to each report number stand for all rows with that number."""
         numbered = changes.where("source_id IS NOT NULL").groupBy(*exprs("layout AS _layout", "source_id AS _number"))
-        winners = Lookup(numbered.agg(*exprs(f"max(struct(file_name, line_no, {', '.join(_CONTENT)})) AS latest")))
-        known = winners.join(self.original.read(), SAME_NUMBER, "left_semi").select("layout", "source_id").distinct()
+        winners = checkpoint(numbered.agg(*exprs(f"max(struct(file_name, line_no, {', '.join(_CONTENT)})) AS latest")))
+        numbers = KeySet(winners.select(*SAME_NUMBER))
+        flagged = numbers.flag_candidates(self.original.read(), SAME_NUMBER, "candidate")
+        known = flagged.where("candidate").select("layout", "source_id").distinct()
         outcome = "IF(source_id IS NULL, 'inserted', 'updated') AS outcome"
-        judged = winners.frame.join(known, *exprs("layout = _layout AND source_id = _number"), "left")
+        judged = winners.join(known, *exprs("layout = _layout AND source_id = _number"), "left")
         self.corrections.replace(judged.selectExpr("_layout AS layout", "_number AS source_id", "latest.*", outcome))
+        self._numbers = {self.corrections.version: numbers}
 
-    def corrected_numbers(self) -> Lookup:
-        """The `_layout` and `_number` of every correction, marked as `corrected`."""
-        corrections = self.corrections.read()
-        return Lookup(corrections.selectExpr("layout AS _layout", "source_id AS _number", "true AS corrected"))
+    def corrected_numbers(self) -> KeySet:
+        """The `_layout` and `_number` of every correction, gathered once per version of the corrections."""
+        version = self.corrections.version
+        if version not in self._numbers:
+            numbers = self.corrections.read(version).selectExpr("layout AS _layout", "source_id AS _number")
+            self._numbers = {version: KeySet(numbers)}
+        return self._numbers[version]
 
     def read(self) -> DataFrame:
         """The current rows. `outcome` tells whether one was `kept`, or `updated` or `inserted` by a delivery."""
         rows = self.original.read().selectExpr("*", "'kept' AS outcome")
         if self.corrections.version is None:
             return rows
-        kept = self.corrected_numbers().join(rows, SAME_NUMBER, "left_anti")
+        kept = self.corrected_numbers().remove_from(rows, SAME_NUMBER)
         return kept.unionByName(self.corrections.read().drop("file_name", "line_no"))
 
     def as_raw(self) -> dict[int, DataFrame]:

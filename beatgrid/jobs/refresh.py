@@ -18,7 +18,7 @@ from beatgrid.frames import exprs, union_all
 from beatgrid.jobs.deliveries import SAME_NUMBER, SourceRows, stage_lines
 from beatgrid.jobs.loading import WarehouseLoad, loading, refresh_mart
 from beatgrid.operators.keys import number_rows
-from beatgrid.operators.lookup import Lookup
+from beatgrid.operators.lookup import KeySet, Lookup
 from beatgrid.sources.catalog import Sources
 from beatgrid.sources.layouts import CRIME_LAYOUTS, CRIME_LINES, Layout
 from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
@@ -90,15 +90,17 @@ def _update_facts(warehouse: Warehouse, rows: SourceRows, types: DataFrame, subt
     """Withdraw and add facts, rewriting only the years that have any.
 
     Only these can differ from a full load: facts of corrected reports, facts without a key, and those of a subtype
-    that came or went. They are counted by content on both sides, and where the counts agree they stay.
+    that came or went. They are counted by content on both sides, and where the counts agree they stay. So it
+    does no harm that a few other reports are taken for corrected ones, on both sides alike.
     """
     table, numbers = warehouse.table("crimes"), rows.corrected_numbers()
     ids = union_all(frame.select("subtype_id") for frame in (subtypes, warehouse.read_for("crime_subtype", "crimes")))
     moved = Lookup(ids.groupBy("subtype_id").count().where("count = 1").selectExpr("subtype_id", "true AS moved"))
 
     def in_question(facts: DataFrame, is_stored: bool) -> DataFrame:
-        marked = moved.join(numbers.join(facts, SAME_NUMBER, "left"), {"subtype_id": "subtype_key"}, "left")
-        doubtful = marked.where("corrected OR moved OR type_key IS NULL AND subtype_key IS NULL")
+        flagged = numbers.flag_candidates(facts, SAME_NUMBER, "maybe_corrected")
+        marked = moved.join(flagged, {"subtype_id": "subtype_key"}, "left")
+        doubtful = marked.where("maybe_corrected OR moved OR type_key IS NULL AND subtype_key IS NULL")
         return doubtful.selectExpr(f"{_FACT} AS fact", f"{is_stored} AS is_stored")
 
     stored = table.read()
@@ -109,7 +111,7 @@ def _update_facts(warehouse: Warehouse, rows: SourceRows, types: DataFrame, subt
         years="collect_set(fact.year)",
     )
     touched = stored.where(F.col("year").isin(measured["years"]))
-    kept = Lookup(differences.where("had > needs").select("fact")).join(touched, {"fact": _FACT}, "left_anti")
+    kept = KeySet(differences.where("had > needs").select("fact")).remove_from(touched, {"fact": _FACT})
     fresh_id = stored.selectExpr("coalesce(max(id), 0) + 1").scalar() + F.monotonically_increasing_id()
     added = _copies(differences.selectExpr("fact", "IF(had > needs, needs, needs - had) AS copies"))
     keyed_to = {"datetime": warehouse.pins("crimes")["datetime"]}

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from beatgrid.concurrency import in_background
-from beatgrid.sources.scratch import checkpoint_and_measure
+from beatgrid.concurrency import in_background, once
+from beatgrid.sources.scratch import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.beatgrid.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -23,6 +23,11 @@ _HOT_ROWS = 2000
 _MOST_HOT_KEYS = 100
 _WORD = 8
 
+# A key's hash sets one bit in each word of one block of a Bloom filter, which has 16 bits per key.
+_BLOCK_BITS = {f"_word_{i}": f"shiftleft(1L, int(shiftright(_hash, {6 * i}) & 63))" for i in range(8)}
+_BLOCK_BYTES = (len(_BLOCK_BITS) + 3) * _WORD
+_KEYS_PER_BLOCK = 32
+
 
 class Lookup:
     """A side table that is computed once, measured, and then joined in the way its size allows.
@@ -52,8 +57,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether it may be broadcast."""
-        limit = int(self._spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return (self.stats["bytes"] or 0) <= limit
+        return (self.stats["bytes"] or 0) <= _broadcast_limit(self._spark)
 
     def join(
         self, large: DataFrame, keys: Mapping[str, str], how: str = "inner", where: str = "true", skewed: bool = True
@@ -69,6 +73,55 @@ class Lookup:
         return shuffle_join(large, self.frame, keys, how, where, hot_keys(large, self.frame, keys) if skewed else [])
 
 
+class KeySet:
+    """Distinct keys that only a small share of a very large table's rows have.
+
+    Keys too many to broadcast are stood in for by a Bloom filter, so that the rows which it rules out are never
+    shuffled. The filter stays within the broadcast limit; a crowded one just rules out fewer rows.
+    In both methods, `keys` maps all columns of the set to expressions over `large`.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self._columns, self._keys = frame.columns, Lookup(frame.selectExpr("*", "true AS _found"))
+
+    def flag_candidates(self, large: DataFrame, keys: Mapping[str, str], flag: str) -> DataFrame:
+        """Add, without a shuffle, a column that is true for every row with one of the keys, and maybe for others.
+
+        Rows with equal keys get the same flag, in whichever table they are.
+        """
+        if self._keys.is_small:
+            found = self._keys.join(large, keys, "left")
+        else:
+            blocks, block = self._filter()
+            complete = " AND ".join(f"({value}) IS NOT NULL" for value in keys.values())
+            key_hash = _key_hash(self._keys.frame, {column: keys[column] for column in self._columns})
+            hashed = large.selectExpr("*", f"IF({complete}, {key_hash}, NULL) AS _hash")
+            all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BLOCK_BITS.items())
+            found = _join(hashed, F.broadcast(blocks), {"_block": block}, "left", all_set).drop("_hash", *_BLOCK_BITS)
+        return found.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
+
+    def remove_from(self, large: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+        """Exactly the rows that have none of the keys. `large` may be read more than once and must stay the same."""
+        if self._keys.is_small:
+            return self._keys.join(large, keys, "left_anti")
+        flagged = self.flag_candidates(large, keys, "_candidate")
+        # Catalyst would move an anti join below the filter, where it shuffles every row. An outer join stays.
+        cleared = self._keys.join(flagged.where("_candidate"), keys, "left").where("_found IS NULL").drop("_found")
+        return flagged.where("NOT _candidate").unionByName(cleared).drop("_candidate")
+
+    @once
+    def _filter(self) -> tuple[DataFrame, str]:
+        """The filter's blocks, and the expression for the block of a `_hash`."""
+        side = self._keys.frame
+        count = min(self._keys.stats["rows"] // _KEYS_PER_BLOCK, _broadcast_limit(side.sparkSession) // _BLOCK_BYTES)
+        block = f"pmod(xxhash64(_hash), {max(count, 1)})"
+        hashes = side.selectExpr(f"xxhash64({', '.join(self._columns)}) AS _hash").selectExpr("*", f"{block} AS _block")
+        words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BLOCK_BITS.items()]
+        # The hashes are shuffled before they are combined; otherwise every task would send nearly a whole filter.
+        blocks = hashes.repartition("_block").groupBy("_block").agg(*words)
+        return checkpoint(blocks).selectExpr("*", "true AS _found"), block
+
+
 def hot_keys(large: DataFrame, side: DataFrame, keys: Mapping[str, str]) -> list[int]:
     """Hashes of the keys that most rows of `large` have. Any other key has under a hundredth of the rows, or few.
 
@@ -100,6 +153,10 @@ def shuffle_join(
     return _join(large, side.hint("merge"), keys, how, where).drop("_salt")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _join(large: DataFrame, side: DataFrame, keys: Mapping[str, str], how: str, where: str) -> DataFrame:
     condition = " AND ".join([*(f"{column} = ({value})" for column, value in keys.items()), f"({where})"])
     return large.join(side, F.expr(condition), how).drop(*keys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatgrid.frames import small_frame
 from beatgrid.operators import constraints, series
 from beatgrid.operators.keys import number_rows
-from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, hot_keys
+from beatgrid.operators.lookup import BROADCAST_LIMIT_SETTING, KeySet, Lookup, hot_keys
 from beatgrid.plans.paths import rating
 from beatgrid.sources.tables import Table
 from beatgrid.warehouse.facts import audit_facts
@@ -102,6 +102,25 @@ def test_a_lookup_too_big_to_broadcast_spreads_a_hot_key(spark):
     assert sum(sizes) == 8000 and max(sizes) <= 4000
 
 
+@pytest.mark.parametrize(("limit", "most_flagged"), [(10**6, 1000), (5000, 1100), (300, 10_000), (0, 10_000)])
+def test_a_key_set_removes_exactly_its_keys_however_crowded_its_filter(spark, configure, limit, most_flagged):
+    configure(BROADCAST_LIMIT_SETTING, str(limit))
+    listed = [(1, str(n)) for n in range(0, 5000, 10)]
+    others = [*((1, str(n)) for n in range(5000) if n % 10), (1, None), (None, "0")] * 2
+    rows = small_frame(spark, listed * 2 + others, "kind int, code string")
+    key_set = KeySet(small_frame(spark, [*listed, (1, None)], "_kind bigint, _code string"))
+    keys = {"_code": "code", "_kind": "kind"}
+    assert_rows(key_set.remove_from(rows, keys), others)
+    assert 1000 <= key_set.flag_candidates(rows, keys, "flag").where("flag").count() <= most_flagged
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_key_set_compares_structs_as_a_join_does(spark):
+    key_set = KeySet(small_frame(spark, [(0.0, None)], "x double, name string").selectExpr("struct(*) AS _key"))
+    rows = small_frame(spark, [(0.0, None), (-0.0, None), (0.0, "a"), (None, None)], "x double, name string")
+    assert_rows(key_set.remove_from(rows, {"_key": "struct(x, name)"}), [(0.0, "a"), (None, None)])
+
+
 def test_leading_share_stops_at_the_row_that_reaches_the_threshold(spark):
     rows = [(1, "b", 5), (1, None, 5), (1, "a", 5), (1, "c", 5), (2, "a", 9), (2, "b", 1)]
     counts = small_frame(spark, rows, "year int, name string, n bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from beatgrid.jobs.loading import loading
 from beatgrid.jobs.rebuild import load_crime_facts, warehouse_rebuild
 from beatgrid.jobs.refresh import warehouse_refresh
 from beatgrid.jobs.upkeep import warehouse_ad_hoc_query, warehouse_cleanup
+from beatgrid.operators import lookup
 from beatgrid.plans.boundaries import commune_partition_audit
 from beatgrid.sources.files import Folder
 from beatgrid.sources.scratch import shared_folder
@@ -68,6 +70,35 @@ def test_stopped_and_reordered_refreshes_end_like_a_full_load_and_keep_ids(spark
     assert {Path(file).parent.name for file in files & set(warehouse.read("crimes").inputFiles())} == {"year=2016"}
 
 
+def test_corrections_too_many_to_broadcast_leave_other_rows_unshuffled(spark, tmp_path, configure, monkeypatch, capsys):
+    corrected = range(0, 4000, 20)
+    lines = [
+        {"file_name": "a.csv", "line_no": line, "layout": 1, "line_text": f"{n},2017-06-01,12,Fraud,,,,,1,1"}
+        for line, n in enumerate([*corrected, 4000], 2)
+    ]
+    crimes = [crime(1, 1, id=n) for n in [*range(4000), 0, 1, *[None] * 500]]
+    source = write_city(tmp_path / "source", neighborhoods=ZONES, crimes_v1=crimes, crime_lines=lines)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    load_crime_facts(spark, source, warehouse.path)
+    lasting = [fact for fact in rows_of(described(warehouse)) if fact[1] is None or int(fact[1]) not in corrected]
+    shuffle_join, shuffled = lookup.shuffle_join, []
+
+    def measured_join(large, side, keys, *settings):
+        joined = shuffle_join(large, side, keys, *settings)
+        if {"_number", "fact"} & {*keys}:
+            joined.collect()
+            joined.explain("formatted")
+            shuffled.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)))
+        return joined
+
+    monkeypatch.setattr(lookup, "shuffle_join", measured_join)
+    configure(lookup.BROADCAST_LIMIT_SETTING, "5000")
+    counts = warehouse_refresh(spark, source, warehouse.path)
+    assert_rows(counts, [("A", 2016, "Theft", 4502, 4301, 4301), ("A", 2017, "Fraud", 0, 201, 201)])
+    assert_rows(described(warehouse).where("type = 'Theft'"), lasting)
+    assert shuffled and max(shuffled) < 1.5 * len(corrected)
+
+
 def test_stored_tables_answer_sql_by_name_and_follow_a_rebuild(spark, awkward, empty, tmp_path):
     warehouse_rebuild(spark, awkward, tmp_path)
     statement = """SELECT f.year, isodow(fecha) > 5, type, count(*), count(DISTINCT fecha), min(city.crimes_count)
