@@ -81,7 +81,7 @@ class NearestIndex:
             .selectExpr(*points.columns, *[f"_site.{name}" for name in self._columns], "sqrt(_least) AS distance")
         )
 
-    def _with_lists(self, points: DataFrame, how: str) -> DataFrame:
+    def _with_lists(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """Add the `_sites` of each point's cell, on the finest grid that exists where the point lies."""
         if not self._refinements:
             return self._cells.join(points, self._grid.cell_of_point(str(self._across)), how)
